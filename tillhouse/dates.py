@@ -1,11 +1,15 @@
 """Business dates that jobs use when the caller names none.
 
-No result depends on the wall clock, so any run can be repeated later. A scheduler passes its own dates.
+Only audit stamps depend on the wall clock, so any run can be repeated later. A scheduler passes its own dates.
 """
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 BOOKS_CLOSED = date(2025, 3, 31)  # last complete day of the opening warehouse; the as-of date of reports
 FEED_RUN_DATE = date(2026, 1, 1)  # day on which the record feeds are loaded
 LANDED_RUN_DATE = date(2026, 1, 8)  # day on which the landed files are loaded
-HOLDOUT_START = date(2025, 1, 1)  # customer models learn from earlier sales and are judged on later ones
+HOLDOUT_START = date(2025, 1, 1)  # customer models learn from earlier sales and are tested on later ones
+
+
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -1,5 +1,6 @@
 """Scalar building blocks.
 
-Each function takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` and ``expr``. The same rule
-can then be used in a DataFrame chain and in a SQL statement, and it compiles to built-in expressions only.
+Each function takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` and ``expr``. Business rules
+can therefore be declared as plain constants, before any session exists, and compile to built-in expressions only.
+Values from outside enter an expression through ``sql.literal`` and in no other way.
 """

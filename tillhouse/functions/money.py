@@ -1,29 +1,32 @@
-"""Money arithmetic. The warehouse works in exact decimals and rounds half away from zero."""
+"""Money arithmetic. The warehouse works in exact decimals, with halves going away from zero."""
 
 MONEY = "decimal(22,2)"
+PRICE = "decimal(12,2)"
 
 
 def money(amount: str) -> str:
-    """An amount to two places. A double is taken as the decimal it prints as, so 1.005 gives 1.01."""
+    """An amount to two places."""
     return f"CAST({amount} AS {MONEY})"
 
 
+def total(amount: str) -> str:
+    """The sum of a group's amounts; 0 if there are none."""
+    return money(f"coalesce(sum({amount}), 0)")
+
+
 def till_rounded(amount: str) -> str:
     """A double to two places as the tills do it: times 100 in binary floating point, then half to even."""
-    return money(f"rint(({amount}) * 100) / 100")
+    return f"(rint(({amount}) * 100) / 100)"
 
 
-def ratio(numerator: str, denominator: str, places: int = 2) -> str:
-    """The exact quotient of two amounts or counts, rounded once; null if the denominator is 0.
+def ratio(numerator: str, denominator: str) -> str:
+    """The exact quotient of two amounts or counts to two places; null if the denominator is 0.
 
-    Dividing wide decimals rounds to as few as six places, and rounding that again can be off by a cent. Cutting
-    the quotient after one extra place is exact and decides the final rounding correctly.
+    Spark keeps as few as six places when it divides wide decimals, and rounding that again can be off by a cent.
+    Taking the remainder away first leaves a quotient of exactly three places, which decides the cent correctly.
     """
-    shift = 10 ** (places + 1)
-    shifted = f"(CAST({numerator} AS decimal(30,2)) * {shift})"
-    divisor = f"CAST({denominator} AS decimal(30,2))"
-    cut = f"try_divide({shifted} - try_mod({shifted}, {divisor}), {divisor})"
-    return f"CAST({cut} / {shift} AS decimal(22,{places}))"
+    dividend, divisor = (f"CAST({operand} AS decimal(30,2))" for operand in (numerator, denominator))
+    return money(f"try_divide({dividend} - try_mod({dividend}, {divisor} * 0.001), {divisor})")
 
 
 def percent(part: str, whole: str) -> str:

@@ -1,8 +1,9 @@
-"""Reading times, dates and numbers from raw text. Each cell is judged alone; an unreadable one becomes null.
+"""Reading times, dates and numbers from raw text. Each cell stands alone; an unreadable one becomes null.
 
 Spark's casts are too lenient to be used alone (they accept ``2025``, ``5d`` or ``NaN``), so a pattern comes first.
 """
 
+from tillhouse.functions.money import PRICE
 from tillhouse.functions.text import strip
 
 # yyyy-MM-dd, alone or followed by T or a space and HH:mm:ss, an optional fraction of up to six digits and an optional Z
@@ -18,14 +19,28 @@ def read_time(text: str) -> str:
 
 
 def read_date(text: str) -> str:
-    return f"CAST({read_time(text)} AS date)"
+    cell = strip(text)
+    return f"IF({cell} RLIKE r'{TIME_PATTERN}', try_cast({cell} AS date), NULL)"
 
 
 def read_number(text: str) -> str:
     cell = strip(text)
     number = f"try_cast({cell} AS double)"
-    return f"IF({cell} RLIKE r'{NUMBER_PATTERN}', IF(abs({number}) < {NUMBER_LIMIT}, {number}, NULL), NULL)"
+    return f"IF({cell} RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < {NUMBER_LIMIT}, {number}, NULL)"
+
+
+def as_written(text: str, number: str) -> str:
+    """The cell that was read as ``number``, to two places by its written digits: 1.005 gives 1.01. Unreadable is 0.
+
+    Values next to zero are not cast, since an exponent such as ``1e-999999999`` would be expanded digit by digit.
+    """
+    return f"IF(abs({number}) > 0.001, try_cast({strip(text)} AS {PRICE}), 0.00)"
 
 
 def is_whole(number: str) -> str:
     return f"{number} = rint({number})"
+
+
+def truthy(value: str, sql_type: str) -> str:
+    """A flag of any type as a boolean: only false, 0 and empty text are false."""
+    return f"{value} <> ''" if sql_type == "string" else f"CAST({value} AS boolean)"

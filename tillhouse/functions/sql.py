@@ -1,17 +1,13 @@
-"""Glue between Python values, declared schemas and SQL expression text."""
+"""Glue between Python values and SQL expression text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
-from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Schema = Mapping[str, str]  # column name to SQL type, in column order
-
 
 def literal(value: str | float | date | None) -> str:
     """A Python value as a SQL literal. Times are UTC without a zone, as everywhere in the warehouse."""
@@ -29,7 +25,8 @@ def literal(value: str | float | date | None) -> str:
 
 def one_of(expression: str, values: Iterable[str | date]) -> str:
     """True if the expression equals one of the values."""
-    return f"{expression} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
 
 
 def month_of(day: str) -> str:
@@ -37,40 +34,21 @@ def month_of(day: str) -> str:
     return f"trunc({day}, 'MM')"
 
 
-def exprs(*expressions: str) -> list[Column]:
-    """Columns for calls that take no expression text, such as ``agg``."""
-    return [F.expr(expression) for expression in expressions]
-
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
-def ddl(schema: Schema) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in schema.items())
-
-
-def as_schema(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the declared columns, in their order and types."""
-    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in schema.items()))
-
-
-def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns in one projection. Every expression sees the values as they were before."""
-    return rows.selectExpr(*named({**{name: name for name in rows.columns}, **expressions}))
+def month_label(day: str) -> str:
+    """A date's month as ``yyyy-MM``."""
+    return f"left(string({day}), 7)"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def hour_of(time: str) -> str:
+    """The start of a time's clock hour. ``date_trunc`` would go through the session's time zone."""
+    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
 
 
-def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: Schema) -> DataFrame:
-    """A handful of control rows, such as checkpoints or counters, as a DataFrame. Absent fields are null."""
-    if not rows:
-        return spark.range(0).selectExpr(*(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.items()))
-    return spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in schema}), ddl(schema))
+def named(**expressions: str) -> list[str]:
+    """``expression AS name`` for each keyword, for ``selectExpr``."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
 
 
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+def aggregates(**expressions: str) -> list[Column]:
+    """As ``named``, for ``agg`` and ``observe``, which take columns."""
+    return [F.expr(expression) for expression in named(**expressions)]

@@ -1,17 +1,15 @@
 """Tidying text the way people expect, in any script."""
 
-# The characters with the Unicode White_Space property, as SQL escapes. Spark's own trim knows only the plain space.
-WHITE_SPACE = (
-    r"\u0009\u000A\u000B\u000C\u000D \u0085      "
-    r"           　"
-)
+# The code points with the Unicode White_Space property. Spark's own trim knows only the plain space.
+WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 CASED_LETTERS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-WORD_BREAK = r"￿ "  # U+FFFF is reserved for a program's own use and is not part of any text
+WORD_BREAK = chr(0xFFFF) + " "  # U+FFFF is reserved for a program's own use and is not part of any text
 
 
 def strip(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    escaped = "".join(f"\\u{point:04X}" for point in WHITE_SPACE)
+    return f"btrim({text}, '{escaped}')"
 
 
 def title_case(text: str) -> str:
@@ -23,6 +21,10 @@ def title_case(text: str) -> str:
     return f"replace(initcap({spaced}), '{WORD_BREAK}', '')"
 
 
+def tidy_name(text: str) -> str:
+    return title_case(strip(text))
+
+
 def failed_names(rules: dict[str, str]) -> str:
     """The names of the rules that are false or unknown, joined by commas in rule order; null if all hold."""
     failures = ", ".join(f"IF({holds}, NULL, '{name}')" for name, holds in rules.items())

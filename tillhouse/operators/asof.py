@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.storage.scratch import materialize
 
 
 def join_as_of_day(events: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
@@ -13,18 +12,16 @@ def join_as_of_day(events: DataFrame, versions: DataFrame, key: str, day: str, v
 
     Events are never paired with all versions of their key. Both sides are reduced to one row per key and day, so
     the window that carries versions forward is bounded by the calendar however busy or changeable the key is.
+    ``events`` is read twice.
     """
-    fields = [name for name in versions.columns if name != key]
-    last_of_day = latest_per_key(versions.selectExpr("*", f"CAST({valid_from} AS date) AS {day}"), [key, day], [valid_from])
-    timeline = (
-        last_of_day.selectExpr(key, day, "false AS is_event", f"struct({', '.join(fields)}) AS version")
-        .unionByName(events.select(key, day).distinct().selectExpr("*", "true AS is_event"), allowMissingColumns=True)
-        .selectExpr(
-            key,
-            day,
-            "is_event",
-            f"last(version, true) OVER (PARTITION BY {key} ORDER BY {day}, is_event ROWS UNBOUNDED PRECEDING) AS version",
-        )
+    fields = ", ".join(name for name in versions.columns if name != key)
+    dated = versions.selectExpr("*", f"CAST({valid_from} AS date) AS {day}")
+    changes = latest_per_key(dated, [key, day], [valid_from]).selectExpr(key, day, f"struct({fields}) AS version")
+    so_far = f"PARTITION BY {key} ORDER BY {day}, version IS NULL ROWS UNBOUNDED PRECEDING"
+    in_force = (
+        changes.unionByName(events.select(key, day).distinct(), allowMissingColumns=True)
+        .selectExpr("*", f"last(version, true) OVER ({so_far}) AS in_force")
+        .where("version IS NULL AND in_force IS NOT NULL")
+        .selectExpr(key, day, "in_force.*")
     )
-    in_force = materialize(timeline.where("is_event AND version IS NOT NULL").selectExpr(key, day, "version.*"))
     return events.join(in_force, [key, day], "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import exprs
+from tillhouse.functions.sql import aggregates
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 
@@ -19,22 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges, size = _distinct_edges(edges)
     while size:
-        both_ways = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        order = [f"struct(xxhash64({name}, {len(steps)}) AS hash, {name} AS id)" for name in ("node", "other")]
-        merges = materialize(both_ways.groupBy("node").agg(*exprs(f"min(least({', '.join(order)})).id AS component")))
+        merges = materialize(_merge_into_least_neighbour(edges, seed=len(steps)))
         steps.append(merges)
-        edges, size = _distinct_edges(
-            edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b").selectExpr("new_a AS a", "new_b AS b")
-        )
+        moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+        edges, size = _distinct_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
-        components = merges.join(components.toDF("component", "later"), "component", "left").selectExpr(
-            "node", "coalesce(later, component) AS component"
-        )
+        followed = merges.join(components.toDF("component", "later"), "component", "left")
+        components = followed.selectExpr("node", "coalesce(later, component) AS component")
     return components
 
 
+def _merge_into_least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    own, other = (f"struct(xxhash64({name}, {seed}) AS hash, {name} AS id)" for name in ("node", "other"))
+    return both_ways.groupBy("node").agg(*aggregates(component=f"min(least({own}, {other})).id"))
+
+
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     stored, values = materialize_measured(distinct, edges="count(*)")

@@ -6,16 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import exprs
+from tillhouse.functions.sql import aggregates
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Per key, the row with the greatest ``order_by`` values; ``count_as`` adds the key's number of rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
+    """Per key, the row with the greatest ``order_by`` values; ``totals`` are aggregates over all of the key's rows.
 
     This is an aggregate rather than a window, so every task reduces its share of a key to one row before the
     shuffle. Rows that tie are told apart by their other columns, so the choice never depends on row order.
     """
     others = [name for name in rows.columns if name not in keys and name not in order_by]
-    counted = [f"count(*) AS {count_as}"] if count_as else []
-    latest = rows.groupBy(*keys).agg(*exprs(f"max(struct({', '.join([*order_by, *others])})) AS latest", *counted))
-    return latest.selectExpr(*keys, "latest.*", *([count_as] if count_as else []))
+    latest = rows.groupBy(*keys).agg(*aggregates(latest=f"max(struct({', '.join([*order_by, *others])}))", **totals))
+    return latest.selectExpr(*keys, "latest.*", *totals)

@@ -2,7 +2,7 @@
 
 A window handles each group in one task. Here the rows are cut into sorted slices of similar size, wherever the group
 borders lie. Windows run within a slice, and what one slice hands to the next is worked out from one summary row per
-slice and group.
+slice and group. An order is a list of column names, each optionally followed by ``DESC``.
 """
 
 from __future__ import annotations
@@ -10,13 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import exprs
+from tillhouse.functions.sql import aggregates, named
 from tillhouse.storage.scratch import materialize
 
 SLICE = "slice_number"
+DESCENDING = " DESC"
+
+
+def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
+    """The first rows, led by their ``position`` from 1. Each task passes on at most ``limit`` rows."""
+    first = rows.orderBy(*_sort_columns(order_by)).limit(limit)
+    return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order_by)}) AS position", "*")
 
 
 @dataclass(frozen=True)
@@ -25,18 +32,16 @@ class OrderedRows:
 
     sliced: DataFrame
     group_by: tuple[str, ...]
-    order_by: tuple[tuple[str, bool], ...]
+    order_by: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> OrderedRows:
-        """``order_by`` names columns, optionally followed by ``DESC``, that tell all rows of a group apart.
+        """``order_by`` must tell all rows of a group apart, and ``group_by`` columns must not be null.
 
         The slices are stored, because Spark picks their borders from a sample and could pick others next time.
         """
-        order = tuple((term.removesuffix(" DESC"), term.endswith(" DESC")) for term in order_by)
-        borders = [*group_by, *(F.desc(name) if descending else name for name, descending in order)]
-        sliced = rows.repartitionByRange(*borders).selectExpr("*", f"spark_partition_id() AS {SLICE}")
-        return cls(materialize(sliced), tuple(group_by), order)
+        sliced = rows.repartitionByRange(*_sort_columns([*group_by, *order_by]))
+        return cls(materialize(sliced.selectExpr("*", f"spark_partition_id() AS {SLICE}")), tuple(group_by), tuple(order_by))
 
     @property
     def rows(self) -> DataFrame:
@@ -48,13 +53,11 @@ class OrderedRows:
     def running_sums(self, **sums: str) -> OrderedRows:
         """Add the sum of each non-null expression over the group's rows up to and including the current one."""
         earlier_slices = f"{self._across_slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        so_far = f"{self._within_slice} ROWS UNBOUNDED PRECEDING"
         return self._combine(
             summaries={name: f"sum({value})" for name, value in sums.items()},
             carried={name: f"sum({name}) OVER ({earlier_slices})" for name in sums},
-            results={
-                name: f"coalesce(carried_{name}, 0) + sum({value}) OVER ({self._within_slice} ROWS UNBOUNDED PRECEDING)"
-                for name, value in sums.items()
-            },
+            results={name: f"coalesce(carried_{name}, 0) + sum({value}) OVER ({so_far})" for name, value in sums.items()},
         )
 
     def numbered(self, name: str) -> OrderedRows:
@@ -70,11 +73,10 @@ class OrderedRows:
         return self._neighbour(name, value, step="lead", edge="min_by")
 
     def _neighbour(self, name: str, value: str, step: str, edge: str) -> OrderedRows:
-        if any(descending for _, descending in self.order_by):
+        if any(term.endswith(DESCENDING) for term in self.order_by):
             raise ValueError("Neighbouring rows need an ascending order.")
-        place = f"struct({', '.join(column for column, _ in self.order_by)})"
         return self._combine(
-            summaries={name: f"{edge}({value}, {place})"},
+            summaries={name: f"{edge}({value}, struct({', '.join(self.order_by)}))"},
             carried={name: f"{step}({name}) OVER ({self._across_slices})"},
             results={name: f"coalesce({step}({value}) OVER ({self._within_slice}), carried_{name})"},
         )
@@ -84,20 +86,21 @@ class OrderedRows:
         keys = [*self.group_by, SLICE]
         handed_over = (
             self.sliced.groupBy(*keys)
-            .agg(*exprs(*(f"{summary} AS {name}" for name, summary in summaries.items())))
+            .agg(*aggregates(**summaries))
             .selectExpr(*keys, *(f"{value} AS carried_{name}" for name, value in carried.items()))
             .where(" OR ".join(f"carried_{name} IS NOT NULL" for name in carried))
         )
-        finished = self.sliced.join(handed_over, keys, "left").selectExpr(
-            *self.sliced.columns, *(f"{value} AS {name}" for name, value in results.items())
-        )
+        finished = self.sliced.join(handed_over, keys, "left").selectExpr(*self.sliced.columns, *named(**results))
         return replace(self, sliced=finished)
 
     @property
     def _within_slice(self) -> str:
-        order = ", ".join(f"{name} DESC" if descending else name for name, descending in self.order_by)
-        return f"PARTITION BY {', '.join([*self.group_by, SLICE])} ORDER BY {order}"
+        return f"PARTITION BY {', '.join([*self.group_by, SLICE])} ORDER BY {', '.join(self.order_by)}"
 
     @property
     def _across_slices(self) -> str:
         return f"{'PARTITION BY ' + ', '.join(self.group_by) if self.group_by else ''} ORDER BY {SLICE}"
+
+
+def _sort_columns(order_by: Sequence[str]) -> list[Column]:
+    return [F.desc(term.removesuffix(DESCENDING)) if term.endswith(DESCENDING) else F.asc(term) for term in order_by]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.sql import exprs
+from tillhouse.functions.sql import aggregates
 
 # A band holds at most this many distinct values. Filling k bands takes amounts that add up to some k * k / 2 band
 # widths, so a group has a few hundred thousand bands at most even if it holds the world's retail turnover.
@@ -38,12 +38,12 @@ def value_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> Da
 
     levels = (
         rows.groupBy(*group_by, value)
-        .agg(*exprs("count(*) AS ties"))
+        .agg(*aggregates(ties="count(*)"))
         .selectExpr("*", f"floor({value} / {VALUES_PER_BAND / steps_per_unit}BD) AS band")
     )
     bands = (
         levels.groupBy(*band_keys)
-        .agg(*exprs("count(*) AS band_values", "sum(ties) AS band_rows", f"sum({value} * ties) AS band_total"))
+        .agg(*aggregates(band_values="count(*)", band_rows="sum(ties)", band_total=f"sum({value} * ties)"))
         .selectExpr(
             *band_keys,
             f"sum(band_rows) OVER ({in_group}) - band_rows AS rows_above",

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 50_000
+from tillhouse.functions.sql import named
 
+ROWS_PER_LANE = 10_000
 
-def with_surrogate_keys(rows: DataFrame, name: str, natural_key: Sequence[str], above: Column, expected_rows: int) -> DataFrame:
+
+def with_surrogate_keys(rows: DataFrame, name: str, natural_key: Sequence[str], above: int, expected_rows: int) -> DataFrame:
     """Give each row its own key greater than ``above``, in parallel and with few gaps.
 
     Rows are hashed into lanes, and lane i hands out every n-th number from i on. A key depends on the rows alone, so
@@ -20,23 +22,24 @@ def with_surrogate_keys(rows: DataFrame, name: str, natural_key: Sequence[str],
     columns = ", ".join(natural_key)
     lane = f"pmod(xxhash64({columns}), {lanes})"
     place = f"CAST(row_number() OVER (PARTITION BY {lane} ORDER BY {columns}) - 1 AS bigint)"
-    return rows.withColumn(name, above + F.expr(f"{place} * {lanes} + {lane} + 1"))
+    return rows.selectExpr("*", f"{place} * {lanes} + {lane} + {above + 1} AS {name}")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, insert_only: Collection[str] = (), replace_if: str = "true") -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], insert_only: Collection[str] = (), replace_if: str = "true"
+) -> DataFrame:
     """The stored rows with the incoming ones merged in, and an ``action`` column.
 
     ``key`` is unique and non-null on both sides. A matched row takes the incoming values, except in the
     ``insert_only`` columns, provided that ``replace_if`` holds; it may name ``stored.<column>`` and
     ``incoming.<column>``. The action is inserted, updated, stale (matched but not replaced) or untouched.
     """
-    is_new = f"stored.{key} IS NULL"
-    is_replaced = f"incoming.{key} IS NOT NULL AND ({replace_if})"
-    values = [
-        f"IF({is_new if name in insert_only else f'{is_new} OR {is_replaced}'}, incoming.{name}, stored.{name}) AS {name}"
-        for name in stored.columns
-    ]
+    is_new = f"stored.{key[0]} IS NULL"
+    is_offered = f"incoming.{key[0]} IS NOT NULL"
+    is_replaced = f"{is_offered} AND ({replace_if})"
+    takes_incoming = {name: is_new if name in insert_only else f"{is_new} OR {is_replaced}" for name in stored.columns}
+    values = {name: f"IF({condition}, incoming.{name}, stored.{name})" for name, condition in takes_incoming.items()}
     action = f"""CASE WHEN {is_new} THEN 'inserted' WHEN {is_replaced} THEN 'updated'
-                      WHEN incoming.{key} IS NOT NULL THEN 'stale' ELSE 'untouched' END AS action"""
-    matches = F.expr(f"stored.{key} = incoming.{key}")
-    return stored.alias("stored").join(incoming.alias("incoming"), matches, "full").selectExpr(*values, action)
+                      WHEN {is_offered} THEN 'stale' ELSE 'untouched' END"""
+    matches = F.expr(" AND ".join(f"stored.{name} = incoming.{name}" for name in key))
+    return stored.alias("stored").join(incoming.alias("incoming"), matches, "full").selectExpr(*named(**values, action=action))

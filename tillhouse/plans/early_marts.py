@@ -1,0 +1,76 @@
+"""Marts straight from the raw sources, as they will be after the next full load.
+
+Cleaning, merging and aggregating form one plan and only the mart is stored. Spark then reads just the columns and
+dates that the mart needs, so the figures are there long before a rewrite of the facts would be done.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.cleaning.rules import INVENTORY, PRODUCTS, SALES
+from tillhouse.cleaning.steps import clean
+from tillhouse.dates import FEED_RUN_DATE
+from tillhouse.functions.sql import literal, named
+from tillhouse.marts.inventory import inventory_balance
+from tillhouse.marts.refresh import INVENTORY_BALANCE, STORE_SALES, mart_rows, store_mart
+from tillhouse.marts.stores import store_sales
+from tillhouse.sources.feeds import read_feed
+from tillhouse.storage.tables import Table, Warehouse
+from tillhouse.warehouse.costing import with_costs
+from tillhouse.warehouse.loads import new_stores
+from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
+
+AFTER_ALL_KEYS = 2**63 - 1  # stands in for the keys that new snapshots get when they are stored
+
+
+class MergedView:
+    """The warehouse's tables with the cleaned feeds merged in, as lazy DataFrames without new surrogate keys."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str) -> None:
+        self._warehouse = warehouse
+        self._products, self._sales, self._counts = (
+            clean(read_feed(warehouse.spark, data_dir, rules.feed), rules) for rules in (PRODUCTS, SALES, INVENTORY)
+        )
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._upserted(DIM_PRODUCTS, self._products)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self._upserted(FCT_SALES, with_costs(self._sales, self.products))
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        stored = self._warehouse.read(DIM_STORES).drop(DIM_STORES.surrogate_key)
+        return stored.unionByName(new_stores(stored, self._sales, self._counts))
+
+    def snapshots(self, run_date: date) -> DataFrame:
+        new = self._counts.selectExpr("*", *named(snapshot_date=literal(run_date), snapshot_key=literal(AFTER_ALL_KEYS)))
+        return self._warehouse.read(FCT_SNAPSHOTS).unionByName(new)
+
+    def _upserted(self, table: Table, incoming: DataFrame) -> DataFrame:
+        """An anti join and a union, through which filters on the result reach the scan of the stored table."""
+        kept = self._warehouse.read(table).join(incoming, list(table.key), "left_anti")
+        return kept.selectExpr(*incoming.columns).union(incoming)
+
+
+def sources_to_store_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The store ranking over stored and newly delivered sales. A corrected sale counts once, in its new version."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    merged = MergedView(warehouse, data_dir)
+    return mart_rows(store_mart(warehouse, STORE_SALES, store_sales(merged.sales, merged.stores)))
+
+
+def sources_to_inventory_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
+) -> DataFrame:
+    """Stock, sales rate and status of every shelf, with the newly delivered counts, sales and products merged in."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    merged = MergedView(warehouse, data_dir)
+    balance = inventory_balance(merged.sales, merged.snapshots(run_date), merged.products, merged.stores, run_date)
+    return mart_rows(store_mart(warehouse, INVENTORY_BALANCE, balance))

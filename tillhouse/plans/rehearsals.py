@@ -1,0 +1,70 @@
+"""Rehearsing recovery on real data before relying on it.
+
+Each job works on a trial warehouse, so that operators can see what a stop, an outage, a rerun or a reset would do.
+"""
+
+from __future__ import annotations
+
+from contextlib import suppress
+from dataclasses import replace
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.dates import FEED_RUN_DATE
+from tillhouse.operators.ordered import first_rows
+from tillhouse.plans.load_run import FULL, feed_loader
+from tillhouse.sources.feeds import INVENTORY_FEED, SALES_FEED
+from tillhouse.sources.providers import Patience, SourceUnavailable
+from tillhouse.warehouse.checkpoints import reset_checkpoints
+from tillhouse.warehouse.schema import LOAD_RUNS
+
+
+class PlannedStop(RuntimeError):
+    """A run was stopped on purpose."""
+
+
+def resume_interrupted_run(
+    spark: SparkSession, data_dir: str, run_date: date = FEED_RUN_DATE, stop_after: str = SALES_FEED.name
+) -> DataFrame:
+    """Stop a run between a source's merge and its checkpoint, start anew, and return the second run's summary."""
+
+    def stop(source_name: str) -> None:
+        if source_name == stop_after:
+            raise PlannedStop(f"Stopped between the merge and the checkpoint of {source_name}.")
+
+    first = replace(feed_loader(spark, data_dir), after_merge=stop)
+    with suppress(PlannedStop):
+        first.run(run_date)
+    return feed_loader(spark, data_dir, first.warehouse.folder).run(run_date).summary()
+
+
+def rerun_full_load(spark: SparkSession, data_dir: str, run_date: date = FEED_RUN_DATE) -> DataFrame:
+    """Load everything twice and return the second run's summary. Only the snapshot history grows."""
+    loader = feed_loader(spark, data_dir)
+    loader.run(run_date, FULL)
+    return loader.run(run_date, FULL).summary()
+
+
+def reset_checkpoints_and_reload(spark: SparkSession, data_dir: str, run_date: date = FEED_RUN_DATE) -> DataFrame:
+    """Run, clear the checkpoints and run again, which picks up late rows. Returns the second run's summary."""
+    loader = feed_loader(spark, data_dir)
+    loader.run(run_date)
+    reset_checkpoints(loader.warehouse)
+    return loader.run(run_date).summary()
+
+
+def record_run_audit(spark: SparkSession, data_dir: str, run_date: date = FEED_RUN_DATE) -> DataFrame:
+    """Run while the inventory source is down and again when it is back. Returns the two records of the run log."""
+
+    def outage(checkpoint: datetime | None) -> DataFrame:
+        raise ConnectionError("The inventory API does not answer.")
+
+    loader = feed_loader(spark, data_dir)
+    earlier_runs = loader.warehouse.read(LOAD_RUNS)
+    providers = {**loader.providers, INVENTORY_FEED.name: outage}
+    with suppress(SourceUnavailable):
+        replace(loader, providers=providers, patience=Patience(first_pause_seconds=0.1)).run(run_date)
+    loader.run(run_date)
+    added = loader.warehouse.read(LOAD_RUNS).join(earlier_runs, "run_id", "left_anti")
+    return first_rows(added, ["started_at"], limit=2).withColumnRenamed("position", "attempt")

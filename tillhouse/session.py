@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -17,10 +18,17 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One store, product or customer can hold a large share of a fact table: always split such join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods; Spark then does better with one small method per expression.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load run has more stages than the default cache holds, and streams and backfills repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Of two JSON fields with the same name the last one counts; without this the document is set aside.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+JOBS_AT_ONCE = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,10 +38,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> Iterator[dict[str, Future[Result]]]:
-    """Submit independent Spark jobs together, so that one's last tasks don't leave the cluster idle.
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(function, *args)``, so that one Spark job's last tasks don't leave the cluster idle.
 
-    Yields a future per job. A job's error surfaces when its result is asked for; leaving the block waits for all.
+    A job may wait for one submitted before it. An error surfaces when the job's result is asked for, and leaving the
+    block waits for all of them.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        yield {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield lambda function, *args: pool.submit(inheritable_thread_target(spark)(function), *args)
+
+
+def map_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    with side_by_side(spark) as submit:
+        futures = [submit(job, item) for item in items]
+        return [future.result() for future in futures]

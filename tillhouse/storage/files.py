@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.frames import Schema, ddl, local_rows
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -25,22 +27,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    if not Location(spark, path).exists():
+        return local_rows(spark, [], schema)
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
 class Location:
-    """A path, or a glob pattern, with its Hadoop file system."""
+    """A path, or a glob pattern, with its Hadoop file system. PySpark has no public API for this."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return bool(self._system.globStatus(self._path))
 
-    def names(self) -> list[str]:
-        """The last segment of every matching path, sorted."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path) or ()]
+    def absolute(self) -> str:
+        return self._system.makeQualified(self._path).toString()
 
     def last_name(self) -> str | None:
+        """The last segment of the match that sorts last."""
         matches = self._system.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 

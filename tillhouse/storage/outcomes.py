@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
-
 from pyspark.sql import DataFrame
 
-from tillhouse.storage.scratch import Measures
-from tillhouse.storage.tables import Table, Warehouse
-
+from tillhouse.storage.tables import Draft, Partitioning, Table, Warehouse
 
-@dataclass(frozen=True)
-class Outcomes:
-    accepted: DataFrame
-    rejected: DataFrame
-    values: dict[str, Any]
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
-def store_by_outcome(warehouse: Warehouse, name: str, rows: DataFrame, accepted: str, measures: Measures | None = None) -> Outcomes:
-    """Replace table ``name``, with one folder for the rows where ``accepted`` holds and one for the rest."""
-    stored = warehouse.table(Table(name, partition_by=f"IF({accepted}, 'accepted', 'rejected')", gather_partitions=False))
-    values = stored.replace(rows, measures={"rejected": f"count_if(NOT ({accepted}))", **(measures or {})})
-    return Outcomes(stored.read(["accepted"]), stored.read(["rejected"]), values)
+def draft_by_outcome(warehouse: Warehouse, name: str, rows: DataFrame, accepted: str, /, **measures: str) -> Draft:
+    """The next version of table ``name``: partition ``ACCEPTED`` where the condition holds, ``REJECTED`` for the rest."""
+    layout = Partitioning("outcome", f"IF({accepted}, '{ACCEPTED}', '{REJECTED}')", gather=False)
+    return warehouse.table(Table(name, partitioning=layout)).draft(rows, **measures)

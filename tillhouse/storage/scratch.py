@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
-from tillhouse.functions.sql import exprs, named
+from tillhouse.functions.sql import aggregates
 from tillhouse.storage.files import Location, new_folder
 
-Measures = Mapping[str, str]  # name to aggregate expression
 
-
-def measured(rows: DataFrame, measures: Measures) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
-    """Compute aggregates on the way, in the same pass as a write. Call the function after the write for the values.
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """Compute aggregates on the way, in the same pass as a write. The observation has the values after the write.
 
     Let no shuffle follow: Spark counts each task of the final stage once, however often it had to run it.
     """
     observation = Observation()
-    return rows.observe(observation, *exprs(*named(measures))), lambda: observation.get
+    return rows.observe(observation, *aggregates(**measures)), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +28,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    watched, values = measured(rows, measures)
-    return materialize(watched), values()
+def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    watched, observation = measured(rows, **measures)
+    return materialize(watched), observation.get

@@ -2,10 +2,10 @@
 
 Every write goes to a new folder, and becomes visible when a small numbered version file lists it::
 
-    <warehouse>/<table>/data/<write>/[part=<value>/]*.parquet
+    <warehouse>/<table>/data/<write>/[<partition>=<value>/]*.parquet
     <warehouse>/<table>/versions/0000000007.json
 
-So a job can read the table that it replaces, a failed write leaves no trace, and rewriting one month leaves the other
+So a job can read the table that it replaces, a failed write is never seen, and rewriting one month leaves the other
 months' files alone. Nothing is ever overwritten or deleted.
 """
 
@@ -14,17 +14,26 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import Schema, as_schema, ddl, local_rows, union_all, with_columns
+from tillhouse.frames import Schema, as_schema, ddl, local_rows, union_all, with_columns
 from tillhouse.storage.files import Location, new_folder
-from tillhouse.storage.scratch import Measures, measured
+from tillhouse.storage.scratch import measured
 
-PARTITION = "part"
-UNPARTITIONED = ""
+APPEND: Collection[str] = ()  # as ``replacing``: keep every stored row
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """One folder per value of an expression, which must be a date or a plain word, and never null."""
+
+    name: str
+    expression: str
+    gather: bool = True  # shuffle before writing, for few and evenly sized files per folder
 
 
 @dataclass(frozen=True)
@@ -33,162 +42,189 @@ class Table:
 
     name: str
     schema: Schema | None = None  # None: whatever was last written
-    key: str | None = None
+    key: tuple[str, ...] = ()
     surrogate_key: str | None = None
-    partition_by: str | None = None  # expression whose value names a row's folder
-    gather_partitions: bool = True  # shuffle before writing, for few and evenly sized files per folder
+    partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()  # order within files, so that filters on these columns skip row groups
     derived: Mapping[str, str] = field(default_factory=dict)  # columns that follow from the others
-    seed_schema: Schema | None = None  # columns of the opening table, if they differ
+    opening_schema: Schema | None = None  # columns of the opening table, if they differ
 
 
 @dataclass(frozen=True)
-class Draft:
-    """Files that are written but not yet part of the table."""
+class Version:
+    """The content of a version file."""
 
-    schema: str
-    folders: dict[str, list[str]]
-    values: dict[str, Any]
+    number: int = 0
+    schema: Schema | None = None
+    opening: str | None = None  # path of the plain Parquet table that this one started from, while it is still used
+    folders: Mapping[str, list[str]] = field(default_factory=dict)  # by partition value
+    highest_key: int | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)  # facts saved with the data, such as a stream's last batch
 
 
+@dataclass
 class StoredTable:
-    """A table at the version that was current when it was opened, or that it has published since.
-
-    Publishing fails with ``FileExistsError`` if another writer got in between, instead of losing their change.
-    """
-
-    def __init__(self, spark: SparkSession, table: Table, folder: str, seed: str | None) -> None:
-        self.spark, self.table, self.folder = spark, table, folder
-        latest = Location(spark, f"{folder}/versions/*.json").last_name()
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        if latest:
-            self._state = json.loads(Location(spark, f"{folder}/versions/{latest}").read_text())
-        else:
-            seeded = seed and table.schema and Location(spark, seed).exists()
-            self._state = {"seed": seed if seeded else None, "folders": {}, "notes": {}}
-
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """Facts that writers saved together with their data, such as the last batch of a stream."""
-        return self._state["notes"]
-
-    @property
-    def partitions(self) -> list[str]:
-        return sorted(self._state["folders"])
+    """A table as of one version. Later writes never change what it reads."""
 
-    @property
-    def has_seed(self) -> bool:
-        """Whether some rows still lie in the opening table, which is not split into partitions."""
-        return self._state["seed"] is not None
+    spark: SparkSession
+    table: Table
+    folder: str
+    version: Version
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, folders of other partitions are not even listed."""
-        schema = ddl(self.table.schema) if self.table.schema else self._state.get("schema")
+        schema = self.table.schema or self.version.schema
         if schema is None:
             raise LookupError(f"Table {self.table.name} has not been written yet.")
         paths = [
-            f"{self.folder}/{path}"
-            for partition, folders in self._state["folders"].items()
+            path
+            for partition, paths in self.version.folders.items()
             if partitions is None or partition in partitions
-            for path in folders
+            for path in paths
         ]
-        frames = [self._read_seed()] if self.has_seed else []
+        frames = [self._read_opening()] if self.version.opening else []
         if paths or not frames:
-            frames.append(self.spark.read.schema(schema).parquet(*paths) if paths else self._no_rows(schema))
+            frames.append(self._read_folders(paths, schema))
         return union_all(frames)
 
-    def draft(self, rows: DataFrame, measures: Measures | None = None) -> Draft:
-        """Write rows without publishing them. ``measures`` may use columns that the table doesn't keep."""
-        table = self.table
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether single partitions can be replaced. An opening table must be written whole once before that."""
+        return bool(self.table.partitioning and self.version.folders and not self.version.opening)
+
+    @cached_property
+    def highest_key(self) -> int:
+        if self.version.highest_key is not None:
+            return self.version.highest_key
+        return self.read().selectExpr(f"greatest(max({self.table.surrogate_key}), 0)").first()[0]
+
+    def draft(
+        self, rows: DataFrame, replacing: Collection[str] | None = None, extra: Schema | None = None, **measures: str
+    ) -> Draft:
+        """Write the next version without publishing it.
+
+        ``rows`` take the place of the partitions in ``replacing``, or of everything if that is None. ``extra`` columns
+        are written too, but only ``Draft.written`` shows them. ``measures`` are aggregates over ``rows``.
+        """
+        if replacing and self.version.opening:
+            raise ValueError(f"Table {self.table.name} must be written whole before single partitions are replaced.")
+        schema = dict(self.table.schema or rows.dtypes)
+        columns = {**schema, **(extra or {})}
+        written, values = self._write(rows, columns, measures)
+
+        whole = replacing is None
+        folders = {} if whole else {key: paths for key, paths in self.version.folders.items() if key not in replacing}
+        folders |= {key: [*folders.get(key, ()), path] for key, path in written.items()}
+        highest_key = self.table.surrogate_key and max(values["highest_key"] or 0, 0 if whole else self.highest_key)
+        opening = None if whole else self.version.opening
+        version = Version(self.version.number + 1, schema, opening, folders, highest_key, self.version.notes)
+        return Draft(self.spark, self.table, self.folder, version, values, list(written.values()), columns)
+
+    def _write(self, rows: DataFrame, columns: Schema, measures: dict[str, str]) -> tuple[dict[str, str], dict[str, Any]]:
+        """Write to a new folder. Returns the path of each partition that got rows, and the measures' values."""
+        table, layout = self.table, self.table.partitioning
+        measures = {"rows": "count(*)", **measures}
+        if table.surrogate_key:
+            measures["highest_key"] = f"max({table.surrogate_key})"
         if table.derived:
-            rows = with_columns(rows, table.derived)
-        schema = table.schema or dict(rows.dtypes)
-        layout = [PARTITION] if table.partition_by else []
+            rows = with_columns(rows, **table.derived)
         if layout:
-            rows = rows.selectExpr("*", f"CAST({table.partition_by} AS string) AS {PARTITION}")
-            if table.gather_partitions:
-                rows = rows.hint("rebalance", PARTITION)
-        rows, values = measured(rows, {"rows": "count(*)", **(measures or {})})
-        rows = as_schema(rows, {**schema, **dict.fromkeys(layout, "string")})
+            rows = rows.selectExpr("*", f"CAST({layout.expression} AS string) AS {layout.name}")
+            rows = rows.hint("rebalance", layout.name) if layout.gather else rows
+            measures["partitions"] = f"collect_set({layout.name})"
+        by = [layout.name] if layout else []
+        rows, observation = measured(rows, **measures)
+        rows = as_schema(rows, {**columns, **dict.fromkeys(by, "string")})
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*layout, *table.sort_by)
+            rows = rows.sortWithinPartitions(*by, *table.sort_by)
 
-        write = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{write}", partitionBy=layout or None)
+        path = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{path}", partitionBy=by or None)
+        values = observation.get
         if layout:
-            names = Location(self.spark, f"{self.folder}/{write}/{PARTITION}=*").names()
-            folders = {name.partition("=")[2]: [f"{write}/{name}"] for name in names}
-        else:
-            folders = {UNPARTITIONED: [write]} if values()["rows"] else {}
-        return Draft(ddl(schema), folders, values())
+            return {value: f"{path}/{layout.name}={value}" for value in sorted(values["partitions"])}, values
+        return ({"": path} if values["rows"] else {}), values
 
-    def publish(self, draft: Draft, replacing: Collection[str] | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Put the draft in place of the partitions in ``replacing``: all if that is None, none if it is empty."""
-        whole = replacing is None
-        if replacing and self.has_seed:
-            raise ValueError(f"Table {self.table.name} must be written whole before single partitions are replaced.")
-        folders = {} if whole else {key: list(paths) for key, paths in self._state["folders"].items() if key not in replacing}
-        for partition, paths in draft.folders.items():
-            folders.setdefault(partition, []).extend(paths)
-        state = {
-            "schema": draft.schema,
-            "seed": None if whole else self._state["seed"],
-            "folders": folders,
-            "notes": {**self.notes, **(notes or {})},
-        }
-        Location(self.spark, f"{self.folder}/versions/{self.version + 1:010d}.json").create_text(json.dumps(state))
-        self.version, self._state = self.version + 1, state
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        notes: Mapping[str, Any] | None = None,
-        measures: Measures | None = None,
-    ) -> dict[str, Any]:
-        """Replace the table, or some of its partitions. Returns the measures, and the row count as ``rows``."""
-        draft = self.draft(rows, measures)
-        self.publish(draft, partitions, notes)
-        return draft.values
-
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> dict[str, Any]:
-        return self.replace(rows, partitions=(), notes=notes)
-
-    def _read_seed(self) -> DataFrame:
+    def _read_folders(self, paths: list[str], schema: Schema) -> DataFrame:
+        if not paths:
+            return local_rows(self.spark, [], schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.folder}/{path}" for path in paths))
+
+    def _read_opening(self) -> DataFrame:
         table = self.table
-        rows = self.spark.read.schema(ddl(table.seed_schema or table.schema)).parquet(self._state["seed"])
-        if table.seed_schema is None:
-            return rows
-        added = {name: table.derived.get(name, "NULL") for name in table.schema if name not in table.seed_schema}
-        return as_schema(with_columns(rows, added), table.schema)
+        rows = self.spark.read.schema(ddl(table.opening_schema or table.schema)).parquet(self.version.opening)
+        if table.derived:
+            rows = with_columns(rows, **table.derived)
+        return as_schema(rows, table.schema) if table.opening_schema else rows
 
-    def _no_rows(self, schema: str) -> DataFrame:
-        return local_rows(self.spark, [], self.table.schema or dict(self.spark.createDataFrame([], schema).dtypes))
+
+@dataclass
+class Draft(StoredTable):
+    """A table's next version: written and readable through this object, but seen by others only after ``publish``."""
+
+    measures: Mapping[str, Any]  # always has ``rows``, the number of rows written
+    written_paths: list[str]
+    written_schema: Schema
+
+    def written(self) -> DataFrame:
+        """Only the rows that this draft wrote, with their extra columns."""
+        return self._read_folders(self.written_paths, self.written_schema)
+
+    def kept(self) -> DataFrame:
+        """Only the rows that this draft took over from the version before."""
+        written = set(self.written_paths)
+        folders = {key: [path for path in paths if path not in written] for key, paths in self.version.folders.items()}
+        return StoredTable(self.spark, self.table, self.folder, replace(self.version, folders=folders)).read()
+
+    def publish(self, **notes: Any) -> Draft:
+        """Make this the current version. Fails with ``FileExistsError`` if another writer got in between."""
+        self.version = replace(self.version, notes={**self.version.notes, **notes})
+        path = f"{self.folder}/versions/{self.version.number:010d}.json"
+        Location(self.spark, path).create_text(json.dumps(asdict(self.version)))
+        return self
 
 
 class Warehouse:
     """A folder of tables.
 
-    A table that has not been written yet is read from ``<seed_dir>/<name>.parquet``, or else is empty; the seed is
-    never changed. Without ``folder`` the warehouse is a trial one, in a new place under ``spark.checkpoint.dir``.
+    A table that has not been written yet is read from ``<opening_dir>/<name>.parquet``, which is never changed, or
+    else is empty. Without ``folder`` the warehouse is a trial one, in a new place under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, seed_dir: str | None = None) -> None:
-        if seed_dir is not None and not Location(spark, seed_dir).exists():
-            raise FileNotFoundError(seed_dir)
+    def __init__(self, spark: SparkSession, opening_dir: str | None = None, folder: str | None = None) -> None:
+        if opening_dir is not None:
+            location = Location(spark, opening_dir)
+            if not location.exists():
+                raise FileNotFoundError(opening_dir)
+            opening_dir = location.absolute()
         self.spark = spark
+        self.opening_dir = opening_dir
         self.folder = (folder or new_folder(spark, "warehouse")).rstrip("/")
-        self.seed_dir = seed_dir
 
     def table(self, table: Table) -> StoredTable:
-        seed = self.seed_dir and f"{self.seed_dir}/{table.name}.parquet"
-        return StoredTable(self.spark, table, f"{self.folder}/{table.name}", seed)
+        """The table's current version."""
+        folder = f"{self.folder}/{table.name}"
+        opening = f"{self.opening_dir}/{table.name}.parquet"
+        if latest := Location(self.spark, f"{folder}/versions/*.json").last_name():
+            version = Version(**json.loads(Location(self.spark, f"{folder}/versions/{latest}").read_text()))
+        elif self.opening_dir and table.schema and Location(self.spark, opening).exists():
+            version = Version(opening=opening)
+        else:
+            version = Version(highest_key=0)
+        return StoredTable(self.spark, table, folder, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return the rows as stored."""
-        stored = self.table(table)
-        stored.replace(rows)
-        return stored.read()
+        return self.table(table).draft(rows).publish().read()
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Tables for a report, from a warehouse or from a folder of plain ``<name>.parquet`` tables. All must exist."""
+    warehouse = Warehouse(spark, folder, folder)
+    found = [warehouse.table(table) for table in tables]
+    if missing := [stored.table.name for stored in found if not (stored.version.number or stored.version.opening)]:
+        raise FileNotFoundError(f"{folder} has no table {', '.join(missing)}")
+    return [stored.read() for stored in found]

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.pairs import count_frequent_pairs
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import FCT_SALES
 
+VISIT = ("customer_id", "store_id", "sale_date")
+
 
 def product_affinities(sales: DataFrame, min_baskets: int) -> DataFrame:
     """Product pairs in at least ``min_baskets`` baskets; a basket is what a known customer bought in a store on a day.
 
     ``lift`` is how many times more often the two meet than they would by chance.
     """
-    known = sales.where("customer_id IS NOT NULL")
-    contents = known.selectExpr("struct(customer_id, store_id, sale_date) AS basket", "product_id AS item")
+    contents = sales.where("customer_id IS NOT NULL").select(F.struct(*VISIT), "product_id").toDF("basket", "item")
     counts = count_frequent_pairs(contents, min_baskets)
-    lift = f"double(baskets) * {counts.baskets} / (double(baskets_a) * baskets_b) AS lift"
+    both, with_a, with_b = (F.col(name).cast("double") for name in ("baskets_both", "baskets_a", "baskets_b"))
     return (
-        counts.pairs.join(counts.items.toDF("a", "baskets_a"), "a")
-        .join(counts.items.toDF("b", "baskets_b"), "b")
-        .selectExpr("a AS product_a", "b AS product_b", "baskets AS baskets_both", "baskets_a", "baskets_b", lift)
+        counts.pairs.toDF("product_a", "product_b", "baskets_both")
+        .join(counts.items.toDF("product_a", "baskets_a"), "product_a")
+        .join(counts.items.toDF("product_b", "baskets_b"), "product_b")
+        .select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b")
+        .withColumn("lift", both * counts.baskets / (with_a * with_b))
     )
 
 

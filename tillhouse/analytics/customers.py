@@ -4,71 +4,64 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import DEFAULT_TIER
 from tillhouse.dates import BOOKS_CLOSED
+from tillhouse.functions.columns import named, or_default
 from tillhouse.functions.money import money, percent, ratio, total
-from tillhouse.functions.sql import aggregates, literal, month_of, named
+from tillhouse.functions.times import month_number, month_of
 from tillhouse.operators.ranking import value_ranks
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, FCT_SALES
 
 SCORE_STEPS = 5
-SCORED_VALUES = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}  # greater is better
 
 
 def customer_months(sales: DataFrame) -> DataFrame:
-    """One row per customer and month. Anonymous sales, and a house card's, shrink to a row per month before any join."""
-    monthly = sales.selectExpr("*", f"{month_of('sale_date')} AS month")
-    return monthly.groupBy("customer_id", "month").agg(*aggregates(orders="count(*)", revenue=total("total_amount")))
+    """One row per customer and month. Anonymous sales, and a house card's, shrink to a few rows before any join."""
+    monthly = sales.groupBy("customer_id", month_of("sale_date").alias("month"))
+    return monthly.agg(F.count("*").alias("orders"), total("total_amount").alias("revenue"))
 
 
 def sales_by_tier(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    tiers = customers.selectExpr("customer_id", f"coalesce(loyalty_tier, '{DEFAULT_TIER}') AS known_tier")
+    tiers = customers.select("customer_id", or_default("loyalty_tier", DEFAULT_TIER).alias("known_tier"))
+    tier = F.when(F.isnull("customer_id"), "Anonymous").otherwise(or_default("known_tier", "Unknown"))
     return (
         customer_months(sales)
         .join(tiers, "customer_id", "left")
-        .selectExpr("*", "IF(customer_id IS NULL, 'Anonymous', coalesce(known_tier, 'Unknown')) AS tier")
-        .groupBy("tier", "month")
-        .agg(*aggregates(orders="sum(orders)", buyers="count(customer_id)", revenue=total("revenue")))
-        .selectExpr(
-            "*",
-            *named(
-                revenue_per_buyer=ratio("revenue", "buyers"),
-                revenue_share_pct=percent("revenue", "sum(revenue) OVER (PARTITION BY month)"),
-            ),
-        )
+        .groupBy(tier.alias("tier"), "month")
+        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"), total("revenue").alias("revenue"))
+        .withColumn("revenue_per_buyer", ratio("revenue", "buyers"))
+        .withColumn("revenue_share_pct", percent("revenue", F.sum("revenue").over(Window.partitionBy("month"))))
     )
 
 
 def cohorts(sales: DataFrame) -> DataFrame:
     """Active customers and their revenue by month of first purchase and months since."""
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))  # all buy in their first month
     return (
         customer_months(sales.where("customer_id IS NOT NULL"))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", "month")
-        .agg(*aggregates(active_customers="count(*)", revenue=total("revenue")))
-        .selectExpr(
-            "cohort_month",
-            "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since",
-            "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size",  # all are active in the first month
-            "active_customers",
-            "revenue",
-        )
-        .selectExpr("*", *named(retention_pct=percent("active_customers", "cohort_size")))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", (month_number("month") - month_number("cohort_month")).alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
+        .select("cohort_month", "months_since", cohort_size.alias("cohort_size"), "active_customers", "revenue")
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )
 
 
 def buying_habits(sales: DataFrame, as_of: date) -> DataFrame:
     """Per customer up to ``as_of``: days since the last purchase, days with a purchase, and money spent."""
     return (
-        sales.where(f"customer_id IS NOT NULL AND sale_date <= {literal(as_of)}")
-        .groupBy("customer_id", "sale_date")
-        .agg(*aggregates(spent="sum(total_amount)"))
+        sales.where(F.isnotnull("customer_id") & (F.col("sale_date") <= as_of))
         .groupBy("customer_id")
-        .agg(*aggregates(recency_days=f"datediff({literal(as_of)}, max(sale_date))", frequency="count(*)", monetary=total("spent")))
+        .agg(
+            F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days"),
+            F.count_distinct("sale_date").alias("frequency"),
+            total("total_amount").alias("monetary"),
+        )
     )
 
 
@@ -78,22 +71,22 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
     Exact ranks give the least value that earns each score. These 15 values at most then score every customer in place.
     """
     habits = materialize(buying_habits(sales, as_of))
-    stacked = ", ".join(f"'{name}', {money(value)}" for name, value in SCORED_VALUES.items())
-    values = habits.selectExpr(f"stack({len(SCORED_VALUES)}, {stacked}) AS (name, value)")
-    floors = (
-        value_ranks(values, "value", ["name"])
-        .selectExpr("*", f"1 + {SCORE_STEPS} * (group_rows - (rank - 1) - ties) DIV group_rows AS score")
-        .groupBy("name", "score")
-        .agg(*aggregates(floor="min(value)"))
+    merits = {"r_score": money(-F.col("recency_days")), "f_score": money("frequency"), "m_score": F.col("monetary")}
+    worse = F.col("group_rows") - (F.col("rank") - 1) - F.col("ties")
+    thresholds = (
+        value_ranks(habits.select(*named(merits)).unpivot([], list(merits), "name", "merit"), "merit", ["name"])
+        .groupBy("name", (F.floor(worse * SCORE_STEPS / F.col("group_rows")) + 1).alias("score"))
+        .agg(F.min("merit").alias("least_merit"))
         .collect()
     )
 
-    def score(name: str) -> str:
-        steps = sorted(((row.score, row.floor) for row in floors if row["name"] == name), reverse=True)
-        cases = " ".join(f"WHEN {SCORED_VALUES[name]} >= {floor:f} THEN {earned}" for earned, floor in steps)
-        return f"CASE {cases} END" if cases else "1"
+    def score(name: str) -> Column:
+        earned = F.lit(1)
+        for step in sorted(row for row in thresholds if row["name"] == name):
+            earned = F.when(merits[name] >= step.least_merit, step.score).otherwise(earned)
+        return earned
 
-    return habits.selectExpr("*", *named(**{name: score(name) for name in SCORED_VALUES}))
+    return habits.withColumns({name: score(name) for name in merits})
 
 
 def loyalty_tier_sales(spark: SparkSession, data_dir: str) -> DataFrame:

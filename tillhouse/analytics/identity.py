@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import aggregates
+from tillhouse.functions.columns import or_default
 from tillhouse.operators.components import connected_components
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import read_tables
@@ -17,27 +18,32 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     Accounts are never paired. Each shared contact is stood for by its least account, its hub, and an account with two
     hubs links them. A placeholder phone number on millions of accounts is therefore a single node of the graph.
     """
-    contacts = customers.selectExpr("customer_id", "created_at", "stack(2, 'email', email, 'phone', phone) AS (kind, contact)")
-    contacts = contacts.where("contact <> ''")
-    hubs = contacts.groupBy("kind", "contact").agg(*aggregates(hub="min(customer_id)", accounts="count(*)"))
-    linked = materialize(
-        contacts.join(materialize(hubs.where("accounts > 1")), ["kind", "contact"])
-        .groupBy("customer_id", "created_at")
-        .agg(*aggregates(a="min(hub)", b="max(hub)"))
-    )
+    linked = materialize(_hubs_of_accounts(customers))
     components = connected_components(linked.select("a", "b")).toDF("a", "component")
-    members = materialize(
-        linked.join(components, "a", "left").selectExpr("customer_id", "created_at", "coalesce(component, a) AS component")
-    )
-    clusters = materialize(
-        members.groupBy("component").agg(*aggregates(least_id="min(customer_id)", accounts="count(*)", first="min(created_at)"))
+    placed = linked.join(components, "a", "left")
+    members = materialize(placed.select("customer_id", "created_at", F.coalesce("component", "a").alias("component")))
+    clusters = members.groupBy("component").agg(
+        F.min("customer_id").alias("least_id"), F.count("*").alias("accounts"), F.min("created_at").alias("earliest")
     )
-    clustered = members.drop("created_at").join(clusters, "component")
-    return customers.join(clustered, "customer_id", "left").selectExpr(
+    clustered = members.drop("created_at").join(materialize(clusters), "component")
+    return customers.join(clustered, "customer_id", "left").select(
         "customer_id",
-        "coalesce(least_id, customer_id) AS cluster_id",
-        "coalesce(accounts, 1) AS cluster_size",
-        "coalesce(first, created_at) AS first_created_at",
+        F.coalesce("least_id", "customer_id").alias("cluster_id"),
+        or_default("accounts", 1).alias("cluster_size"),
+        F.coalesce("earliest", "created_at").alias("first_created_at"),
+    )
+
+
+def _hubs_of_accounts(customers: DataFrame) -> DataFrame:
+    """The accounts that share a contact, each with its hubs ``a`` and ``b``, which may be the same."""
+    contacts = customers.unpivot(["customer_id", "created_at"], ["email", "phone"], "kind", "contact")
+    contacts = contacts.where("contact <> ''")
+    hubs = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("hub"), F.count("*").alias("accounts"))
+    # Spark splits a hot join key only if no aggregation lies between the join and its shuffles, so the hubs are stored.
+    return (
+        contacts.join(materialize(hubs.where("accounts > 1")), ["kind", "contact"])
+        .groupBy("customer_id", "created_at")
+        .agg(F.min("hub").alias("a"), F.max("hub").alias("b"))
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.functions.money import money, percent
-from tillhouse.functions.sql import aggregates, literal, named
-from tillhouse.marts.inventory import IS_LOW, OVERSTOCK_DAYS, SHELF, STATUSES, latest_stock, shelf_status
+from tillhouse.marts import inventory
+from tillhouse.marts.inventory import SHELF, latest_stock, shelf_status
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.labels import with_product
@@ -19,21 +20,30 @@ ORDER_COVER_DAYS = 30
 DEAD_AFTER_DAYS = 90
 
 
+def _is_low() -> Column:
+    return F.col("stock_status").isin(inventory.OUT_OF_STOCK, inventory.CRITICAL_LOW)
+
+
+def _units_for(days: int) -> Column:
+    return F.ceil(F.col("avg_daily_sales_30d") * days).cast("bigint")
+
+
 def orders_to_place(shelves: DataFrame, products: DataFrame) -> DataFrame:
     """For each low shelf of ``shelf_status`` whose product isn't discontinued, enough for 30 days above its minimum."""
-    quantity = f"greatest(bigint(ceil({ORDER_COVER_DAYS} * avg_daily_sales_30d)) + reorder_level - quantity_on_hand, 1)"
+    quantity = F.greatest(_units_for(ORDER_COVER_DAYS) + F.col("reorder_level") - F.col("quantity_on_hand"), F.lit(1))
     orders = (
-        with_product(shelves.where(IS_LOW), products, "is_active", "cost_price")
+        with_product(shelves.where(_is_low()), products, "is_active", "cost_price")
         .where("is_active IS NOT FALSE")
-        .selectExpr(
+        .select(
             *SHELF,
             "stock_status",
-            *named(order_quantity=quantity, order_cost=money(f"{quantity} * cost_price")),
-            *named(is_empty="stock_status = 'OUT_OF_STOCK'", rate="avg_daily_sales_30d"),
+            "avg_daily_sales_30d",
+            quantity.alias("order_quantity"),
+            money(quantity * F.col("cost_price")).alias("order_cost"),
         )
     )
-    by_urgency = OrderedRows.of(orders, ["is_empty DESC", "rate DESC", "product_id"], ["store_id"])
-    return by_urgency.numbered("priority").rows.drop("is_empty", "rate")
+    urgency = [F.col("stock_status") != inventory.OUT_OF_STOCK, F.desc("avg_daily_sales_30d"), "product_id"]
+    return OrderedRows.of(orders, urgency, ["store_id"]).with_row_number("priority").rows.drop("avg_daily_sales_30d")
 
 
 def transfers(shelves: DataFrame) -> DataFrame:
@@ -42,50 +52,56 @@ def transfers(shelves: DataFrame) -> DataFrame:
     Offers are laid end to end along a line, and needs along the same line. Each stretch between two neighbouring ends
     belongs to one offer and one need and is a transfer, so stores are never paired. A window has one row per store.
     """
-    keeps = f"greatest(reorder_level + 1L, bigint(ceil({OVERSTOCK_DAYS} * avg_daily_sales_30d)))"
-    amount = f"""CASE WHEN stock_status = 'OVERSTOCK' THEN quantity_on_hand - {keeps}
-                      WHEN {IS_LOW} THEN reorder_level + 1L - quantity_on_hand END"""
-    largest_first = "PARTITION BY product_id ORDER BY amount DESC, store_id ROWS UNBOUNDED PRECEDING"
-    offered, needed = (f"sum(IF({side}, amount, 0)) OVER ({largest_first})" for side in ("gives", "NOT gives"))
-    from_far_end = "PARTITION BY product_id ORDER BY ends_at DESC, gives"
-    covering = {
-        name: f"last(IF({side}, store_id, NULL), true) OVER ({from_far_end} ROWS UNBOUNDED PRECEDING)"
-        for name, side in (("from_store", "gives"), ("to_store", "NOT gives"))
-    }
+    on_hand, gives, amount = F.col("quantity_on_hand"), F.col("gives"), F.col("amount")
+    safe_level = F.col("reorder_level").cast("bigint") + 1
+    surplus = on_hand - F.greatest(safe_level, _units_for(inventory.OVERSTOCK_DAYS))
+    product, so_far = Window.partitionBy("product_id"), (Window.unboundedPreceding, Window.currentRow)
+    largest_first = product.orderBy(amount.desc(), "store_id").rowsBetween(*so_far)
+    from_far_end = product.orderBy(F.desc("ends_at"), gives)
+
+    def laid_end_to_end(side: Column) -> Column:
+        return F.sum(F.when(side, amount)).over(largest_first)
+
+    def covering_store(side: Column) -> Column:
+        return F.last(F.when(side, F.col("store_id")), ignorenulls=True).over(from_far_end.rowsBetween(*so_far))
+
     return (
-        shelves.selectExpr(*SHELF, *named(gives="stock_status = 'OVERSTOCK'", amount=amount))
-        .where("amount > 0")
-        .selectExpr("*", f"IF(gives, {offered}, {needed}) AS ends_at")
-        .selectExpr("product_id", *named(**covering, units=f"ends_at - lead(ends_at, 1, 0) OVER ({from_far_end})"))
+        shelves.withColumn("gives", F.col("stock_status") == inventory.OVERSTOCK)
+        .withColumn("amount", F.when(gives, surplus).when(_is_low(), safe_level - on_hand))
+        .where(amount > 0)
+        .withColumn("ends_at", F.when(gives, laid_end_to_end(gives)).otherwise(laid_end_to_end(~gives)))
+        .select(
+            "product_id",
+            covering_store(gives).alias("from_store"),
+            covering_store(~gives).alias("to_store"),
+            (F.col("ends_at") - F.lead("ends_at", 1, 0).over(from_far_end)).alias("units"),
+        )
         .where("units > 0 AND from_store IS NOT NULL AND to_store IS NOT NULL")
     )
 
 
 def idle_stock(snapshots: DataFrame, sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    last_sales = sales.groupBy(*SHELF).agg(*aggregates(last_sale_date="max(sale_date)"))
+    last_sales = sales.groupBy(*SHELF).agg(F.max("sale_date").alias("last_sale_date"))
     idle = (
         latest_stock(snapshots)
         .where("quantity_on_hand > 0")
         .join(last_sales, SHELF, "left")
-        .selectExpr(*SHELF, "quantity_on_hand", "last_sale_date", f"datediff({literal(as_of)}, last_sale_date) AS idle_days")
-        .where(f"idle_days IS NULL OR idle_days > {DEAD_AFTER_DAYS}")
-    )
-    return with_product(idle, products, "cost_price").selectExpr(
-        *idle.columns, *named(tied_up_cost=money("quantity_on_hand * cost_price"))
+        .select(*SHELF, "quantity_on_hand", "last_sale_date")
+        .withColumn("idle_days", F.datediff(F.lit(as_of), "last_sale_date"))
+        .where(F.isnull("idle_days") | (F.col("idle_days") > DEAD_AFTER_DAYS))
     )
+    tied_up = money(F.col("quantity_on_hand") * F.col("cost_price"))
+    return with_product(idle, products, "cost_price").select(*idle.columns, tied_up.alias("tied_up_cost"))
 
 
 def availability_by_store(shelves: DataFrame) -> DataFrame:
-    by_status = {status.lower(): f"count_if(stock_status = '{status}')" for status in STATUSES}
-    return (
-        shelves.groupBy("store_id")
-        .agg(*aggregates(shelves="count(*)", **by_status))
-        .selectExpr("*", *named(in_stock_pct=percent("shelves - out_of_stock", "shelves")))
-    )
+    by_status = (F.count_if(F.col("stock_status") == status).alias(status.lower()) for status in inventory.STATUSES)
+    stores = shelves.groupBy("store_id").agg(F.count("*").alias("shelves"), *by_status)
+    return stores.withColumn("in_stock_pct", percent(F.col("shelves") - F.col("out_of_stock"), "shelves"))
 
 
 def reorder_list(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Order quantities and their cost. Within a store, ``priority`` puts empty shelves first, then the fastest sellers."""
+    """Order quantities and their cost. In a store, ``priority`` puts empty shelves first, then the fastest sellers."""
     sales, snapshots, products = read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS, DIM_PRODUCTS)
     return orders_to_place(shelf_status(sales, snapshots, as_of), products)
 

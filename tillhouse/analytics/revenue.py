@@ -2,79 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import PAYMENT_METHODS
-from tillhouse.functions.money import percent, percent_of_positive, total
-from tillhouse.functions.sql import aggregates, month_label, month_of, named, one_of
+from tillhouse.functions.columns import named, or_default, sum_where
+from tillhouse.functions.money import margin_percent, money, percent, total
+from tillhouse.functions.times import month_label, month_of
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.labels import with_product, with_store
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES
 
-SALES_FIGURES = {"orders": "count(*)", "units": "sum(quantity)", "revenue": total("total_amount"), "profit": total("profit_amount")}
-DISCOUNT_BAND = """CASE WHEN discount > 0.20 THEN 'high' WHEN discount > 0.10 THEN 'medium'
-                        WHEN discount > 0 THEN 'low' ELSE 'none' END"""
-CLASS_A_SHARE, CLASS_B_SHARE = "0.80", "0.95"  # of the chain's revenue, reached before the product
+# The greatest discount in each band
+LOW_DISCOUNT = Decimal("0.10")
+MEDIUM_DISCOUNT = Decimal("0.20")
+# A product is in a class if the better products have less than this share of the chain's revenue.
+CLASS_A_SHARE = Decimal("0.80")
+CLASS_B_SHARE = Decimal("0.95")
+
+
+def _sales_figures() -> dict[str, Column]:
+    return {
+        "orders": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": total("total_amount"),
+        "profit": total("profit_amount"),
+    }
 
 
 def revenue_rollup(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals by region, category and month (level 3), up to one grand total (level 0). Summed-over columns show ALL."""
-    labelled = with_product(with_store(sales, stores, "region"), products, "category")
+    """Totals by region, category and month (level 3), up to a grand total (level 0). Summed-over columns show ALL."""
+    figures = _sales_figures() | {"customers": F.count_distinct("customer_id")}
     return (
-        labelled.selectExpr("*", f"{month_of('sale_date')} AS month")
+        with_product(with_store(sales, stores, "region"), products, "category")
+        .withColumn("month", month_of("sale_date"))
         .rollup("region", "category", "month")
-        .agg(*aggregates(level="3 - bit_count(grouping_id())", **SALES_FIGURES, customers="count(DISTINCT customer_id)"))
-        .selectExpr(
+        .agg((3 - F.bit_count(F.grouping_id())).alias("level"), *named(figures))
+        .select(
             "level",
-            *named(region="nvl(region, 'ALL')", category="nvl(category, 'ALL')", month=f"nvl({month_label('month')}, 'ALL')"),
-            *SALES_FIGURES,
-            "customers",
+            or_default("region", "ALL").alias("region"),
+            or_default("category", "ALL").alias("category"),
+            or_default(month_label("month"), "ALL").alias("month"),
+            *figures,
         )
     )
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
-    def takings(condition: str) -> str:
-        return total(f"IF({condition}, total_amount, NULL)")
-
-    by_method = {f"{method.lower()}_amount": takings(f"payment_method = '{method}'") for method in PAYMENT_METHODS}
-    other = takings(f"NOT {one_of('payment_method', PAYMENT_METHODS)}")
+    method = F.col("payment_method")
+    paid_by = {f"{name.lower()}_amount": method == name for name in PAYMENT_METHODS}
+    paid_by["other_amount"] = ~method.isin(*PAYMENT_METHODS)
+    takings = {name: money(sum_where(condition, "total_amount")) for name, condition in paid_by.items()}
+    cashless = F.col("card_amount") + F.col("qr_amount") + F.col("online_amount")
     return (
         sales.groupBy("store_id", "sale_date")
-        .agg(*aggregates(**by_method, other_amount=other, revenue=total("total_amount")))
-        .selectExpr("*", *named(cashless_pct=percent("card_amount + qr_amount + online_amount", "revenue")))
+        .agg(*named(takings), total("total_amount").alias("revenue"))
+        .withColumn("cashless_pct", percent(cashless, "revenue"))
     )
 
 
 def margins_by_discount(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales are summed per product and band first, so only those sums have their category looked up."""
-    by_product = (
-        sales.selectExpr("*", f"{DISCOUNT_BAND} AS band")
-        .groupBy("product_id", "band")
-        .agg(*aggregates(**SALES_FIGURES, list_value="sum(quantity * unit_price)", losses="count_if(profit_amount < 0)"))
+    discount = F.col("discount")
+    band = (
+        F.when(discount > MEDIUM_DISCOUNT, "high")
+        .when(discount > LOW_DISCOUNT, "medium")
+        .when(discount > 0, "low")
+        .otherwise("none")
+    )
+    by_product = sales.groupBy("product_id", band.alias("band")).agg(
+        *named(_sales_figures()),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("list_value"),
+        F.count_if(F.col("profit_amount") < 0).alias("loss_orders"),
     )
     return (
         with_product(by_product, products, "category")
         .groupBy("category", "band")
         .agg(
-            *aggregates(orders="sum(orders)", units="sum(units)", revenue=total("revenue"), profit=total("profit")),
-            *aggregates(markdown=total("list_value - revenue"), loss_orders="sum(losses)"),
+            F.sum("orders").alias("orders"),
+            F.sum("units").alias("units"),
+            total("revenue").alias("revenue"),
+            total("profit").alias("profit"),
+            total(F.col("list_value") - F.col("revenue")).alias("markdown"),
+            F.sum("loss_orders").alias("loss_orders"),
         )
-        .selectExpr("*", *named(margin_pct=percent_of_positive("profit", "revenue")))
+        .withColumn("margin_pct", margin_percent("profit", "revenue"))
     )
 
 
 def abc_classes(sales: DataFrame) -> DataFrame:
     """Products by falling revenue with their cumulative share, in which a negative revenue counts as 0."""
-    revenues = sales.groupBy("product_id").agg(*aggregates(revenue=total("total_amount")))
-    ordered = OrderedRows.of(revenues.selectExpr("*", "greatest(revenue, 0) AS counted"), ["revenue DESC", "product_id"])
-    abc_class = f"""CASE WHEN reached - counted < {CLASS_A_SHARE} * chain THEN 'A'
-                         WHEN reached - counted < {CLASS_B_SHARE} * chain THEN 'B' ELSE 'C' END"""
+    revenues = sales.groupBy("product_id").agg(total("total_amount").alias("revenue"))
+    ordered = OrderedRows.of(revenues, [F.desc("revenue"), "product_id"])
+    counted, chain = F.greatest("revenue", F.lit(0)), F.col("chain")
+    before = F.col("reached") - counted
+    abc_class = F.when(before < chain * CLASS_A_SHARE, "A").when(before < chain * CLASS_B_SHARE, "B").otherwise("C")
     return (
-        ordered.running_sums(position="1", reached="counted")
-        .rows.withColumn("chain", ordered.rows.selectExpr("sum(counted)").scalar())
-        .selectExpr("product_id", "revenue", "position", *named(cumulative_pct=percent("reached", "chain"), abc_class=abc_class))
+        ordered.with_running_sums(position=F.lit(1), reached=counted)
+        .rows.withColumn("chain", ordered.rows.agg(F.sum(counted)).scalar())
+        .withColumns({"cumulative_pct": percent("reached", chain), "abc_class": abc_class})
+        .select("product_id", "revenue", "position", "cumulative_pct", "abc_class")
     )
 
 

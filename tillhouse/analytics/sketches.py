@@ -5,47 +5,53 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import PRICE
-from tillhouse.functions.sql import aggregates, literal, month_label, month_of, named
 from tillhouse.functions.text import strip
+from tillhouse.functions.times import month_label, month_of
 from tillhouse.sources.feeds import SALES_FEED, read_feed
 from tillhouse.storage.tables import Table, Warehouse, read_tables
 from tillhouse.warehouse.schema import FCT_SALES
 
 CUSTOMER_SKETCHES = Table("customer_sketches")
 SKETCH_BITS = 14  # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent
+LEVELS = ["store_month", "store", "month", "total"]  # by grouping id
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000  # a quantile's rank is off by at most one part in this many
 BEST_SELLER_SHARE = 0.0015  # of all till records
+MERGING_TASKS = 256  # share the merging of all tasks' sketches, before a single task merges theirs
 
 
 def customer_sketches(sales: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the buyers per store and month. Ids are hashed first, as a sketch skips empty text."""
     return (
         sales.where("customer_id IS NOT NULL")
-        .selectExpr("store_id", f"{month_of('sale_date')} AS month", "xxhash64(customer_id) AS buyer")
+        .select("store_id", month_of("sale_date").alias("month"), F.xxhash64("customer_id").alias("buyer"))
         .groupBy("store_id", "month")
-        .agg(*aggregates(sales="count(*)", buyers=f"hll_sketch_agg(buyer, {SKETCH_BITS})"))
+        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("buyer", SKETCH_BITS).alias("buyers"))
     )
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per store and month, per store, per month and in total, from the sketches alone."""
-    level = "elt(int(grouping_id()) + 1, 'store_month', 'store', 'month', 'total')"
-    labels = {"store_id": "nvl(store_id, 'ALL')", "month": f"nvl({month_label('month')}, 'ALL')"}
-    return (
-        sketches.cube("store_id", "month")
-        .agg(*aggregates(level=level, sales="sum(sales)", customers="hll_sketch_estimate(hll_union_agg(buyers))"))
-        .selectExpr("level", *named(**labels), "sales", "customers")
+    combined = sketches.cube("store_id", "month").agg(
+        F.get(F.lit(LEVELS), F.grouping_id().cast("int")).alias("level"),
+        F.sum("sales").alias("sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"),
     )
+    labels = {"store_id": or_default("store_id", "ALL"), "month": or_default(month_label("month"), "ALL")}
+    return combined.withColumns(labels).select("level", *labels, "sales", "customers")
 
 
 def check_quantiles(sales: DataFrame) -> DataFrame:
-    summary = f"approx_percentile(total_amount, array({', '.join(map(literal, QUANTILES.values()))}), {QUANTILE_ACCURACY})"
-    picked = {name: f"CAST(quantiles[{index}] AS {PRICE})" for index, name in enumerate(QUANTILES)}
-    stores = sales.groupBy("store_id").agg(*aggregates(checks="count(*)", quantiles=summary))
-    return stores.selectExpr("store_id", "checks", *named(**picked))
+    stores = sales.groupBy("store_id").agg(
+        F.count("*").alias("checks"),
+        F.approx_percentile("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+    )
+    picked = (F.get("quantiles", index).cast(PRICE).alias(name) for index, name in enumerate(QUANTILES))
+    return stores.select("store_id", "checks", *picked)
 
 
 def frequent_products(records: DataFrame, share: float = BEST_SELLER_SHARE) -> DataFrame:
@@ -54,19 +60,29 @@ def frequent_products(records: DataFrame, share: float = BEST_SELLER_SHARE) -> D
     The sketch tracks ten times as many products as can reach that share, which keeps a count's error under a third
     of the share.
     """
-    at_most = ceil(2 / share)
-    products = records.selectExpr(f"{strip('product_id')} AS product_id").where("product_id <> ''")
+    reported, tracked = F.lit(ceil(2 / share)), F.lit(ceil(10 / share))
     return (
-        products.selectExpr("count(*) AS total_rows", f"approx_top_k(product_id, {at_most}, {ceil(10 / share)}) AS top")
-        .selectExpr("inline(top) AS (product_id, estimated_rows)", "total_rows")
-        .where(f"estimated_rows >= {literal(share)} * total_rows")
+        records.select(strip("product_id").alias("product_id"), (F.spark_partition_id() % MERGING_TASKS).alias("lot"))
+        .where("product_id <> ''")
+        .groupBy("lot")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.call_function("approx_top_k_accumulate", "product_id", tracked).alias("sketch"),
+        )
+        .agg(
+            F.sum("total_rows").alias("total_rows"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
+        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)), "total_rows")
+        .toDF("product_id", "estimated_rows", "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * share)
     )
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a small summary of each store's buyers per month, and estimate distinct buyers at every level from these."""
+    """Store a small summary of each store's buyers per month, and estimate the buyers at every level from these."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return combine_sketches(warehouse.store(CUSTOMER_SKETCHES, customer_sketches(warehouse.read(FCT_SALES))))
+    return combine_sketches(warehouse.replace(CUSTOMER_SKETCHES, customer_sketches(warehouse.read(FCT_SALES))))
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

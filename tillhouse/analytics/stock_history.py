@@ -4,137 +4,152 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from tillhouse.dates import BOOKS_CLOSED
+from tillhouse.functions.columns import ColumnOrName, as_column, named, or_default, sum_where
 from tillhouse.functions.money import money, total
-from tillhouse.functions.sql import aggregates, literal, named
-from tillhouse.marts.inventory import SHELF
+from tillhouse.functions.times import month_end, month_number
+from tillhouse.marts.inventory import SHELF, SNAPSHOT_ORDER
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.labels import with_product
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES, FCT_SNAPSHOTS
 
-ALONG_SHELF = "PARTITION BY store_id, product_id ORDER BY period"
-MONTH_NUMBER = "12 * (year({0}) - 1970) + month({0}) - 1"
 CHAIN_RATE_WEIGHT_DAYS = 30  # a shelf's own sales rate and its product's count equally after this many days in stock
 
 
-def closing_stock(snapshots: DataFrame, period: str = "snapshot_date") -> DataFrame:
+def _along_shelf() -> WindowSpec:
+    return Window.partitionBy(*SHELF).orderBy("period")
+
+
+def closing_stock(snapshots: DataFrame, period: ColumnOrName = "snapshot_date") -> DataFrame:
     """Each shelf's last count in every ``period`` in which it was counted."""
-    counts = snapshots.selectExpr(*SHELF, f"{period} AS period", "snapshot_date", "snapshot_key", "quantity_on_hand")
-    return latest_per_key(counts, [*SHELF, "period"], ["snapshot_date", "snapshot_key"]).drop("snapshot_date", "snapshot_key")
+    counts = snapshots.select(*SHELF, as_column(period).alias("period"), *SNAPSHOT_ORDER, "quantity_on_hand")
+    return latest_per_key(counts, [*SHELF, "period"], SNAPSHOT_ORDER).drop(*SNAPSHOT_ORDER)
 
 
-def stock_values(snapshots: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each store's stock at every month end up to the last snapshot's, a count standing until the shelf's next one.
+def stock_at_month_ends(snapshots: DataFrame, products: DataFrame) -> DataFrame:
+    """Each store's stock in every month (``period``) up to the last snapshot's, a count standing until the next one.
 
     Shelves are not repeated for every month. Each contributes its change in the months in which it was counted, and
     the store's changes are added up over time.
     """
-    monthly = closing_stock(snapshots, MONTH_NUMBER.format("snapshot_date"))
-    shelves = monthly.selectExpr("*", f"lag(quantity_on_hand) OVER ({ALONG_SHELF}) AS before")
-    added = "(quantity_on_hand - coalesce(before, 0L))"
+    monthly = closing_stock(snapshots, month_number("snapshot_date"))
+    shelves = monthly.withColumn("before", F.lag("quantity_on_hand").over(_along_shelf()))
+    is_first = F.isnull("before")
+    added = F.col("quantity_on_hand").cast("bigint") - or_default("before", 0)
     changes = {
-        "products": "count_if(before IS NULL)",
-        "units": f"sum({added})",
-        "stock_value": total(f"{added} * cost_price"),
-        "unpriced_products": "count_if(before IS NULL AND cost_price IS NULL)",
+        "products": F.count_if(is_first),
+        "units": F.sum(added),
+        "stock_value": total(added * F.col("cost_price")),
+        "unpriced_products": F.count_if(is_first & F.isnull("cost_price")),
     }
-    along_store = "OVER (PARTITION BY store_id ORDER BY period)"
-    stock = (
+    along_store = Window.partitionBy("store_id").orderBy("period")
+    stands_until = F.coalesce(F.lead("period").over(along_store) - 1, "last_period")
+    return (
         with_product(shelves, products, "cost_price")
         .groupBy("store_id", "period")
-        .agg(*aggregates(**changes))
-        .withColumn("last_period", snapshots.selectExpr(MONTH_NUMBER.format("max(snapshot_date)")).scalar())
-        .selectExpr(
+        .agg(*named(changes))
+        .withColumn("last_period", snapshots.agg(month_number(F.max("snapshot_date"))).scalar())
+        .withColumns({name: F.sum(name).over(along_store) for name in changes} | {"last_period": stands_until})
+        .select("store_id", F.explode(F.sequence("period", "last_period")).alias("period"), *changes)
+    )
+
+
+def stock_values(snapshots: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
+    sold = sales.groupBy("store_id", month_number("sale_date").alias("period")).agg(total("cost_amount").alias("cost"))
+    value, cost = F.col("stock_value"), or_default("cost", 0)
+    return (
+        stock_at_month_ends(snapshots, products)
+        .join(sold, ["store_id", "period"], "left")
+        .select(
             "store_id",
-            *named(**{name: f"sum({name}) {along_store}" for name in changes}),
-            f"sequence(period, coalesce(lead(period) {along_store} - 1, last_period)) AS periods",
+            month_end("period").alias("month_end"),
+            "products",
+            "units",
+            money(value).alias("stock_value"),
+            "unpriced_products",
+            cost.alias("cost_of_sales"),
+            F.when(value > 0, cost.cast("double") / value).alias("turnover"),
         )
-        .selectExpr("*", "explode(periods) AS period")
-    )
-    sold = (
-        sales.selectExpr("*", f"{MONTH_NUMBER.format('sale_date')} AS period")
-        .groupBy("store_id", "period")
-        .agg(*aggregates(cost=total("cost_amount")))
-    )
-    return stock.join(sold, ["store_id", "period"], "left").selectExpr(
-        "store_id",
-        "last_day(add_months(DATE'1970-01-01', period)) AS month_end",
-        "products",
-        "units",
-        *named(stock_value=money("stock_value")),
-        "unpriced_products",
-        *named(cost_of_sales=money("nvl(cost, 0)"), turnover="IF(stock_value > 0, double(nvl(cost, 0)) / stock_value, NULL)"),
     )
 
 
 def spells_out_of_stock(snapshots: DataFrame) -> DataFrame:
     """Each unbroken run of a shelf's empty counts, with the count that ended it, if any has."""
+    is_filled = F.col("quantity_on_hand") > 0
     # A spell and the count that ends it have the same number of filled counts before them.
-    filled_before = f"count_if(quantity_on_hand > 0) OVER ({ALONG_SHELF} ROWS UNBOUNDED PRECEDING) - int(quantity_on_hand > 0)"
+    filled_before = F.count_if(is_filled).over(_along_shelf().rowsBetween(Window.unboundedPreceding, -1))
     return (
         closing_stock(snapshots)
-        .selectExpr("*", f"{filled_before} AS spell")
+        .withColumn("spell", filled_before)
         .groupBy(*SHELF, "spell")
         .agg(
-            *aggregates(
-                start_date="min(period)",
-                snapshots="count_if(quantity_on_hand <= 0)",
-                restocked_date="max(IF(quantity_on_hand > 0, period, NULL))",
-            )
+            F.min("period").alias("start_date"),
+            F.count_if(~is_filled).alias("snapshots"),
+            F.max(F.when(is_filled, F.col("period"))).alias("restocked_date"),
         )
         .where("snapshots > 0")
-        .selectExpr("* EXCEPT (spell)", "datediff(restocked_date, start_date) AS days_out")
+        .withColumn("days_out", F.datediff("restocked_date", "start_date"))
+        .drop("spell")
     )
 
 
 def shelf_availability(snapshots: DataFrame, sales: DataFrame, as_of: date) -> DataFrame:
     """Per shelf from its first count to ``as_of``: the days in and out of stock, and what sold during each."""
-    counts = closing_stock(snapshots).selectExpr(*SHELF, "period", "quantity_on_hand <= 0 AS counted_empty")
-    sold = sales.selectExpr(*SHELF, "sale_date AS period", "quantity", "total_amount")
-    days = (
+    counts = closing_stock(snapshots).select(*SHELF, "period", (F.col("quantity_on_hand") <= 0).alias("counted_empty"))
+    sold = sales.select(*SHELF, F.col("sale_date").alias("period"), "quantity", F.col("total_amount").cast("double"))
+    so_far = _along_shelf().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_event = or_default(F.lead("period").over(_along_shelf()), as_of + timedelta(1))
+    is_out = F.col("is_out")
+    return (
         counts.unionByName(sold, allowMissingColumns=True)
-        .where(f"period <= {literal(as_of)}")
+        .where(F.col("period") <= as_of)
         .groupBy(*SHELF, "period")
-        .agg(*aggregates(counted_empty="max(counted_empty)", units="nvl(sum(quantity), 0)", revenue=total("total_amount")))
-        .selectExpr(
-            "*",
-            f"last(counted_empty, true) OVER ({ALONG_SHELF} ROWS UNBOUNDED PRECEDING) AS is_out",
-            f"datediff(lead(period, 1, {literal(as_of + timedelta(1))}) OVER ({ALONG_SHELF}), period) AS days",
+        .agg(
+            F.max("counted_empty").alias("counted_empty"),
+            F.sum("quantity").alias("units"),
+            F.sum("total_amount").alias("revenue"),
+        )
+        .withColumn("is_out", F.last("counted_empty", ignorenulls=True).over(so_far))
+        .withColumn("days", F.datediff(next_event, "period"))
+        .where(is_out.isNotNull())
+        .groupBy(*SHELF)
+        .agg(
+            *(sum_where(~is_out, name).alias(f"{name}_in") for name in ("days", "units", "revenue")),
+            *(sum_where(is_out, name).alias(f"{name}_out") for name in ("days", "units")),
         )
-        .where("is_out IS NOT NULL")
     )
-    while_in = {f"{name}_in": f"sum(IF(is_out, 0, {name}))" for name in ("days", "units", "revenue")}
-    while_out = {f"{name}_out": f"sum(IF(is_out, {name}, 0))" for name in ("days", "units")}
-    return days.groupBy(*SHELF).agg(*aggregates(**while_in, **while_out))
 
 
 def lost_sales(snapshots: DataFrame, sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Per store with an empty shelf: what its empty shelves would have sold, less what they sold all the same.
 
-    A shelf's demand is its sales rate while in stock, pulled towards the product's rate in all stores where it has been
+    A shelf's demand is its sales rate while in stock, pulled towards the product's rate in all stores if it has been
     in stock only briefly. Units are valued at the price that the product fetched, or else at its list price.
     """
-    in_chain = {name: f"sum({name}) OVER (PARTITION BY product_id)" for name in ("days_in", "units_in", "revenue_in")}
-    chain_rate = f"nvl(try_divide({in_chain['units_in']}, {in_chain['days_in']}), 0)"
-    rate = f"(units_in + {CHAIN_RATE_WEIGHT_DAYS} * {chain_rate}) / (days_in + {CHAIN_RATE_WEIGHT_DAYS})"
-    shelves = shelf_availability(snapshots, sales, as_of).selectExpr(
-        "*",
-        f"greatest({rate} * days_out - units_out, 0) AS lost",
-        f"try_divide(double({in_chain['revenue_in']}), {in_chain['units_in']}) AS fetched",
+    chain_days, chain_units, chain_revenue = (
+        F.sum(name).over(Window.partitionBy("product_id")) for name in ("days_in", "units_in", "revenue_in")
+    )
+    chain_rate = or_default(F.try_divide(chain_units, chain_days), 0)
+    rate = (F.col("units_in") + chain_rate * CHAIN_RATE_WEIGHT_DAYS) / (F.col("days_in") + CHAIN_RATE_WEIGHT_DAYS)
+    shelves = shelf_availability(snapshots, sales, as_of).withColumns(
+        {
+            "lost_units": F.greatest(rate * F.col("days_out") - F.col("units_out"), F.lit(0)),
+            "price_fetched": F.try_divide(chain_revenue, chain_units),
+        }
     )
+    price = F.greatest(F.coalesce("price_fetched", "retail_price"), F.lit(0))
     return (
         with_product(shelves.where("days_out > 0"), products, "retail_price")
         .groupBy("store_id")
         .agg(
-            *aggregates(
-                products_out="count(*)",
-                days_out="sum(days_out)",
-                lost_units="sum(lost)",
-                lost_revenue="sum(lost * greatest(coalesce(fetched, retail_price), 0))",
-            )
+            F.count("*").alias("products_out"),
+            F.sum("days_out").alias("days_out"),
+            F.sum("lost_units").alias("lost_units"),
+            F.sum(F.col("lost_units") * price).alias("lost_revenue"),
         )
     )
 

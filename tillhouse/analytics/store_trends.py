@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money, percent_of_positive, total
-from tillhouse.functions.sql import aggregates, month_of, named
+from tillhouse.functions.columns import or_default
+from tillhouse.functions.money import growth_percent, money, total
+from tillhouse.functions.times import month_of
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.labels import with_store
 from tillhouse.warehouse.schema import DIM_STORES, FCT_SALES
@@ -14,62 +16,73 @@ UNUSUAL_DEVIATIONS = 5  # median absolute deviations from the median
 
 
 def store_days(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("store_id", "sale_date").agg(*aggregates(revenue=total("total_amount")))
+    return sales.groupBy("store_id", "sale_date").agg(total("total_amount").alias("revenue"))
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
     """One row per store and calendar day from its first to its last sale, with 0 for days without sales."""
-    last_day_covered = "coalesce(lead(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) - 1, sale_date)"
-    by_day = "PARTITION BY store_id ORDER BY day"
-    trailing = {f"revenue_{days}d": money(f"sum(revenue) OVER ({by_day} ROWS {days - 1} PRECEDING)") for days in (7, 28)}
-    growth = percent_of_positive("revenue_7d - week_before", "week_before", otherwise="NULL")
+    store, days_on = Window.partitionBy("store_id"), F.col("days_on")
+    quiet_days = or_default(F.datediff(F.lead("sale_date").over(store.orderBy("sale_date")), "sale_date") - 1, 0)
+
+    def trailing(days: int) -> Column:
+        return money(F.sum("revenue").over(store.orderBy("day").rowsBetween(1 - days, Window.currentRow)))
+
     return (
         store_days(sales)
-        .selectExpr("*", f"{last_day_covered} AS last_day")
-        .selectExpr("*", "explode(sequence(0, datediff(last_day, sale_date))) AS days_on")
-        .selectExpr("store_id", *named(day="sale_date + days_on", revenue=money("IF(days_on = 0, revenue, 0)")))
-        .selectExpr("*", *named(**trailing))
-        .selectExpr("*", f"lag(revenue_7d, 7) OVER ({by_day}) AS week_before")
-        .selectExpr("* EXCEPT (week_before)", *named(wow_growth_pct=growth))
+        .withColumn("quiet_days", quiet_days)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .select(
+            "store_id",
+            F.date_add("sale_date", days_on).alias("day"),
+            F.when(days_on == 0, F.col("revenue")).otherwise(0).alias("revenue"),
+        )
+        .withColumns({"revenue_7d": trailing(7), "revenue_28d": trailing(28)})
+        .withColumn("week_before", F.lag("revenue_7d", 7).over(store.orderBy("day")))
+        .withColumn("wow_growth_pct", growth_percent("revenue_7d", "week_before"))
+        .drop("week_before")
     )
 
 
 def like_for_like(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Per region and month, the stores that sold both in that month and a year before, and their growth."""
-    year_before = "PARTITION BY store_id, month(month) ORDER BY year(month) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    year_before = Window.partitionBy("store_id", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
     comparable = (
-        sales.selectExpr("*", f"{month_of('sale_date')} AS month")
-        .groupBy("store_id", "month")
-        .agg(*aggregates(revenue=total("total_amount")))
-        .selectExpr("*", f"max(revenue) OVER ({year_before}) AS prior_revenue")
+        sales.groupBy("store_id", month_of("sale_date").alias("month"))
+        .agg(total("total_amount").alias("revenue"))
+        .withColumn("prior_revenue", F.max("revenue").over(year_before))
         .where("prior_revenue IS NOT NULL")
     )
     return (
         with_store(comparable, stores, "region")
         .groupBy("region", "month")
-        .agg(*aggregates(stores="count(*)", revenue=total("revenue"), prior_revenue=total("prior_revenue")))
-        .selectExpr("*", *named(growth_pct=percent_of_positive("revenue - prior_revenue", "prior_revenue", otherwise="NULL")))
+        .agg(
+            F.count("*").alias("stores"),
+            total("revenue").alias("revenue"),
+            total("prior_revenue").alias("prior_revenue"),
+        )
+        .withColumn("growth_pct", growth_percent("revenue", "prior_revenue"))
     )
 
 
 def unusual_days(sales: DataFrame) -> DataFrame:
     """Store-days far from the median of that store and weekday. A weekday that never varies has no yardstick."""
-    days = store_days(sales).selectExpr("*", "weekday(sale_date) AS weekday")
-    distances = _with_median(days, "revenue", "median_revenue").selectExpr("*", "abs(revenue - median_revenue) AS distance")
-    direction = "IF(revenue > median_revenue, 'high', 'low') AS direction"
+    revenue, median, mad = F.col("revenue"), F.col("median_revenue"), F.col("mad")
+    days = store_days(sales).withColumn("weekday", F.weekday("sale_date"))
+    distances = _with_median(days, "revenue", "median_revenue").withColumn("distance", F.abs(revenue - median))
     return (
         _with_median(distances, "distance", "mad")
-        .where(f"mad > 0 AND distance > {UNUSUAL_DEVIATIONS} * mad")
-        .selectExpr("store_id", "sale_date", "revenue", "median_revenue", "mad", direction)
+        .where((mad > 0) & (F.col("distance") > mad * UNUSUAL_DEVIATIONS))
+        .select("store_id", "sale_date", revenue, median, mad)
+        .withColumn("direction", F.when(revenue > median, "high").otherwise("low"))
     )
 
 
 def _with_median(days: DataFrame, value: str, name: str) -> DataFrame:
     """Add the median per store and weekday in exact decimals; Spark's own ``median`` works in doubles."""
-    group = "PARTITION BY store_id, weekday"
-    placed = days.selectExpr("*", f"row_number() OVER ({group} ORDER BY {value}) AS place", f"count(*) OVER ({group}) AS places")
-    median = f"avg(IF(2 * place - places IN (0, 1, 2), {value}, NULL)) OVER ({group})"
-    return placed.selectExpr(*days.columns, f"CAST({median} AS decimal(24,4)) AS {name}")
+    group = Window.partitionBy("store_id", "weekday")
+    is_middle = (F.row_number().over(group.orderBy(value)) * 2 - F.count("*").over(group)).between(0, 2)
+    median = F.avg(F.when(F.col("is_middle"), F.col(value))).over(group)
+    return days.withColumn("is_middle", is_middle).select(*days.columns, median.cast("decimal(24,4)").alias(name))
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

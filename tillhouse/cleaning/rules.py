@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from tillhouse.frames import Schema
+from tillhouse.functions.columns import is_true, or_default
 from tillhouse.functions.money import MONEY, PRICE, till_rounded, total
 from tillhouse.functions.parsing import as_written, read_date, read_number
-from tillhouse.functions.sql import one_of
-from tillhouse.functions.text import strip, tidy_name
+from tillhouse.functions.text import null_if_empty, strip, tidy_name
+from tillhouse.functions.times import TIME
 from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed
 from tillhouse.storage.tables import Table
 
@@ -28,113 +32,192 @@ class Rules:
     feed: Feed
     staging_name: str
     key: tuple[str, ...]  # business key, compared after trimming
-    complete: str  # on the raw cells: the record has what it takes to be a version of its key
-    values: Mapping[str, str]  # working values read from the raw cells, for use in ``checks`` and ``columns``
-    checks: Mapping[str, str]  # reason for dropping a version, and the condition that must hold
-    columns: Mapping[str, tuple[str, str]]  # the other cleaned columns, each with its type and expression
-    metrics: Mapping[str, str]  # aggregates over the cleaned rows; the first is the source's headline figure
-
-    @property
-    def schema(self) -> Schema:
-        types = {name: sql_type for name, (sql_type, _) in self.columns.items()}
-        return {**dict.fromkeys(self.key, "string"), **types, "updated_at": "timestamp_ntz"}
+    required: tuple[str, ...]  # cells without which a record is not a version of its key
+    schema: Schema  # of the cleaned rows
+    # Replaces the raw cells, other than key and updated_at, by their cleaned values, and adds ``flaw``: why the row
+    # has to be dropped, or null.
+    clean_values: Callable[[DataFrame], DataFrame]
+    metrics: Callable[[], dict[str, Column]]  # aggregates over the cleaned rows; the first is the headline figure
 
     @property
     def staging(self) -> Table:
-        return Table(self.staging_name, {**self.schema, "loaded_at": "timestamp_ntz"}, key=self.key)
-
-
-def known_payment_method(method: str) -> str:
-    return f"IF({one_of(method, PAYMENT_METHODS)}, {method}, 'OTHER')"
+        return Table(self.staging_name, {**self.schema, "loaded_at": TIME}, key=self.key)
+
+
+def known_payment_method(method: Column) -> Column:
+    """An upper-case payment method if it is a known one, else OTHER."""
+    return F.when(method.isin(*PAYMENT_METHODS), method).otherwise("OTHER")
+
+
+def _bad_value_unless(holds: Column) -> Column:
+    return F.when(~is_true(holds), "bad_value")
+
+
+def _sale_values(records: DataFrame) -> DataFrame:
+    parsed = records.withColumns(
+        {
+            "sale_date": read_date("sale_date"),
+            "units": read_number("quantity"),
+            "price": read_number("unit_price"),
+            "share_off": F.least(F.greatest(read_number("discount"), F.lit(0.0)), F.lit(1.0)),  # null gives 0
+            "charged": read_number("total_amount"),
+            "method": F.upper(strip("payment_method")),
+        }
+    )
+    units, price, share_off, charged = map(F.col, ("units", "price", "share_off", "charged"))
+    quantity = units.cast("int")
+    worked_out = (quantity * price) * (1 - share_off)
+    return parsed.withColumns(
+        {
+            "store_id": strip("store_id"),
+            "product_id": strip("product_id"),
+            "customer_id": null_if_empty("customer_id"),
+            "quantity": quantity,
+            "unit_price": as_written("unit_price", price),
+            "discount": F.least(as_written("discount", share_off), F.lit(1)).cast("decimal(5,2)"),
+            "total_amount": till_rounded(F.when(charged > 0, charged).otherwise(worked_out)),
+            "payment_method": known_payment_method(F.col("method")),
+            "flaw": F.when(F.isnull("sale_date"), "bad_date").otherwise(_bad_value_unless((units > 0) & (price > 0))),
+        }
+    )
+
+
+def _product_values(records: DataFrame) -> DataFrame:
+    parsed = records.withColumns(
+        {"cost": or_default(read_number("cost_price"), 0.0), "retail": read_number("retail_price")}
+    )
+    cost, retail = F.col("cost"), F.col("retail")
+    return parsed.withColumns(
+        {
+            "product_name": tidy_name("product_name"),
+            "category": or_default(tidy_name("category"), DEFAULT_CATEGORY),
+            "brand": or_default(strip("brand"), DEFAULT_BRAND),
+            "cost_price": as_written("cost_price", cost),
+            "retail_price": as_written("retail_price", retail),
+            "is_active": or_default("is_active", True),
+            "flaw": _bad_value_unless((retail > 0) & (cost >= 0)),
+        }
+    )
+
+
+def _customer_values(records: DataFrame) -> DataFrame:
+    tidied = records.withColumns(
+        {
+            "first_name": tidy_name("first_name"),
+            "last_name": tidy_name("last_name"),
+            "email": F.lower(strip("email")),
+            "phone": strip("phone"),
+            "city": or_default(tidy_name("city"), DEFAULT_CITY),
+            "loyalty_tier": or_default(tidy_name("loyalty_tier"), DEFAULT_TIER),
+            "created_at": F.coalesce("created_at", "updated_at"),
+        }
+    )
+    email, phone = F.col("email"), F.col("phone")
+    return tidied.withColumns(
+        {
+            "full_name": F.concat("first_name", F.lit(" "), "last_name"),
+            "email": F.when(email.contains("@") & email.contains("."), email),
+            "phone": F.when(~phone.isin(*NO_PHONE), phone),
+            "flaw": F.lit(None).cast("string"),  # a bad contact is blanked, but never costs us the customer
+        }
+    )
+
+
+def _stock_values(records: DataFrame) -> DataFrame:
+    parsed = records.withColumns(
+        {
+            "on_hand": read_number("quantity_on_hand"),
+            "minimum": or_default(read_number("reorder_level"), DEFAULT_REORDER_LEVEL),
+        }
+    )
+    on_hand, minimum = F.col("on_hand"), F.col("minimum")
+    return parsed.withColumns(
+        {
+            "quantity_on_hand": on_hand.cast("int"),
+            "reorder_level": minimum.cast("int"),
+            "last_restock_date": read_date("last_restock_date"),
+            "flaw": _bad_value_unless((on_hand >= 0) & (minimum >= 0)),
+        }
+    )
 
 
 SALES = Rules(
     SALES_FEED,
     "stg_sales",
     key=("sale_id",),
-    complete="sale_id <> '' AND sale_date <> '' AND store_id <> '' AND product_id <> ''",
-    values={
-        "day": read_date("sale_date"),
-        "units": read_number("quantity"),
-        "price": read_number("unit_price"),
-        "share_off": f"least(greatest({read_number('discount')}, 0), 1)",  # greatest skips null, which gives 0
-        "charged": read_number("total_amount"),
-        "method": f"upper({strip('payment_method')})",
-    },
-    checks={"bad_date": "day IS NOT NULL", "bad_value": "units > 0 AND price > 0"},
-    columns={
-        "sale_date": ("date", "day"),
-        "store_id": ("string", strip("store_id")),
-        "product_id": ("string", strip("product_id")),
-        "customer_id": ("string", "nullif(customer_id, '')"),
-        "quantity": ("int", "units"),
-        "unit_price": (PRICE, as_written("unit_price", "price")),
-        "discount": ("decimal(5,2)", f"least({as_written('discount', 'share_off')}, 1)"),
-        "total_amount": (MONEY, till_rounded("IF(charged > 0, charged, (int(units) * price) * (1 - share_off))")),
-        "payment_method": ("string", known_payment_method("method")),
+    required=("sale_id", "sale_date", "store_id", "product_id"),
+    schema={
+        "sale_id": "string",
+        "sale_date": "date",
+        "store_id": "string",
+        "product_id": "string",
+        "customer_id": "string",
+        "quantity": "int",
+        "unit_price": PRICE,
+        "discount": "decimal(5,2)",
+        "total_amount": MONEY,
+        "payment_method": "string",
+        "updated_at": TIME,
     },
-    metrics={"total_items_sold": "coalesce(sum(quantity), 0)", "total_sales_volume": total("total_amount")},
+    clean_values=_sale_values,
+    metrics=lambda: {"total_items_sold": or_default(F.sum("quantity"), 0), "total_sales_volume": total("total_amount")},
 )
 
 PRODUCTS = Rules(
     PRODUCT_FEED,
     "stg_products",
     key=("product_id",),
-    complete="product_id IS NOT NULL AND product_name IS NOT NULL",
-    values={"cost": f"coalesce({read_number('cost_price')}, 0)", "retail": read_number("retail_price")},
-    checks={"bad_value": "retail > 0 AND cost >= 0"},
-    columns={
-        "product_name": ("string", tidy_name("product_name")),
-        "category": ("string", f"coalesce({tidy_name('category')}, '{DEFAULT_CATEGORY}')"),
-        "brand": ("string", f"coalesce({strip('brand')}, '{DEFAULT_BRAND}')"),
-        "cost_price": (PRICE, as_written("cost_price", "cost")),
-        "retail_price": (PRICE, as_written("retail_price", "retail")),
-        "is_active": ("boolean", "coalesce(is_active, true)"),
+    required=("product_id", "product_name"),
+    schema={
+        "product_id": "string",
+        "product_name": "string",
+        "category": "string",
+        "brand": "string",
+        "cost_price": PRICE,
+        "retail_price": PRICE,
+        "is_active": "boolean",
+        "updated_at": TIME,
     },
-    metrics={"active_products_count": "count_if(is_active)"},
+    clean_values=_product_values,
+    metrics=lambda: {"active_products_count": F.count_if("is_active")},
 )
 
 CUSTOMERS = Rules(
     CUSTOMER_FEED,
     "stg_customers",
     key=("id",),
-    complete="id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL",
-    values={
-        "given_name": tidy_name("first_name"),
-        "family_name": tidy_name("last_name"),
-        "address": f"lower({strip('email')})",
-        "number": strip("phone"),
+    required=("id", "first_name", "last_name"),
+    schema={
+        "id": "string",
+        "first_name": "string",
+        "last_name": "string",
+        "full_name": "string",
+        "email": "string",
+        "phone": "string",
+        "city": "string",
+        "loyalty_tier": "string",
+        "created_at": TIME,
+        "updated_at": TIME,
     },
-    checks={},
-    columns={
-        "first_name": ("string", "given_name"),
-        "last_name": ("string", "family_name"),
-        "full_name": ("string", "concat(given_name, ' ', family_name)"),
-        "email": ("string", "IF(contains(address, '@') AND contains(address, '.'), address, NULL)"),
-        "phone": ("string", f"IF({one_of('number', NO_PHONE)}, NULL, number)"),
-        "city": ("string", f"coalesce({tidy_name('city')}, '{DEFAULT_CITY}')"),
-        "loyalty_tier": ("string", f"coalesce({tidy_name('loyalty_tier')}, '{DEFAULT_TIER}')"),
-        "created_at": ("timestamp_ntz", "coalesce(created_at, updated_at)"),
-    },
-    metrics={"valid_emails_count": "count(email)"},
+    clean_values=_customer_values,
+    metrics=lambda: {"valid_emails_count": F.count("email")},
 )
 
 INVENTORY = Rules(
     INVENTORY_FEED,
     "stg_inventory",
     key=("store_id", "product_id"),
-    complete="store_id IS NOT NULL AND product_id IS NOT NULL",
-    values={
-        "on_hand": read_number("quantity_on_hand"),
-        "minimum": f"coalesce({read_number('reorder_level')}, {DEFAULT_REORDER_LEVEL})",
-    },
-    checks={"bad_value": "on_hand >= 0 AND minimum >= 0"},
-    columns={
-        "quantity_on_hand": ("int", "on_hand"),
-        "reorder_level": ("int", "minimum"),
-        "last_restock_date": ("date", read_date("last_restock_date")),
+    required=("store_id", "product_id"),
+    schema={
+        "store_id": "string",
+        "product_id": "string",
+        "quantity_on_hand": "int",
+        "reorder_level": "int",
+        "last_restock_date": "date",
+        "updated_at": TIME,
     },
-    metrics={"total_stock_units": "coalesce(sum(quantity_on_hand), 0)"},
+    clean_values=_stock_values,
+    metrics=lambda: {"total_stock_units": or_default(F.sum("quantity_on_hand"), 0)},
 )
 
 ALL_RULES = (PRODUCTS, CUSTOMERS, SALES, INVENTORY)  # in load order: sales are costed by the products before them

@@ -8,11 +8,12 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES, Rules
-from tillhouse.cleaning.steps import COUNTERS, IS_VALID, assess_latest, identify, latest_versions
+from tillhouse.cleaning.steps import IS_VALID, assess_latest, counters, identify, latest_versions
 from tillhouse.dates import utc_now
-from tillhouse.functions.sql import literal
+from tillhouse.functions.times import time_literal
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.scratch import measured
 from tillhouse.storage.tables import Draft, Warehouse
@@ -42,7 +43,7 @@ class Staged:
 
     @property
     def metrics(self) -> dict[str, Any]:
-        return {name: self.draft.measures[name] for name in self.rules.metrics}
+        return {name: self.draft.measures[name] for name in self.rules.metrics()}
 
     def publish(self) -> Staged:
         self.draft.publish(counters=self.counters)
@@ -52,10 +53,10 @@ class Staged:
 
 def stage(warehouse: Warehouse, records: DataFrame, rules: Rules) -> Staged:
     """Clean records into the next version of their staging table, in one pass that also yields all counters."""
-    assessed, counters = measured(assess_latest(records, rules), **COUNTERS)
-    cleaned = assessed.where(IS_VALID).selectExpr(*rules.schema, f"{literal(utc_now())} AS loaded_at")
-    draft = warehouse.table(rules.staging).draft(cleaned, newest="max(updated_at)", **rules.metrics)
-    return Staged(rules, draft, counters.get)
+    assessed, counted = measured(assess_latest(records, rules), **counters())
+    cleaned = assessed.where(IS_VALID).withColumn("loaded_at", time_literal(utc_now()))
+    draft = warehouse.table(rules.staging).draft(cleaned, newest=F.max("updated_at"), **rules.metrics())
+    return Staged(rules, draft, counted.get)
 
 
 def stage_feed(warehouse: Warehouse, data_dir: str, rules: Rules) -> Staged:
@@ -89,5 +90,5 @@ def latest_sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         latest_versions(versions, SALES)
         .where("sale_id IS NOT NULL")
-        .selectExpr("sale_id", "record_id AS seq", "updated_at", "versions - 1 AS superseded")
+        .select("sale_id", F.col("record_id").alias("seq"), "updated_at", (F.col("versions") - 1).alias("superseded"))
     )

@@ -6,76 +6,74 @@ cancelled, and an older version must not come back in its place.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import Rules
-from tillhouse.functions.sql import named
+from tillhouse.functions.columns import or_default, sum_where
 from tillhouse.functions.text import strip
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import conform
 
 IS_VALID = "flaw IS NULL"
-# Aggregates over ``assess_latest`` that account for every input row: extracted = valid + duplicates + dropped
-COUNTERS = {
-    "extracted": "coalesce(sum(versions), 0)",
-    "valid": f"count_if({IS_VALID})",
-    "duplicates": "coalesce(sum(IF(is_version, versions - 1, 0)), 0)",
-    "dropped": "coalesce(sum(IF(is_version, int(flaw IS NOT NULL), versions)), 0)",
-}
+COUNTERS = ("extracted", "valid", "duplicates", "dropped")
+
+
+def version_fault(rules: Rules, time: Column) -> Column:
+    """Why a raw record with this time is not a version of any key; null if it is one."""
+    is_complete = reduce(operator.and_, map(rules.feed.has, rules.required))
+    return F.when(~is_complete, "missing_field").when(time.isNull(), "bad_updated_at")
 
 
 def identify(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Read just enough of each record to order it: its trimmed key, ``updated_at`` as a time, and ``record_id``.
 
-    A record that is incomplete or has no readable time is not a version of anything, and gets a null key.
+    A record with a ``version_fault`` gets that as ``fault``, and a null key.
     """
     feed = rules.feed
-    cells = [*(name for name in feed.cells if name not in (*rules.key, "updated_at")), *carried]
-    timed = conform(records, feed).selectExpr(
-        *rules.key,
-        *cells,
-        *named(updated_at=feed.version_time, record_id=feed.record_id, is_complete=f"({rules.complete}) IS TRUE"),
-    )
-    keys = {name: f"IF(is_complete AND updated_at IS NOT NULL, {strip(name)}, NULL)" for name in rules.key}
-    return timed.selectExpr(*named(**keys), "updated_at", "record_id", "is_complete", *cells)
+    timed = conform(records, feed).withColumns({"updated_at": feed.version_time, "record_id": F.col(feed.record_id)})
+    checked = timed.select(*feed.cells, *carried, "record_id", version_fault(rules, F.col("updated_at")).alias("fault"))
+    return checked.withColumns({name: F.when(F.isnull("fault"), strip(name)) for name in rules.key})
 
 
 def latest_versions(identified: DataFrame, rules: Rules) -> DataFrame:
     """One row per key, with its number of ``versions``. All records without a key collapse into one further row."""
-    return latest_per_key(identified, rules.key, ["updated_at", "record_id"], versions="count(*)")
+    return latest_per_key(identified, rules.key, ["updated_at", "record_id"], versions=F.count("*"))
 
 
-def assess(identified: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
-    """The cleaned columns of each row, and as ``flaw`` the first reason for dropping it, if any."""
-    checks = {"missing_field": "is_complete", "bad_updated_at": "updated_at IS NOT NULL", **rules.checks}
-    flaws = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{reason}'" for reason, holds in checks.items())
-    columns = {name: f"CAST({expression} AS {sql_type})" for name, (sql_type, expression) in rules.columns.items()}
-    return identified.selectExpr("*", *named(**rules.values)).selectExpr(
-        *rules.key,
-        *named(**columns, flaw=f"CASE {flaws} END", is_version=f"{rules.key[0]} IS NOT NULL"),
-        "updated_at",
-        "record_id",
-        *carried,
-    )
+def assess(identified: DataFrame, rules: Rules) -> DataFrame:
+    """The cleaned columns of each row, with ``is_version`` and as ``flaw`` the first reason for dropping it, if any."""
+    verdict = {"is_version": F.isnull("fault"), "flaw": F.coalesce("fault", "flaw")}
+    return rules.clean_values(identified).withColumns(verdict)
 
 
 def assess_latest(records: DataFrame, rules: Rules) -> DataFrame:
     """The latest version of each key, assessed. Only these versions have their other cells parsed."""
-    return assess(latest_versions(identify(records, rules), rules), rules, ["versions"])
+    return assess(latest_versions(identify(records, rules), rules), rules)
+
+
+def counters() -> dict[str, Column]:
+    """Aggregates over ``assess_latest`` that account for every input row: extracted = valid + duplicates + dropped."""
+    extracted = or_default(F.sum("versions"), 0)
+    valid = F.count_if(F.expr(IS_VALID))
+    duplicates = sum_where(F.col("is_version"), F.col("versions") - 1)
+    return dict(zip(COUNTERS, (extracted, valid, duplicates, extracted - valid - duplicates), strict=True))
 
 
 def clean(records: DataFrame, rules: Rules) -> DataFrame:
     """One cleaned row per key whose latest version is valid."""
-    return assess_latest(records, rules).where(IS_VALID).selectExpr(*rules.schema)
+    return assess_latest(records, rules).where(IS_VALID).select(*rules.schema)
 
 
 def assess_each(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Every record assessed as if it were the only one. ``carried`` columns pass through unchanged."""
-    return assess(identify(records, rules, carried), rules, carried)
+    return assess(identify(records, rules, carried), rules)
 
 
 def clean_each(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Every record that is valid by itself, cleaned; versions don't supersede each other."""
-    return assess_each(records, rules, carried).where(IS_VALID).selectExpr(*carried, *rules.schema)
+    return assess_each(records, rules, carried).where(IS_VALID).select(*carried, *rules.schema)

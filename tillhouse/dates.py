@@ -6,9 +6,11 @@ Only audit stamps depend on the wall clock, so any run can be repeated later. A
 from datetime import date, datetime, timezone
 
 BOOKS_CLOSED = date(2025, 3, 31)  # last complete day of the opening warehouse; the as-of date of reports
+STOCK_CHECKPOINT = datetime(2025, 3, 31, 22)  # the opening warehouse holds the stock counts up to this time
 FEED_RUN_DATE = date(2026, 1, 1)  # day on which the record feeds are loaded
 LANDED_RUN_DATE = date(2026, 1, 8)  # day on which the landed files are loaded
 HOLDOUT_START = date(2025, 1, 1)  # customer models learn from earlier sales and are tested on later ones
+FORECAST_START = date(2025, 3, 4)  # the demand forecast is tested on the last four weeks of the books
 
 
 def utc_now() -> datetime:

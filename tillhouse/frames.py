@@ -8,8 +8,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql import named
-
 Schema = Mapping[str, str]  # column name to SQL type, in column order
 
 
@@ -19,12 +17,7 @@ def ddl(schema: Schema) -> str:
 
 def as_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the declared columns, in their order and types."""
-    return rows.selectExpr(*named(**{name: f"CAST(`{name}` AS {sql_type})" for name, sql_type in schema.items()}))
-
-
-def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns in one projection. Every expression sees the values as they were before."""
-    return rows.selectExpr(*named(**{name: f"`{name}`" for name in rows.columns} | expressions))
+    return rows.selectExpr(*(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in schema.items()))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,8 +25,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: Schema) -> DataFrame:
-    """A handful of control rows, such as checkpoints or counters, as a DataFrame. Absent fields are null."""
-    if not rows:
-        nulls = named(**{name: f"CAST(NULL AS {sql_type})" for name, sql_type in schema.items()})
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-    return spark.createDataFrame(pa.table({name: [row.get(name) for row in rows] for name in schema}), ddl(schema))
+    """A handful of control rows, such as checkpoints or counters, as a DataFrame. Absent fields are null.
+
+    Going through Arrow gives a relation whose size Spark knows, and which needs no Python worker to be read.
+    """
+    columns = {name: [row.get(name) for row in rows] for name in schema}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    return local_rows(spark, [], schema)

@@ -1,6 +1 @@
-"""Scalar building blocks.
-
-Each function takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` and ``expr``. Business rules
-can therefore be declared as plain constants, before any session exists, and compile to built-in expressions only.
-Values from outside enter an expression through ``sql.literal`` and in no other way.
-"""
+"""Column expressions for text, numbers, money, dates and JSON. All are built from Spark's own functions."""

@@ -1,32 +1,33 @@
 """Strict reading of JSON text: a document is parsed once, and its parts are then picked by path and declared type."""
 
-from pyspark.sql import DataFrame
-
-from tillhouse.frames import with_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 END_MARK = "end of document"
+FALSY_VALUES = ("false", "0", "0.0", "-0.0", '""', "[]", "{}")  # as Spark prints them
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``, for use with ``part``; it is null unless ``text`` is exactly one valid JSON value.
+    """Add ``document``, for use with ``part``; it is null unless column ``text`` is exactly one valid JSON value.
 
     Spark stops at the end of the first value and ignores whatever follows. So the text is parsed as the first element
     of an array, whose second element is only reached if nothing stands in between.
     """
-    parsed = rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{END_MARK}"]')) AS document""")
-    return with_columns(parsed, document=f"IF(try_variant_get(document, '$[1]', 'string') = '{END_MARK}', document, NULL)")
+    parsed = rows.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    is_whole = F.try_variant_get("document", "$[1]", "string") == END_MARK
+    return parsed.withColumn("document", F.when(is_whole, F.col("document")))
 
 
-def part(path: str, sql_type: str = "variant") -> str:
+def part(path: str, sql_type: str = "variant") -> Column:
     """The part of ``document`` at a path such as ``.items``, or all of it for ``""``; null if it has another type."""
-    return f"try_variant_get(document, '$[0]{path}', '{sql_type}')"
+    return F.try_variant_get("document", f"$[0]{path}", sql_type)
 
 
-def json_integer(value: str) -> str:
+def json_integer(value: Column) -> Column:
     """A JSON value if it is written as an integer; null for ``"7"``, ``7.5`` or ``true``."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_flag(value: str) -> str:
+def json_flag(value: Column) -> Column:
     """A JSON value as a flag: false for false, zero and anything empty, null for null, and otherwise true."""
-    return f"""nullif(to_json({value}), 'null') NOT IN ('false', '0', '0.0', '-0.0', '""', '[]', '{{}}')"""
+    return ~F.nullif(F.to_json(value), F.lit("null")).isin(*FALSY_VALUES)

@@ -1,39 +1,55 @@
 """Money arithmetic. The warehouse works in exact decimals, with halves going away from zero."""
 
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import ColumnOrName, as_column, or_default
+
 MONEY = "decimal(22,2)"
 PRICE = "decimal(12,2)"
 
 
-def money(amount: str) -> str:
+def money(amount: ColumnOrName) -> Column:
     """An amount to two places."""
-    return f"CAST({amount} AS {MONEY})"
+    return as_column(amount).cast(MONEY)
 
 
-def total(amount: str) -> str:
+def total(amount: ColumnOrName) -> Column:
     """The sum of a group's amounts; 0 if there are none."""
-    return money(f"coalesce(sum({amount}), 0)")
+    return money(or_default(F.sum(amount), 0))
 
 
-def till_rounded(amount: str) -> str:
+def till_rounded(amount: Column) -> Column:
     """A double to two places as the tills do it: times 100 in binary floating point, then half to even."""
-    return f"(rint(({amount}) * 100) / 100)"
+    return money(F.rint(amount * 100) / 100)
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The exact quotient of two amounts or counts to two places; null if the denominator is 0.
 
     Spark keeps as few as six places when it divides wide decimals, and rounding that again can be off by a cent.
     Taking the remainder away first leaves a quotient of exactly three places, which decides the cent correctly.
     """
-    dividend, divisor = (f"CAST({operand} AS decimal(30,2))" for operand in (numerator, denominator))
-    return money(f"try_divide({dividend} - try_mod({dividend}, {divisor} * 0.001), {divisor})")
+    dividend, divisor = (as_column(operand).cast("decimal(30,2)") for operand in (numerator, denominator))
+    remainder = F.try_mod(dividend, divisor * Decimal("0.001"))
+    return money(F.try_divide(dividend - remainder, divisor))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 * part / whole to two places; null if the whole is 0."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(as_column(part) * 100, whole)
+
+
+def margin_percent(profit: ColumnOrName, revenue: ColumnOrName) -> Column:
+    """Profit as a percentage of revenue; 0 unless there is revenue above 0."""
+    return F.when(as_column(revenue) > 0, percent(profit, revenue)).otherwise(0)
 
 
-def percent_of_positive(part: str, whole: str, otherwise: str = "0") -> str:
-    """As ``percent``, for margins and growth, which mean nothing unless the base is above 0."""
-    return money(f"IF({whole} > 0, {percent(part, whole)}, {otherwise})")
+def growth_percent(now: ColumnOrName, before: ColumnOrName) -> Column:
+    """The change as a percentage of the earlier amount; null unless that is above 0."""
+    base = as_column(before)
+    return F.when(base > 0, percent(as_column(now) - base, base))

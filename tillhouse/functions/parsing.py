@@ -3,44 +3,45 @@
 Spark's casts are too lenient to be used alone (they accept ``2025``, ``5d`` or ``NaN``), so a pattern comes first.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import ColumnOrName
 from tillhouse.functions.money import PRICE
 from tillhouse.functions.text import strip
+from tillhouse.functions.times import TIME
 
 # yyyy-MM-dd, alone or followed by T or a space and HH:mm:ss, an optional fraction of up to six digits and an optional Z
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z?)?\z"
 # ASCII digits with optional sign, point and exponent
 NUMBER_PATTERN = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-NUMBER_LIMIT = "1e9"  # anything this large is a barcode typed into the wrong field
+NUMBER_LIMIT = 1e9  # anything this large is a barcode typed into the wrong field
 
 
-def read_time(text: str) -> str:
+def read_time(text: ColumnOrName) -> Column:
     cell = strip(text)
-    return f"IF({cell} RLIKE r'{TIME_PATTERN}', try_cast({cell} AS timestamp_ntz), NULL)"
+    return F.when(cell.rlike(TIME_PATTERN), cell.try_cast(TIME))
 
 
-def read_date(text: str) -> str:
+def read_date(text: ColumnOrName) -> Column:
+    """The day of anything that ``read_time`` can read."""
     cell = strip(text)
-    return f"IF({cell} RLIKE r'{TIME_PATTERN}', try_cast({cell} AS date), NULL)"
+    return F.when(cell.rlike(TIME_PATTERN), cell.try_cast("date"))
 
 
-def read_number(text: str) -> str:
+def read_number(text: ColumnOrName) -> Column:
     cell = strip(text)
-    number = f"try_cast({cell} AS double)"
-    return f"IF({cell} RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < {NUMBER_LIMIT}, {number}, NULL)"
+    number = cell.try_cast("double")
+    return F.when(cell.rlike(NUMBER_PATTERN) & (F.abs(number) < NUMBER_LIMIT), number)
 
 
-def as_written(text: str, number: str) -> str:
+def as_written(text: ColumnOrName, number: ColumnOrName) -> Column:
     """The cell that was read as ``number``, to two places by its written digits: 1.005 gives 1.01. Unreadable is 0.
 
     Values next to zero are not cast, since an exponent such as ``1e-999999999`` would be expanded digit by digit.
     """
-    return f"IF(abs({number}) > 0.001, try_cast({strip(text)} AS {PRICE}), 0.00)"
-
-
-def is_whole(number: str) -> str:
-    return f"{number} = rint({number})"
+    return F.when(F.abs(number) > 0.001, strip(text).try_cast(PRICE)).otherwise(0)
 
 
-def truthy(value: str, sql_type: str) -> str:
-    """A flag of any type as a boolean: only false, 0 and empty text are false."""
-    return f"{value} <> ''" if sql_type == "string" else f"CAST({value} AS boolean)"
+def is_whole(number: Column) -> Column:
+    return number == F.rint(number)

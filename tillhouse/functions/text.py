@@ -1,31 +1,35 @@
 """Tidying text the way people expect, in any script."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import ColumnOrName
+
 # The code points with the Unicode White_Space property. Spark's own trim knows only the plain space.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-CASED_LETTERS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-WORD_BREAK = chr(0xFFFF) + " "  # U+FFFF is reserved for a program's own use and is not part of any text
+SPACES = (0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)
+TABS_AND_BREAKS = (*range(0x09, 0x0E), 0x85, 0x2028, 0x2029)
+WHITE_SPACE = "".join(map(chr, SPACES + TABS_AND_BREAKS))
+CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+WORD = f"[{CASED}]+[^{CASED}]*|[^{CASED}]+"  # a run of cased letters and all up to the next run
 
 
-def strip(text: str) -> str:
+def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
-    escaped = "".join(f"\\u{point:04X}" for point in WHITE_SPACE)
-    return f"btrim({text}, '{escaped}')"
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
 
+def null_if_empty(text: ColumnOrName) -> Column:
+    return F.nullif(text, F.lit(""))
 
-def title_case(text: str) -> str:
+
+def title_case(text: ColumnOrName) -> Column:
     """Start every run of cased letters upper-case and continue it lower-case: ``o'k-3d`` gives ``O'K-3D``.
 
-    ``initcap`` only starts a word after a space, so each run gets a marked space, which is taken out afterwards.
+    ``initcap`` by itself starts a word only after a space.
     """
-    spaced = f"regexp_replace({text}, r'{CASED_LETTERS}', '{WORD_BREAK}$0')"
-    return f"replace(initcap({spaced}), '{WORD_BREAK}', '')"
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_join(F.transform(words, F.initcap), "")
 
 
-def tidy_name(text: str) -> str:
+def tidy_name(text: ColumnOrName) -> Column:
     return title_case(strip(text))
-
-
-def failed_names(rules: dict[str, str]) -> str:
-    """The names of the rules that are false or unknown, joined by commas in rule order; null if all hold."""
-    failures = ", ".join(f"IF({holds}, NULL, '{name}')" for name, holds in rules.items())
-    return f"nullif(concat_ws(',', {failures}), '')"

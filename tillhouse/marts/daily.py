@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money, percent_of_positive, ratio, total
-from tillhouse.functions.sql import aggregates, month_of, named
-
-# A sale is one row of the fact, so counting rows counts orders.
-DAY_TOTALS = {
-    "total_revenue": total("total_amount"),
-    "total_orders": "count(*)",
-    "total_items_sold": "sum(quantity)",
-    "unique_customers": "count(DISTINCT customer_id)",
-}
+from tillhouse.functions.columns import or_default
+from tillhouse.functions.money import growth_percent, money, ratio, total
+from tillhouse.functions.times import month_of
 
 
 def day_totals(sales: DataFrame) -> DataFrame:
-    """The figures that depend on a day's own sales alone."""
-    return sales.groupBy("sale_date").agg(*aggregates(**DAY_TOTALS))
+    """The figures that depend on a day's own sales alone. A sale is one row of the fact and counts as one order."""
+    return sales.groupBy("sale_date").agg(
+        total("total_amount").alias("total_revenue"),
+        F.count("*").alias("total_orders"),
+        F.sum("quantity").alias("total_items_sold"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
 
 
 def with_trends(days: DataFrame) -> DataFrame:
-    """Add the month to date, and growth over the closest earlier day with sales. The input has one row per day."""
-    return days.selectExpr("*", "lag(total_revenue) OVER (ORDER BY sale_date) AS before").selectExpr(
-        "sale_date",
-        *DAY_TOTALS,
-        *named(
-            avg_order_value=ratio("total_revenue", "total_orders"),
-            running_monthly_revenue=money(f"sum(total_revenue) OVER (PARTITION BY {month_of('sale_date')} ORDER BY sale_date)"),
-            prev_day_revenue="before",
-            dod_growth_pct=percent_of_positive("total_revenue - before", "before"),
-        ),
+    """Add the month to date, and growth over the closest earlier day with sales. The windows see one row per day."""
+    month_to_date = Window.partitionBy(month_of("sale_date")).orderBy("sale_date")
+    return days.withColumn("prev_day_revenue", F.lag("total_revenue").over(Window.orderBy("sale_date"))).select(
+        *days.columns,
+        ratio("total_revenue", "total_orders").alias("avg_order_value"),
+        money(F.sum("total_revenue").over(month_to_date)).alias("running_monthly_revenue"),
+        "prev_day_revenue",
+        or_default(growth_percent("total_revenue", "prev_day_revenue"), 0).alias("dod_growth_pct"),
     )
 
 

@@ -5,64 +5,72 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money
-from tillhouse.functions.sql import aggregates, literal, named
+from tillhouse.functions.columns import or_default
+from tillhouse.functions.money import ratio
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import value_ranks
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.labels import with_product, with_store
 
 SHELF = ["store_id", "product_id"]
+SNAPSHOT_ORDER = ["snapshot_date", "snapshot_key"]  # of two snapshots on one day, the one appended later counts
 RATE_DAYS = 30
 OVERSTOCK_DAYS = 90
-NEVER_RUNS_OUT = "999.0"  # days of stock shown for a shelf without recent sales
-STATUSES = ("OUT_OF_STOCK", "CRITICAL_LOW", "OVERSTOCK", "OPTIMAL")
-IS_LOW = "stock_status IN ('OUT_OF_STOCK', 'CRITICAL_LOW')"
+NEVER_RUNS_OUT = 999  # days of stock shown for a shelf without recent sales
+OUT_OF_STOCK, CRITICAL_LOW, OVERSTOCK, OPTIMAL = STATUSES = ("OUT_OF_STOCK", "CRITICAL_LOW", "OVERSTOCK", "OPTIMAL")
 
 
 def latest_stock(snapshots: DataFrame) -> DataFrame:
-    """Each shelf's most recent snapshot; of two on one day, the one appended later."""
-    levels = snapshots.selectExpr(*SHELF, "snapshot_date", "snapshot_key", "quantity_on_hand", "reorder_level")
-    return latest_per_key(levels, SHELF, ["snapshot_date", "snapshot_key"])
+    """Each shelf's most recent snapshot."""
+    levels = snapshots.select(*SHELF, *SNAPSHOT_ORDER, "quantity_on_hand", "reorder_level")
+    return latest_per_key(levels, SHELF, SNAPSHOT_ORDER)
+
+
+def rate_period_start(as_of: date) -> date:
+    return as_of - timedelta(RATE_DAYS)
 
 
 def sales_rates(sales: DataFrame, as_of: date) -> DataFrame:
     """Units per day for each shelf with sales from 30 days before ``as_of`` on, orders dated ahead included."""
-    recent = sales.where(f"sale_date >= {literal(as_of - timedelta(RATE_DAYS))}")
-    return recent.groupBy(*SHELF).agg(*aggregates(units_per_day=money(f"sum(quantity) / {RATE_DAYS}.0")))
+    recent = sales.where(F.col("sale_date") >= rate_period_start(as_of))
+    return recent.groupBy(*SHELF).agg(ratio(F.sum("quantity"), F.lit(RATE_DAYS)).alias("avg_daily_sales_30d"))
 
 
 def shelf_status(sales: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:
     """Stock, sales rate, days of cover and status per shelf. Stock that doesn't sell at all counts as OPTIMAL."""
+    on_hand, rate = F.col("quantity_on_hand"), F.col("avg_daily_sales_30d")
+    days_left = F.when(rate > 0, on_hand / rate).otherwise(NEVER_RUNS_OUT)
+    status = (
+        F.when(on_hand <= 0, OUT_OF_STOCK)
+        .when(on_hand <= F.col("reorder_level"), CRITICAL_LOW)
+        .when((rate > 0) & (on_hand > rate * OVERSTOCK_DAYS), OVERSTOCK)
+        .otherwise(OPTIMAL)
+    )
     shelves = latest_stock(snapshots).join(sales_rates(sales, as_of), SHELF, "left")
-    days_left = f"IF(units_per_day > 0, quantity_on_hand / units_per_day, {NEVER_RUNS_OUT})"
-    status = f"""CASE WHEN quantity_on_hand <= 0 THEN 'OUT_OF_STOCK'
-                      WHEN quantity_on_hand <= reorder_level THEN 'CRITICAL_LOW'
-                      WHEN units_per_day > 0 AND quantity_on_hand > {OVERSTOCK_DAYS} * units_per_day THEN 'OVERSTOCK'
-                      ELSE 'OPTIMAL' END"""
-    return shelves.selectExpr(
+    return shelves.select(
         *SHELF,
         "quantity_on_hand",
         "reorder_level",
-        *named(
-            avg_daily_sales_30d=money("coalesce(units_per_day, 0)"),
-            days_of_stock_remaining=f"CAST({days_left} AS decimal(22,1))",
-            stock_status=status,
-        ),
+        or_default(rate, 0).alias("avg_daily_sales_30d"),
+        days_left.cast("decimal(22,1)").alias("days_of_stock_remaining"),
+        status.alias("stock_status"),
     )
 
 
-def inventory_balance(sales: DataFrame, snapshots: DataFrame, products: DataFrame, stores: DataFrame, as_of: date) -> DataFrame:
+def inventory_balance(
+    sales: DataFrame, snapshots: DataFrame, products: DataFrame, stores: DataFrame, as_of: date
+) -> DataFrame:
     """``shelf_status`` with names, and each shelf's rank by quantity within its category (ties leave gaps)."""
     status = shelf_status(sales, snapshots, as_of)
     shelves = materialize(with_product(status, products, "product_name", "category"))
     ranked = shelves.join(value_ranks(shelves, "quantity_on_hand", ["category"]), ["category", "quantity_on_hand"])
-    return with_store(ranked, stores, "store_name").selectExpr(
+    return with_store(ranked, stores, "store_name").select(
         *SHELF,
         "store_name",
         "product_name",
         "category",
         *(name for name in status.columns if name not in SHELF),
-        "rank AS category_stock_rank",
+        F.col("rank").alias("category_stock_rank"),
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.marts import refresh
 from tillhouse.storage.tables import Warehouse
-from tillhouse.warehouse.control_totals import control_totals
 
 
 def mart_daily_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -40,18 +39,23 @@ def mart_top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def mart_inventory_balance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = BOOKS_CLOSED
 ) -> DataFrame:
-    """Latest stock per store and product, with its 30-day sales rate, days of cover, status and rank in the category."""
+    """Latest stock per store and product, with its 30-day sales rate, days of cover, status and category rank."""
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.INVENTORY_BALANCE, as_of)
 
 
-def refresh_all_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = BOOKS_CLOSED) -> DataFrame:
+def refresh_all_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = BOOKS_CLOSED
+) -> DataFrame:
     """Rebuild all six marts, and read back each one's row count and control total."""
-    stored = refresh.refresh_marts(Warehouse(spark, data_dir, warehouse_dir), as_of)
-    return control_totals(spark, {name: (mart, refresh.MARTS[name].control_column) for name, mart in stored.items()})
+    return refresh.mart_totals(refresh.refresh_marts(Warehouse(spark, data_dir, warehouse_dir), as_of))
 
 
 def read_mart_rows(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, name: str = "dm_product_sales", limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    name: str = refresh.PRODUCT_SALES.name,
+    limit: int = refresh.DEFAULT_READ,
 ) -> DataFrame:
     """Serve the first rows of a mart, building it first if it has never been stored."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)

@@ -6,17 +6,23 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
 from tillhouse.cleaning.staging import stage_feed
-from tillhouse.functions.sql import one_of
-from tillhouse.marts.daily import DAY_TOTALS, daily_sales, day_totals, with_trends
+from tillhouse.concurrency import concurrent_jobs
+from tillhouse.marts.daily import daily_sales, day_totals, with_trends
 from tillhouse.marts.refresh import DAILY_SALES, mart_rows, store_mart
-from tillhouse.session import side_by_side
 from tillhouse.storage.tables import StoredTable, Warehouse
-from tillhouse.warehouse.loads import draft_sales, publish_merge
-from tillhouse.warehouse.merge import touched_periods
-from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
+from tillhouse.warehouse.layout import is_on, sales_on
+from tillhouse.warehouse.loads import draft_sales
+from tillhouse.warehouse.schema import FCT_SALES
+
+
+def touched_days(stored: DataFrame, incoming: DataFrame, matches: DataFrame) -> list[date]:
+    """The days that a merge changes: where the incoming sales go, and where the stored ``matches`` lay."""
+    left = stored.join(matches, "sale_id", "left_semi").select("sale_date")
+    return [row.sale_date for row in left.union(incoming.select("sale_date")).distinct().collect()]
 
 
 def recount_days(mart: DataFrame, fact: StoredTable, days: Collection[date]) -> DataFrame:
@@ -24,34 +30,34 @@ def recount_days(mart: DataFrame, fact: StoredTable, days: Collection[date]) ->
 
     They are counted afresh because distinct customers can't be subtracted; a day without sales thereby disappears.
     """
-    is_touched = one_of("sale_date", days)
-    recounted = day_totals(fact.read({day.replace(day=1).isoformat() for day in days}).where(is_touched))
-    return with_trends(mart.where(f"NOT {is_touched}").selectExpr("sale_date", *DAY_TOTALS).union(recounted))
+    recounted = day_totals(sales_on(fact, days))
+    return with_trends(mart.where(~is_on(days)).select(*recounted.columns).union(recounted))
 
 
 def mark_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """``after`` with ``change``: whether each day is new, changed or the same as in ``before``."""
-    row = f"struct({', '.join(after.columns)})"
-    change = f"CASE WHEN earlier IS NULL THEN 'new' WHEN earlier = {row} THEN 'same' ELSE 'changed' END AS change"
-    return after.join(before.selectExpr("sale_date", f"{row} AS earlier"), "sale_date", "left").selectExpr(*after.columns, change)
+    figures, earlier = F.struct(*after.columns), F.col("earlier")
+    change = F.when(earlier.isNull(), "new").when(earlier == figures, "same").otherwise("changed")
+    compared = after.join(before.select("sale_date", figures.alias("earlier")), "sale_date", "left")
+    return compared.select(*after.columns, change.alias("change"))
 
 
 def maintain_daily_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the sales feed into the fact, update the stored daily mart for the days it touches, and mark what changed."""
+    """Merge the sales feed into the fact, update the stored daily mart for the days it touches, and mark changes."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     fact = warehouse.table(FCT_SALES)
-    with side_by_side(spark) as submit:
+    with concurrent_jobs(spark) as submit:
         before = submit(_current_mart, warehouse, fact)
         staged = stage_feed(warehouse, data_dir, SALES)
-        days = submit(touched_periods, fact, staged.read(), "sale_date")
-        merged = publish_merge(draft_sales(warehouse, staged.read(), staged.size, warehouse.read(DIM_PRODUCTS)))
-    after = store_mart(warehouse, DAILY_SALES, recount_days(before.result(), merged, days.result()), merged.version.number)
+        merge = draft_sales(warehouse, staged.read(), staged.size).publish()
+    days = touched_days(fact.read(), staged.read(), merge.matches)
+    after = store_mart(warehouse, DAILY_SALES, recount_days(before.result(), merge.draft, days), merge.draft)
     return mark_changes(before.result(), mart_rows(after))
 
 
 def _current_mart(warehouse: Warehouse, fact: StoredTable) -> DataFrame:
     """The stored mart, rebuilt first if it doesn't show this version of the fact."""
     stored = warehouse.table(DAILY_SALES.table)
-    if stored.version.notes.get("sales_version") != fact.version.number:
-        stored = store_mart(warehouse, DAILY_SALES, daily_sales(fact.read()), fact.version.number)
+    if stored.notes.get("sales_version") != fact.version.number:
+        stored = store_mart(warehouse, DAILY_SALES, daily_sales(fact.read()), fact)
     return mart_rows(stored)

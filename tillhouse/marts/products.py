@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.money import percent, percent_of_positive, total
-from tillhouse.functions.sql import aggregates, named
+from tillhouse.functions.columns import or_default
+from tillhouse.functions.money import margin_percent, percent, total
 from tillhouse.operators.ranking import value_ranks
 from tillhouse.storage.scratch import materialize
-from tillhouse.warehouse.labels import PRODUCT_LABELS, with_product
+from tillhouse.warehouse.labels import stand_in_product_name, with_product
 
 TOP_PER_CATEGORY = 5
-FIGURES = {
-    "units_sold": "sum(quantity)",
-    "total_revenue": total("total_amount"),
-    "total_cost": total("cost_amount"),
-    "total_profit": total("profit_amount"),
-}
 
 
 def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """One labelled row per product sold. It is stored, so that one scan of the fact serves both marts and their ranks."""
-    totals = sales.groupBy("product_id").agg(*aggregates(**FIGURES))
+    """One labelled row per product sold. It is stored, so one scan of the fact serves both marts and their ranks."""
+    totals = sales.groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        total("total_amount").alias("total_revenue"),
+        total("cost_amount").alias("total_cost"),
+        total("profit_amount").alias("total_profit"),
+    )
     catalogue = products.withColumnRenamed("product_name", "listed_name")
     return materialize(with_product(totals, catalogue, "listed_name", "category", "brand"))
 
@@ -29,17 +29,18 @@ def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
 def product_sales(totals: DataFrame) -> DataFrame:
     """Every product's margin, with its rank (ties share one) and share of revenue within its category."""
     ranks = value_ranks(totals, "total_revenue", ["category"])
-    return totals.join(ranks, ["category", "total_revenue"]).selectExpr(
+    return totals.join(ranks, ["category", "total_revenue"]).select(
         "product_id",
-        "coalesce(listed_name, 'Unknown Product') AS product_name",
+        or_default("listed_name", "Unknown Product").alias("product_name"),
         "category",
         "brand",
-        *FIGURES,
-        *named(
-            profit_margin_pct=percent_of_positive("total_profit", "total_revenue"),
-            category_rank="dense_rank",
-            category_revenue_share_pct=percent("total_revenue", "group_total"),
-        ),
+        "units_sold",
+        "total_revenue",
+        "total_cost",
+        "total_profit",
+        margin_percent("total_profit", "total_revenue").alias("profit_margin_pct"),
+        F.col("dense_rank").alias("category_rank"),
+        percent("total_revenue", "group_total").alias("category_revenue_share_pct"),
     )
 
 
@@ -48,14 +49,14 @@ def top_products(totals: DataFrame, per_category: int = TOP_PER_CATEGORY) -> Dat
 
     Spark applies the limit within each task before the shuffle, so only a few rows per task and category are sorted.
     """
-    place = "row_number() OVER (PARTITION BY category ORDER BY total_revenue DESC, product_id)"
-    best = totals.selectExpr("*", f"{place} AS rank_in_category").where(f"rank_in_category <= {per_category}")
-    return best.join(value_ranks(totals, "total_revenue"), "total_revenue").selectExpr(
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product_id"))
+    best = totals.withColumn("rank_in_category", place).where(F.col("rank_in_category") <= per_category)
+    return best.join(value_ranks(totals, "total_revenue"), "total_revenue").select(
         "product_id",
         "category",
-        f"coalesce(listed_name, {PRODUCT_LABELS['product_name']}) AS product_name",
+        F.coalesce("listed_name", stand_in_product_name()).alias("product_name"),
         "units_sold",
         "total_revenue",
         "rank_in_category",
-        "dense_rank AS overall_rank",
+        F.col("dense_rank").alias("overall_rank"),
     )

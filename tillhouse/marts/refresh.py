@@ -1,25 +1,31 @@
-"""Storing and serving the marts. A refresh replaces a mart whole; readers see the old rows until the new are complete."""
+"""Storing and serving the marts. A refresh replaces a mart whole; readers see the old rows until it is complete."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.dates import utc_now
-from tillhouse.functions.sql import literal
+from tillhouse.frames import union_all
+from tillhouse.functions.times import time_literal
 from tillhouse.marts.daily import daily_sales
-from tillhouse.marts.inventory import inventory_balance
+from tillhouse.marts.inventory import inventory_balance, rate_period_start
 from tillhouse.marts.products import product_sales, product_totals, top_products
 from tillhouse.marts.stores import average_check, store_sales
 from tillhouse.operators.ordered import first_rows
-from tillhouse.session import map_side_by_side
 from tillhouse.storage.tables import Draft, StoredTable, Table, Warehouse
+from tillhouse.warehouse.control_totals import control_total
+from tillhouse.warehouse.layout import sales_since
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
+# Rows served at a time
+DEFAULT_READ = 100
 LARGEST_READ = 500
 
 
@@ -45,6 +51,7 @@ class Mart:
     name: str
     build: Callable[[MartInputs], DataFrame]
     order_by: tuple[str, ...]  # the order in which rows are served
+    descending: tuple[str, ...] = ()
     control_column: str = "total_revenue"  # summed to check a refresh
     has_row_id: bool = False
 
@@ -54,41 +61,47 @@ class Mart:
 
 
 def _inventory_balance(inputs: MartInputs) -> DataFrame:
+    recent_sales = sales_since(inputs.fact, rate_period_start(inputs.as_of))
     snapshots, products, stores = map(inputs.read, (FCT_SNAPSHOTS, DIM_PRODUCTS, DIM_STORES))
-    return inventory_balance(inputs.sales, snapshots, products, stores, inputs.as_of)
+    return inventory_balance(recent_sales, snapshots, products, stores, inputs.as_of)
 
 
-DAILY_SALES = Mart("dm_daily_sales", lambda inputs: daily_sales(inputs.sales), ("sale_date",))
+DAILY_SALES = Mart("dm_daily_sales", lambda inputs: daily_sales(inputs.sales), order_by=("sale_date",))
 STORE_SALES = Mart(
     "dm_store_sales",
     lambda inputs: store_sales(inputs.sales, inputs.read(DIM_STORES)),
-    ("total_revenue DESC", "store_id"),
+    order_by=("total_revenue", "store_id"),
+    descending=("total_revenue",),
 )
 PRODUCT_SALES = Mart(
     "dm_product_sales",
     lambda inputs: product_sales(inputs.product_totals()),
-    ("category", "total_revenue DESC", "product_id"),
+    order_by=("category", "total_revenue", "product_id"),
+    descending=("total_revenue",),
 )
 AVERAGE_CHECK = Mart(
     "dm_average_check",
     lambda inputs: average_check(inputs.sales),
-    ("store_id", "sale_date"),
+    order_by=("store_id", "sale_date"),
     control_column="avg_check_amount",
     has_row_id=True,
 )
 TOP_PRODUCTS = Mart(
     "dm_top_products",
     lambda inputs: top_products(inputs.product_totals()),
-    ("category", "rank_in_category"),
+    order_by=("category", "rank_in_category"),
     has_row_id=True,
 )
 INVENTORY_BALANCE = Mart(
     "dm_inventory_balance",
     _inventory_balance,
-    ("category", "quantity_on_hand", "store_id", "product_id"),
+    order_by=("category", "quantity_on_hand", "store_id", "product_id"),
     control_column="avg_daily_sales_30d",
 )
-MARTS = {mart.name: mart for mart in (DAILY_SALES, STORE_SALES, PRODUCT_SALES, AVERAGE_CHECK, TOP_PRODUCTS, INVENTORY_BALANCE)}
+MARTS = {
+    mart.name: mart
+    for mart in (DAILY_SALES, STORE_SALES, PRODUCT_SALES, AVERAGE_CHECK, TOP_PRODUCTS, INVENTORY_BALANCE)
+}
 
 
 def find_mart(name: str) -> Mart:
@@ -97,22 +110,29 @@ def find_mart(name: str) -> Mart:
     return MARTS[name]
 
 
-def store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame, sales_version: int | None = None) -> Draft:
-    """Replace a mart, stamped with ``refreshed_at``. ``sales_version`` is the version of the fact that it shows."""
-    row_id = ["monotonically_increasing_id() + 1 AS id"] if mart.has_row_id else []
-    stamped = rows.selectExpr(*row_id, "*", f"{literal(utc_now())} AS refreshed_at")
-    return warehouse.table(mart.table).draft(stamped).publish(sales_version=sales_version)
+def store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame, fact: StoredTable | None = None) -> Draft:
+    """Replace a mart, stamped with ``refreshed_at``. ``fact`` is the version of the sales fact that it shows."""
+    if mart.has_row_id:
+        # Unique even if a task is run again, since no shuffle follows and only one attempt's file is kept.
+        rows = rows.select((F.monotonically_increasing_id() + 1).alias("id"), "*")
+    stamped = rows.withColumn("refreshed_at", time_literal(utc_now()))
+    return warehouse.table(mart.table).draft(stamped).publish(sales_version=fact.version.number if fact else None)
 
 
 def refresh_marts(warehouse: Warehouse, as_of: date, names: Iterable[str] = MARTS) -> dict[str, Draft]:
-    """Rebuild the named marts, or all six, side by side. Each result has its row count as measure ``rows``."""
+    """Rebuild the named marts, or all six, at the same time. Each result has its row count as measure ``rows``."""
     marts = [find_mart(name) for name in dict.fromkeys(names)]
     inputs = MartInputs(warehouse, as_of)
 
     def refresh(mart: Mart) -> tuple[str, Draft]:
-        return mart.name, store_mart(warehouse, mart, mart.build(inputs), inputs.fact.version.number)
+        return mart.name, store_mart(warehouse, mart, mart.build(inputs), inputs.fact)
 
-    return dict(map_side_by_side(warehouse.spark, refresh, marts))
+    return dict(map_concurrently(warehouse.spark, refresh, marts))
+
+
+def mart_totals(stored: Mapping[str, StoredTable]) -> DataFrame:
+    """Each stored mart's row count and control total, read back from its files."""
+    return union_all(control_total(name, mart.read(), MARTS[name].control_column) for name, mart in stored.items())
 
 
 def mart_rows(stored: StoredTable) -> DataFrame:
@@ -120,9 +140,10 @@ def mart_rows(stored: StoredTable) -> DataFrame:
     return stored.read().drop("id", "refreshed_at")
 
 
-def read_mart(warehouse: Warehouse, name: str, limit: int = 100) -> DataFrame:
+def read_mart(warehouse: Warehouse, name: str, limit: int = DEFAULT_READ) -> DataFrame:
     """The first rows of a stored mart in its own order, numbered by ``position``."""
     mart = find_mart(name)
     if not 1 <= limit <= LARGEST_READ:
         raise ValueError(f"The limit must be from 1 to {LARGEST_READ}.")
-    return first_rows(mart_rows(warehouse.table(mart.table)), mart.order_by, limit)
+    order = [F.desc(column) if column in mart.descending else F.asc(column) for column in mart.order_by]
+    return first_rows(mart_rows(warehouse.table(mart.table)), order, limit)

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money, percent, ratio, total
-from tillhouse.functions.sql import aggregates, named
 from tillhouse.warehouse.labels import with_store
 
 
 def store_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's totals, its rank by revenue (ties share a rank) and its share of the chain."""
-    figures = {
-        "total_revenue": total("total_amount"),
-        "total_profit": total("profit_amount"),
-        "orders_count": "count(*)",
-        "items_sold": "sum(quantity)",
-    }
-    return with_store(sales.groupBy("store_id").agg(*aggregates(**figures)), stores, "store_name", "city").selectExpr(
+    totals = sales.groupBy("store_id").agg(
+        total("total_amount").alias("total_revenue"),
+        total("profit_amount").alias("total_profit"),
+        F.count("*").alias("orders_count"),
+        F.sum("quantity").alias("items_sold"),
+    )
+    chain = Window.partitionBy()
+    return with_store(totals, stores, "store_name", "city").select(
         "store_id",
         "store_name",
         "city",
-        *figures,
-        *named(
-            avg_order_value=ratio("total_revenue", "orders_count"),
-            revenue_rank="bigint(dense_rank() OVER (ORDER BY total_revenue DESC))",
-            store_revenue_share_pct=percent("total_revenue", "sum(total_revenue) OVER ()"),
-        ),
+        "total_revenue",
+        "total_profit",
+        "orders_count",
+        "items_sold",
+        ratio("total_revenue", "orders_count").alias("avg_order_value"),
+        F.dense_rank().over(chain.orderBy(F.desc("total_revenue"))).cast("bigint").alias("revenue_rank"),
+        percent("total_revenue", F.sum("total_revenue").over(chain)).alias("store_revenue_share_pct"),
     )
 
 
@@ -35,19 +37,17 @@ def average_check(sales: DataFrame) -> DataFrame:
 
     The usual check is the plain mean of the rounded daily averages, so a busy day weighs no more than a quiet one.
     """
-    days = sales.groupBy("store_id", "sale_date").agg(
-        *aggregates(
-            orders_count="count(*)",
-            avg_check_amount=ratio("sum(total_amount)", "count(*)"),
-            min_check_amount=money("min(total_amount)"),
-            max_check_amount=money("max(total_amount)"),
-        )
+    store_days = sales.groupBy("store_id", "sale_date").agg(
+        F.count("*").alias("orders_count"),
+        ratio(F.sum("total_amount"), F.count("*")).alias("avg_check_amount"),
+        money(F.min("total_amount")).alias("min_check_amount"),
+        money(F.max("total_amount")).alias("max_check_amount"),
     )
-    in_store = "OVER (PARTITION BY store_id)"
-    return days.selectExpr("*", *named(averages=f"sum(avg_check_amount) {in_store}", days=f"count(*) {in_store}")).selectExpr(
-        *days.columns,
-        *named(
-            store_overall_avg_check=ratio("averages", "days"),
-            check_deviation_from_avg=ratio("avg_check_amount * days - averages", "days"),
-        ),
+    store = Window.partitionBy("store_id")
+    summed = store_days.withColumns({"summed": F.sum("avg_check_amount").over(store), "days": F.count("*").over(store)})
+    scaled_deviation = F.col("avg_check_amount") * F.col("days") - F.col("summed")
+    return summed.select(
+        *store_days.columns,
+        ratio("summed", "days").alias("store_overall_avg_check"),
+        ratio(scaled_deviation, "days").alias("check_deviation_from_avg"),
     )

@@ -6,47 +6,55 @@ rule. The rules are a table, so vocabulary and categories may be of any number,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import DEFAULT_CATEGORY
-from tillhouse.functions.sql import aggregates
+from tillhouse.functions.columns import or_default
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import DIM_PRODUCTS
 
 TEST_ONE_IN = 5  # categorised products that are held out, by their key, to measure accuracy
-DOUBT = 3  # counter-examples imagined for every rule, so that a rare word is trusted less
-WORDS = r"regexp_extract_all(lower(product_name), r'[\p{L}\p{M}\p{N}]+', 0)"
-# Every product has the empty clue, whose rule names the most common category of all.
-CLUES = f"array_union({WORDS}, array('', concat('brand:', lower(coalesce(brand, '')))))"
+SMOOTHING = 3  # counter-examples assumed for every rule, so that a rare word is trusted less
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def _clues() -> Column:
+    """A row for each of a product's words, for its brand, and for the empty clue, whose rule is the last resort."""
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(WORD), 0)
+    brand = F.concat(F.lit("brand:"), F.lower(or_default("brand", "")))
+    return F.explode(F.array_union(words, F.array(brand, F.lit("")))).alias("clue")
 
 
 def learn_category_rules(examples: DataFrame) -> DataFrame:
     """One row per ``clue`` with its ``predicted_category`` and ``reliability``."""
     counts = (
-        examples.selectExpr("category AS predicted_category", f"explode({CLUES}) AS clue")
+        examples.select(F.col("category").alias("predicted_category"), _clues())
         .groupBy("clue", "predicted_category")
-        .agg(*aggregates(agreeing="count(*)"))
+        .agg(F.count("*").alias("agreeing"))
     )
-    rules = latest_per_key(counts, ["clue"], ["agreeing"], seen="sum(agreeing)")
-    return rules.selectExpr("clue", "predicted_category", f"agreeing / (seen + {DOUBT}) AS reliability")
+    rules = latest_per_key(counts, ["clue"], ["agreeing"], seen=F.sum("agreeing"))
+    reliability = F.col("agreeing") / (F.col("seen") + SMOOTHING)
+    return rules.select("clue", "predicted_category", reliability.alias("reliability"))
 
 
 def apply_category_rules(products: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+    best_rule = F.max(F.struct("reliability", "predicted_category"))
     return (
-        products.selectExpr("product_id", *carried, f"explode({CLUES}) AS clue")
+        products.select("product_id", *carried, _clues())
         .join(rules, "clue", "left")
         .groupBy("product_id", *carried)
-        .agg(*aggregates(predicted_category="max(struct(reliability, predicted_category)).predicted_category"))
+        .agg(best_rule["predicted_category"].alias("predicted_category"))
     )
 
 
 def propose_categories(products: DataFrame) -> DataFrame:
     """A proposal for every uncategorised product (role ``predict``) and every held-out one (role ``test``)."""
-    role = f"""CASE WHEN category = '{DEFAULT_CATEGORY}' THEN 'predict'
-                    WHEN product_key % {TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END"""
-    products = products.selectExpr("*", f"{role} AS role")
+    is_held_out = F.col("product_key") % TEST_ONE_IN == 0
+    role = F.when(F.col("category") == DEFAULT_CATEGORY, "predict").when(is_held_out, "test").otherwise("train")
+    products = products.withColumn("role", role)
     rules = materialize(learn_category_rules(products.where("role = 'train'")))
     return apply_category_rules(products.where("role <> 'train'"), rules, "role", "category")
 

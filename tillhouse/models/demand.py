@@ -6,9 +6,10 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.dates import BOOKS_CLOSED
-from tillhouse.functions.sql import aggregates, literal
+from tillhouse.dates import FORECAST_START
+from tillhouse.functions.columns import or_default, sum_where
 from tillhouse.storage.tables import Table, Warehouse, read_tables
 from tillhouse.warehouse.labels import with_product
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
@@ -19,10 +20,6 @@ DEMAND_FORECAST = Table("demand_forecast")
 HORIZON_DAYS = 28
 LEVEL_WEEKS = 4  # the recent past that sets the level of the forecast and of the baseline
 EVEN_WEEK_SALES = 5  # added to every weekday, so that a category with few sales gets a nearly even week
-FORECAST_ERRORS = {
-    "forecast_error": "coalesce(sum(abs(forecast_units - actual_units)), 0)",
-    "baseline_error": "coalesce(sum(abs(baseline_units - actual_units)), 0)",
-}
 
 
 def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataFrame:
@@ -31,59 +28,69 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataF
     The forecast is the recent number of sales per week, spread over the category's usual weekdays, times the median
     units per sale, so a bulk order doesn't lift it. The baseline is the plain daily mean of the recent weeks.
     """
-    dated = sales.where(f"sale_date < {literal(start + timedelta(HORIZON_DAYS))}")
-    days = (
-        with_product(dated, products, "category")
+    sale_date = F.col("sale_date")
+    is_past = sale_date < start
+    is_recent = is_past & (sale_date >= start - timedelta(weeks=LEVEL_WEEKS))
+    by_weekday = (sum_where(is_past & (F.weekday(sale_date) == day), "sales") + EVEN_WEEK_SALES for day in range(7))
+    categories = (
+        with_product(sales.where(sale_date < start + timedelta(HORIZON_DAYS)), products, "category")
         .groupBy("category", "sale_date")
-        .agg(*aggregates(sales="count(*)", units="sum(quantity)"))
-    )
-    past = f"sale_date < {literal(start)}"
-    recent = f"{past} AND sale_date >= {literal(start - timedelta(weeks=LEVEL_WEEKS))}"
-    weekdays = (f"{EVEN_WEEK_SALES} + sum(IF({past} AND weekday(sale_date) = {day}, sales, 0))" for day in range(7))
-    categories = days.groupBy("category").agg(
-        *aggregates(
-            past_sales=f"sum(IF({past}, sales, 0))",
-            by_weekday=f"array({', '.join(weekdays)})",
-            weekly_sales=f"sum(IF({recent}, sales, 0)) / {LEVEL_WEEKS}",
-            units_per_sale=f"median(IF({past}, units / sales, NULL))",
-            baseline_units=f"sum(IF({recent}, units, 0)) / {7 * LEVEL_WEEKS}",
-            actual=f"map_from_entries(collect_list(IF({past}, NULL, struct(sale_date, units))))",
+        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+        .groupBy("category")
+        .agg(
+            sum_where(is_past, "sales").alias("past_sales"),
+            F.array(*by_weekday).alias("by_weekday"),
+            (sum_where(is_recent, "sales") / LEVEL_WEEKS).alias("weekly_sales"),
+            F.median(F.when(is_past, F.col("units") / F.col("sales"))).alias("units_per_sale"),
+            (sum_where(is_recent, "units") / (7 * LEVEL_WEEKS)).alias("baseline_units"),
+            F.map_from_entries(F.collect_list(F.when(~is_past, F.struct("sale_date", "units")))).alias("actual"),
         )
     )
-    weekday_share = f"by_weekday[weekday(day)] / (past_sales + {7 * EVEN_WEEK_SALES})"
-    horizon = ", ".join(literal(start + timedelta(ahead)) for ahead in range(HORIZON_DAYS))
+    weekday_share = F.get("by_weekday", F.weekday("day")) / (F.col("past_sales") + 7 * EVEN_WEEK_SALES)
+    forecast = F.col("weekly_sales") * weekday_share * F.col("units_per_sale")
     return (
         categories.where("past_sales > 0")
-        .selectExpr("*", f"explode(array({horizon})) AS day")
-        .selectExpr(
+        .withColumn("day", F.explode(F.lit([start + timedelta(ahead) for ahead in range(HORIZON_DAYS)])))
+        .select(
             "category",
             "day",
-            "coalesce(try_element_at(actual, day), 0) AS actual_units",
+            or_default(F.try_element_at("actual", "day"), 0).alias("actual_units"),
             "baseline_units",
-            f"greatest(weekly_sales * {weekday_share} * units_per_sale, 0) AS forecast_units",
+            F.greatest(forecast, F.lit(0)).alias("forecast_units"),
         )
     )
 
 
 def fit_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of the share of the price that was paid."""
-    points = (
-        sales.selectExpr("product_id", "quantity", "coalesce(discount, 0.00) AS discount")
-        .where("quantity > 0 AND discount >= 0 AND discount < 1")
-        .selectExpr("product_id", "ln(1 - double(discount)) AS x", "ln(quantity) AS y")
+    discount = or_default("discount", 0)
+    points = sales.where((F.col("quantity") > 0) & (discount >= 0) & (discount < 1)).select(
+        "product_id", F.log(1 - discount.cast("double")).alias("x"), F.log("quantity").alias("y")
+    )
+    has_several_discounts = F.min("x") < F.max("x")
+    return (
+        with_product(points, products, "category")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("sales"),
+            F.when(has_several_discounts, F.regr_slope("y", "x")).alias("elasticity"),
+            F.when(has_several_discounts, F.regr_intercept("y", "x")).alias("intercept"),
+        )
     )
-    line = {name: f"IF(min(x) < max(x), {fit}(y, x), NULL)" for name, fit in (("elasticity", "regr_slope"), ("intercept", "regr_intercept"))}
-    return with_product(points, products, "category").groupBy("category").agg(*aggregates(sales="count(*)", **line))
 
 
 def forecast_category_demand(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, start: date = BOOKS_CLOSED - timedelta(HORIZON_DAYS - 1)
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, start: date = FORECAST_START
 ) -> DataFrame:
-    """Store a four-week forecast per category. Its absolute error and the baseline's go to the log and the table's notes."""
+    """Store a four-week forecast per category. Its absolute error and the baseline's go to the log and the notes."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     forecast = forecast_demand(warehouse.read(FCT_SALES), warehouse.read(DIM_PRODUCTS), start)
-    draft = warehouse.table(DEMAND_FORECAST).draft(forecast, **FORECAST_ERRORS)
-    errors = {name: draft.measures[name] for name in FORECAST_ERRORS}
+    measures = {
+        f"{method}_error": or_default(F.sum(F.abs(F.col(f"{method}_units") - F.col("actual_units"))), 0)
+        for method in ("forecast", "baseline")
+    }
+    draft = warehouse.table(DEMAND_FORECAST).draft(forecast, **measures)
+    errors = {name: draft.measures[name] for name in measures}
     log.info("Demand forecast from %s: %s", start, errors)
     return draft.publish(**errors).read()
 

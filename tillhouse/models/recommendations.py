@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.dates import HOLDOUT_START
-from tillhouse.functions.sql import aggregates, literal
+from tillhouse.functions.columns import is_true, or_default
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.storage.scratch import materialize, materialize_measured
 from tillhouse.storage.tables import Table, Warehouse
@@ -24,63 +25,66 @@ log = logging.getLogger(__name__)
 RECOMMENDATIONS = Table("product_recommendations")
 PER_CUSTOMER = 10
 CHAIN_WEIGHT = 300  # the chain's taste counts as this many purchases in every group
+METHODS = ["taste", "baseline"]
 LIST = ["is_chain_list", "favourite"]  # a ranked list of products: a taste group's, or the whole chain's
-HITS = {f"{method}_hits": f"count_if(hit AND method = '{method}')" for method in ("taste", "baseline")}
 
 
 def recommend(sales: DataFrame, cutoff: date, per_customer: int = PER_CUSTOMER) -> DataFrame:
-    """Each customer's best new products by the sales before ``cutoff``; ``hit`` says whether they bought it afterwards.
+    """Each customer's best new products by the sales before ``cutoff``; ``hit`` says whether they bought it later.
 
     ``method`` is ``taste``, or ``baseline`` for the chain's most widely bought products.
     """
-    is_past = f"sale_date < {literal(cutoff)}"
+    is_past, was_bought = F.col("sale_date") < cutoff, or_default("times", 0) > 0
     purchases, found = materialize_measured(
         sales.where("customer_id IS NOT NULL")
         .groupBy("customer_id", "product_id")
-        .agg(*aggregates(times=f"count_if({is_past})", bought_later=f"any(NOT {is_past})")),
-        past="count_if(times > 0)",
-    )
-    past = purchases.where("times > 0")
-    popularity = materialize(
-        past.groupBy("product_id").agg(*aggregates(prior=f"count(*) * {CHAIN_WEIGHT} / {max(found['past'], 1)}"))
+        .agg(F.count_if(is_past).alias("times"), F.bool_or(~is_past).alias("bought_later")),
+        past=F.count_if(was_bought),
     )
+    past = purchases.where(was_bought)
+    prior = F.count("*") * CHAIN_WEIGHT / max(found["past"], 1)
+    popularity = materialize(past.groupBy("product_id").agg(prior.alias("prior")))
+    favourite = F.max(F.struct("times", "prior", "product_id"))["product_id"]
     customers = materialize(
         past.join(popularity, "product_id")
         .groupBy("customer_id")
-        .agg(*aggregates(favourite="max(struct(times, prior, product_id)).product_id", owned="count(*)"))
+        .agg(favourite.alias("favourite"), F.count("*").alias("owned"))
     )
-    candidates = _list_heads(customers, _ranked_lists(past, customers, popularity), per_customer)
-    best_first = "row_number() OVER (PARTITION BY customer_id, method ORDER BY score DESC, product_id)"
+    best_first = Window.partitionBy("customer_id", "method").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.join(purchases, ["customer_id", "product_id"], "left")
-        .where("coalesce(times, 0) = 0")
-        .selectExpr("*", "stack(2, 'taste', taste_score, 'baseline', chain_score) AS (method, score)")
+        _list_heads(customers, _ranked_lists(past, customers, popularity), per_customer)
+        .join(purchases, ["customer_id", "product_id"], "left")
+        .where(~was_bought)
+        .unpivot(["customer_id", "product_id", "bought_later"], METHODS, "method", "score")
         .where("score IS NOT NULL")
-        .selectExpr("method", "customer_id", f"{best_first} AS rank", "product_id", "bought_later IS TRUE AS hit")
-        .where(f"rank <= {per_customer}")
+        .withColumns({"rank": F.row_number().over(best_first), "hit": is_true("bought_later")})
+        .where(F.col("rank") <= per_customer)
+        .select("method", "customer_id", "rank", "product_id", "hit")
     )
 
 
 def _ranked_lists(past: DataFrame, customers: DataFrame, popularity: DataFrame) -> DataFrame:
-    by_group = (
+    group_lists = (
         past.join(customers, "customer_id")
         .groupBy("favourite", "product_id")
-        .agg(*aggregates(buyers="count(*)"))
+        .agg(F.count("*").alias("buyers"))
         .join(popularity, "product_id")
-        .selectExpr("false AS is_chain_list", "favourite", "product_id", "buyers + prior AS score")
+        .select(F.lit(False), "favourite", "product_id", F.col("buyers") + F.col("prior"))
     )
-    lists = by_group.union(popularity.selectExpr("true", "''", "product_id", "prior"))
-    return OrderedRows.of(lists, ["score DESC", "product_id"], LIST).numbered("place").rows
+    chain_list = popularity.select(F.lit(True), F.lit(""), "product_id", "prior")
+    lists = group_lists.union(chain_list).toDF(*LIST, "product_id", "score")
+    return OrderedRows.of(lists, [F.desc("score"), "product_id"], LIST).with_row_number("place").rows
 
 
 def _list_heads(customers: DataFrame, lists: DataFrame, per_customer: int) -> DataFrame:
     """The products that can be among a customer's best, exactly: whoever owns n needs to look only n places further."""
+    own_and_chain_list = F.stack(F.lit(2), F.lit(False), "favourite", F.lit(True), F.lit("")).alias(*LIST)
     return (
-        customers.selectExpr("customer_id", "owned", f"stack(2, false, favourite, true, '') AS ({', '.join(LIST)})")
-        .selectExpr("*", f"explode(sequence(1L, owned + {per_customer})) AS place")
+        customers.select("customer_id", "owned", own_and_chain_list)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + per_customer)))
         .join(lists, [*LIST, "place"])
         .groupBy("customer_id", "product_id")
-        .agg(*aggregates(taste_score="max(score)", chain_score="max(IF(is_chain_list, score, NULL))"))
+        .agg(F.max("score").alias("taste"), F.max(F.when(F.col("is_chain_list"), F.col("score"))).alias("baseline"))
     )
 
 
@@ -89,7 +93,8 @@ def recommend_products(
 ) -> DataFrame:
     """Store ten new products per customer. Their hits and the baseline's go to the log and the table's notes."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    draft = warehouse.table(RECOMMENDATIONS).draft(recommend(warehouse.read(FCT_SALES), cutoff), **HITS)
-    hits = {name: draft.measures[name] for name in HITS}
+    measures = {f"{method}_hits": F.count_if(F.col("hit") & (F.col("method") == method)) for method in METHODS}
+    draft = warehouse.table(RECOMMENDATIONS).draft(recommend(warehouse.read(FCT_SALES), cutoff), **measures)
+    hits = {name: draft.measures[name] for name in measures}
     log.info("Recommendations from the sales before %s: %s", cutoff, hits)
     return draft.publish(**hits).read().where("method = 'taste'").drop("method")

@@ -5,71 +5,64 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dates import HOLDOUT_START
-from tillhouse.functions.sql import aggregates, literal, named
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import FCT_SALES
 
 HORIZON_DAYS = 90
-FEATURES = {
-    "log_recency": "log1p(recency_days)",
-    "log_tenure": "log1p(tenure_days)",
-    "log_visits": "log1p(visits)",
-    "log_recent_visits": "log1p(recent_visits)",
-    "log_visits_overdue": "log1p(recency_days * visits / (tenure_days + 30))",  # at the customer's usual pace
-}
+NEWCOMER_DAYS = 30  # added to every tenure, so that a first visit yesterday doesn't look like a daily habit
 
 
 def histories(sales: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cutoff and customer known by then: their visits before it, and whether they bought in the 90 days from it."""
-    visits = sales.where("customer_id IS NOT NULL").select("customer_id", "sale_date").distinct()
+    age = F.datediff("cutoff", "sale_date")
     return (
-        visits.selectExpr("*", f"explode(array({', '.join(map(literal, cutoffs))})) AS cutoff")
-        .selectExpr("customer_id", "cutoff", "datediff(cutoff, sale_date) AS age")
+        sales.where("customer_id IS NOT NULL")
+        .select("customer_id", "sale_date")
+        .distinct()
+        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy("customer_id", "cutoff")
         .agg(
-            *aggregates(
-                recency_days="min(IF(age > 0, age, NULL))",
-                tenure_days="max(age)",
-                visits="count_if(age > 0)",
-                recent_visits=f"count_if(age > 0 AND age <= {HORIZON_DAYS})",
-                bought_again=f"any(age <= 0 AND age > -{HORIZON_DAYS})",
-            )
+            F.min(F.when(age > 0, age)).alias("recency_days"),
+            F.max(age).alias("tenure_days"),
+            F.count_if(age > 0).alias("visits"),
+            F.count_if(age.between(1, HORIZON_DAYS)).alias("recent_visits"),
+            F.bool_or(age.between(1 - HORIZON_DAYS, 0)).alias("bought_again"),
         )
         .where("visits > 0")
     )
 
 
+def fit_probability(examples: DataFrame) -> Column:
+    """Fit a logistic regression to ``histories``. It comes back as an expression, so scoring needs no vectors."""
+    visits_overdue = F.col("recency_days") * F.col("visits") / (F.col("tenure_days") + NEWCOMER_DAYS)
+    features = [F.log1p(value) for value in ("recency_days", "tenure_days", "visits", "recent_visits", visits_overdue)]
+    training = examples.select(array_to_vector(F.array(*features)), F.col("bought_again").cast("double"))
+    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(training.toDF("features", "label"))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def score_repeat_purchase(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Predict for the 90 days from ``cutoff``, with a logistic regression that learned from the 90 days before it."""
-    training_cutoff = cutoff - timedelta(HORIZON_DAYS)
-    is_example = f"cutoff = {literal(training_cutoff)}"
+    """Predict for the 90 days from ``cutoff``, with a model that learned from the 90 days before it."""
+    is_example, label = F.col("cutoff") < cutoff, F.col("bought_again")
     customers, found = materialize_measured(
-        histories(sales, [training_cutoff, cutoff]),
-        examples=f"count_if({is_example})",
-        returned=f"count_if({is_example} AND bought_again)",
+        histories(sales, [cutoff - timedelta(HORIZON_DAYS), cutoff]),
+        examples=F.count_if(is_example),
+        returned=F.count_if(is_example & label),
     )
     if 0 < found["returned"] < found["examples"]:
-        probability = _fitted_probability(customers.where(is_example))
+        probability = fit_probability(customers.where(is_example))
     else:  # nothing tells the customers apart
-        probability = literal((found["returned"] + 1) / (found["examples"] + 2))
-    scored = customers.where(f"cutoff = {literal(cutoff)}")
-    return scored.selectExpr("customer_id", "recency_days", "bought_again", f"{probability} AS probability")
-
-
-def _fitted_probability(examples: DataFrame) -> str:
-    """Fit the model and return it as an expression, so that scoring needs no feature vectors."""
-    features = examples.selectExpr(*named(**FEATURES, label="double(bought_again)"))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(assembled)
-    terms = (f"{literal(float(weight))} * {feature}" for weight, feature in zip(model.coefficients, FEATURES.values()))
-    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
+        probability = F.lit((found["returned"] + 1) / (found["examples"] + 2))
+    return customers.where(~is_example).select("customer_id", "recency_days", label, probability.alias("probability"))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
-    """Each customer's chance of buying again within 90 days, to reach those about to leave, next to whether they did."""
+    """Each customer's chance of buying again within 90 days, to reach those about to leave, and whether they did."""
     return score_repeat_purchase(*read_tables(spark, data_dir, FCT_SALES), cutoff)

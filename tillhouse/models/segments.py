@@ -5,41 +5,44 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import buying_habits
 from tillhouse.dates import BOOKS_CLOSED
-from tillhouse.functions.sql import literal, named
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import FCT_SALES
 
 SEGMENTS = 5
-# Logarithms keep a few very large buyers from getting all the segments to themselves.
-AXES = {"recency": "log1p(recency_days)", "visits": "log1p(frequency)", "spend": "log1p(greatest(monetary, 0))"}
 SETTLED_DISTANCE = 0.02  # training ends when no centre moves by more than this many standard deviations
 
 
 def segment_customers(habits: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Add ``segment`` to ``buying_habits``, numbered from 0 by the segment's typical spend."""
-    moments = {f"{name}_{moment}": f"{moment}({value})" for name, value in AXES.items() for moment in ("avg", "stddev_pop")}
-    habits, found = materialize_measured(habits, **moments)
-    spreads = {name: found[f"{name}_stddev_pop"] for name in AXES}
-    if not any(spreads.values()):
-        return habits.selectExpr("*", "0 AS segment")
-
-    standardised = {
-        name: f"({value} - {literal(found[f'{name}_avg'])}) / {literal(spreads[name])}" if spreads[name] else "0D"
-        for name, value in AXES.items()
-    }
-    points = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(habits.selectExpr("*", *named(**standardised)))
+    # Logarithms keep a few very large buyers from getting all the segments to themselves.
+    axes = {name: F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "frequency", "monetary")}
+    habits, found = materialize_measured(
+        habits,
+        **{f"{name}_mean": F.avg(value) for name, value in axes.items()},
+        **{f"{name}_spread": F.stddev_pop(value) for name, value in axes.items()},
+    )
+    standardised = [
+        (value - found[f"{name}_mean"]) / found[f"{name}_spread"]
+        for name, value in axes.items()
+        if found[f"{name}_spread"]
+    ]
+    if not standardised:
+        return habits.withColumn("segment", F.lit(0))
+
+    points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=SETTLED_DISTANCE).fit(points)
-    spends = [(centre[-1], index) for index, centre in enumerate(model.clusterCenters())]
-    numbers = ", ".join(str(sorted(spends).index(spend)) for spend in spends)
-    return model.transform(points).selectExpr(*habits.columns, f"array({numbers})[prediction] AS segment")
+    spends = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
+    numbers = [sorted(spends).index(spend) for spend in spends]
+    return model.transform(points).select(*habits.columns, F.get(F.lit(numbers), "prediction").alias("segment"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Learn five groups of customers with similar habits, from 0 (lowest spend) to 4, to address each in its own way."""
+    """Learn five groups of customers with similar habits, from 0 (lowest spend) to 4, to address each in its way."""
     return segment_customers(buying_habits(*read_tables(spark, data_dir, FCT_SALES), as_of))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
 
@@ -14,14 +15,15 @@ def join_as_of_day(events: DataFrame, versions: DataFrame, key: str, day: str, v
     the window that carries versions forward is bounded by the calendar however busy or changeable the key is.
     ``events`` is read twice.
     """
-    fields = ", ".join(name for name in versions.columns if name != key)
-    dated = versions.selectExpr("*", f"CAST({valid_from} AS date) AS {day}")
-    changes = latest_per_key(dated, [key, day], [valid_from]).selectExpr(key, day, f"struct({fields}) AS version")
-    so_far = f"PARTITION BY {key} ORDER BY {day}, version IS NULL ROWS UNBOUNDED PRECEDING"
+    version = F.struct(*(name for name in versions.columns if name != key))
+    changes = latest_per_key(versions.withColumn(day, F.to_date(valid_from)), [key, day], [valid_from])
+    is_event = F.col("version").isNull()
+    so_far = Window.partitionBy(key).orderBy(day, is_event).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_force = (
-        changes.unionByName(events.select(key, day).distinct(), allowMissingColumns=True)
-        .selectExpr("*", f"last(version, true) OVER ({so_far}) AS in_force")
-        .where("version IS NULL AND in_force IS NOT NULL")
-        .selectExpr(key, day, "in_force.*")
+        changes.select(key, day, version.alias("version"))
+        .unionByName(events.select(key, day).distinct(), allowMissingColumns=True)
+        .withColumn("in_force", F.last("version", ignorenulls=True).over(so_far))
+        .where(is_event & F.col("in_force").isNotNull())
+        .select(key, day, "in_force.*")
     )
     return events.join(in_force, [key, day], "left")

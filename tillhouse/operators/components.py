@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import aggregates
 from tillhouse.storage.scratch import materialize, materialize_measured
 
 
@@ -22,22 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = materialize(_merge_into_least_neighbour(edges, seed=len(steps)))
         steps.append(merges)
         moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
-        edges, size = _distinct_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
+        edges, size = _distinct_edges(moved.select("new_a", "new_b").toDF("a", "b"))
 
     components = steps.pop() if steps else edges.toDF("node", "component")
     for merges in reversed(steps):
         followed = merges.join(components.toDF("component", "later"), "component", "left")
-        components = followed.selectExpr("node", "coalesce(later, component) AS component")
+        components = followed.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
 def _merge_into_least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    own, other = (f"struct(xxhash64({name}, {seed}) AS hash, {name} AS id)" for name in ("node", "other"))
-    return both_ways.groupBy("node").agg(*aggregates(component=f"min(least({own}, {other})).id"))
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "other")
+    return both_ways.groupBy("node").agg(F.min(F.least(hashed("node"), hashed("other")))["id"].alias("component"))
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, values = materialize_measured(distinct, edges="count(*)")
-    return stored, values["edges"]
+    ordered = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    stored, found = materialize_measured(ordered.distinct(), edges=F.count("*"))
+    return stored, found["edges"]

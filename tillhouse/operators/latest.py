@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import aggregates
+from tillhouse.functions.columns import named
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, the row with the greatest ``order_by`` values; ``totals`` are aggregates over all of the key's rows.
 
     This is an aggregate rather than a window, so every task reduces its share of a key to one row before the
     shuffle. Rows that tie are told apart by their other columns, so the choice never depends on row order.
     """
     others = [name for name in rows.columns if name not in keys and name not in order_by]
-    latest = rows.groupBy(*keys).agg(*aggregates(latest=f"max(struct({', '.join([*order_by, *others])}))", **totals))
-    return latest.selectExpr(*keys, "latest.*", *totals)
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("latest"), *named(totals))
+    return latest.select(*keys, "latest.*", *totals)
+
+
+def overlay(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows, and the stored rows of all other keys, in the incoming columns.
+
+    Filters on the result reach the scan of the stored table, which they would not through a full outer join.
+    """
+    return stored.join(incoming, list(keys), "left_anti").select(*incoming.columns).union(incoming)

@@ -1,106 +1,102 @@
-"""Running totals and neighbouring rows in groups of any size.
+"""Row numbers, running totals and neighbouring rows in groups of any size.
 
 A window handles each group in one task. Here the rows are cut into sorted slices of similar size, wherever the group
 borders lie. Windows run within a slice, and what one slice hands to the next is worked out from one summary row per
-slice and group. An order is a list of column names, each optionally followed by ``DESC``.
+slice and group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import aggregates, named
+from tillhouse.functions.columns import ColumnOrName, named, or_default
 from tillhouse.storage.scratch import materialize
 
 SLICE = "slice_number"
-DESCENDING = " DESC"
 
 
-def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
+def first_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first rows, led by their ``position`` from 1. Each task passes on at most ``limit`` rows."""
-    first = rows.orderBy(*_sort_columns(order_by)).limit(limit)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order_by)}) AS position", "*")
+    position = F.row_number().over(Window.orderBy(*order_by))
+    return rows.orderBy(*order_by).limit(limit).select(position.alias("position"), "*")
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in slices. Make it with ``OrderedRows.of``; each method gives a new one with a column added."""
+    """Rows in slices. Make it with ``OrderedRows.of``; each method gives a new one, and ``rows`` is the result."""
 
     sliced: DataFrame
-    group_by: tuple[str, ...]
-    order_by: tuple[str, ...]
+    group_by: Sequence[str]
+    order_by: Sequence[ColumnOrName]
 
     @classmethod
-    def of(cls, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> OrderedRows:
+    def of(cls, rows: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()) -> OrderedRows:
         """``order_by`` must tell all rows of a group apart, and ``group_by`` columns must not be null.
 
         The slices are stored, because Spark picks their borders from a sample and could pick others next time.
         """
-        sliced = rows.repartitionByRange(*_sort_columns([*group_by, *order_by]))
-        return cls(materialize(sliced.selectExpr("*", f"spark_partition_id() AS {SLICE}")), tuple(group_by), tuple(order_by))
+        sliced = rows.repartitionByRange(*group_by, *order_by).withColumn(SLICE, F.spark_partition_id())
+        return cls(materialize(sliced), group_by, order_by)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
-    def where(self, condition: str) -> OrderedRows:
+    def where(self, condition: Column) -> OrderedRows:
         return replace(self, sliced=self.sliced.where(condition))
 
-    def running_sums(self, **sums: str) -> OrderedRows:
-        """Add the sum of each non-null expression over the group's rows up to and including the current one."""
-        earlier_slices = f"{self._across_slices} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        so_far = f"{self._within_slice} ROWS UNBOUNDED PRECEDING"
+    def with_running_sums(self, **values: Column) -> OrderedRows:
+        """Add the sum of each non-null value over the group's rows up to and including the current one."""
+        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {name: F.sum(value) for name, value in values.items()}
         return self._combine(
-            summaries={name: f"sum({value})" for name, value in sums.items()},
-            carried={name: f"sum({name}) OVER ({earlier_slices})" for name in sums},
-            results={name: f"coalesce(carried_{name}, 0) + sum({value}) OVER ({so_far})" for name, value in sums.items()},
+            summaries=sums,
+            carried={name: F.sum(name).over(earlier_slices) for name in sums},
+            results={name: or_default(f"carried.{name}", 0) + sums[name].over(so_far) for name in sums},
         )
 
-    def numbered(self, name: str) -> OrderedRows:
+    def with_row_number(self, name: str) -> OrderedRows:
         """Add the row's place in its group, from 1."""
-        return self.running_sums(**{name: "1"})
+        return self.with_running_sums(**{name: F.lit(1)})
 
-    def previous(self, name: str, value: str) -> OrderedRows:
-        """Add a non-null expression's value in the row before; null in a group's first row. Ascending order only."""
-        return self._neighbour(name, value, step="lag", edge="max_by")
+    def with_previous(self, name: str, value: ColumnOrName) -> OrderedRows:
+        """Add a non-null value as it is in the row before; null in a group's first row."""
+        return self._with_neighbour(name, value, step=F.lag, edge=F.max_by)
 
-    def next(self, name: str, value: str) -> OrderedRows:
-        """Add a non-null expression's value in the row after; null in a group's last row. Ascending order only."""
-        return self._neighbour(name, value, step="lead", edge="min_by")
+    def with_next(self, name: str, value: ColumnOrName) -> OrderedRows:
+        """Add a non-null value as it is in the row after; null in a group's last row."""
+        return self._with_neighbour(name, value, step=F.lead, edge=F.min_by)
 
-    def _neighbour(self, name: str, value: str, step: str, edge: str) -> OrderedRows:
-        if any(term.endswith(DESCENDING) for term in self.order_by):
-            raise ValueError("Neighbouring rows need an ascending order.")
+    def _with_neighbour(
+        self, name: str, value: ColumnOrName, step: Callable[..., Column], edge: Callable[..., Column]
+    ) -> OrderedRows:
+        if not all(isinstance(term, str) for term in self.order_by):
+            raise ValueError("Neighbouring rows need an ascending order of plain column names.")
         return self._combine(
-            summaries={name: f"{edge}({value}, struct({', '.join(self.order_by)}))"},
-            carried={name: f"{step}({name}) OVER ({self._across_slices})"},
-            results={name: f"coalesce({step}({value}) OVER ({self._within_slice}), carried_{name})"},
+            summaries={name: edge(value, F.struct(*self.order_by))},
+            carried={name: step(name).over(self._across_slices)},
+            results={name: F.coalesce(step(value).over(self._within_slice), f"carried.{name}")},
         )
 
-    def _combine(self, summaries: dict[str, str], carried: dict[str, str], results: dict[str, str]) -> OrderedRows:
+    def _combine(
+        self, summaries: Mapping[str, Column], carried: Mapping[str, Column], results: Mapping[str, Column]
+    ) -> OrderedRows:
         """Summarise each slice of a group, derive what its neighbours hand over, and finish the rows with that."""
         keys = [*self.group_by, SLICE]
-        handed_over = (
-            self.sliced.groupBy(*keys)
-            .agg(*aggregates(**summaries))
-            .selectExpr(*keys, *(f"{value} AS carried_{name}" for name, value in carried.items()))
-            .where(" OR ".join(f"carried_{name} IS NOT NULL" for name in carried))
-        )
-        finished = self.sliced.join(handed_over, keys, "left").selectExpr(*self.sliced.columns, *named(**results))
-        return replace(self, sliced=finished)
+        summarised = self.sliced.groupBy(*keys).agg(*named(summaries))
+        handed_over = summarised.select(*keys, *named(carried)).dropna("all", subset=list(carried))
+        joined = self.sliced.join(handed_over.select(*keys, F.struct(*carried).alias("carried")), keys, "left")
+        return replace(self, sliced=joined.select(*self.sliced.columns, *named(results)))
 
     @property
-    def _within_slice(self) -> str:
-        return f"PARTITION BY {', '.join([*self.group_by, SLICE])} ORDER BY {', '.join(self.order_by)}"
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.group_by, SLICE).orderBy(*self.order_by)
 
     @property
-    def _across_slices(self) -> str:
-        return f"{'PARTITION BY ' + ', '.join(self.group_by) if self.group_by else ''} ORDER BY {SLICE}"
-
-
-def _sort_columns(order_by: Sequence[str]) -> list[Column]:
-    return [F.desc(term.removesuffix(DESCENDING)) if term.endswith(DESCENDING) else F.asc(term) for term in order_by]
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.group_by).orderBy(SLICE)

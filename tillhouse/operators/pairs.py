@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import aggregates
+from tillhouse.concurrency import map_concurrently
 from tillhouse.storage.scratch import materialize, measured
 
 # Baskets up to this size are paired where they lie, at most this many partners per row. Larger ones are split.
@@ -23,66 +24,71 @@ class PairCounts:
 def count_frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> PairCounts:
     """``contents`` has a non-null ``basket`` and ``item``; repeated rows count once."""
     contents = materialize(contents.distinct())
-    items = materialize(contents.groupBy("item").agg(*aggregates(baskets="count(*)")).where(f"baskets >= {min_baskets}"))
-    is_large = f"size > {small_basket}"
-    sizes = contents.groupBy("basket").agg(*aggregates(size="count(*)"))
-    sizes, counted = measured(sizes, baskets="count(*)", large=f"count_if({is_large})")
-    large = materialize(sizes.where(is_large))
+    is_frequent = F.col("baskets") >= min_baskets
+    is_large = F.col("size") > small_basket
+    items = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes, counted = measured(sizes, baskets=F.count("*"), large=F.count_if(is_large))
+    items, large = map_concurrently(
+        contents.sparkSession, materialize, [items.where(is_frequent), sizes.where(is_large)]
+    )
 
     if counted.get["large"]:
         small_pairs = _pairs_in_small_baskets(contents.join(large, "basket", "left_anti"))
         in_large = materialize(contents.join(large, "basket").join(items, "item", "left_semi"))
         pairs = _count_with_large_baskets(small_pairs, in_large, min_baskets, small_basket)
     else:
-        pairs = _add_up(_pairs_in_small_baskets(contents))
-    return PairCounts(pairs.where(f"baskets >= {min_baskets}"), items, counted.get["baskets"])
+        pairs = _count(_pairs_in_small_baskets(contents))
+    return PairCounts(pairs.where(is_frequent), items, counted.get["baskets"])
 
 
 def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     return (
         contents.groupBy("basket")
-        .agg(*aggregates(items="sort_array(collect_list(item))"))
-        .where("size(items) > 1")
-        .selectExpr("items", "posexplode(items) AS (index, a)")
-        .selectExpr("a", "explode(slice(items, index + 2, size(items))) AS b", "1L AS baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .select("items", F.posexplode("items").alias("index", "a"))
+        .select("a", F.explode(later_items).alias("b"))
     )
 
 
-def _count_with_large_baskets(small_pairs: DataFrame, in_large: DataFrame, min_baskets: int, lane_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    small_pairs: DataFrame, in_large: DataFrame, min_baskets: int, lane_size: int
+) -> DataFrame:
     """Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): the very largest baskets are never expanded into pairs.
 
     A pair that shares ``min_baskets`` baskets shares one that is not among either item's ``min_baskets - 1`` largest.
     So those are held back while candidates are counted, and then only looked up for the candidates that turned up.
     """
-    held_back = materialize(
-        in_large.selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place")
-        .where(f"place < {min_baskets}")
-        .select("basket", "item")
-    )
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    largest = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
+    held_back = materialize(largest.select("basket", "item"))
     large_pairs = _pairs_in_lanes(in_large.join(held_back, ["basket", "item"], "left_anti"), lane_size)
-    candidates = materialize(_add_up(small_pairs.union(large_pairs)))
+    candidates = materialize(_count(small_pairs.union(large_pairs)))
 
-    held_by_item = materialize(held_back.groupBy("item").agg(*aggregates(held="collect_list(basket)")))
+    held_by_item = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")))
     members = in_large.select("basket", "item")
     looked_up = (
         candidates.join(held_by_item.toDF("a", "held_a"), "a")
         .join(held_by_item.toDF("b", "held_b"), "b")
-        .selectExpr("a", "b", "explode(array_union(held_a, held_b)) AS basket")
+        .select("a", "b", F.explode(F.array_union("held_a", "held_b")).alias("basket"))
         .join(members.toDF("basket", "a"), ["basket", "a"], "left_semi")
         .join(members.toDF("basket", "b"), ["basket", "b"], "left_semi")
+        .select("a", "b", F.lit(1))
     )
-    return _add_up(candidates.union(looked_up.selectExpr("a", "b", "1L AS baskets")))
+    return candidates.union(looked_up).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _pairs_in_lanes(contents: DataFrame, lane_size: int) -> DataFrame:
     """Hash each basket's items into lanes and pair one lane at a time, so that one basket's work goes to many tasks."""
-    lanes = f"ceil(size / {lane_size})"
+    lanes = F.ceil(F.col("size") / lane_size)
     tasks = contents.sparkSession.sparkContext.defaultParallelism
-    firsts = contents.selectExpr("basket", "item AS a", f"explode(sequence(0L, {lanes} - 1)) AS lane")
-    seconds = contents.selectExpr("basket", "item AS b", f"pmod(xxhash64(item), {lanes}) AS lane")
+    firsts = contents.select("basket", "item", F.explode(F.sequence(F.lit(0), lanes - 1))).toDF("basket", "a", "lane")
+    seconds = contents.select("basket", "item", F.pmod(F.xxhash64("item"), lanes)).toDF("basket", "b", "lane")
     paired = firsts.repartition(tasks, "basket", "lane").join(seconds, ["basket", "lane"])
-    return paired.where("a < b").selectExpr("a", "b", "1L AS baskets")
+    return paired.where("a < b").select("a", "b")
 
 
-def _add_up(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(*aggregates(baskets="sum(baskets)"))
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))

@@ -8,12 +8,12 @@ bands' totals supply the offsets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.sql import aggregates
-
 # A band holds at most this many distinct values. Filling k bands takes amounts that add up to some k * k / 2 band
 # widths, so a group has a few hundred thousand bands at most even if it holds the world's retail turnover.
 VALUES_PER_BAND = 100_000
@@ -30,33 +30,36 @@ def value_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> Da
     Join it to the rows on the group columns and the value. Those columns must not be null.
     """
     value_type = rows.schema[value].dataType
-    steps_per_unit = 10**value_type.scale if isinstance(value_type, DecimalType) else 1
-    band_keys = [*group_by, "band"]
-    group = f"PARTITION BY {', '.join(group_by)}" if group_by else ""
-    in_band = f"PARTITION BY {', '.join(band_keys)} ORDER BY {value} DESC ROWS UNBOUNDED PRECEDING"
-    in_group = f"{group} ORDER BY band DESC ROWS UNBOUNDED PRECEDING"
-
-    levels = (
-        rows.groupBy(*group_by, value)
-        .agg(*aggregates(ties="count(*)"))
-        .selectExpr("*", f"floor({value} / {VALUES_PER_BAND / steps_per_unit}BD) AS band")
-    )
+    band_width = Decimal(VALUES_PER_BAND).scaleb(-value_type.scale if isinstance(value_type, DecimalType) else 0)
+    amount, ties = F.col(value), F.col("ties")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*group_by)
+    down_the_bands = group.orderBy(F.desc("band")).rowsBetween(*so_far)
+    down_the_band = Window.partitionBy(*group_by, "band").orderBy(amount.desc()).rowsBetween(*so_far)
+
+    levels = rows.groupBy(*group_by, value).agg(F.count("*").alias("ties"))
+    levels = levels.withColumn("band", F.floor(amount / band_width))
     bands = (
-        levels.groupBy(*band_keys)
-        .agg(*aggregates(band_values="count(*)", band_rows="sum(ties)", band_total=f"sum({value} * ties)"))
-        .selectExpr(
-            *band_keys,
-            f"sum(band_rows) OVER ({in_group}) - band_rows AS rows_above",
-            f"sum(band_values) OVER ({in_group}) - band_values AS values_above",
-            f"sum(band_rows) OVER ({group}) AS group_rows",
-            f"sum(band_total) OVER ({group}) AS group_total",
+        levels.groupBy(*group_by, "band")
+        .agg(
+            F.count("*").alias("band_values"),
+            F.sum(ties).alias("band_rows"),
+            F.sum(amount * ties).alias("band_total"),
+        )
+        .select(
+            *group_by,
+            "band",
+            (F.sum("band_rows").over(down_the_bands) - F.col("band_rows")).alias("rows_above"),
+            (F.sum("band_values").over(down_the_bands) - F.col("band_values")).alias("values_above"),
+            F.sum("band_rows").over(group).alias("group_rows"),
+            F.sum("band_total").over(group).alias("group_total"),
         )
     )
-    return levels.join(bands, band_keys).selectExpr(
+    return levels.join(bands, [*group_by, "band"]).select(
         *group_by,
         value,
-        f"rows_above + sum(ties) OVER ({in_band}) - ties + 1 AS rank",
-        f"values_above + count(*) OVER ({in_band}) AS dense_rank",
+        (F.col("rows_above") + F.sum(ties).over(down_the_band) - ties + 1).alias("rank"),
+        (F.col("values_above") + F.count("*").over(down_the_band)).alias("dense_rank"),
         "ties",
         "group_rows",
         "group_total",

@@ -8,30 +8,33 @@ from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
 from tillhouse.cleaning.staging import Staged, stage
+from tillhouse.concurrency import concurrent_jobs
 from tillhouse.frames import as_schema, local_rows
 from tillhouse.functions.money import MONEY, total
-from tillhouse.functions.sql import literal, month_of
-from tillhouse.session import side_by_side
+from tillhouse.functions.times import TIME, month_of, time_literal
 from tillhouse.sources.feeds import SALES_FEED, read_feed
 from tillhouse.storage.tables import Partitioning, StoredTable, Table, Warehouse
 from tillhouse.warehouse.checkpoints import read_checkpoints, save_checkpoints
-from tillhouse.warehouse.loads import draft_sales, publish_merge
-from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
+from tillhouse.warehouse.loads import draft_sales
+from tillhouse.warehouse.schema import FCT_SALES
 
-# By month of arrival and sorted by day of change, so that a run skips nearly all of the earlier months' files.
-ARRIVALS = Table(
-    "sales_arrivals", partitioning=Partitioning("arrival_month", month_of("date(received_at)")), sort_by=("version_day",)
-)
+# By month of arrival, and with the day of change as a column, by whose range Spark skips the earlier months' files
+ARRIVALS = Table("sales_arrivals", partitioning=Partitioning("arrival_month", "received_at", month_of))
 REPORT_SCHEMA = {
     "month": "date",
-    **dict.fromkeys(("extracted", "inserted", "updated", "missed"), "bigint"),
-    "checkpoint": "timestamp_ntz",
+    "extracted": "bigint",
+    "inserted": "bigint",
+    "updated": "bigint",
+    "missed": "bigint",
+    "checkpoint": TIME,
     "fact_rows": "bigint",
     "fact_revenue": MONEY,
 }
+Report = dict[str, str | None]  # a row of REPORT_SCHEMA, as text
 
 
 @dataclass(frozen=True)
@@ -49,19 +52,18 @@ def backfill_sales(warehouse: Warehouse, records: DataFrame) -> Iterator[str]:
     """
     reports = _finished_runs(warehouse)
     checkpoint = _resume_checkpoint(warehouse, reports)
-    timed = records.selectExpr("*", f"{SALES_FEED.version_time} AS version_time", "date(version_time) AS version_day")
-    arrivals = warehouse.table(ARRIVALS).draft(timed).publish()
-    months = [month for month in sorted(arrivals.version.folders) if not reports or month > reports[-1]["month"]]
+    timed = records.withColumn("version_time", SALES_FEED.version_time)
+    arrivals = warehouse.table(ARRIVALS).draft(timed.withColumn("version_day", F.to_date("version_time"))).publish()
+    months = [month for month in arrivals.partitions if not reports or month > reports[-1]["month"]]
     if not months:
         return
-    products = warehouse.read(DIM_PRODUCTS)
-    with side_by_side(warehouse.spark) as submit:
+    with concurrent_jobs(warehouse.spark) as submit:
         upcoming = submit(_extract_month, warehouse, arrivals, months[0], checkpoint)
         for month, following in zip_longest(months, months[1:]):
             delta = upcoming.result()
             if following:  # needs only this month's checkpoint, so it is cleaned while this month is merged
                 upcoming = submit(_extract_month, warehouse, arrivals, following, delta.checkpoint)
-            _merge_month(warehouse, month, delta, products)
+            _merge_month(warehouse, month, delta)
             yield month
 
 
@@ -71,37 +73,43 @@ def backfill_report(warehouse: Warehouse) -> DataFrame:
     return as_schema(texts, REPORT_SCHEMA)
 
 
-def _extract_month(warehouse: Warehouse, arrivals: StoredTable, month: str, checkpoint: datetime | None) -> MonthlyDelta:
-    received = arrivals.read([earlier for earlier in arrivals.version.folders if earlier <= month])
+def _extract_month(
+    warehouse: Warehouse, arrivals: StoredTable, month: str, checkpoint: datetime | None
+) -> MonthlyDelta:
+    received = arrivals.read([earlier for earlier in arrivals.partitions if earlier <= month])
     missed = 0
     if checkpoint is not None:
-        received = received.where(f"version_day >= {literal(checkpoint.date())} AND version_time > {literal(checkpoint)}")
-        missed = arrivals.read([month]).where(f"version_time <= {literal(checkpoint)}").count()
+        limit = time_literal(checkpoint)
+        is_newer = F.col("version_time") > limit
+        received = received.where((F.col("version_day") >= F.to_date(limit)) & is_newer)
+        missed = arrivals.read([month]).where(~is_newer).count()
     staged = stage(warehouse, received, SALES).publish()
     return MonthlyDelta(staged, missed, staged.newest or checkpoint)
 
 
-def _merge_month(warehouse: Warehouse, month: str, delta: MonthlyDelta, products: DataFrame) -> None:
-    fact = draft_sales(warehouse, delta.staged.read(), delta.staged.size, products)
+def _merge_month(warehouse: Warehouse, month: str, delta: MonthlyDelta) -> None:
+    merge = draft_sales(warehouse, delta.staged.read(), delta.staged.size)
+    fact_rows, fact_revenue = merge.read().agg(F.count("*"), total("total_amount")).first()
     report = {
         "month": month,
         "extracted": delta.staged.counters["extracted"],
-        "inserted": fact.measures["inserted"],
-        "updated": fact.measures["updated"],
+        "inserted": merge.inserted,
+        "updated": merge.updated,
         "missed": delta.missed,
         "checkpoint": delta.checkpoint,
-        **fact.read().selectExpr("count(*) AS fact_rows", f"{total('total_amount')} AS fact_revenue").first().asDict(),
+        "fact_rows": fact_rows,
+        "fact_revenue": fact_revenue,
     }
     as_text = {name: None if value is None else str(value) for name, value in report.items()}
-    publish_merge(fact, backfill=[*_finished_runs(warehouse), as_text])
+    merge.publish(backfill=[*_finished_runs(warehouse), as_text])
     save_checkpoints(warehouse, {SALES_FEED.name: delta.staged.newest})
 
 
-def _finished_runs(warehouse: Warehouse) -> list[dict[str, str | None]]:
-    return warehouse.table(FCT_SALES).version.notes.get("backfill", [])
+def _finished_runs(warehouse: Warehouse) -> list[Report]:
+    return warehouse.table(FCT_SALES).notes.get("backfill", [])
 
 
-def _resume_checkpoint(warehouse: Warehouse, reports: list[dict[str, str | None]]) -> datetime | None:
+def _resume_checkpoint(warehouse: Warehouse, reports: list[Report]) -> datetime | None:
     """The sales checkpoint, moved on first if the last month reached the fact but not the checkpoint table."""
     stored = read_checkpoints(warehouse).get(SALES_FEED.name)
     if reports and reports[-1]["checkpoint"]:

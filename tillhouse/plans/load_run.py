@@ -1,7 +1,7 @@
 """One load run: four sources through staging into the star schema, then the marts.
 
-The heavy work of all sources runs side by side, but only writes drafts. These are published one source at a time, in
-load order, each merge followed by its checkpoint. So a run that stops leaves a prefix of the sources loaded, and the
+The heavy work of all sources runs at the same time, but only writes drafts. These are published one source at a time,
+in load order, each merge followed by its checkpoint. So a run that stops leaves the first few sources loaded, and the
 next run needs nothing but the stored tables to carry on.
 """
 
@@ -15,26 +15,39 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.cleaning.rules import ALL_RULES, CUSTOMERS, INVENTORY, PRODUCTS, SALES, Rules
+from tillhouse.cleaning.rules import ALL_RULES, INVENTORY, Rules
 from tillhouse.cleaning.staging import Staged, stage
 from tillhouse.cleaning.steps import COUNTERS
+from tillhouse.concurrency import Submit, concurrent_jobs
 from tillhouse.dates import FEED_RUN_DATE, LANDED_RUN_DATE
-from tillhouse.frames import local_rows
-from tillhouse.marts.refresh import MARTS, refresh_marts
-from tillhouse.session import side_by_side
+from tillhouse.frames import local_rows, union_all
+from tillhouse.functions.times import TIME
+from tillhouse.marts.refresh import mart_totals, refresh_marts
 from tillhouse.sources.feeds import changed_since
-from tillhouse.sources.providers import Patience, Provider, landed_providers, table_providers
+from tillhouse.sources.providers import Provider, RetryPolicy, landed_providers, table_providers
 from tillhouse.storage.tables import Draft, Warehouse
 from tillhouse.warehouse import loads
 from tillhouse.warehouse.checkpoints import read_checkpoints, save_checkpoints
-from tillhouse.warehouse.control_totals import control_totals
-from tillhouse.warehouse.merge import merged_rows
+from tillhouse.warehouse.control_totals import control_total
+from tillhouse.warehouse.merge import Merge
 from tillhouse.warehouse.run_log import RunRecord, recorded_run
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS, LOAD_STATE
 
 FULL, INCREMENTAL = RUN_TYPES = ("FULL", "INCREMENTAL")
-CONTROL_COLUMNS = {DIM_PRODUCTS.name: "retail_price", FCT_SALES.name: "profit_amount", FCT_SNAPSHOTS.name: "quantity_on_hand"}
-NAMING_STORES = (SALES, INVENTORY)  # the sources in which new stores turn up
+CONTROL_COLUMNS = {
+    DIM_PRODUCTS.name: "retail_price",
+    FCT_SALES.name: "profit_amount",
+    FCT_SNAPSHOTS.name: "quantity_on_hand",
+}
+
+
+@dataclass(frozen=True)
+class PendingLoad:
+    """The jobs that write one source's drafts."""
+
+    staged: Future[Staged]
+    merge: Future[Merge]
+    new_stores: Future[Merge] | None = None
 
 
 @dataclass(frozen=True)
@@ -42,34 +55,37 @@ class SourceLoad:
     """What a run did with one source."""
 
     staged: Staged
-    target: Draft
+    merge: Merge
     checkpoint: datetime | None  # as it stands after the run
 
+    @property
+    def name(self) -> str:
+        return self.staged.rules.feed.name
+
     @property
     def metrics(self) -> dict[str, Any]:
-        counters = self.staged.counters
-        flow = {"input": counters["extracted"], "staged": self.staged.size, "merged": merged_rows(self.target)}
+        counters, merged = self.staged.counters, self.merge.inserted + self.merge.updated
+        flow = {"input": counters["extracted"], "staged": self.staged.size, "merged": merged}
         return counters | flow | self.staged.metrics
 
+    def control_total(self) -> DataFrame:
+        return control_total(self.name, self.merge.read(), CONTROL_COLUMNS.get(self.merge.draft.table.name))
+
 
 @dataclass(frozen=True)
 class RunReport:
     spark: SparkSession
     record: RunRecord
-    sources: dict[str, SourceLoad]
+    sources: list[SourceLoad]
     marts: dict[str, Draft]
 
     def summary(self) -> DataFrame:
         """A row per source with its counters and checkpoint, and one per mart; each with its table's size and total."""
-        targets = {name: (load.target, CONTROL_COLUMNS.get(load.target.table.name)) for name, load in self.sources.items()}
-        marts = {name: (stored, MARTS[name].control_column) for name, stored in self.marts.items()}
-        schema = {"name": "string", **dict.fromkeys(COUNTERS, "bigint"), "checkpoint": "timestamp_ntz"}
-        counters = [{"name": name, "checkpoint": load.checkpoint, **load.staged.counters} for name, load in self.sources.items()]
-        return (
-            control_totals(self.spark, targets | marts)
-            .join(local_rows(self.spark, counters, schema), "name", "left")
-            .selectExpr(*schema, "table_rows", "control_total")
-        )
+        totals = union_all([*(load.control_total() for load in self.sources), mart_totals(self.marts)])
+        schema = {"name": "string", **dict.fromkeys(COUNTERS, "bigint"), "checkpoint": TIME}
+        counters = [{"name": load.name, "checkpoint": load.checkpoint, **load.staged.counters} for load in self.sources]
+        joined = totals.join(local_rows(self.spark, counters, schema), "name", "left")
+        return joined.select(*schema, "table_rows", "control_total")
 
 
 @dataclass(frozen=True)
@@ -78,7 +94,7 @@ class Loader:
 
     warehouse: Warehouse
     providers: Mapping[str, Provider]
-    patience: Patience = Patience()
+    retry: RetryPolicy = RetryPolicy()
     after_merge: Callable[[str], None] | None = None  # gets the source's name; an error keeps its checkpoint back
 
     def run(self, run_date: date, run_type: str = INCREMENTAL) -> RunReport:
@@ -90,37 +106,37 @@ class Loader:
         if run_type not in RUN_TYPES:
             raise ValueError(f"The run type must be {' or '.join(RUN_TYPES)}.")
         with recorded_run(self.warehouse, run_type) as record:
-            self._finish_stopped_run()
-            sources = self._load_sources(run_date, run_type)
+            self._recover_snapshot_checkpoint()
+            checkpoints = read_checkpoints(self.warehouse)
+            with concurrent_jobs(self.warehouse.spark) as submit:
+                pending = self._start_drafts(submit, run_date, checkpoints if run_type == INCREMENTAL else {})
+                sources = [self._publish(load, checkpoints) for load in pending]
             marts = refresh_marts(self.warehouse, run_date)
             record.set_metrics(
-                {name: load.metrics for name, load in sources.items()},
+                {load.name: load.metrics for load in sources},
                 {name: stored.measures["rows"] for name, stored in marts.items()},
             )
         return RunReport(self.warehouse.spark, record, sources, marts)
 
-    def _load_sources(self, run_date: date, run_type: str) -> dict[str, SourceLoad]:
-        checkpoints = read_checkpoints(self.warehouse)
-        since = checkpoints if run_type == INCREMENTAL else {}
-        with side_by_side(self.warehouse.spark) as submit:
-            staged = {rules.feed.name: submit(self._stage, rules, since.get(rules.feed.name)) for rules in ALL_RULES}
-
-            def merge(rules: Rules, draft: Callable[..., Draft], *arguments: object) -> Draft:
-                cleaned = staged[rules.feed.name].result()
-                return draft(self.warehouse, cleaned.read(), cleaned.size, *arguments)
-
-            products = submit(merge, PRODUCTS, loads.draft_products)
-            merges = {
-                PRODUCTS.feed.name: products,
-                CUSTOMERS.feed.name: submit(merge, CUSTOMERS, loads.draft_customers),
-                SALES.feed.name: submit(lambda: merge(SALES, loads.draft_sales, products.result().read())),
-                INVENTORY.feed.name: submit(merge, INVENTORY, loads.draft_snapshots, run_date),
-            }
-            stores = submit(self._draft_stores, [staged[rules.feed.name] for rules in NAMING_STORES])
-
-            done = {name: self._publish(staged[name].result(), merges[name].result(), checkpoints.get(name)) for name in staged}
-            loads.publish_merge(stores.result(), staging_versions=self._staging_versions())
-        return done
+    def _start_drafts(self, submit: Submit, run_date: date, since: Mapping[str, datetime | None]) -> list[PendingLoad]:
+        def merge(draft: Callable[..., Merge], staged: Staged, *arguments: object) -> Merge:
+            return draft(self.warehouse, staged.read(), staged.size, *arguments)
+
+        def add_stores(staged: Staged, earlier: Merge | None = None) -> Merge:
+            return loads.draft_stores(earlier.draft if earlier else self.warehouse.table(DIM_STORES), staged.read())
+
+        products, customers, sales, counts = (
+            submit(self._stage, rules, since.get(rules.feed.name)) for rules in ALL_RULES
+        )
+        catalogue = submit(merge, loads.draft_products, products)
+        till_stores = submit(add_stores, sales)
+        stock_stores = submit(add_stores, counts, till_stores)
+        return [
+            PendingLoad(products, catalogue),
+            PendingLoad(customers, submit(merge, loads.draft_customers, customers)),
+            PendingLoad(sales, submit(merge, loads.draft_sales, sales, submit(Merge.read, catalogue)), till_stores),
+            PendingLoad(counts, submit(merge, loads.draft_snapshots, counts, run_date), stock_stores),
+        ]
 
     def _stage(self, rules: Rules, checkpoint: datetime | None) -> Staged:
         feed, provider = rules.feed, self.providers[rules.feed.name]
@@ -128,39 +144,31 @@ class Loader:
         def extract_and_stage() -> Staged:
             return stage(self.warehouse, changed_since(provider(checkpoint), feed, checkpoint), rules)
 
-        return self.patience.read(feed.name, extract_and_stage)
-
-    def _draft_stores(self, staged: list[Future[Staged]]) -> Draft:
-        return loads.draft_stores(self.warehouse, *(future.result().read() for future in staged))
+        return self.retry.read(feed.name, extract_and_stage)
 
-    def _publish(self, staged: Staged, target: Draft, checkpoint: datetime | None) -> SourceLoad:
+    def _publish(self, pending: PendingLoad, checkpoints: Mapping[str, datetime | None]) -> SourceLoad:
+        staged = pending.staged.result().publish()
         name = staged.rules.feed.name
-        staged.publish()
-        loads.publish_merge(
-            target,
-            next_checkpoint=staged.newest and staged.newest.isoformat(),
-            state_version=self.warehouse.table(LOAD_STATE).version.number,
+        if pending.new_stores:
+            pending.new_stores.result().publish()
+        merge = pending.merge.result().publish(
+            next_checkpoint=staged.newest.isoformat() if staged.newest else None,
+            checkpoints_version=self.warehouse.table(LOAD_STATE).version.number,
         )
         if self.after_merge:
             self.after_merge(name)
         save_checkpoints(self.warehouse, {name: staged.newest})
-        return SourceLoad(staged, target, staged.newest or checkpoint)
+        return SourceLoad(staged, merge, staged.newest or checkpoints.get(name))
 
-    def _finish_stopped_run(self) -> None:
-        """Do the two things that reading the same delta again would not make up for."""
-        warehouse = self.warehouse
-        # Upserts may be repeated, but snapshots would double: save the checkpoint that should have followed them.
-        notes = warehouse.table(FCT_SNAPSHOTS).version.notes
-        if notes.get("next_checkpoint") and notes["state_version"] == warehouse.table(LOAD_STATE).version.number:
-            save_checkpoints(warehouse, {INVENTORY.feed.name: datetime.fromisoformat(notes["next_checkpoint"])})
-        # Rows behind a checkpoint don't come again: take their stores before the staging tables are replaced.
-        versions = self._staging_versions()
-        if any(versions) and versions != warehouse.table(DIM_STORES).version.notes.get("staging_versions"):
-            leftovers = (warehouse.read(rules.staging) for rules in NAMING_STORES)
-            loads.publish_merge(loads.draft_stores(warehouse, *leftovers), staging_versions=versions)
+    def _recover_snapshot_checkpoint(self) -> None:
+        """If the last run stopped between appending snapshots and saving their checkpoint, save it now.
 
-    def _staging_versions(self) -> list[int]:
-        return [self.warehouse.table(rules.staging).version.number for rules in NAMING_STORES]
+        An upsert can simply be repeated, but the snapshots would be appended a second time.
+        """
+        notes = self.warehouse.table(FCT_SNAPSHOTS).notes
+        due = notes.get("next_checkpoint")
+        if due and notes["checkpoints_version"] == self.warehouse.table(LOAD_STATE).version.number:
+            save_checkpoints(self.warehouse, {INVENTORY.feed.name: datetime.fromisoformat(due)})
 
 
 def feed_loader(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Loader:
@@ -168,7 +176,9 @@ def feed_loader(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return Loader(Warehouse(spark, data_dir, warehouse_dir), table_providers(spark, data_dir))
 
 
-def run_full_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE) -> DataFrame:
+def run_full_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
+) -> DataFrame:
     """Load every record of the four sources, whatever the checkpoints say, and return the run's summary."""
     return feed_loader(spark, data_dir, warehouse_dir).run(run_date, FULL).summary()
 
@@ -181,7 +191,11 @@ def run_incremental_load(
 
 
 def run_from_landed_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = LANDED_RUN_DATE, run_type: str = FULL
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = LANDED_RUN_DATE,
+    run_type: str = FULL,
 ) -> DataFrame:
     """Load from the deliveries themselves: till CSV files, catalogue documents and API pages, plus the CRM table."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)

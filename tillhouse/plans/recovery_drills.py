@@ -1,6 +1,6 @@
-"""Rehearsing recovery on real data before relying on it.
+"""Trying out recovery on real data before relying on it.
 
-Each job works on a trial warehouse, so that operators can see what a stop, an outage, a rerun or a reset would do.
+Each drill works on a trial warehouse, so that operators can see what a stop, an outage, a rerun or a reset would do.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.operators.ordered import first_rows
 from tillhouse.plans.load_run import FULL, feed_loader
 from tillhouse.sources.feeds import INVENTORY_FEED, SALES_FEED
-from tillhouse.sources.providers import Patience, SourceUnavailable
+from tillhouse.sources.providers import RetryPolicy, SourceUnavailable
 from tillhouse.warehouse.checkpoints import reset_checkpoints
 from tillhouse.warehouse.schema import LOAD_RUNS
 
@@ -64,7 +64,7 @@ def record_run_audit(spark: SparkSession, data_dir: str, run_date: date = FEED_R
     earlier_runs = loader.warehouse.read(LOAD_RUNS)
     providers = {**loader.providers, INVENTORY_FEED.name: outage}
     with suppress(SourceUnavailable):
-        replace(loader, providers=providers, patience=Patience(first_pause_seconds=0.1)).run(run_date)
+        replace(loader, providers=providers, retry=RetryPolicy(first_pause_seconds=0.1)).run(run_date)
     loader.run(run_date)
     added = loader.warehouse.read(LOAD_RUNS).join(earlier_runs, "run_id", "left_anti")
     return first_rows(added, ["started_at"], limit=2).withColumnRenamed("position", "attempt")

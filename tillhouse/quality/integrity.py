@@ -2,64 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import money, total
-from tillhouse.functions.sql import aggregates, literal, month_of, named
+from tillhouse.functions.times import month_of
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
-ROUNDING_TOLERANCE = "0.01"
+ROUNDING_TOLERANCE = Decimal("0.01")
 
 
-def orphans(sales: DataFrame, snapshots: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def orphans(
+    sales: DataFrame, snapshots: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Ids in the facts that their dimension lacks. Each fact is read once, and reduced to its ids before the join."""
-    referenced = _references(sales, FCT_SALES.name, "sale_date", ["store_id", "product_id", "customer_id"]).union(
-        _references(snapshots, FCT_SNAPSHOTS.name, "snapshot_date", ["store_id", "product_id"])
+    used = _used_ids(sales, FCT_SALES.name, "sale_date", ["store_id", "product_id", "customer_id"]).union(
+        _used_ids(snapshots, FCT_SNAPSHOTS.name, "snapshot_date", ["store_id", "product_id"])
     )
     dimensions = {"store_id": stores, "product_id": products, "customer_id": customers}
     known = union_all(
-        rows.selectExpr(*named(column_name=literal(name), missing_id=name, is_known="true")) for name, rows in dimensions.items()
+        rows.select(F.lit(name), name, F.lit(True)).toDF("column_name", "missing_id", "is_known")
+        for name, rows in dimensions.items()
     )
     # Spark would move an anti join below the aggregation, and so shuffle every fact row.
-    unknown = referenced.join(known, ["column_name", "missing_id"], "left").where("is_known IS NULL")
-    return unknown.selectExpr(*referenced.columns)
+    return used.join(known, ["column_name", "missing_id"], "left").where("is_known IS NULL").select(*used.columns)
 
 
-def _references(fact: DataFrame, fact_name: str, day: str, columns: Sequence[str]) -> DataFrame:
-    ids = ", ".join(f"'{name}', {name}" for name in columns)
+def _used_ids(fact: DataFrame, fact_name: str, day: str, columns: list[str]) -> DataFrame:
     return (
-        fact.selectExpr(day, f"stack({len(columns)}, {ids}) AS (column_name, missing_id)")
+        fact.unpivot(day, columns, "column_name", "missing_id")
         .where("missing_id IS NOT NULL")
         .groupBy("column_name", "missing_id")
-        .agg(*aggregates(fact_rows="count(*)", first_date=f"min({day})", last_date=f"max({day})"))
-        .selectExpr(f"{literal(fact_name)} AS fact_table", "*")
+        .agg(F.count("*").alias("fact_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        .select(F.lit(fact_name).alias("fact_table"), "*")
     )
 
 
 def amount_gaps(sales: DataFrame) -> DataFrame:
     """Per store and month, sales charged below or above quantity times discounted price, and unbalanced ones."""
-    expected = money("quantity * unit_price * (1 - coalesce(discount, 0.00))")
+    charged, gap = F.col("total_amount"), F.col("gap")
+    expected = money(F.col("quantity") * F.col("unit_price") * (1 - or_default("discount", Decimal(0))))
     return (
-        sales.selectExpr("*", *named(month=month_of("sale_date"), gap=f"total_amount - {expected}"))
-        .groupBy("store_id", "month")
+        sales.withColumn("gap", charged - expected)
+        .groupBy("store_id", month_of("sale_date").alias("month"))
         .agg(
-            *aggregates(
-                sales="count(*)",
-                undercharged=f"count_if(gap < -{ROUNDING_TOLERANCE})",
-                overcharged=f"count_if(gap > {ROUNDING_TOLERANCE})",
-                net_gap=total("gap"),
-                unbalanced="count_if(cost_amount + profit_amount <> total_amount)",
-            )
+            F.count("*").alias("sales"),
+            F.count_if(gap < -ROUNDING_TOLERANCE).alias("undercharged"),
+            F.count_if(gap > ROUNDING_TOLERANCE).alias("overcharged"),
+            total(gap).alias("net_gap"),
+            F.count_if(F.col("cost_amount") + F.col("profit_amount") != charged).alias("unbalanced"),
         )
     )
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores, products and customers that facts refer to but the dimensions lack. Anonymous sales are no orphans."""
+    """The stores, products and customers that facts name but the dimensions lack. Anonymous sales are no orphans."""
     return orphans(*read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS, DIM_STORES, DIM_PRODUCTS, DIM_CUSTOMERS))
 
 

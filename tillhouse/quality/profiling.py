@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.frames import union_all
+from tillhouse.frames import local_rows, union_all
+from tillhouse.functions.columns import named, sum_where
 from tillhouse.functions.parsing import read_date, read_number, read_time
-from tillhouse.functions.sql import aggregates, literal, named
-from tillhouse.functions.text import strip
+from tillhouse.functions.text import null_if_empty, strip
+from tillhouse.functions.times import hours
 from tillhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, read_feed, without_copies
 
-IS_LATE = "received_at > updated_at + INTERVAL 24 HOURS"
-TYPED_SALES_CELLS = {
+LATE_AFTER_HOURS = 24
+SALES_CELL_READERS = {
     "sale_date": read_date,
     "quantity": read_number,
     "unit_price": read_number,
@@ -25,45 +25,45 @@ TYPED_SALES_CELLS = {
 
 def typed_sales(records: DataFrame) -> DataFrame:
     """Each distinct till record with typed values, and the number of its filled cells that could not be read."""
-    cells = {name: f"IF({name} = '', NULL, {strip(name)})" for name in SALES_FEED.cells}
-    cells |= {name: read(name) for name, read in TYPED_SALES_CELLS.items()}
-    cells["customer_id"] = "nullif(customer_id, '')"
-    filled = " + ".join(f"IF({name} <> '', 1, 0)" for name in TYPED_SALES_CELLS)
-    readable = " + ".join(f"int({name} IS NOT NULL)" for name in TYPED_SALES_CELLS)
-    typed = without_copies(records, SALES_FEED).selectExpr("seq", *named(**cells, filled=filled))
-    return typed.selectExpr("seq", *cells, f"filled - ({readable}) AS unreadable_cells")
+    cells = {name: strip(null_if_empty(name)) for name in ("sale_id", "store_id", "product_id", "payment_method")}
+    cells |= {name: read(name) for name, read in SALES_CELL_READERS.items()}
+    cells["customer_id"] = null_if_empty("customer_id")
+    filled = sum(SALES_FEED.has(name).cast("int") for name in SALES_CELL_READERS)
+    readable = sum(F.isnotnull(name).cast("int") for name in SALES_CELL_READERS)
+    typed = without_copies(records, SALES_FEED).select("seq", *named(cells), filled.alias("filled"))
+    return typed.select("seq", *SALES_FEED.cells, (F.col("filled") - readable).alias("unreadable_cells"))
 
 
-def profile_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def profile_columns(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per text column. Equal values are counted together first, so each is inspected only once."""
-    cells = ", ".join(f"'{name}', {name}" for name in columns)
-    values = (
-        records.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")
-        .groupBy("column_name", "value")
-        .agg(*aggregates(cells="count(*)"))
-    )
-    listed = records.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, columns))})), string(NULL), 0L")
-    most_frequent = "min(IF(value IS NULL, NULL, struct(-cells AS fewer, value)))"
+    counted = records.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    every_column = [{"column_name": name, "count": 0} for name in columns]  # keeps them listed if there are no records
+    value, trimmed, count = F.col("value"), F.col("trimmed"), F.col("count")
+    most_frequent = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
     return (
-        values.union(listed)
-        .selectExpr("*", f"{strip('value')} AS trimmed")
+        counted.union(local_rows(records.sparkSession, every_column, dict(counted.dtypes)))
+        .withColumn("trimmed", strip(value))
         .groupBy("column_name")
         .agg(
-            *aggregates(
-                nulls="sum(IF(value IS NULL, cells, 0))",
-                blanks="sum(IF(trimmed = '', cells, 0))",
-                padded="sum(IF(trimmed <> '' AND trimmed <> value, cells, 0))",
-                distinct_values="count(value)",
-                max_length="max(length(value))",
-                top_value=f"{most_frequent}.value",
-                top_count="max(IF(value IS NULL, 0, cells))",
-            )
+            sum_where(value.isNull(), count).alias("nulls"),
+            sum_where(trimmed == "", count).alias("blanks"),
+            sum_where((trimmed != "") & (trimmed != value), count).alias("padded"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            most_frequent["value"].alias("top_value"),
+            F.max(F.when(value.isNull(), 0).otherwise(count)).alias("top_count"),
         )
     )
 
 
+def is_late() -> Column:
+    """Whether a record, with its ``updated_at`` read as a time, took over a day to arrive."""
+    return F.col("received_at") > F.col("updated_at") + hours(LATE_AFTER_HOURS)
+
+
 def arrival_times(records: DataFrame, feed: Feed) -> DataFrame:
-    return records.selectExpr(*named(source_name=literal(feed.name), updated_at=feed.version_time), "seq", "received_at")
+    source_name = F.lit(feed.name).alias("source_name")
+    return records.select(source_name, feed.version_time.alias("updated_at"), "seq", "received_at")
 
 
 def lateness_by_day(arrivals: DataFrame) -> DataFrame:
@@ -72,26 +72,26 @@ def lateness_by_day(arrivals: DataFrame) -> DataFrame:
     ``behind_earlier_days`` counts those that a daily incremental load would miss, being no newer than what came on
     earlier days. Records from clocks that run ahead are left out of that mark.
     """
-    records = arrivals.where("updated_at IS NOT NULL AND received_at IS NOT NULL").distinct()
-    records = records.selectExpr("*", "date(received_at) AS received_date")
+    updated_at, received_at = F.col("updated_at"), F.col("received_at")
     day = ["source_name", "received_date"]
-    earlier_days = "PARTITION BY source_name ORDER BY received_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_days = Window.partitionBy("source_name").orderBy("received_date").rowsBetween(Window.unboundedPreceding, -1)
+    records = arrivals.where(updated_at.isNotNull() & received_at.isNotNull()).distinct()
+    records = records.withColumn("received_date", F.to_date(received_at))
     marks = (
         records.groupBy(*day)
-        .agg(*aggregates(newest="max(IF(updated_at <= received_at, updated_at, NULL))"))
-        .selectExpr(*day, f"max(newest) OVER ({earlier_days}) AS mark")
+        .agg(F.max(F.when(updated_at <= received_at, updated_at)).alias("newest"))
+        .select(*day, F.max("newest").over(earlier_days).alias("mark"))
     )
+    longest_lag = F.max(received_at - updated_at).cast("decimal(20,6)")
     return (
-        records.join(marks.hint("broadcast"), day, "left")  # one short row per source and calendar day
+        records.join(F.broadcast(marks), day, "left")  # one short row per source and calendar day
         .groupBy(*day)
         .agg(
-            *aggregates(
-                records="count(*)",
-                over_one_day=f"count_if({IS_LATE})",
-                ahead_of_clock="count_if(received_at < updated_at)",
-                max_lag_seconds="bigint(floor(CAST(max(received_at - updated_at) AS decimal(20,6))))",
-                behind_earlier_days="count_if(updated_at <= mark)",
-            )
+            F.count("*").alias("records"),
+            F.count_if(is_late()).alias("over_one_day"),
+            F.count_if(received_at < updated_at).alias("ahead_of_clock"),
+            F.floor(longest_lag).cast("bigint").alias("max_lag_seconds"),
+            F.count_if(updated_at <= F.col("mark")).alias("behind_earlier_days"),
         )
     )
 
@@ -107,6 +107,6 @@ def profile_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order each feed arrives, to decide how often a full load is needed."""
+    """How late and how far out of order each feed arrives, to decide how far back an incremental load has to look."""
     feeds = (SALES_FEED, PRODUCT_FEED, INVENTORY_FEED)
     return lateness_by_day(union_all(arrival_times(read_feed(spark, data_dir, feed), feed) for feed in feeds))

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import ALL_RULES, Rules
-from tillhouse.cleaning.steps import COUNTERS, IS_VALID, assess_latest
-from tillhouse.frames import union_all, with_columns
+from tillhouse.cleaning.steps import COUNTERS, IS_VALID, assess_latest, counters, version_fault
+from tillhouse.concurrency import map_concurrently
+from tillhouse.frames import union_all
+from tillhouse.functions.columns import named, or_default
 from tillhouse.functions.money import money
-from tillhouse.functions.sql import aggregates, literal, named
-from tillhouse.session import map_side_by_side
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.tables import Table, Warehouse
 
 
 def count_outcomes(records: DataFrame, rules: Rules) -> DataFrame:
     """One row with the source's counters and its metrics over the cleaned rows, without storing anything."""
-    valid_only = {name: f"IF({IS_VALID}, {name}, NULL)" for name in rules.columns}
-    return with_columns(assess_latest(records, rules), **valid_only).selectExpr(*named(**COUNTERS, **rules.metrics))
+    is_valid = F.expr(IS_VALID)
+    valid_only = {name: F.when(is_valid, F.col(name)) for name in rules.schema}
+    return assess_latest(records, rules).withColumns(valid_only).agg(*named(counters() | rules.metrics()))
 
 
 def rejected_records(records: DataFrame, rules: Rules) -> DataFrame:
@@ -27,40 +29,51 @@ def rejected_records(records: DataFrame, rules: Rules) -> DataFrame:
     resent millions of times puts no more than one row on either side of any join key.
     """
     feed = rules.feed
-    distinct = records.groupBy(*records.columns).agg(*aggregates(deliveries="count(*)"))
-    latest = assess_latest(records, rules).where("is_version").selectExpr(f"record_id AS {feed.record_id}", "flaw", "1L AS wins")
-    losing_reason = f"""CASE WHEN ({rules.complete}) IS NOT TRUE THEN 'missing_field'
-                             WHEN {feed.version_time} IS NULL THEN 'bad_updated_at' ELSE 'superseded' END"""
+    distinct = records.groupBy(*records.columns).agg(F.count("*").alias("deliveries"))
+    latest = assess_latest(records, rules).where("is_version")
+    winners = latest.select(F.col("record_id").alias(feed.record_id), "flaw", F.lit(1).cast("bigint").alias("wins"))
+    losing_reason = or_default(version_fault(rules, feed.version_time), "superseded")
+    # One copy of a latest version is the winner, which may still be flawed; its other copies have lost to it.
+    outcomes = F.stack(F.lit(2), "flaw", "wins", losing_reason, "losses").alias("reason", "copies")
     return (
-        distinct.join(latest, feed.record_id, "left")
-        .selectExpr("*", "deliveries - coalesce(wins, 0) AS losses")
+        distinct.join(winners, feed.record_id, "left")
+        .withColumn("losses", F.col("deliveries") - or_default("wins", 0))
         .where("losses > 0 OR flaw IS NOT NULL")
-        .selectExpr(*records.columns, f"stack(2, flaw, wins, {losing_reason}, losses) AS (reason, copies)")
+        .select(*records.columns, outcomes)
         .where("reason IS NOT NULL AND copies > 0")
     )
 
 
+def quarantine_table(rules: Rules) -> Table:
+    return Table(f"quarantine_{rules.feed.name}")
+
+
 def source_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, duplicate and dropped rows per source. ``metric`` is items sold, active products, emails or stock units."""
+    """Valid, duplicate and dropped rows per source. ``metric`` is items sold, active products, emails or stock."""
 
     def counted(rules: Rules) -> DataFrame:
-        headline, *others = rules.metrics
-        return count_outcomes(read_feed(spark, data_dir, rules.feed), rules).selectExpr(
-            f"{literal(rules.feed.name)} AS source_name",
+        headline, *volume = rules.metrics()
+        return count_outcomes(read_feed(spark, data_dir, rules.feed), rules).select(
+            F.lit(rules.feed.name).alias("source_name"),
             *COUNTERS,
-            *named(metric=headline, sales_volume=money(others[0] if others else "NULL")),
+            F.col(headline).alias("metric"),
+            money(volume[0] if volume else F.lit(None)).alias("sales_volume"),
         )
 
     return union_all(map(counted, ALL_RULES))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each source's rejected records whole in ``quarantine_<source>``, to be fixed and resent, and list them."""
+    """Store each source's rejected records whole in its ``quarantine_table``, to be fixed and resent, and list them."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
 
     def quarantine(rules: Rules) -> DataFrame:
-        feed = rules.feed
-        stored = warehouse.store(Table(f"quarantine_{feed.name}"), rejected_records(read_feed(spark, data_dir, feed), rules))
-        return stored.selectExpr(*named(source_name=literal(feed.name), record_id=f"string({feed.record_id})"), "reason", "copies")
+        rejected = rejected_records(read_feed(spark, data_dir, rules.feed), rules)
+        return warehouse.replace(quarantine_table(rules), rejected).select(
+            F.lit(rules.feed.name).alias("source_name"),
+            F.col(rules.feed.record_id).cast("string").alias("record_id"),
+            "reason",
+            "copies",
+        )
 
-    return union_all(map_side_by_side(spark, quarantine, ALL_RULES))
+    return union_all(map_concurrently(spark, quarantine, ALL_RULES))

@@ -9,150 +9,171 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import DEFAULT_BRAND, DEFAULT_CITY, DEFAULT_TIER, known_payment_method
-from tillhouse.frames import union_all, with_columns
+from tillhouse.frames import union_all
+from tillhouse.functions.columns import failed_names, named, or_default
 from tillhouse.functions.money import percent
-from tillhouse.functions.parsing import is_whole, read_date, read_number, read_time
-from tillhouse.functions.sql import literal, named
-from tillhouse.functions.text import failed_names, strip, tidy_name
-from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, conform, read_feed, without_copies
-from tillhouse.storage.outcomes import draft_by_outcome
-from tillhouse.storage.tables import Draft, Warehouse
+from tillhouse.functions.parsing import is_whole, read_date, read_number
+from tillhouse.functions.text import strip, tidy_name
+from tillhouse.sources import feeds
+from tillhouse.storage.outcomes import outcome_table
+from tillhouse.storage.tables import Draft, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-HAS_TIME = f"{read_time('updated_at')} IS NOT NULL"
-
 
 @dataclass(frozen=True)
-class SourceTerms:
-    feed: Feed
-    rules: Mapping[str, str]  # field, and the condition that it must meet
-    values: Mapping[str, str] = field(default_factory=dict)  # working values read from the raw cells
-    normalised: Mapping[str, str] = field(default_factory=dict)  # cells that are handed on in a standard form
+class RecordSpec:
+    feed: feeds.Feed
+    rules: Mapping[str, Column]  # field, and the condition that it must meet
+    parsed: Mapping[str, Column] = field(default_factory=dict)  # values that are read once and used several times
+    normalised: Mapping[str, Column] = field(default_factory=dict)  # cells that are handed on in a standard form
+
+    @property
+    def table(self) -> Table:
+        return outcome_table(f"validated_{self.feed.name}")
 
     @property
-    def violations(self) -> dict[str, str]:
+    def violations(self) -> dict[str, Column]:
         """Per field, an aggregate that counts the validated records failing it."""
-        return {name: f"count_if(find_in_set('{name}', failed_fields) > 0)" for name in self.rules}
-
-
-SALES_TERMS = SourceTerms(
-    SALES_FEED,
-    values={
-        "units": read_number("quantity"),
-        "share_off": read_number("discount"),
-        "method": f"upper({strip('payment_method')})",
-    },
-    rules={
-        "sale_id": "sale_id <> ''",
-        "sale_date": f"{read_date('sale_date')} IS NOT NULL",
-        "store_id": "store_id <> ''",
-        "product_id": "product_id <> ''",
-        "quantity": f"units > 0 AND {is_whole('units')}",
-        "unit_price": f"{read_number('unit_price')} > 0",
-        "discount": "discount IS NULL OR discount = '' OR share_off BETWEEN 0 AND 1",
-        "total_amount": f"{read_number('total_amount')} >= 0",
-        "payment_method": "payment_method <> ''",
-        "updated_at": HAS_TIME,
-    },
-    normalised={"payment_method": f"IF(payment_method <> '', {known_payment_method('method')}, NULL)"},
-)
-PRODUCT_TERMS = SourceTerms(
-    PRODUCT_FEED,
-    rules={
-        "product_id": "product_id IS NOT NULL",
-        "product_name": "product_name IS NOT NULL",
-        "category": "category IS NOT NULL",
-        "cost_price": f"{read_number('cost_price')} >= 0",
-        "retail_price": f"{read_number('retail_price')} > 0",
-        "updated_at": HAS_TIME,
-    },
-    normalised={
-        "product_name": tidy_name("product_name"),
-        "category": tidy_name("category"),
-        "brand": f"coalesce(brand, '{DEFAULT_BRAND}')",
-        "is_active": "coalesce(is_active, true)",
-    },
-)
-CUSTOMER_TERMS = SourceTerms(
-    CUSTOMER_FEED,
-    rules={name: f"{name} IS NOT NULL" for name in ("id", "first_name", "last_name", "created_at", "updated_at")},
-    normalised={
-        "email": f"IF(contains(email, '@'), lower({strip('email')}), NULL)",
-        "city": f"coalesce(city, '{DEFAULT_CITY}')",
-        "loyalty_tier": f"coalesce(loyalty_tier, '{DEFAULT_TIER}')",
-    },
-)
-INVENTORY_TERMS = SourceTerms(
-    INVENTORY_FEED,
-    values={"on_hand": read_number("quantity_on_hand"), "minimum": read_number("reorder_level")},
-    rules={
-        "store_id": "store_id IS NOT NULL",
-        "product_id": "product_id IS NOT NULL",
-        "quantity_on_hand": f"on_hand >= 0 AND {is_whole('on_hand')}",
-        "reorder_level": f"minimum >= 0 AND {is_whole('minimum')}",
-        "last_restock_date": f"last_restock_date IS NULL OR {read_date('last_restock_date')} IS NOT NULL",
-        "updated_at": HAS_TIME,
-    },
-)
-ALL_TERMS = (PRODUCT_TERMS, CUSTOMER_TERMS, SALES_TERMS, INVENTORY_TERMS)
-
-
-def validate(records: DataFrame, terms: SourceTerms) -> DataFrame:
-    """Each distinct record with ``accepted`` and its ``failed_fields``. A normalised cell's original is ``raw_<name>``."""
-    distinct = without_copies(conform(records, terms.feed), terms.feed)
-    read = distinct.selectExpr("*", *named(**terms.values))
-    originals = {f"raw_{name}": name for name in terms.normalised}
-    checked = with_columns(read, **terms.normalised, **originals, failed_fields=failed_names(terms.rules))
-    return checked.drop(*terms.values).selectExpr("*", "failed_fields IS NULL AS accepted")
-
-
-def store_validated(warehouse: Warehouse, records: DataFrame, terms: SourceTerms) -> Draft:
-    """Replace ``validated_<source>``, with accepted and rejected records apart and the violations in its notes."""
-    name = terms.feed.name
-    draft = draft_by_outcome(warehouse, f"validated_{name}", validate(records, terms), "accepted", **terms.violations)
-    violations = {field_name: draft.measures[field_name] for field_name in terms.rules}
-    log.info("Violations in %s of %d records: %s", name, draft.measures["rows"], violations)
+        return {name: F.count_if(F.find_in_set(F.lit(name), "failed_fields") > 0) for name in self.rules}
+
+
+def sales_spec() -> RecordSpec:
+    feed, units = feeds.SALES_FEED, F.col("units")
+    return RecordSpec(
+        feed,
+        parsed={
+            "units": read_number("quantity"),
+            "share_off": read_number("discount"),
+            "method": F.upper(strip("payment_method")),
+        },
+        rules={
+            "sale_id": feed.has("sale_id"),
+            "sale_date": read_date("sale_date").isNotNull(),
+            "store_id": feed.has("store_id"),
+            "product_id": feed.has("product_id"),
+            "quantity": (units > 0) & is_whole(units),
+            "unit_price": read_number("unit_price") > 0,
+            "discount": ~feed.has("discount") | F.col("share_off").between(0, 1),
+            "total_amount": read_number("total_amount") >= 0,
+            "payment_method": feed.has("payment_method"),
+            "updated_at": feed.version_time.isNotNull(),
+        },
+        normalised={"payment_method": F.when(feed.has("payment_method"), known_payment_method(F.col("method")))},
+    )
+
+
+def product_spec() -> RecordSpec:
+    feed = feeds.PRODUCT_FEED
+    return RecordSpec(
+        feed,
+        rules={
+            "product_id": feed.has("product_id"),
+            "product_name": feed.has("product_name"),
+            "category": feed.has("category"),
+            "cost_price": read_number("cost_price") >= 0,
+            "retail_price": read_number("retail_price") > 0,
+            "updated_at": feed.version_time.isNotNull(),
+        },
+        normalised={
+            "product_name": tidy_name("product_name"),
+            "category": tidy_name("category"),
+            "brand": or_default("brand", DEFAULT_BRAND),
+            "is_active": or_default("is_active", True),
+        },
+    )
+
+
+def customer_spec() -> RecordSpec:
+    feed = feeds.CUSTOMER_FEED
+    return RecordSpec(
+        feed,
+        rules={name: feed.has(name) for name in ("id", "first_name", "last_name", "created_at", "updated_at")},
+        normalised={
+            "email": F.when(F.col("email").contains("@"), F.lower(strip("email"))),
+            "city": or_default("city", DEFAULT_CITY),
+            "loyalty_tier": or_default("loyalty_tier", DEFAULT_TIER),
+        },
+    )
+
+
+def inventory_spec() -> RecordSpec:
+    feed, on_hand, minimum = feeds.INVENTORY_FEED, F.col("on_hand"), F.col("minimum")
+    return RecordSpec(
+        feed,
+        parsed={"on_hand": read_number("quantity_on_hand"), "minimum": read_number("reorder_level")},
+        rules={
+            "store_id": feed.has("store_id"),
+            "product_id": feed.has("product_id"),
+            "quantity_on_hand": (on_hand >= 0) & is_whole(on_hand),
+            "reorder_level": (minimum >= 0) & is_whole(minimum),
+            "last_restock_date": ~feed.has("last_restock_date") | read_date("last_restock_date").isNotNull(),
+            "updated_at": feed.version_time.isNotNull(),
+        },
+    )
+
+
+def validate(records: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Each distinct record with ``accepted`` and ``failed_fields``. A normalised cell's original is ``raw_<name>``."""
+    distinct = feeds.without_copies(feeds.conform(records, spec.feed), spec.feed)
+    originals = {f"raw_{name}": F.col(name) for name in spec.normalised}
+    return (
+        distinct.select("*", *named(spec.parsed))
+        .withColumns({**spec.normalised, **originals, "failed_fields": failed_names(spec.rules)})
+        .drop(*spec.parsed)
+        .withColumn("accepted", F.isnull("failed_fields"))
+    )
+
+
+def store_validated(warehouse: Warehouse, records: DataFrame, spec: RecordSpec) -> Draft:
+    """Replace the spec's table, with accepted and rejected records apart and the violations per field in its notes."""
+    draft = warehouse.table(spec.table).draft(validate(records, spec), gather=False, **spec.violations)
+    violations = {name: draft.measures[name] for name in spec.rules}
+    log.info("Violations in %s of %d records: %s", spec.feed.name, draft.measures["rows"], violations)
     return draft.publish(violations=violations)
 
 
-def count_violations(records: DataFrame, terms: SourceTerms) -> DataFrame:
+def count_violations(records: DataFrame, spec: RecordSpec) -> DataFrame:
     """One row per checked field with the number of distinct records that fail it."""
-    counts = validate(records, terms).selectExpr("count(*) AS records", *named(**terms.violations))
-    fields = ", ".join(f"'{name}', {name}" for name in terms.rules)
-    return counts.selectExpr(
-        f"{literal(terms.feed.name)} AS source_name", f"stack({len(terms.rules)}, {fields}) AS (field, violations)", "records"
-    ).selectExpr("*", *named(violation_pct=percent("violations", "records")))
+    return (
+        validate(records, spec)
+        .agg(F.count("*").alias("records"), *named(spec.violations))
+        .unpivot("records", list(spec.rules), "field", "violations")
+        .select(F.lit(spec.feed.name).alias("source_name"), "field", "violations", "records")
+        .withColumn("violation_pct", percent("violations", "records"))
+    )
 
 
 def validate_sales_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split till records into accepted and rejected. Quantities must be whole, and a total must be given."""
-    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, SALES_TERMS)
+    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, sales_spec())
 
 
 def validate_product_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split catalogue records into accepted and rejected. No default makes up for a missing category or cost."""
-    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, PRODUCT_TERMS)
+    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, product_spec())
 
 
 def validate_customer_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split CRM rows into accepted and rejected. Both times are required; a bad email is only blanked."""
-    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, CUSTOMER_TERMS)
+    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, customer_spec())
 
 
 def validate_inventory_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split stock counts into accepted and rejected. Both numbers must be whole, and a restock date readable."""
-    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, INVENTORY_TERMS)
+    return _verdicts(Warehouse(spark, data_dir, warehouse_dir), data_dir, inventory_spec())
 
 
 def field_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every source and field, how many records break the agreed terms: what to raise with each supplier first."""
-    return union_all(count_violations(read_feed(spark, data_dir, terms.feed), terms) for terms in ALL_TERMS)
+    """For every source and field, how many records break the agreed rules: what to raise with each supplier first."""
+    specs = (product_spec(), customer_spec(), sales_spec(), inventory_spec())
+    return union_all(count_violations(feeds.read_feed(spark, data_dir, spec.feed), spec) for spec in specs)
 
 
-def _verdicts(warehouse: Warehouse, data_dir: str, terms: SourceTerms) -> DataFrame:
-    stored = store_validated(warehouse, read_feed(warehouse.spark, data_dir, terms.feed), terms)
-    return stored.read().selectExpr(terms.feed.record_id, "accepted", "failed_fields", *terms.normalised)
+def _verdicts(warehouse: Warehouse, data_dir: str, spec: RecordSpec) -> DataFrame:
+    stored = store_validated(warehouse, feeds.read_feed(warehouse.spark, data_dir, spec.feed), spec)
+    return stored.read().select(spec.feed.record_id, "accepted", "failed_fields", *spec.normalised)

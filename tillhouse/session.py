@@ -1,54 +1,32 @@
-"""The Spark session that the jobs are tuned for, and running independent jobs side by side in it."""
+"""The Spark session that the jobs are tuned for."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # One store, product or customer can hold a large share of a fact table: always split such join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per store and month in memory; beyond this many groups a task sorts its input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM never compiles longer methods; Spark then does better with one small method per expression.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load run has more stages than the default cache holds, and streams and backfills repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Of two JSON fields with the same name the last one counts; without this the document is set aside.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-JOBS_AT_ONCE = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Yield ``submit(function, *args)``, so that one Spark job's last tasks don't leave the cluster idle.
-
-    A job may wait for one submitted before it. An error surfaces when the job's result is asked for, and leaving the
-    block waits for all of them.
-    """
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield lambda function, *args: pool.submit(inheritable_thread_target(spark)(function), *args)
-
-
-def map_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    with side_by_side(spark) as submit:
-        futures = [submit(job, item) for item in items]
-        return [future.result() for future in futures]

@@ -20,7 +20,7 @@ def read_crm_table(
     """
     options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **properties}
     rows = spark.read.jdbc(url, table, predicates=time_ranges(split_at), properties=options)
-    return rows.selectExpr(*CUSTOMER_FEED.cells)
+    return rows.select(*CUSTOMER_FEED.cells)
 
 
 def time_ranges(split_at: Sequence[datetime]) -> list[str]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.dates import utc_now
+from tillhouse.dates import STOCK_CHECKPOINT, utc_now
 from tillhouse.frames import union_all
-from tillhouse.functions.sql import literal, named
+from tillhouse.functions.times import time_literal
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.sources.feeds import CUSTOMER_FEED, FEEDS, INVENTORY_FEED, SALES_FEED, Feed, changed_since, read_feed
 from tillhouse.sources.till_csv import read_export_folder
@@ -27,34 +28,34 @@ def sales_export_delta(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def audit_delta(records: DataFrame, feed: Feed, checkpoint: datetime | None, extracted_at: datetime) -> DataFrame:
     """One row on what an extraction from this checkpoint takes, and what it leaves as too old or without a time."""
-    limit = f"CAST({literal(checkpoint)} AS timestamp_ntz)"
-    return records.selectExpr(f"{feed.version_time} AS time").selectExpr(
-        *named(
-            source_name=literal(feed.name),
-            checkpoint=limit,
-            rows_available="count(*)",
-            rows_extracted=f"count_if({limit} IS NULL OR time > {limit})",
-            rows_too_old=f"count_if(time <= {limit})",
-            rows_without_time="count_if(time IS NULL)",
-            newest_updated_at="max(time)",
-            extracted_at=literal(extracted_at),
-        )
+    time, limit = F.col("time"), time_literal(checkpoint)
+    return records.select(feed.version_time.alias("time")).agg(
+        F.lit(feed.name).alias("source_name"),
+        limit.alias("checkpoint"),
+        F.count("*").alias("rows_available"),
+        F.count_if(limit.isNull() | (time > limit)).alias("rows_extracted"),
+        F.count_if(time <= limit).alias("rows_too_old"),
+        F.count_if(time.isNull()).alias("rows_without_time"),
+        F.max(time).alias("newest_updated_at"),
+        time_literal(extracted_at).alias("extracted_at"),
     )
 
 
-def page_of_changes(records: DataFrame, feed: Feed, updated_after: datetime | None, limit: int, offset: int) -> DataFrame:
+def page_of_changes(
+    records: DataFrame, feed: Feed, updated_after: datetime | None, limit: int, offset: int
+) -> DataFrame:
     """One page of the changed records in ``seq`` order, each with its ``position`` and the ``total`` of all matches."""
     if not 1 <= limit <= LARGEST_PAGE or offset < 0:
         raise ValueError(f"The limit must be from 1 to {LARGEST_PAGE} and the offset at least 0.")
     matches = changed_since(records, feed, updated_after).select("seq").distinct()
     if offset <= DEEP_OFFSET:
-        page = matches.orderBy("seq").offset(offset).limit(limit)
-        page = page.selectExpr("seq", f"{offset}L + row_number() OVER (ORDER BY seq) AS position")
+        position = F.row_number().over(Window.orderBy("seq")).cast("bigint") + offset
+        page = matches.orderBy("seq").offset(offset).limit(limit).withColumn("position", position)
     else:
-        numbered = OrderedRows.of(matches, ["seq"]).numbered("position").rows
-        page = numbered.where(f"position BETWEEN {offset + 1} AND {offset + limit}")
+        numbered = OrderedRows.of(matches, ["seq"]).with_row_number("position").rows
+        page = numbered.where(F.col("position").between(offset + 1, offset + limit))
     return (
-        records.join(page.hint("broadcast"), "seq")  # at most LARGEST_PAGE rows
+        records.join(F.broadcast(page), "seq")  # at most LARGEST_PAGE rows
         .select("seq", "position", *feed.cells)
         .distinct()
         .select("seq", "position", matches.groupBy().count().scalar().alias("total"), *feed.cells)
@@ -69,14 +70,17 @@ def extract_customer_delta(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def extraction_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per source, the checkpoint that an incremental run uses, the rows that it takes and the rows left behind."""
-    checkpoints, now = read_checkpoints(Warehouse(spark, data_dir, warehouse_dir)), utc_now()
-    return union_all(audit_delta(read_feed(spark, data_dir, feed), feed, checkpoints.get(feed.name), now) for feed in FEEDS)
+    checkpoints = read_checkpoints(Warehouse(spark, data_dir, warehouse_dir))
+    now = utc_now()
+    return union_all(
+        audit_delta(read_feed(spark, data_dir, feed), feed, checkpoints.get(feed.name), now) for feed in FEEDS
+    )
 
 
 def page_inventory_feed(
     spark: SparkSession,
     data_dir: str,
-    updated_after: datetime | None = datetime(2025, 3, 31, 22),
+    updated_after: datetime | None = STOCK_CHECKPOINT,
     limit: int = 500,
     offset: int = 100,
 ) -> DataFrame:

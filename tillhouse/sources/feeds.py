@@ -10,11 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.frames import Schema, with_columns
-from tillhouse.functions.parsing import read_time, truthy
-from tillhouse.functions.sql import literal
+from tillhouse.frames import Schema
+from tillhouse.functions.columns import is_true
+from tillhouse.functions.parsing import read_time
+from tillhouse.functions.times import TIME, time_literal
 from tillhouse.storage.files import read_parquet_or_empty
 
 
@@ -25,48 +27,84 @@ class Feed:
     cells: Schema
     record_id: str = "seq"  # tells records apart, and decides between versions of equal time
     defaults: Mapping[str, str] = field(default_factory=dict)  # for columns that a delivery lacks altogether
+    empty_is_null: bool = False  # for formats that can't tell the two apart
 
     @property
     def schema(self) -> Schema:
         if self.record_id in self.cells:
             return self.cells
-        return {self.record_id: "bigint", **self.cells, "received_at": "timestamp_ntz"}
+        return {self.record_id: "bigint", **self.cells, "received_at": TIME}
 
     @property
-    def version_time(self) -> str:
+    def version_time(self) -> Column:
         """The record's ``updated_at`` as a time; null if it is unreadable."""
-        return read_time("updated_at") if self.cells["updated_at"] == "string" else "updated_at"
+        return read_time("updated_at") if self.cells["updated_at"] == "string" else F.col("updated_at")
 
-
-def _text(names: str) -> dict[str, str]:
-    return dict.fromkeys(names.split(), "string")
+    def has(self, cell: str) -> Column:
+        """Whether a raw cell is filled in."""
+        return is_true(F.col(cell) != "") if self.empty_is_null else F.isnotnull(cell)
 
 
 PRODUCT_FEED = Feed(
     "products_json",
     "product_feed",
-    _text("product_id product_name category brand cost_price retail_price") | {"is_active": "boolean", "updated_at": "string"},
+    {
+        "product_id": "string",
+        "product_name": "string",
+        "category": "string",
+        "brand": "string",
+        "cost_price": "string",
+        "retail_price": "string",
+        "is_active": "boolean",
+        "updated_at": "string",
+    },
 )
 CUSTOMER_FEED = Feed(
     "customers_postgres",
     "crm_customers",
-    _text("id first_name last_name email phone city loyalty_tier")
-    | {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"},
+    {
+        "id": "string",
+        "first_name": "string",
+        "last_name": "string",
+        "email": "string",
+        "phone": "string",
+        "city": "string",
+        "loyalty_tier": "string",
+        "created_at": TIME,
+        "updated_at": TIME,
+    },
     record_id="id",
 )
 SALES_FEED = Feed(
     "sales_csv",
     "sales_feed",
-    _text(
-        "sale_id sale_date store_id product_id customer_id quantity unit_price discount total_amount "
-        "payment_method updated_at"
-    ),
+    {
+        "sale_id": "string",
+        "sale_date": "string",
+        "store_id": "string",
+        "product_id": "string",
+        "customer_id": "string",
+        "quantity": "string",
+        "unit_price": "string",
+        "discount": "string",
+        "total_amount": "string",
+        "payment_method": "string",
+        "updated_at": "string",
+    },
     defaults={"payment_method": "CARD"},
+    empty_is_null=True,
 )
 INVENTORY_FEED = Feed(
     "inventory_api",
     "inventory_feed",
-    _text("store_id product_id quantity_on_hand reorder_level last_restock_date updated_at"),
+    {
+        "store_id": "string",
+        "product_id": "string",
+        "quantity_on_hand": "string",
+        "reorder_level": "string",
+        "last_restock_date": "string",
+        "updated_at": "string",
+    },
 )
 FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, SALES_FEED, INVENTORY_FEED)
 
@@ -82,27 +120,27 @@ def conform(records: DataFrame, feed: Feed) -> DataFrame:
     changes = {}
     for name, declared in feed.cells.items():
         if name not in given:
-            changes[name] = f"CAST({literal(feed.defaults.get(name))} AS {declared})"
+            changes[name] = F.lit(feed.defaults.get(name)).cast(declared)
         elif given[name] != declared:
-            changes[name] = _converted(name, given[name], declared)
+            changes[name] = _converted(F.col(name), given[name], declared)
     if feed.record_id not in {*given, *feed.cells}:
-        changes[feed.record_id] = "CAST(NULL AS bigint)"
-    return with_columns(records, **changes) if changes else records
+        changes[feed.record_id] = F.lit(None).cast("bigint")
+    return records.withColumns(changes) if changes else records
 
 
-def _converted(name: str, given: str, declared: str) -> str:
-    if declared == "boolean":
-        return truthy(name, given)
-    if (given, declared) == ("string", "timestamp_ntz"):
-        return read_time(name)
-    return f"CAST({name} AS {declared})"
+def _converted(cell: Column, given: str, declared: str) -> Column:
+    if (given, declared) == ("string", "boolean"):
+        return cell != ""  # a flag is set by any text, even by "false"
+    if (given, declared) == ("string", TIME):
+        return read_time(cell)
+    return cell.cast(declared)
 
 
 def changed_since(records: DataFrame, feed: Feed, checkpoint: datetime | None) -> DataFrame:
-    """The records with a readable time strictly after the checkpoint; all if there is no checkpoint or no time column."""
+    """The records with a readable time strictly after the checkpoint; all without a checkpoint or a time column."""
     if checkpoint is None or "updated_at" not in records.columns:
         return records
-    return conform(records, feed).where(f"{feed.version_time} > {literal(checkpoint)}")
+    return conform(records, feed).where(feed.version_time > time_literal(checkpoint))
 
 
 def without_copies(records: DataFrame, feed: Feed) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.frames import ddl, with_columns
+from tillhouse.frames import ddl
+from tillhouse.functions.columns import is_true, sum_where
 from tillhouse.functions.documents import json_flag, json_integer, part, with_document
 from tillhouse.functions.parsing import read_number
-from tillhouse.functions.sql import aggregates, named
 from tillhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed
 from tillhouse.sources.landed import landed_files, store_unpacked
 from tillhouse.storage.tables import Warehouse
 
+ANY_ARRAY = "array<struct<>>"  # for counting elements without reading them
+
 
 def unpack_product_files(files: DataFrame) -> DataFrame:
     """The records of documents that are ``{"products": [...]}`` or a bare array."""
@@ -27,25 +30,24 @@ def _unpack(files: DataFrame, feed: Feed, envelope: str, *carried: str) -> DataF
     """Numbers come out as text, like the cells of any feed, so that ``7`` and ``"7"`` are read by the same rule."""
     flags = [name for name, sql_type in feed.cells.items() if sql_type == "boolean"]
     records_type = f"array<struct<{ddl({**feed.cells, **dict.fromkeys(flags, 'variant')})}>>"
-    cells = {name: json_flag(f"record.{name}") if name in flags else f"record.{name}" for name in feed.cells}
+    file_fault = (
+        F.when(F.isnull("body"), "missing")
+        .when(F.isnull("document"), "invalid_json")
+        .when(F.isnull("records"), "unexpected_shape")
+    )
+    record = F.col("record")
     return (
         with_document(files, "body")
-        .selectExpr("*", f"coalesce({part('', records_type)}, {part(f'.{envelope}', records_type)}) AS records")
-        .selectExpr(
-            "file_id",
-            *carried,
-            "records",
-            """CASE WHEN body IS NULL THEN 'missing' WHEN document IS NULL THEN 'invalid_json'
-                    WHEN records IS NULL THEN 'unexpected_shape' END AS reason""",
-            "IF(records IS NULL, body, NULL) AS text",
-        )
-        .selectExpr("file_id", *carried, "reason", "text", "posexplode_outer(records) AS (index, record)")
+        .withColumn("records", F.coalesce(part("", records_type), part(f".{envelope}", records_type)))
+        .withColumns({"reason": file_fault, "text": F.when(F.isnull("records"), F.col("body"))})
+        .select("file_id", *carried, "reason", "text", F.posexplode_outer("records").alias("index", "record"))
         .where("index IS NOT NULL OR reason IS NOT NULL")
-        .selectExpr(
+        .select(
             "file_id",
-            "index + 1 AS position",
+            (F.col("index") + 1).alias("position"),
             *carried,
-            *named(**cells, reason="coalesce(reason, IF(record IS NULL, 'not_an_object', NULL))"),
+            *((json_flag(record[name]) if name in flags else record[name]).alias(name) for name in feed.cells),
+            F.coalesce("reason", F.when(record.isNull(), "not_an_object")).alias("reason"),
             "text",
         )
     )
@@ -57,54 +59,57 @@ def page_gaps(files: DataFrame) -> DataFrame:
     Pages may overlap, so each is spread out into the places that it covers. Those are counted per poll and place
     first, which also spreads a huge poll over all tasks.
     """
-    elements = "array<struct<>>"
-    responses = with_document(files, "body").selectExpr(
-        "batch_id",
-        *named(
-            bare_length=f"array_size({part('', elements)})",
-            length=f"array_size({part('.items', elements)})",
-            total=json_integer(part(".total")),
-            start=json_integer(part(".offset")),
-        ),
-    )
-    is_page = "length IS NOT NULL AND total IS NOT NULL AND start IS NOT NULL"
-    pages = responses.selectExpr(
-        "batch_id",
-        f"""CASE WHEN bare_length IS NOT NULL THEN struct(0L AS start, bare_length AS length, bigint(bare_length) AS total)
-                 WHEN {is_page} THEN struct(start, length, total) END AS page""",
-    )
+    length, place = F.col("length"), F.col("place")
     places = (
-        pages.selectExpr("batch_id", "page.*", "explode(sequence(0, greatest(page.length - 1, 0))) AS step")
-        .selectExpr("*", "try_add(start, step) AS place")
-        .groupBy("batch_id", "place")
-        .agg(*aggregates(responses="count_if(step = 0)", covered="any(length > 0)", total="max(total)"))
+        _pages(files)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)))))
+        .groupBy("batch_id", F.try_add("start", "step").alias("place"))
+        .agg(
+            F.count_if(F.col("step") == 0).alias("starting_here"),
+            F.bool_or(length > 0).alias("is_covered"),
+            F.max("total").alias("total"),
+        )
     )
     polls = places.groupBy("batch_id").agg(
-        *aggregates(
-            responses="sum(responses)",
-            failed="sum(IF(place IS NULL, responses, 0))",
-            repeated="sum(IF(place IS NULL, 0, greatest(responses - 1, 0)))",
-            expected="max(total)",
-            received="count_if(covered)",
-        )
+        F.sum("starting_here").alias("responses"),
+        sum_where(place.isNull(), "starting_here").alias("failed"),
+        sum_where(place.isNotNull(), F.greatest(F.col("starting_here") - 1, F.lit(0))).alias("repeated"),
+        F.max("total").alias("expected"),
+        F.count_if("is_covered").alias("received"),
     )
-    return polls.selectExpr(
-        "*", "IF(expected < received, 0, expected - received) AS missing", "(expected <= received) IS TRUE AS complete"
+    shortfall = F.col("expected") - F.col("received")
+    missing = F.when(shortfall < 0, 0).otherwise(shortfall)
+    return polls.withColumns({"missing": missing, "complete": is_true(missing == 0)})
+
+
+def _pages(files: DataFrame) -> DataFrame:
+    """Each response's ``start``, ``length`` and announced ``total``; all null if it is not a page."""
+    bare_length, length = F.col("bare_length"), F.col("length")
+    is_wrapped = length.isNotNull() & F.isnotnull("total") & F.isnotnull("start")
+    bare = F.struct(F.lit(0).alias("start"), bare_length.alias("length"), bare_length.alias("total"))
+    page = F.when(bare_length.isNotNull(), bare).when(is_wrapped, F.struct("start", "length", "total"))
+    responses = with_document(files, "body").select(
+        "batch_id",
+        F.array_size(part("", ANY_ARRAY)).alias("bare_length"),
+        F.array_size(part(".items", ANY_ARRAY)).alias("length"),
+        json_integer(part(".total")).alias("total"),
+        json_integer(part(".offset")).alias("start"),
     )
+    return responses.withColumn("page", page).select("batch_id", "page.*")
 
 
 def read_product_json_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack the landed catalogue documents into product records, with their prices as numbers."""
     unpacked = unpack_product_files(landed_files(spark, data_dir, PRODUCT_FEED))
     records = store_unpacked(Warehouse(spark, data_dir, warehouse_dir), PRODUCT_FEED, unpacked)
-    return with_columns(records, cost_price=read_number("cost_price"), retail_price=read_number("retail_price"))
+    return records.withColumns({name: read_number(name) for name in ("cost_price", "retail_price")})
 
 
 def read_inventory_api_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Unpack every page of every saved inventory poll into stock records, with their counts as numbers."""
     unpacked = unpack_inventory_pages(landed_files(spark, data_dir, INVENTORY_FEED))
     records = store_unpacked(Warehouse(spark, data_dir, warehouse_dir), INVENTORY_FEED, unpacked)
-    return with_columns(records, quantity_on_hand=read_number("quantity_on_hand"), reorder_level=read_number("reorder_level"))
+    return records.withColumns({name: read_number(name) for name in ("quantity_on_hand", "reorder_level")})
 
 
 def audit_api_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

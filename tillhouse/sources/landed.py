@@ -7,21 +7,22 @@ too, with a ``reason`` and the offending ``text``, so that a single pass stores
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.frames import local_rows
-from tillhouse.functions.sql import literal, named
+from tillhouse.frames import no_rows
+from tillhouse.functions.times import TIME
 from tillhouse.sources.feeds import Feed
 from tillhouse.storage.files import Location, read_parquet_or_empty
-from tillhouse.storage.outcomes import ACCEPTED, draft_by_outcome
-from tillhouse.storage.tables import Warehouse
+from tillhouse.storage.outcomes import ACCEPTED, outcome_table
+from tillhouse.storage.tables import Table, Warehouse
 
-FILE_SCHEMA = {"file_id": "bigint", "batch_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
+FILE_SCHEMA = {"file_id": "bigint", "batch_id": "bigint", "received_at": TIME, "body": "string"}
 
 
 def landed_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """One source's files from the table ``landed_files``."""
     files = read_parquet_or_empty(spark, f"{data_dir}/landed_files.parquet", {"source_name": "string", **FILE_SCHEMA})
-    return files.where(f"source_name = {literal(feed.name)}")
+    return files.where(F.col("source_name") == feed.name)
 
 
 def files_at(spark: SparkSession, path: str) -> DataFrame:
@@ -30,17 +31,22 @@ def files_at(spark: SparkSession, path: str) -> DataFrame:
     The file's path serves as ``file_id``, so later names count as later files, and its folder as ``batch_id``.
     """
     if not Location(spark, path).exists():
-        return local_rows(spark, [], FILE_SCHEMA)
-    columns = named(
-        file_id="path",
-        batch_id="regexp_replace(path, '/[^/]*$', '')",
-        received_at="convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))",
-        body="make_valid_utf8(CAST(content AS string))",
+        return no_rows(spark, FILE_SCHEMA)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(
+        F.col("path").alias("file_id"),
+        F.regexp_replace("path", "/[^/]*$", "").alias("batch_id"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME)).alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).selectExpr(*columns)
+
+
+def unpacked_table(feed: Feed) -> Table:
+    return outcome_table(f"unpacked_{feed.name}")
 
 
 def store_unpacked(warehouse: Warehouse, feed: Feed, unpacked: DataFrame) -> DataFrame:
-    """Replace table ``unpacked_<source>``, with what was set aside in its own folder, and return the records."""
-    stored = draft_by_outcome(warehouse, f"unpacked_{feed.name}", unpacked, "reason IS NULL").publish()
-    return stored.read([ACCEPTED]).drop("reason", "text")
+    """Replace the source's ``unpacked_table``, with what was set aside in its own folder, and return the records."""
+    judged = unpacked.withColumn("accepted", F.isnull("reason"))
+    stored = warehouse.table(unpacked_table(feed)).draft(judged, gather=False).publish()
+    return stored.read([ACCEPTED]).drop("reason", "text", "accepted")

@@ -14,10 +14,11 @@ from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.sources.feeds import CUSTOMER_FEED, FEEDS, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, read_feed
+from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, read_feed
 from tillhouse.sources.json_documents import unpack_inventory_pages, unpack_product_files
-from tillhouse.sources.landed import landed_files, store_unpacked
+from tillhouse.sources.landed import files_at, landed_files, store_unpacked
 from tillhouse.sources.till_csv import unpack_sales_files
 from tillhouse.storage.tables import Warehouse
 
@@ -34,17 +35,24 @@ UNPACKERS = {
 
 
 def table_provider(spark: SparkSession, data_dir: str, feed: Feed) -> Provider:
+    """The source's table of records in ``data_dir``."""
     return lambda checkpoint: read_feed(spark, data_dir, feed)
 
 
-def file_provider(warehouse: Warehouse, feed: Feed, files: DataFrame) -> Provider:
-    """Unpack files, setting aside what is unreadable. Among versions of equal time the later file and line wins."""
+def file_provider(warehouse: Warehouse, path: str, feed: Feed) -> Provider:
+    """The source's CSV or JSON files at a path, which may be a file, a folder or a pattern."""
+    return lambda checkpoint: _unpacked_records(warehouse, feed, files_at(warehouse.spark, path))
+
 
-    def records(checkpoint: datetime | None) -> DataFrame:
-        unpacked = store_unpacked(warehouse, feed, UNPACKERS[feed.name](files))
-        return unpacked.selectExpr("struct(file_id, position) AS seq", *feed.cells)
+def landed_provider(warehouse: Warehouse, data_dir: str, feed: Feed) -> Provider:
+    """The source's files in the table of landed files in ``data_dir``."""
+    return lambda checkpoint: _unpacked_records(warehouse, feed, landed_files(warehouse.spark, data_dir, feed))
 
-    return records
+
+def _unpacked_records(warehouse: Warehouse, feed: Feed, files: DataFrame) -> DataFrame:
+    """Unpack files, setting aside what is unreadable. Among versions of equal time the later file and line wins."""
+    unpacked = store_unpacked(warehouse, feed, UNPACKERS[feed.name](files))
+    return unpacked.select(F.struct("file_id", "position").alias("seq"), *feed.cells)
 
 
 def table_providers(spark: SparkSession, data_dir: str) -> dict[str, Provider]:
@@ -54,10 +62,8 @@ def table_providers(spark: SparkSession, data_dir: str) -> dict[str, Provider]:
 
 def landed_providers(warehouse: Warehouse, data_dir: str) -> dict[str, Provider]:
     """Sales, products and stock from the landed files, and customers from the CRM table."""
-    spark = warehouse.spark
-    packed = [feed for feed in FEEDS if feed.name in UNPACKERS]
-    providers = {feed.name: file_provider(warehouse, feed, landed_files(spark, data_dir, feed)) for feed in packed}
-    return providers | {CUSTOMER_FEED.name: table_provider(spark, data_dir, CUSTOMER_FEED)}
+    packed = {feed.name: landed_provider(warehouse, data_dir, feed) for feed in FEEDS if feed.name in UNPACKERS}
+    return table_providers(warehouse.spark, data_dir) | packed
 
 
 class SourceUnavailable(RuntimeError):
@@ -65,7 +71,7 @@ class SourceUnavailable(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Patience:
+class RetryPolicy:
     """How often a failing source is read before the run gives up. The pause doubles after each failure."""
 
     attempts: int = 3

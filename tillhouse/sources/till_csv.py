@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.frames import ddl, local_rows
-from tillhouse.functions.sql import aggregates, literal, named
+from tillhouse.frames import ddl, no_rows
+from tillhouse.functions.text import null_if_empty
 from tillhouse.sources.feeds import SALES_FEED
 from tillhouse.sources.landed import landed_files, store_unpacked
 from tillhouse.storage.files import Location
 from tillhouse.storage.tables import Warehouse
 
 EXPORT_SCHEMA = {"seq": "bigint", **SALES_FEED.cells}
+ESSENTIAL_COLUMNS = ["sale_id", "sale_date", "store_id", "product_id", "quantity", "unit_price", "updated_at"]
 # RFC 4180: quoted cells may hold commas, line breaks and doubled quotes, and padding belongs to the cell.
-DIALECT = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # The same dialect as patterns. They are possessive, so a cell of any length is matched without backtracking.
 CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){CELL}(?:,{CELL})*+"  # skips empty lines and a byte-order mark
-ESSENTIAL_COLUMNS = ("sale_id", "sale_date", "store_id", "product_id", "quantity", "unit_price", "updated_at")
+LINE = rf"(?!\r?\n|\z|\A\x{{FEFF}}){CELL}(?:,{CELL})*+"  # skips empty lines and a byte-order mark
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +33,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     Another header is an error rather than a silent mix-up of columns. Use ``unpack_sales_files`` for such files.
     """
     if not Location(spark, folder).exists():
-        return local_rows(spark, [], EXPORT_SCHEMA)
+        return no_rows(spark, EXPORT_SCHEMA)
     return spark.read.schema(ddl(EXPORT_SCHEMA)).options(**DIALECT, enforceSchema=False).csv(folder)
 
 
@@ -37,58 +42,58 @@ def unpack_sales_files(files: DataFrame) -> DataFrame:
 
     Columns may come in any order; unknown ones are ignored, absent ones take the feed's default, empty cells are null.
     """
+    header = F.col("header")
+    places = F.struct(*((F.array_position(header, name) - 1).alias(name) for name in SALES_FEED.cells))
     lines = (
-        files.selectExpr("file_id", f"regexp_extract_all(body, r'{RECORD}', 0) AS lines")
-        .selectExpr("*", f"{_cells('get(lines, 0)')} AS header")
-        .selectExpr(
-            "file_id",
-            "lines",
-            "size(header) AS width",
-            f"transform({_array(SALES_FEED.cells)}, name -> int(array_position(header, name)) - 1) AS places",
-        )
-        .selectExpr("file_id", "width", "places", "posexplode(slice(lines, 2, array_size(lines))) AS (index, line)")
-        .selectExpr("*", f"{_cells('line')} AS cells")
+        files.select("file_id", F.regexp_extract_all("body", F.lit(LINE), 0).alias("lines"))
+        .withColumn("header", _split_cells(F.get("lines", 0)))
+        .withColumns({"width": F.size(header), "places": places})
+        .select("*", F.posexplode(F.slice("lines", 2, F.array_size("lines"))).alias("index", "line"))
+        .withColumn("cells", _split_cells(F.col("line")))
     )
-    cells = {
-        name: f"IF(places[{column}] < 0, {literal(SALES_FEED.defaults.get(name))}, nullif(get(cells, places[{column}]), ''))"
-        for column, name in enumerate(SALES_FEED.cells)
-    }
-    return lines.selectExpr(
+
+    def cell(name: str) -> Column:
+        place = F.col(f"places.{name}")
+        given = null_if_empty(F.get("cells", place.cast("int")))
+        return F.when(place < 0, SALES_FEED.defaults.get(name)).otherwise(given)
+
+    is_too_long = F.size("cells") > F.col("width")
+    return lines.select(
         "file_id",
-        "index + 1 AS position",
-        *named(**cells),
-        "IF(size(cells) > width, 'too_many_cells', NULL) AS reason",
-        "IF(size(cells) > width, line, NULL) AS text",
+        (F.col("index") + 1).alias("position"),
+        *(cell(name).alias(name) for name in SALES_FEED.cells),
+        F.when(is_too_long, "too_many_cells").alias("reason"),
+        F.when(is_too_long, F.col("line")).alias("text"),
     )
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Files counted by the expected columns that their header lacks and the unknown ones that it brings."""
-    span = {"first_received_at": "min(received_at)", "last_received_at": "max(received_at)"}
-    expected = _array(SALES_FEED.cells)
+    expected = F.lit(list(SALES_FEED.cells))
     return (
-        files.selectExpr("received_at", f"regexp_extract(body, r'{RECORD}', 0) AS line")
+        files.select("received_at", F.regexp_extract("body", LINE, 0).alias("line"))
         .where("line <> ''")
-        .selectExpr("received_at", f"{_cells('line')} AS header")
-        .selectExpr(
-            "received_at",
-            f"array_join(sort_array(array_except({expected}, header)), ',') AS missing_columns",
-            f"array_join(sort_array(array_except(header, {expected})), ',') AS extra_columns",
-            f"size(array_except({_array(ESSENTIAL_COLUMNS)}, header)) = 0 AS loadable",
+        .withColumn("header", _split_cells(F.col("line")))
+        .groupBy(
+            F.array_join(F.sort_array(F.array_except(expected, "header")), ",").alias("missing_columns"),
+            F.array_join(F.sort_array(F.array_except("header", expected)), ",").alias("extra_columns"),
+        )
+        .agg(
+            F.count("*").alias("files"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.every(F.size(F.array_except(F.lit(ESSENTIAL_COLUMNS), "header")) == 0).alias("loadable"),
         )
-        .groupBy("missing_columns", "extra_columns")
-        .agg(*aggregates(files="count(*)", **span, loadable="every(loadable)"))
     )
 
 
-def _cells(line: str) -> str:
-    unquoted = """IF(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    with_quotes = f"transform(regexp_extract_all(concat(',', {line}), r',({CELL})', 1), cell -> {unquoted})"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-
+def _split_cells(line: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside = F.substring(cell, 2, F.length(cell) - 2)
+        return F.when(cell.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def _array(names: Iterable[str]) -> str:
-    return f"array({', '.join(map(literal, names))})"
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CELL})"), 1)
+    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(F.split(line, ","))
 
 
 def read_sales_csv_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,35 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import Schema, ddl, local_rows
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: ``spark.checkpoint.dir``. Only a local session may do without."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
-
-
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    if not Location(spark, path).exists():
-        return local_rows(spark, [], schema)
-    return spark.read.schema(ddl(schema)).parquet(path)
+from tillhouse.frames import Schema, ddl, no_rows
 
 
 class Location:
@@ -46,8 +22,12 @@ class Location:
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def names(self) -> list[str]:
+        """The last segment of every match, in order."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._path) or ()]
+
     def last_name(self) -> str | None:
-        """The last segment of the match that sorts last."""
+        """The last of ``names``, without fetching the others."""
         matches = self._system.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 
@@ -69,6 +49,15 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
 
-    def remove_at_exit(self) -> None:
-        """Only for folders that this application made itself."""
+    def create_temporary_folder(self) -> None:
+        """Make a new folder, which is removed when the application ends. It is an error if it is already there."""
+        if self._system.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(ddl(schema)).parquet(path)

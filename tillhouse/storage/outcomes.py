@@ -1,15 +1,19 @@
-"""Storing accepted and rejected records apart, in one pass over the input."""
+"""Storing accepted and rejected records in folders of their own, in one pass over the input."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tillhouse.storage.tables import Draft, Partitioning, Table, Warehouse
+from tillhouse.storage.tables import Partitioning, Table
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
 
-def draft_by_outcome(warehouse: Warehouse, name: str, rows: DataFrame, accepted: str, /, **measures: str) -> Draft:
-    """The next version of table ``name``: partition ``ACCEPTED`` where the condition holds, ``REJECTED`` for the rest."""
-    layout = Partitioning("outcome", f"IF({accepted}, '{ACCEPTED}', '{REJECTED}')", gather=False)
-    return warehouse.table(Table(name, partitioning=layout)).draft(rows, **measures)
+def outcome_table(name: str) -> Table:
+    """A table with the partitions ``ACCEPTED`` and ``REJECTED``, for rows with a boolean column ``accepted``."""
+    return Table(name, partitioning=Partitioning("outcome", "accepted", _outcome))
+
+
+def _outcome(accepted: str) -> Column:
+    return F.when(F.col(accepted), ACCEPTED).otherwise(REJECTED)

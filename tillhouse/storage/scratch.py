@@ -2,32 +2,52 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillhouse.functions.sql import aggregates
-from tillhouse.storage.files import Location, new_folder
+from tillhouse.functions.columns import named
+from tillhouse.storage.files import Location
 
 
-def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach: ``spark.checkpoint.dir``. Only a local session may do without."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Compute aggregates on the way, in the same pass as a write. The observation has the values after the write.
 
     Let no shuffle follow: Spark counts each task of the final stage once, however often it had to run it.
     """
     observation = Observation()
-    return rows.observe(observation, *aggregates(**measures)), observation
+    return rows.observe(observation, *named(measures)), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows and read them back: lineage is cut, and Spark knows their size when it plans a join."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = f"{scratch_folder(spark, 'scratch')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     watched, observation = measured(rows, **measures)
     return materialize(watched), observation.get

@@ -1,39 +1,49 @@
 """Parquet tables that change all at once or not at all.
 
-Every write goes to a new folder, and becomes visible when a small numbered version file lists it::
+Spark's overwrite mode deletes first and writes afterwards, so it can neither read the table that it replaces nor
+survive a failure. Here every write goes to a new folder, and becomes visible when a numbered version file lists it::
 
     <warehouse>/<table>/data/<write>/[<partition>=<value>/]*.parquet
     <warehouse>/<table>/versions/0000000007.json
 
-So a job can read the table that it replaces, a failed write is never seen, and rewriting one month leaves the other
-months' files alone. Nothing is ever overwritten or deleted.
+Spark does all reading and writing, and no file is ever changed or deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.frames import Schema, as_schema, ddl, local_rows, union_all, with_columns
-from tillhouse.storage.files import Location, new_folder
-from tillhouse.storage.scratch import measured
+from tillhouse.frames import Schema, as_schema, ddl, no_rows
+from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import measured, scratch_folder
 
-APPEND: Collection[str] = ()  # as ``replacing``: keep every stored row
+# Partitions that are not named by a value
+OPENING = "opening"  # the plain Parquet table that a table started from, until its rows are first rewritten
+UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One folder per value of an expression, which must be a date or a plain word, and never null."""
+    """One folder per value of ``transform(column)``, which must be a date or a plain word, and never null."""
 
     name: str
-    expression: str
-    gather: bool = True  # shuffle before writing, for few and evenly sized files per folder
+    column: str
+    transform: Callable[[str], Column] = F.col
+
+    @property
+    def value(self) -> Column:
+        return self.transform(self.column)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle so that each partition gets few files of even size. A large partition is split over many tasks."""
+        return rows.withColumn(self.name, self.value).hint("rebalance", self.name).drop(self.name)
 
 
 @dataclass(frozen=True)
@@ -46,8 +56,8 @@ class Table:
     surrogate_key: str | None = None
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()  # order within files, so that filters on these columns skip row groups
-    derived: Mapping[str, str] = field(default_factory=dict)  # columns that follow from the others
     opening_schema: Schema | None = None  # columns of the opening table, if they differ
+    upgrade: Callable[[DataFrame], DataFrame] | None = None  # adds the columns that the opening table lacks
 
 
 @dataclass(frozen=True)
@@ -56,13 +66,11 @@ class Version:
 
     number: int = 0
     schema: Schema | None = None
-    opening: str | None = None  # path of the plain Parquet table that this one started from, while it is still used
-    folders: Mapping[str, list[str]] = field(default_factory=dict)  # by partition value
-    highest_key: int | None = None
+    folders: Mapping[str, list[str]] = field(default_factory=dict)  # by partition
     notes: Mapping[str, Any] = field(default_factory=dict)  # facts saved with the data, such as a stream's last batch
 
 
-@dataclass
+@dataclass(frozen=True)
 class StoredTable:
     """A table as of one version. Later writes never change what it reads."""
 
@@ -71,124 +79,125 @@ class StoredTable:
     folder: str
     version: Version
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, folders of other partitions are not even listed."""
-        schema = self.table.schema or self.version.schema
-        if schema is None:
-            raise LookupError(f"Table {self.table.name} has not been written yet.")
-        paths = [
-            path
-            for partition, paths in self.version.folders.items()
-            if partitions is None or partition in partitions
-            for path in paths
-        ]
-        frames = [self._read_opening()] if self.version.opening else []
-        if paths or not frames:
-            frames.append(self._read_folders(paths, schema))
-        return union_all(frames)
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(self.version.folders)
 
     @property
-    def is_partitioned(self) -> bool:
-        """Whether single partitions can be replaced. An opening table must be written whole once before that."""
-        return bool(self.table.partitioning and self.version.folders and not self.version.opening)
+    def notes(self) -> Mapping[str, Any]:
+        return self.version.notes
 
-    @cached_property
-    def highest_key(self) -> int:
-        if self.version.highest_key is not None:
-            return self.version.highest_key
-        return self.read().selectExpr(f"greatest(max({self.table.surrogate_key}), 0)").first()[0]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. With ``partitions``, the folders of all others are not even listed."""
+        chosen = [name for name in self.partitions if partitions is None or name in partitions]
+        paths = [path for name in chosen if name != OPENING for path in self.version.folders[name]]
+        if OPENING not in chosen:
+            return self._read_folders(paths)
+        return self._read_opening().union(self._read_folders(paths)) if paths else self._read_opening()
+
+    def read_located(self) -> DataFrame:
+        """The table's rows, each with the ``partition`` that has to be rewritten to change it."""
+        layout = self.table.partitioning
+        rows = self.read(set(self.partitions) - {OPENING})
+        rows = rows.withColumn("partition", layout.value.cast("string") if layout else F.lit(UNPARTITIONED))
+        if OPENING in self.partitions:
+            rows = rows.union(self._read_opening().withColumn("partition", F.lit(OPENING)))
+        return rows
 
     def draft(
-        self, rows: DataFrame, replacing: Collection[str] | None = None, extra: Schema | None = None, **measures: str
+        self, rows: DataFrame, /, replacing: Collection[str] | None = None, gather: bool = True, **measures: Column
     ) -> Draft:
         """Write the next version without publishing it.
 
-        ``rows`` take the place of the partitions in ``replacing``, or of everything if that is None. ``extra`` columns
-        are written too, but only ``Draft.written`` shows them. ``measures`` are aggregates over ``rows``.
+        ``rows`` take the place of the partitions in ``replacing``, or of everything if that is None. ``gather`` may
+        be turned off if each task's rows go to few partitions anyway. ``measures`` are aggregates over ``rows``.
         """
-        if replacing and self.version.opening:
-            raise ValueError(f"Table {self.table.name} must be written whole before single partitions are replaced.")
         schema = dict(self.table.schema or rows.dtypes)
-        columns = {**schema, **(extra or {})}
-        written, values = self._write(rows, columns, measures)
-
-        whole = replacing is None
-        folders = {} if whole else {key: paths for key, paths in self.version.folders.items() if key not in replacing}
-        folders |= {key: [*folders.get(key, ()), path] for key, path in written.items()}
-        highest_key = self.table.surrogate_key and max(values["highest_key"] or 0, 0 if whole else self.highest_key)
-        opening = None if whole else self.version.opening
-        version = Version(self.version.number + 1, schema, opening, folders, highest_key, self.version.notes)
-        return Draft(self.spark, self.table, self.folder, version, values, list(written.values()), columns)
-
-    def _write(self, rows: DataFrame, columns: Schema, measures: dict[str, str]) -> tuple[dict[str, str], dict[str, Any]]:
-        """Write to a new folder. Returns the path of each partition that got rows, and the measures' values."""
-        table, layout = self.table, self.table.partitioning
-        measures = {"rows": "count(*)", **measures}
-        if table.surrogate_key:
-            measures["highest_key"] = f"max({table.surrogate_key})"
-        if table.derived:
-            rows = with_columns(rows, **table.derived)
-        if layout:
-            rows = rows.selectExpr("*", f"CAST({layout.expression} AS string) AS {layout.name}")
-            rows = rows.hint("rebalance", layout.name) if layout.gather else rows
-            measures["partitions"] = f"collect_set({layout.name})"
+        if gather and self.table.partitioning:
+            rows = self.table.partitioning.gather(rows)
+        rows, observation = measured(rows, rows=F.count("*"), **measures)
+        written = self._write(as_schema(rows, schema))
+        values = observation.get
+        if not values["rows"]:
+            written = {}
+
+        kept = [] if replacing is None else [name for name in self.partitions if name not in replacing]
+        folders = {name: self.version.folders[name] for name in kept}
+        folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
+        version = Version(self.version.number + 1, schema, folders, self.notes)
+        return Draft(self.spark, self.table, self.folder, version, values, tuple(written.values()))
+
+    def draft_append(self, rows: DataFrame, /, gather: bool = True, **measures: Column) -> Draft:
+        """As ``draft``, keeping every stored row."""
+        return self.draft(rows, replacing=(), gather=gather, **measures)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version doesn't read: those of earlier versions and of unpublished drafts."""
+        used = {path for paths in self.version.folders.values() for path in paths}
+        writes = Location(self.spark, f"{self.folder}/data/*").names()
+        present = (path for write in writes for path in self._list_partitions(f"data/{write}").values())
+        return [f"{self.folder}/{path}" for path in present if path not in used]
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        layout = self.table.partitioning
         by = [layout.name] if layout else []
-        rows, observation = measured(rows, **measures)
-        rows = as_schema(rows, {**columns, **dict.fromkeys(by, "string")})
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*by, *table.sort_by)
-
+        if layout:
+            rows = rows.withColumn(layout.name, layout.value)
+        if self.table.sort_by:
+            rows = rows.sortWithinPartitions(*by, *self.table.sort_by)
         path = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}", partitionBy=by or None)
-        values = observation.get
-        if layout:
-            return {value: f"{path}/{layout.name}={value}" for value in sorted(values["partitions"])}, values
-        return ({"": path} if values["rows"] else {}), values
+        return self._list_partitions(path)
 
-    def _read_folders(self, paths: list[str], schema: Schema) -> DataFrame:
+    def _list_partitions(self, path: str) -> dict[str, str]:
+        if not self.table.partitioning:
+            return {UNPARTITIONED: path}
+        names = Location(self.spark, f"{self.folder}/{path}/*=*").names()
+        return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+
+    def _read_folders(self, paths: Collection[str]) -> DataFrame:
+        schema = self.table.schema or self.version.schema
+        if schema is None:
+            raise LookupError(f"Table {self.table.name} has not been written yet.")
         if not paths:
-            return local_rows(self.spark, [], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(*(f"{self.folder}/{path}" for path in paths))
 
     def _read_opening(self) -> DataFrame:
         table = self.table
-        rows = self.spark.read.schema(ddl(table.opening_schema or table.schema)).parquet(self.version.opening)
-        if table.derived:
-            rows = with_columns(rows, **table.derived)
+        rows = self.spark.read.schema(ddl(table.opening_schema or table.schema)).parquet(*self.version.folders[OPENING])
+        if table.upgrade:
+            rows = table.upgrade(rows)
         return as_schema(rows, table.schema) if table.opening_schema else rows
 
 
-@dataclass
+@dataclass(frozen=True)
 class Draft(StoredTable):
     """A table's next version: written and readable through this object, but seen by others only after ``publish``."""
 
     measures: Mapping[str, Any]  # always has ``rows``, the number of rows written
-    written_paths: list[str]
-    written_schema: Schema
+    written_paths: tuple[str, ...]
 
     def written(self) -> DataFrame:
-        """Only the rows that this draft wrote, with their extra columns."""
-        return self._read_folders(self.written_paths, self.written_schema)
+        """Only the rows that this draft wrote."""
+        return self._read_folders(self.written_paths)
 
-    def kept(self) -> DataFrame:
-        """Only the rows that this draft took over from the version before."""
-        written = set(self.written_paths)
-        folders = {key: [path for path in paths if path not in written] for key, paths in self.version.folders.items()}
-        return StoredTable(self.spark, self.table, self.folder, replace(self.version, folders=folders)).read()
+    def with_notes(self, **notes: Any) -> Draft:
+        return replace(self, version=replace(self.version, notes={**self.notes, **notes}))
 
     def publish(self, **notes: Any) -> Draft:
         """Make this the current version. Fails with ``FileExistsError`` if another writer got in between."""
-        self.version = replace(self.version, notes={**self.version.notes, **notes})
+        published = self.with_notes(**notes)
         path = f"{self.folder}/versions/{self.version.number:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(asdict(self.version)))
-        return self
+        Location(self.spark, path).create_text(json.dumps(asdict(published.version)))
+        return published
 
 
 class Warehouse:
     """A folder of tables.
 
     A table that has not been written yet is read from ``<opening_dir>/<name>.parquet``, which is never changed, or
-    else is empty. Without ``folder`` the warehouse is a trial one, in a new place under ``spark.checkpoint.dir``.
+    else is empty. Without ``folder`` the warehouse is a trial one, which lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession, opening_dir: str | None = None, folder: str | None = None) -> None:
@@ -199,7 +208,7 @@ class Warehouse:
             opening_dir = location.absolute()
         self.spark = spark
         self.opening_dir = opening_dir
-        self.folder = (folder or new_folder(spark, "warehouse")).rstrip("/")
+        self.folder = (folder or scratch_folder(spark, "warehouse")).rstrip("/")
 
     def table(self, table: Table) -> StoredTable:
         """The table's current version."""
@@ -208,16 +217,16 @@ class Warehouse:
         if latest := Location(self.spark, f"{folder}/versions/*.json").last_name():
             version = Version(**json.loads(Location(self.spark, f"{folder}/versions/{latest}").read_text()))
         elif self.opening_dir and table.schema and Location(self.spark, opening).exists():
-            version = Version(opening=opening)
+            version = Version(folders={OPENING: [opening]})
         else:
-            version = Version(highest_key=0)
+            version = Version()
         return StoredTable(self.spark, table, folder, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
 
-    def store(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table and return the rows as stored."""
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace a table whole and return the rows as stored."""
         return self.table(table).draft(rows).publish().read()
 
 
@@ -225,6 +234,6 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     """Tables for a report, from a warehouse or from a folder of plain ``<name>.parquet`` tables. All must exist."""
     warehouse = Warehouse(spark, folder, folder)
     found = [warehouse.table(table) for table in tables]
-    if missing := [stored.table.name for stored in found if not (stored.version.number or stored.version.opening)]:
+    if missing := [stored.table.name for stored in found if stored.version == Version()]:
         raise FileNotFoundError(f"{folder} has no table {', '.join(missing)}")
     return [stored.read() for stored in found]

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.frames import ddl
 from tillhouse.operators.latest import latest_per_key
@@ -16,11 +17,14 @@ VERSION_ORDER = ["updated_at", "seq"]
 
 
 @dataclass(frozen=True)
-class Pace:
+class Trigger:
     """By default a job takes all files that have arrived in one batch and ends; the next start goes on from there."""
 
     files_per_batch: int | None = None
-    every: str | None = None  # such as "5 minutes": keep running, and look for new files at this interval
+    interval: str | None = None  # such as "5 minutes": keep running, and look for new files this often
+
+
+AVAILABLE_NOW = Trigger()
 
 
 @dataclass(frozen=True)
@@ -38,20 +42,22 @@ class Batch:
         """
         note = f"batch_of_{self.stream}"
         for draft in drafts:
-            if draft.version.notes.get(note) != self.token:
+            if draft.notes.get(note) != self.token:
                 draft.publish(**{note: self.token})
 
 
-def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, pace: Pace) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, trigger: Trigger) -> DataFrame:
     """The records of ``<data_dir>/<table>.parquet``, a growing folder or a single file."""
     # Spark would otherwise skip a file whose modification time is a week older than the newest one's.
     reader = spark.readStream.schema(ddl(feed.schema)).option("maxFileAge", "36500d")
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    if trigger.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", trigger.files_per_batch)
     return reader.parquet(f"{data_dir}/{{{feed.table}.parquet}}")  # only as a pattern may the path be a file
 
 
-def follow(rows: DataFrame, warehouse: Warehouse, stream: str, apply: Callable[[Batch], None], pace: Pace) -> None:
+def follow(
+    rows: DataFrame, warehouse: Warehouse, stream: str, apply: Callable[[Batch], None], trigger: Trigger
+) -> None:
     """Hand each batch of a stream to ``apply``. Progress is kept in the warehouse, under the stream's name."""
 
     def apply_batch(batch_rows: DataFrame, number: int) -> None:
@@ -59,8 +65,9 @@ def follow(rows: DataFrame, warehouse: Warehouse, stream: str, apply: Callable[[
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(Batch(warehouse, batch_rows, stream, f"{query_id}/{number}"))
 
-    writer = rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{warehouse.folder}/streams/{stream}")
-    query = (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()
+    progress = f"{warehouse.folder}/streams/{stream}"
+    schedule = {"processingTime": trigger.interval} if trigger.interval else {"availableNow": True}
+    query = rows.writeStream.foreachBatch(apply_batch).trigger(**schedule).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
@@ -68,23 +75,26 @@ def follow(rows: DataFrame, warehouse: Warehouse, stream: str, apply: Callable[[
 
 
 def newer_versions(records: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """Each key's latest record if it is later than all ``applied`` ones, with the one that it replaces as ``previous``."""
-    latest = latest_per_key(records, [key], VERSION_ORDER)
+    """Each key's latest record if it is later than all ``applied`` ones, with the one it replaces as ``previous``."""
     concerned = applied.join(records.select(key).distinct(), key, "left_semi")
-    previous = latest_per_key(concerned, [key], VERSION_ORDER).selectExpr(key, "struct(*) AS previous")
-    return latest.join(previous, key, "left").where("previous IS NULL OR (updated_at, seq) > (previous.updated_at, previous.seq)")
+    previous = latest_per_key(concerned, [key], VERSION_ORDER).select(key, F.struct(*applied.columns).alias("previous"))
+    return (
+        latest_per_key(records, [key], VERSION_ORDER)
+        .join(previous, key, "left")
+        .where("previous IS NULL OR (updated_at, seq) > (previous.updated_at, previous.seq)")
+    )
 
 
 def stored_alongside(table: StoredTable, rows: DataFrame) -> DataFrame:
     """The stored rows of the partitions that ``rows`` belong to: the only place where copies of them can lie."""
-    if not table.version.folders:
+    if not table.partitions:
         return table.read()
-    partitions = rows.selectExpr(f"string({table.table.partitioning.expression})").distinct().collect()
+    partitions = rows.select(table.table.partitioning.value.cast("string")).distinct().collect()
     return table.read({row[0] for row in partitions})
 
 
 def unseen(rows: DataFrame, table: StoredTable, identity: list[str]) -> DataFrame:
     """One of each of the rows that the table doesn't hold yet."""
-    seen = stored_alongside(table, rows).selectExpr(*identity, "true AS is_seen")
+    seen = stored_alongside(table, rows).select(*identity, F.lit(True).alias("is_seen"))
     # Spark would move an anti join below ``distinct``, and so send all copies of a record to one join key.
     return rows.distinct().join(seen, identity, "left").where("is_seen IS NULL").drop("is_seen")

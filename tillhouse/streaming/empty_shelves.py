@@ -1,60 +1,71 @@
-"""Matching the till and stock streams: a sale from a shelf that was just counted empty means that the count is wrong."""
+"""Matching the till and stock streams: a sale from a shelf that was just counted empty means the count is wrong."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import INVENTORY, SALES
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.functions.sql import month_of
+from tillhouse.functions.times import TIME, hours, month_of
 from tillhouse.marts.inventory import SHELF
-from tillhouse.storage.tables import APPEND, Partitioning, Table, Warehouse
-from tillhouse.streaming.batches import Batch, Pace, follow, stream_feed, unseen
+from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, follow, stream_feed, unseen
 
 _SALE = {"sale_id": "string", "store_id": "string", "product_id": "string", "quantity": "int"}
 
 MATCHES = Table(
     "live_sales_of_empty_shelves",
-    {"sale_seq": "bigint", "stock_seq": "bigint", **_SALE, "counted_at": "timestamp_ntz", "sold_at": "timestamp_ntz"},
+    {"sale_seq": "bigint", "stock_seq": "bigint", **_SALE, "counted_at": TIME, "sold_at": TIME},
 )
 # Valid sales and counts of zero, each of which may still meet a partner that arrives late
 SHELF_EVENTS = Table(
     "live_shelf_events",
-    {"is_sale": "boolean", "seq": "bigint", **_SALE, "updated_at": "timestamp_ntz"},
-    partitioning=Partitioning("event_month", month_of("date(updated_at)")),
+    {"is_sale": "boolean", "seq": "bigint", **_SALE, "updated_at": TIME},
+    partitioning=Partitioning("event_month", "updated_at", month_of),
 )
-# The months in which an event's partners can lie
-PARTNER_MONTHS = {f"months_{name}": f"collect_set(string({month_of(f'date(updated_at) {step}')}))" for name, step in (("before", "- 1"), ("after", "+ 1"))}
 
 
 def sales_after_empty_counts(sale_events: DataFrame, count_events: DataFrame) -> DataFrame:
     """Sales up to 24 hours after a count of zero. The day is part of the join key, so a busy shelf is split by day."""
-    sales = sale_events.where("is_sale").selectExpr(*_SALE, "seq AS sale_seq", "updated_at AS sold_at", "date(updated_at) AS day")
-    counts = count_events.where("NOT is_sale").selectExpr(
-        *SHELF, "seq AS stock_seq", "updated_at AS counted_at", "explode(array(date(updated_at), date(updated_at) + 1)) AS day"
+    day, counted_at = F.to_date("updated_at"), F.col("counted_at")
+    sales = sale_events.where("is_sale").select(
+        *_SALE, F.col("seq").alias("sale_seq"), F.col("updated_at").alias("sold_at"), day.alias("day")
     )
-    matched = sales.join(counts, [*SHELF, "day"]).where("sold_at BETWEEN counted_at AND counted_at + INTERVAL 24 HOURS")
-    return matched.selectExpr(*MATCHES.schema)
+    counts = count_events.where("NOT is_sale").select(
+        *SHELF,
+        F.col("seq").alias("stock_seq"),
+        F.col("updated_at").alias("counted_at"),
+        F.explode(F.array(day, day + 1)).alias("day"),
+    )
+    is_within_a_day = F.col("sold_at").between(counted_at, counted_at + hours(24))
+    return sales.join(counts, [*SHELF, "day"]).where(is_within_a_day).select(*MATCHES.schema)
 
 
 def append_matches(batch: Batch) -> None:
     """A match is found in the batch that brings the later of its two records, and so exactly once."""
     before, matches = map(batch.warehouse.table, (SHELF_EVENTS, MATCHES))
-    events = before.draft(unseen(batch.rows, before, ["is_sale", "seq"]), APPEND, **PARTNER_MONTHS)
-    months = {month for name in PARTNER_MONTHS for month in events.measures[name]}
-    new, earlier = events.written(), before.read(months)
+    day = F.to_date("updated_at")
+    events = before.draft_append(
+        unseen(batch.rows, before, ["is_sale", "seq"]),
+        months_a_day_before=F.collect_set(month_of(day - 1).cast("string")),
+        months_a_day_after=F.collect_set(month_of(day + 1).cast("string")),
+    )
+    new = events.written()
+    earlier = before.read({*events.measures["months_a_day_before"], *events.measures["months_a_day_after"]})
     found = sales_after_empty_counts(new, new.union(earlier)).union(sales_after_empty_counts(earlier, new))
-    batch.publish(matches.draft(found, APPEND), events)
+    batch.publish(matches.draft_append(found), events)
 
 
 def stream_sales_of_empty_shelves(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
     """Catch sales made within 24 hours after their shelf was reported empty, whichever record arrives first."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    sales, counts = (clean_each(stream_feed(spark, data_dir, rules.feed, pace), rules, ["seq"]) for rules in (SALES, INVENTORY))
-    events = sales.selectExpr("*", "true AS is_sale").unionByName(
-        counts.where("quantity_on_hand = 0").selectExpr("*", "false AS is_sale"), allowMissingColumns=True
+    sales = clean_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq"])
+    counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq"])
+    events = sales.withColumn("is_sale", F.lit(True)).unionByName(
+        counts.where("quantity_on_hand = 0").withColumn("is_sale", F.lit(False)), allowMissingColumns=True
     )
-    follow(events.selectExpr(*SHELF_EVENTS.schema), warehouse, "empty_shelves", append_matches, pace)
+    follow(events.select(*SHELF_EVENTS.schema), warehouse, "empty_shelves", append_matches, trigger)
     return warehouse.read(MATCHES)

@@ -3,92 +3,137 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
 from tillhouse.cleaning.steps import IS_VALID, assess_each
+from tillhouse.frames import ddl, union_all
+from tillhouse.functions.columns import is_true
 from tillhouse.functions.money import MONEY, percent
-from tillhouse.functions.sql import aggregates, hour_of, month_of, named
-from tillhouse.quality.profiling import IS_LATE
-from tillhouse.storage.tables import APPEND, Partitioning, Table, Warehouse
-from tillhouse.streaming.batches import Batch, Pace, follow, newer_versions, stored_alongside, stream_feed
+from tillhouse.functions.times import TIME, hour_of, month_of
+from tillhouse.quality.profiling import is_late
+from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.streaming.batches import (
+    AVAILABLE_NOW,
+    Batch,
+    Trigger,
+    follow,
+    newer_versions,
+    stored_alongside,
+    stream_feed,
+)
 
 STORE_DAY_REVENUE = Table(
     "live_store_day_revenue",
     {"store_id": "string", "sale_date": "date", "orders": "bigint", "items_sold": "bigint", "revenue": MONEY},
+    key=("store_id", "sale_date"),
 )
-# Every version that was its sale's latest when it arrived
-COUNTED_VERSIONS = Table(
-    "live_counted_versions",
-    {
-        "seq": "bigint",
-        "is_valid": "boolean",
-        **{name: SALES.schema[name] for name in ("sale_id", "updated_at", "store_id", "sale_date", "quantity", "total_amount")},
-    },
-)
-HOURLY_COUNTS = ("deliveries", "records", "invalid", "late")
+_SALE_VERSION = {
+    "sale_id": "string",
+    "updated_at": TIME,
+    "seq": "bigint",
+    "is_valid": "boolean",
+    "store_id": "string",
+    "sale_date": "date",
+    "quantity": "int",
+    "total_amount": MONEY,
+}
+# Every version that was its sale's latest when it arrived, with the version that it replaced
+COUNTED_VERSIONS = Table("live_counted_versions", {**_SALE_VERSION, "previous": f"struct<{ddl(_SALE_VERSION)}>"})
+
 FEED_QUALITY = Table(
     "live_feed_quality",
-    {"hour_start": "timestamp_ntz", **dict.fromkeys(HOURLY_COUNTS, "bigint"), "invalid_pct": MONEY},
-    derived={"invalid_pct": percent("invalid", "records")},
+    {
+        "hour_start": TIME,
+        "deliveries": "bigint",
+        "records": "bigint",
+        "invalid": "bigint",
+        "late": "bigint",
+        "invalid_pct": MONEY,
+    },
+    key=("hour_start",),
 )
 # One row per record and batch that brought it
 DELIVERIES = Table(
     "live_deliveries",
-    {"seq": "bigint", "hour_start": "timestamp_ntz", "copies": "bigint"} | dict.fromkeys(("is_first", "is_valid", "is_late"), "boolean"),
-    partitioning=Partitioning("arrival_month", month_of("date(hour_start)")),
+    {
+        "seq": "bigint",
+        "hour_start": TIME,
+        "copies": "bigint",
+        "is_first": "boolean",
+        "is_valid": "boolean",
+        "is_late": "boolean",
+    },
+    partitioning=Partitioning("arrival_month", "hour_start", month_of),
 )
 
 
 def update_revenue(batch: Batch) -> None:
     """Count each sale's new latest version if it is valid, and take back the version that it replaces."""
     counted, totals = map(batch.warehouse.table, (COUNTED_VERSIONS, STORE_DAY_REVENUE))
-    newer = newer_versions(batch.rows, counted.read(), "sale_id")
-    counted = counted.draft(newer, APPEND, extra={"previous": dict(newer.dtypes)["previous"]})
+    counted = counted.draft_append(newer_versions(batch.rows, counted.read().drop("previous"), "sale_id"))
 
     def effect(versions: DataFrame, sign: int) -> DataFrame:
-        amounts = (f"{sign} * {amount}" for amount in ("1", "quantity", "total_amount"))
-        return versions.where("is_valid").selectExpr("store_id", "sale_date", *amounts)
-
-    changes = counted.written()
-    updated = (
-        totals.read()
-        .union(effect(changes, 1))
-        .union(effect(changes.selectExpr("previous.*"), -1))
-        .groupBy("store_id", "sale_date")
-        .agg(*aggregates(orders="sum(orders)", items_sold="sum(items_sold)", revenue="sum(revenue)"))
-        .where("orders > 0")
-    )
-    batch.publish(totals.draft(updated), counted)
+        return versions.where("is_valid").select(
+            *STORE_DAY_REVENUE.key,
+            F.lit(sign).alias("orders"),
+            (F.col("quantity") * sign).alias("items_sold"),
+            (F.col("total_amount") * sign).alias("revenue"),
+        )
+
+    new = counted.written()
+    updated = _add_up(STORE_DAY_REVENUE, totals.read(), effect(new, 1), effect(new.select("previous.*"), -1))
+    batch.publish(totals.draft(updated.where("orders > 0")), counted)
 
 
 def update_feed_quality(batch: Batch) -> None:
     """Count every delivery, but look at a record's quality only the first time that it comes."""
-    deliveries, hours = map(batch.warehouse.table, (DELIVERIES, FEED_QUALITY))
-    seen = stored_alongside(deliveries, batch.rows).where("is_first").selectExpr("seq", "true AS is_seen")
-    arrived = batch.rows.groupBy(*batch.rows.columns).agg(*aggregates(copies="count(*)"))
-    deliveries = deliveries.draft(arrived.join(seen, "seq", "left").selectExpr("*", "is_seen IS NULL AS is_first"), APPEND)
+    deliveries, hourly = map(batch.warehouse.table, (DELIVERIES, FEED_QUALITY))
+    seen = stored_alongside(deliveries, batch.rows).where("is_first").select("seq", F.lit(True).alias("is_seen"))
+    arrived = batch.rows.groupBy(*batch.rows.columns).agg(F.count("*").alias("copies"))
+    deliveries = deliveries.draft_append(arrived.join(seen, "seq", "left").withColumn("is_first", F.isnull("is_seen")))
 
-    added = deliveries.written().selectExpr(
-        "hour_start", "copies", "int(is_first)", "int(is_first AND NOT is_valid)", "int(is_first AND is_late)"
+    is_first = F.col("is_first")
+    added = (
+        deliveries.written()
+        .groupBy("hour_start")
+        .agg(
+            F.sum("copies").alias("deliveries"),
+            F.count_if(is_first).alias("records"),
+            F.count_if(is_first & ~F.col("is_valid")).alias("invalid"),
+            F.count_if(is_first & F.col("is_late")).alias("late"),
+        )
     )
-    sums = {name: f"sum({name})" for name in HOURLY_COUNTS}
-    updated = hours.read().selectExpr("hour_start", *HOURLY_COUNTS).union(added).groupBy("hour_start").agg(*aggregates(**sums))
-    batch.publish(hours.draft(updated), deliveries)
+    updated = _add_up(FEED_QUALITY, hourly.read().drop("invalid_pct"), added)
+    batch.publish(hourly.draft(updated.withColumn("invalid_pct", percent("invalid", "records"))), deliveries)
+
 
+def _add_up(table: Table, *parts: DataFrame) -> DataFrame:
+    rows = union_all(parts)
+    return rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in table.key))
 
-def stream_store_day_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+
+def stream_store_day_revenue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> DataFrame:
     """Keep revenue per store and day live. A correction moves a sale, and an invalid latest version cancels it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    assessed = assess_each(stream_feed(spark, data_dir, SALES.feed, pace), SALES, ["seq"]).where("is_version")
-    versions = assessed.selectExpr("*", f"{IS_VALID} AS is_valid").selectExpr(*COUNTED_VERSIONS.schema)
-    follow(versions, warehouse, "store_day_revenue", update_revenue, pace)
+    assessed = assess_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq"])
+    versions = assessed.where("is_version").withColumn("is_valid", F.expr(IS_VALID)).select(*_SALE_VERSION)
+    follow(versions, warehouse, "store_day_revenue", update_revenue, trigger)
     return warehouse.read(STORE_DAY_REVENUE)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> DataFrame:
     """Watch the till stream by hour of arrival for volume, redelivery, invalid records and delays of over a day."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    assessed = assess_each(stream_feed(spark, data_dir, SALES.feed, pace), SALES, ["seq", "received_at"])
-    marks = assessed.selectExpr("seq", *named(hour_start=hour_of("received_at"), is_valid=IS_VALID, is_late=f"({IS_LATE}) IS TRUE"))
-    follow(marks, warehouse, "feed_quality", update_feed_quality, pace)
+    marks = assess_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq", "received_at"]).select(
+        "seq",
+        hour_of("received_at").alias("hour_start"),
+        F.expr(IS_VALID).alias("is_valid"),
+        is_true(is_late()).alias("is_late"),
+    )
+    follow(marks, warehouse, "feed_quality", update_feed_quality, trigger)
     return warehouse.read(FEED_QUALITY)

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import INVENTORY
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.functions.sql import month_of
-from tillhouse.marts.inventory import SHELF
+from tillhouse.functions.times import TIME, month_of
+from tillhouse.marts.inventory import CRITICAL_LOW, OUT_OF_STOCK, SHELF
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.storage.tables import APPEND, Partitioning, Table, Warehouse
-from tillhouse.streaming.batches import VERSION_ORDER, Batch, Pace, follow, stream_feed, unseen
+from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.streaming.batches import AVAILABLE_NOW, VERSION_ORDER, Batch, Trigger, follow, stream_feed, unseen
 
-_SHELF = dict.fromkeys(SHELF, "string")
+_SHELF = {"store_id": "string", "product_id": "string"}
 _LEVELS = {"quantity_on_hand": "int", "reorder_level": "int"}
-_VERSION = {"updated_at": "timestamp_ntz", "seq": "bigint"}
+_VERSION = {"updated_at": TIME, "seq": "bigint"}
 
 COUNT_HISTORY = Table(
     "live_stock_counts",
-    {"seq": "bigint", **_SHELF, **_LEVELS, "last_restock_date": "date", "snapshot_date": "date", "updated_at": "timestamp_ntz"},
-    partitioning=Partitioning("arrival_month", month_of("snapshot_date")),
+    {"seq": "bigint", **_SHELF, **_LEVELS, "last_restock_date": "date", "snapshot_date": "date", "updated_at": TIME},
+    partitioning=Partitioning("arrival_month", "snapshot_date", month_of),
 )
 ALERTS = Table(
     "live_stock_alerts",
-    {**_SHELF, **_LEVELS, "stock_status": "string", "low_since": "timestamp_ntz", "updated_at": "timestamp_ntz"},
+    {**_SHELF, **_LEVELS, "stock_status": "string", "low_since": TIME, "updated_at": TIME},
 )
 LAST_HEALTHY_COUNTS = Table("live_last_healthy_counts", {**_SHELF, **_VERSION})
 LOW_COUNTS = Table("live_low_counts", {**_SHELF, **_VERSION, **_LEVELS})
@@ -31,7 +32,7 @@ LOW_COUNTS = Table("live_low_counts", {**_SHELF, **_VERSION, **_LEVELS})
 
 def append_counts(batch: Batch) -> None:
     history = batch.warehouse.table(COUNT_HISTORY)
-    batch.publish(history.draft(unseen(batch.rows, history, ["seq"]), APPEND))
+    batch.publish(history.draft_append(unseen(batch.rows, history, ["seq"])))
 
 
 def update_alerts(batch: Batch) -> None:
@@ -40,35 +41,38 @@ def update_alerts(batch: Batch) -> None:
     All of those low counts are needed, since a late healthy count can fall between them and move the alert's start.
     """
     healthy, low, alerts = map(batch.warehouse.table, (LAST_HEALTHY_COUNTS, LOW_COUNTS, ALERTS))
-    is_low = "quantity_on_hand <= reorder_level"
+    on_hand, version = F.col("quantity_on_hand"), F.struct(*VERSION_ORDER)
+    is_low = on_hand <= F.col("reorder_level")
 
-    new_healthy = batch.rows.where(f"NOT {is_low}").selectExpr(*LAST_HEALTHY_COUNTS.schema)
+    new_healthy = batch.rows.where(~is_low).select(*LAST_HEALTHY_COUNTS.schema)
     healthy = healthy.draft(latest_per_key(new_healthy.union(healthy.read()), SHELF, VERSION_ORDER))
     low = low.draft(
         batch.rows.where(is_low)
         .unionByName(low.read())
-        .join(healthy.read().selectExpr(*SHELF, "struct(updated_at, seq) AS last_healthy"), SHELF, "left")
-        .where("last_healthy IS NULL OR struct(updated_at, seq) > last_healthy")
+        .join(healthy.read().select(*SHELF, version.alias("last_healthy")), SHELF, "left")
+        .where(F.isnull("last_healthy") | (version > F.col("last_healthy")))
     )
-    open_alerts = latest_per_key(low.read(), SHELF, VERSION_ORDER, low_since="min(updated_at)")
-    status = "IF(quantity_on_hand = 0, 'OUT_OF_STOCK', 'CRITICAL_LOW') AS stock_status"
-    batch.publish(alerts.draft(open_alerts.selectExpr("*", status)), low, healthy)
+    open_alerts = latest_per_key(low.read(), SHELF, VERSION_ORDER, low_since=F.min("updated_at"))
+    status = F.when(on_hand == 0, OUT_OF_STOCK).otherwise(CRITICAL_LOW)
+    batch.publish(alerts.draft(open_alerts.withColumn("stock_status", status)), low, healthy)
 
 
 def stream_inventory_snapshots(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
     """Append every valid stock count to a history under its day of arrival, once however often it is delivered."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, pace), INVENTORY, ["seq", "received_at"])
-    dated = counts.selectExpr("*", "date(received_at) AS snapshot_date").selectExpr(*COUNT_HISTORY.schema)
-    follow(dated, warehouse, "stock_counts", append_counts, pace)
+    counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq", "received_at"])
+    dated = counts.withColumn("snapshot_date", F.to_date("received_at")).select(*COUNT_HISTORY.schema)
+    follow(dated, warehouse, "stock_counts", append_counts, trigger)
     return warehouse.read(COUNT_HISTORY)
 
 
-def stream_stock_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_stock_alerts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> DataFrame:
     """Keep a live list of empty and critically low shelves, with the time since when each has been low."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, pace), INVENTORY, ["seq"])
-    follow(counts.selectExpr(*LOW_COUNTS.schema), warehouse, "stock_alerts", update_alerts, pace)
+    counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq"])
+    follow(counts.select(*LOW_COUNTS.schema), warehouse, "stock_alerts", update_alerts, trigger)
     return warehouse.read(ALERTS)

@@ -12,39 +12,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.rules import PRODUCTS, SALES, Rules
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.storage.tables import APPEND, Draft, Table, Warehouse
-from tillhouse.streaming.batches import VERSION_ORDER, Batch, Pace, follow, newer_versions, stream_feed
+from tillhouse.storage.tables import Table, Warehouse
+from tillhouse.streaming.batches import (
+    AVAILABLE_NOW,
+    VERSION_ORDER,
+    Batch,
+    Trigger,
+    follow,
+    newer_versions,
+    stream_feed,
+)
 from tillhouse.warehouse.loads import draft_products, draft_sales
+from tillhouse.warehouse.merge import Merge
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
 
-Merge = Callable[[Warehouse, DataFrame, int], Draft]
+DraftMerge = Callable[[Warehouse, DataFrame, int], Merge]
 
 
-def follow_into_table(warehouse: Warehouse, records: DataFrame, rules: Rules, merge: Merge, pace: Pace) -> None:
+def follow_into_table(
+    warehouse: Warehouse, records: DataFrame, rules: Rules, draft_merge: DraftMerge, trigger: Trigger
+) -> None:
     (key,) = rules.key
     applied_table = Table(f"applied_{rules.feed.name}", {"seq": "bigint", **rules.schema})
 
     def apply(batch: Batch) -> None:
         before = warehouse.table(applied_table)
-        applied = before.draft(newer_versions(batch.rows, before.read().selectExpr(key, *VERSION_ORDER), key), APPEND)
-        batch.publish(merge(warehouse, applied.written().drop("seq"), applied.measures["rows"]), applied)
+        applied = before.draft_append(newer_versions(batch.rows, before.read().select(key, *VERSION_ORDER), key))
+        merge = draft_merge(warehouse, applied.written().drop("seq"), applied.measures["rows"])
+        batch.publish(merge.draft, applied)
 
-    follow(clean_each(records, rules, ["seq"]), warehouse, f"{rules.feed.name}_upsert", apply, pace)
+    follow(clean_each(records, rules, ["seq"]), warehouse, f"{rules.feed.name}_upsert", apply, trigger)
 
 
-def _merge_sales(warehouse: Warehouse, sales: DataFrame, size: int) -> Draft:
-    return draft_sales(warehouse, sales, size, warehouse.read(DIM_PRODUCTS))
-
-
-def stream_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_sales_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> DataFrame:
     """Cost and merge till records into the sales fact as they arrive, and return the fact."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    follow_into_table(warehouse, stream_feed(spark, data_dir, SALES.feed, pace), SALES, _merge_sales, pace)
+    records = stream_feed(spark, data_dir, SALES.feed, trigger)
+    follow_into_table(warehouse, records, SALES, draft_sales, trigger)
     return warehouse.read(FCT_SALES)
 
 
-def stream_products_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_products_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> DataFrame:
     """Merge catalogue changes into the product dimension as they arrive, and return the dimension."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    follow_into_table(warehouse, stream_feed(spark, data_dir, PRODUCTS.feed, pace), PRODUCTS, draft_products, pace)
+    records = stream_feed(spark, data_dir, PRODUCTS.feed, trigger)
+    follow_into_table(warehouse, records, PRODUCTS, draft_products, trigger)
     return warehouse.read(DIM_PRODUCTS)

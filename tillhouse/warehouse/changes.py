@@ -3,80 +3,81 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES
+from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES, Rules
 from tillhouse.cleaning.steps import clean
-from tillhouse.frames import local_rows, union_all
-from tillhouse.functions.sql import aggregates, literal
-from tillhouse.functions.text import failed_names
+from tillhouse.concurrency import map_concurrently
+from tillhouse.frames import union_all
+from tillhouse.functions.columns import failed_names, is_true
 from tillhouse.sources.feeds import read_feed
-from tillhouse.storage.tables import Table, Warehouse
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.tables import StoredTable, Table, Warehouse
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 SALES_CHANGE_LOG = Table("sales_change_log")
-# The tables to which each source offers its cleaned rows, and under which key. Snapshots have none and never match.
-OFFERS = (
-    (PRODUCTS, {DIM_PRODUCTS.name: "product_id"}),
-    (CUSTOMERS, {DIM_CUSTOMERS.name: "id"}),
-    (SALES, {FCT_SALES.name: "sale_id", DIM_STORES.name: "store_id"}),
-    (INVENTORY, {FCT_SNAPSHOTS.name: "'new'", DIM_STORES.name: "store_id"}),
-)
-TARGETS = (DIM_PRODUCTS, DIM_CUSTOMERS, FCT_SALES, FCT_SNAPSHOTS, DIM_STORES)
+COMPARED_COLUMNS = [name for name in SALES.schema if name not in ("sale_id", "updated_at")]
 
 
 def changed_sales(stored: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The cleaned sales that are new or differ from the stored sale, with the columns that differ."""
-    differing = failed_names({name: f"new.{name} <=> old.{name}" for name in SALES.columns})
-    is_new = "old.updated_at IS NULL"
+    differing = failed_names({name: cleaned[name].eqNullSafe(stored[name]) for name in COMPARED_COLUMNS})
+    is_known = stored["updated_at"].isNotNull()
     return (
-        cleaned.alias("new")
-        .join(stored.alias("old"), "sale_id", "left")
-        .selectExpr(
+        cleaned.join(stored, "sale_id", "left")
+        .select(
             "sale_id",
-            f"IF({is_new}, 'insert', 'update') AS change",
-            f"IF({is_new}, NULL, {differing}) AS changed_columns",
-            "old.total_amount AS old_total",
-            "new.total_amount AS new_total",
-            "(new.updated_at < old.updated_at) IS TRUE AS is_stale",
+            F.when(is_known, "update").otherwise("insert").alias("change"),
+            F.when(is_known, differing).alias("changed_columns"),
+            stored["total_amount"].alias("old_total"),
+            cleaned["total_amount"].alias("new_total"),
+            is_true(cleaned["updated_at"] < stored["updated_at"]).alias("is_stale"),
         )
         .where("change = 'insert' OR changed_columns IS NOT NULL")
     )
 
 
+def count_changes(target: StoredTable, offered: DataFrame, updates: bool = True) -> DataFrame:
+    """One row on what merging the ``offered`` rows would do to a table. Without a key, nothing is ever matched."""
+    key = list(target.table.key)
+    stored = target.read().select(*key, F.lit(True).alias("is_stored"))
+    staged = offered.select(*key, F.lit(True).alias("is_staged"))
+    both = staged.join(stored, key, "full") if key else staged.unionByName(stored, allowMissingColumns=True)
+    inserted = F.count_if(F.isnull("is_stored"))
+    updated = F.count_if(F.col("is_staged") & F.col("is_stored") & updates)
+    return both.agg(
+        F.lit(target.table.name).alias("table_name"),
+        F.count("is_staged").alias("staged"),
+        inserted.alias("inserted"),
+        updated.alias("updated"),
+        (inserted + updated).alias("merged"),
+        (F.count("is_stored") - updated).alias("untouched"),
+    )
+
+
 def sales_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store what loading the sales feed changes. New totals minus old totals give the load's change in revenue."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     cleaned = clean(read_feed(spark, data_dir, SALES.feed), SALES)
-    return warehouse.store(SALES_CHANGE_LOG, changed_sales(warehouse.read(FCT_SALES), cleaned))
+    return warehouse.replace(SALES_CHANGE_LOG, changed_sales(warehouse.read(FCT_SALES), cleaned))
 
 
 def merge_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A dry run of a full load: per table, the rows staged, inserted, updated and left alone. Only keys are compared."""
+    """A dry run of a full load: per table, the rows staged, inserted, updated and left alone. Only keys are joined."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    schema = {"table_name": "string", "id": "string", "is_staged": "boolean"}
-    keys = [local_rows(spark, [{"table_name": table.name} for table in TARGETS], schema)]  # keeps empty tables listed
-    for rules, offers in OFFERS:
-        offered = ", ".join(f"{literal(name)}, {key}" for name, key in offers.items())
-        cleaned = clean(read_feed(spark, data_dir, rules.feed), rules)
-        keys.append(cleaned.selectExpr(f"stack({len(offers)}, {offered}) AS (table_name, id)", "true AS is_staged"))
-    for table in TARGETS:
-        key = table.key[0] if table.key else "'stored'"
-        keys.append(warehouse.read(table).selectExpr(f"{literal(table.name)} AS table_name", f"{key} AS id", "false AS is_staged"))
 
-    is_store = f"table_name = {literal(DIM_STORES.name)}"  # offered once however often it occurs, and never updated
-    return (
-        union_all(keys)
-        .groupBy("table_name", "id")
-        .agg(*aggregates(offers="count_if(is_staged)", held="count_if(NOT is_staged)"))
-        .selectExpr("*", f"IF({is_store}, least(offers, 1), offers) AS offered")
-        .groupBy("table_name")
-        .agg(
-            *aggregates(
-                staged="sum(offered)",
-                inserted="sum(IF(held = 0, offered, 0))",
-                updated=f"count_if(offered > 0 AND held > 0 AND NOT {is_store})",
-                held="sum(held)",
-            )
-        )
-        .selectExpr("* EXCEPT (held)", "inserted + updated AS merged", "held - updated AS untouched")
+    def cleaned(rules: Rules, *columns: str) -> DataFrame:
+        return clean(read_feed(spark, data_dir, rules.feed), rules).select(*columns)
+
+    used_twice = [cleaned(SALES, "sale_id", "store_id"), cleaned(INVENTORY, "store_id")]
+    sales, counts = map_concurrently(spark, materialize, used_twice)
+    stores = sales.select("store_id").union(counts).distinct()
+    return union_all(
+        [
+            count_changes(warehouse.table(DIM_PRODUCTS), cleaned(PRODUCTS, "product_id")),
+            count_changes(warehouse.table(DIM_CUSTOMERS), cleaned(CUSTOMERS, "id").toDF("customer_id")),
+            count_changes(warehouse.table(FCT_SALES), sales),
+            count_changes(warehouse.table(FCT_SNAPSHOTS), counts),
+            count_changes(warehouse.table(DIM_STORES), stores, updates=False),
+        ]
     )

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import ALL_RULES, Rules
 from tillhouse.cleaning.steps import clean
+from tillhouse.concurrency import map_concurrently
 from tillhouse.dates import utc_now
-from tillhouse.frames import local_rows, union_all
-from tillhouse.functions.sql import literal, one_of
-from tillhouse.session import map_side_by_side
-from tillhouse.sources.feeds import FEEDS, changed_since, read_feed
+from tillhouse.frames import no_rows, union_all
+from tillhouse.sources.feeds import FEEDS, Feed, changed_since, read_feed
 from tillhouse.storage.tables import Warehouse
 from tillhouse.warehouse.merge import put_control_rows
 from tillhouse.warehouse.schema import LOAD_STATE
@@ -20,20 +21,24 @@ from tillhouse.warehouse.schema import LOAD_STATE
 
 def read_checkpoints(warehouse: Warehouse) -> dict[str, datetime | None]:
     """The stored checkpoints of the four sources, by name."""
-    rows = warehouse.read(LOAD_STATE).where(one_of("source_name", (feed.name for feed in FEEDS))).collect()
+    rows = warehouse.read(LOAD_STATE).where(F.col("source_name").isin([feed.name for feed in FEEDS])).collect()
     return {row.source_name: row.last_extracted_at for row in rows}
 
 
-def save_checkpoints(warehouse: Warehouse, checkpoints: dict[str, datetime | None]) -> None:
+def save_checkpoints(warehouse: Warehouse, checkpoints: Mapping[str, datetime | None]) -> None:
     """Store checkpoints with the time of saving, even if they move backwards. None leaves the stored one as it is."""
-    rows = [{"source_name": name, "last_extracted_at": time, "updated_at": utc_now()} for name, time in checkpoints.items() if time]
+    rows = [
+        {"source_name": name, "last_extracted_at": time, "updated_at": utc_now()}
+        for name, time in checkpoints.items()
+        if time is not None
+    ]
     if rows:
         put_control_rows(warehouse.table(LOAD_STATE), rows)
 
 
 def reset_checkpoints(warehouse: Warehouse) -> None:
     """Empty the checkpoint table, so that the next incremental run reads everything."""
-    warehouse.table(LOAD_STATE).draft(local_rows(warehouse.spark, [], LOAD_STATE.schema)).publish()
+    warehouse.replace(LOAD_STATE, no_rows(warehouse.spark, LOAD_STATE.schema))
 
 
 def advance_checkpoints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -42,23 +47,22 @@ def advance_checkpoints(spark: SparkSession, data_dir: str, warehouse_dir: str |
     ``rows_pending`` is what the next incremental run reads again: rejected rows that are newer than any valid one.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    before = warehouse.read(LOAD_STATE).selectExpr("source_name", "last_extracted_at AS previous_checkpoint")
+    before = warehouse.read(LOAD_STATE).select("source_name", F.col("last_extracted_at").alias("previous_checkpoint"))
 
     def newest_valid(rules: Rules) -> tuple[str, datetime | None]:
         cleaned = clean(read_feed(spark, data_dir, rules.feed), rules)
-        return rules.feed.name, cleaned.selectExpr("max(updated_at)").first()[0]
+        return rules.feed.name, cleaned.agg(F.max("updated_at")).first()[0]
 
-    save_checkpoints(warehouse, dict(map_side_by_side(spark, newest_valid, ALL_RULES)))
+    save_checkpoints(warehouse, dict(map_concurrently(spark, newest_valid, ALL_RULES)))
     checkpoints = read_checkpoints(warehouse)
-    pending = union_all(
-        changed_since(read_feed(spark, data_dir, feed), feed, checkpoints.get(feed.name)).selectExpr(
-            f"{literal(feed.name)} AS source_name", "count(*) AS rows_pending"
-        )
-        for feed in FEEDS
-    )
+
+    def pending(feed: Feed) -> DataFrame:
+        delta = changed_since(read_feed(spark, data_dir, feed), feed, checkpoints.get(feed.name))
+        return delta.agg(F.lit(feed.name).alias("source_name"), F.count("*").alias("rows_pending"))
+
     return (
         warehouse.read(LOAD_STATE)
         .join(before, "source_name", "left")
-        .join(pending, "source_name", "left")
-        .selectExpr("source_name", "previous_checkpoint", "last_extracted_at", "rows_pending")
+        .join(union_all(map(pending, FEEDS)), "source_name", "left")
+        .select("source_name", "previous_checkpoint", "last_extracted_at", "rows_pending")
     )

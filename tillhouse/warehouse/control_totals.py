@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from tillhouse.functions.money import money, total
 
-from tillhouse.frames import local_rows, union_all
-from tillhouse.functions.money import MONEY, money, total
-from tillhouse.functions.sql import aggregates, literal, named, one_of
-from tillhouse.storage.tables import StoredTable
 
-
-def control_totals(spark: SparkSession, tables: Mapping[str, tuple[StoredTable, str | None]]) -> DataFrame:
-    """For each name, its table's ``table_rows`` and as ``control_total`` the sum of the given column, if there is one."""
-    listed = local_rows(spark, [{"name": name} for name in tables], {"name": "string", "is_row": "boolean", "amount": MONEY})
-    amounts = (
-        stored.read().selectExpr(*named(name=literal(name), is_row="true", amount=money(column or "NULL")))
-        for name, (stored, column) in tables.items()
-    )
-    has_column = one_of("name", (name for name, (_, column) in tables.items() if column))
-    return (
-        union_all([listed, *amounts])
-        .groupBy("name")
-        .agg(*aggregates(table_rows="count(is_row)", control_total=f"IF({has_column}, {total('amount')}, NULL)"))
+def control_total(name: str, rows: DataFrame, column: str | None) -> DataFrame:
+    """One row with the ``name``, the number of ``table_rows``, and as ``control_total`` the column's sum, if any."""
+    return rows.agg(
+        F.lit(name).alias("name"),
+        F.count("*").alias("table_rows"),
+        (total(column) if column else money(F.lit(None))).alias("control_total"),
     )

@@ -1,20 +1,37 @@
-"""What a sale cost and earned."""
+"""What a product earns, and what a sale cost and earned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
 
-from tillhouse.functions.money import money
-from tillhouse.functions.sql import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.money import margin_percent, money
 from tillhouse.warehouse.labels import with_product
 
-FALLBACK_UNIT_COST = "0.7 * unit_price"  # for a product that the catalogue doesn't know
+FALLBACK_COST_SHARE = Decimal("0.7")  # of the unit price, for a product that the catalogue doesn't know
+
+
+def with_margins(products: DataFrame) -> DataFrame:
+    margin = F.col("retail_price") - F.col("cost_price")
+    return products.withColumns({"margin_amount": money(margin), "margin_pct": margin_percent(margin, "retail_price")})
+
+
+def fallback_unit_cost() -> Column:
+    return F.col("unit_price") * FALLBACK_COST_SHARE
+
+
+def with_cost_and_profit(sales: DataFrame) -> DataFrame:
+    """Turn each sale's ``cost_price``, which is null if unknown, into ``cost_amount`` and ``profit_amount``.
 
-_EXACT_COST = f"quantity * coalesce(cost_price, {FALLBACK_UNIT_COST})"
-# Each is rounded from the exact cost, so together they can miss the total by a cent.
-COST_AND_PROFIT = {"cost_amount": money(_EXACT_COST), "profit_amount": money(f"total_amount - {_EXACT_COST}")}
+    Each is rounded from the exact cost, so together they can miss the total by a cent.
+    """
+    exact_cost = F.col("quantity") * F.coalesce("cost_price", fallback_unit_cost())
+    amounts = {"cost_amount": money(exact_cost), "profit_amount": money(F.col("total_amount") - exact_cost)}
+    return sales.withColumns(amounts).drop("cost_price")
 
 
-def with_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``cost_amount`` and ``profit_amount`` at today's product costs. Later price changes don't restate them."""
-    return with_product(sales, products, "cost_price").selectExpr(*sales.columns, *named(**COST_AND_PROFIT))
+def with_current_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Cost sales at today's product costs. Later price changes don't restate them."""
+    return with_cost_and_profit(with_product(sales, products, "cost_price"))

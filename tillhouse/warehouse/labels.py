@@ -6,25 +6,36 @@ splits the partitions of hot ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
-from tillhouse.frames import with_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Labels for rows that the dimension lacks
-STORE_LABELS = {"store_name": "concat('Store ', store_id)", "city": "'Unknown'", "region": "'Unknown'"}
-PRODUCT_LABELS = {"product_name": "concat('Product ', product_id)", "category": "'General'", "brand": "'Generic'"}
+from tillhouse.functions.columns import or_default
+
+
+def stand_in_store_name() -> Column:
+    return F.concat(F.lit("Store "), "store_id")
+
+
+def stand_in_product_name() -> Column:
+    return F.concat(F.lit("Product "), "product_id")
 
 
 def with_store(rows: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
-    return _look_up(rows, stores, "store_id", columns, STORE_LABELS)
+    stand_ins = {"store_name": stand_in_store_name(), "city": "Unknown", "region": "Unknown"}
+    return _look_up(rows, stores, "store_id", columns, stand_ins)
 
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Columns without a stand-in label, such as prices, are null for unknown products."""
-    return _look_up(rows, products, "product_id", columns, PRODUCT_LABELS)
+    stand_ins = {"product_name": stand_in_product_name(), "category": "General", "brand": "Generic"}
+    return _look_up(rows, products, "product_id", columns, stand_ins)
 
 
-def _look_up(rows: DataFrame, dimension: DataFrame, key: str, columns: tuple[str, ...], labels: dict[str, str]) -> DataFrame:
-    joined = rows.join(dimension.selectExpr(key, *columns), key, "left")
-    filled = {name: f"coalesce({name}, {labels[name]})" for name in columns if name in labels}
-    return with_columns(joined, **filled) if filled else joined
+def _look_up(
+    rows: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str], stand_ins: Mapping[str, Column | str]
+) -> DataFrame:
+    joined = rows.join(dimension.select(key, *columns), key, "left")
+    filled = {name: or_default(name, stand_ins[name]) for name in columns if name in stand_ins}
+    return joined.withColumns(filled) if filled else joined

@@ -1,42 +1,72 @@
-"""Laying the sales fact out for fast reads: one folder per month, sorted by date and store within each file."""
+"""The layout of the sales fact: one folder per month, sorted by date and store within each file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import total
-from tillhouse.functions.sql import aggregates, month_of
+from tillhouse.functions.times import month_of
 from tillhouse.storage.scratch import materialize_measured
-from tillhouse.storage.tables import Warehouse
+from tillhouse.storage.tables import OPENING, StoredTable, Warehouse
 from tillhouse.warehouse.schema import FCT_SALES
 
 
+def sales_since(fact: StoredTable, day: date) -> DataFrame:
+    """The sales dated ``day`` or later, without opening the folders of earlier months."""
+    months = [month for month in fact.partitions if month >= _folder_of(day)]
+    return fact.read([OPENING, *months]).where(F.col("sale_date") >= day)
+
+
+def sales_on(fact: StoredTable, days: Collection[date]) -> DataFrame:
+    """The sales of the given days, without opening the folders of other months."""
+    return fact.read({OPENING, *map(_folder_of, days)}).where(is_on(days))
+
+
+def is_on(days: Collection[date]) -> Column:
+    return F.col("sale_date").isin([day.isoformat() for day in days])
+
+
+def _folder_of(day: date) -> str:
+    return day.replace(day=1).isoformat()
+
+
 def describe_months(stored_sales: DataFrame) -> DataFrame:
     """Per month, what the stored files hold and how many they are."""
     return (
-        stored_sales.selectExpr("*", f"{month_of('sale_date')} AS month", "input_file_name() AS file")
-        .groupBy("month", "file", "store_id")
-        .agg(*aggregates(sales="count(*)", revenue="sum(total_amount)", first_date="min(sale_date)", last_date="max(sale_date)"))
+        stored_sales.withColumn("file", F.input_file_name())
+        .groupBy(month_of("sale_date").alias("month"), "file", "store_id")
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("total_amount").alias("revenue"),
+            F.min("sale_date").alias("first_date"),
+            F.max("sale_date").alias("last_date"),
+        )
         .groupBy("month")
         .agg(
-            *aggregates(
-                sales="sum(sales)",
-                stores="count(DISTINCT store_id)",
-                revenue=total("revenue"),
-                first_date="min(first_date)",
-                last_date="max(last_date)",
-                files="count(DISTINCT file)",
-            )
+            F.sum("sales").alias("sales"),
+            F.count_distinct("store_id").alias("stores"),
+            total("revenue").alias("revenue"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.count_distinct("file").alias("files"),
         )
     )
 
 
 def write_fact_by_month(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite the whole sales fact in monthly folders. The copy is read back, and published only if no row is missing."""
+    """Rewrite the whole sales fact in monthly folders, which also compacts the small files that loads have added.
+
+    The copy is read back, and published only if no row is missing.
+    """
     fact = Warehouse(spark, data_dir, warehouse_dir).table(FCT_SALES)
     original = fact.read()
     copy = fact.draft(original)
-    months, found = materialize_measured(describe_months(copy.read()), sales="coalesce(sum(sales), 0)")
+    months, found = materialize_measured(describe_months(copy.read()), sales=or_default(F.sum("sales"), 0))
     if found["sales"] != (expected := original.count()):
         raise RuntimeError(f"The copy of {FCT_SALES.name} has {found['sales']} rows instead of {expected}.")
     copy.publish()

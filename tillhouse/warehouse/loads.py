@@ -7,81 +7,75 @@ An incoming row overwrites the stored one even if it is older, and nothing is ev
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES
 from tillhouse.cleaning.staging import stage_feed
+from tillhouse.concurrency import concurrent_jobs, map_concurrently
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.frames import union_all
-from tillhouse.functions.sql import literal, named
-from tillhouse.session import map_side_by_side, side_by_side
-from tillhouse.storage.tables import Draft, Warehouse
-from tillhouse.warehouse.costing import with_costs
-from tillhouse.warehouse.labels import STORE_LABELS
-from tillhouse.warehouse.merge import draft_append, draft_upsert, touched_periods
+from tillhouse.storage.tables import StoredTable, Warehouse
+from tillhouse.warehouse.costing import with_current_costs, with_margins
+from tillhouse.warehouse.labels import stand_in_store_name
+from tillhouse.warehouse.merge import Guard, Merge, draft_insert, draft_upsert
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
-log = logging.getLogger(__name__)
+# Where a new store is listed until someone enters its address
+NEW_STORE_CITY = "Central City"
+NEW_STORE_REGION = "Central Region"
 
-# What a store is called until someone names it
-NEW_STORE = {"store_name": STORE_LABELS["store_name"], "city": "'Central City'", "region": "'Central Region'"}
-ONLY_IF_NEWER = "incoming.updated_at > stored.updated_at"
 
+def draft_products(warehouse: Warehouse, products: DataFrame, size: int) -> Merge:
+    return draft_upsert(warehouse.table(DIM_PRODUCTS), with_margins(products), size)
 
-def draft_products(warehouse: Warehouse, products: DataFrame, size: int) -> Draft:
-    return draft_upsert(warehouse.table(DIM_PRODUCTS), products, size)
 
-
-def draft_customers(warehouse: Warehouse, customers: DataFrame, size: int) -> Draft:
+def draft_customers(warehouse: Warehouse, customers: DataFrame, size: int) -> Merge:
     incoming = customers.withColumnRenamed("id", "customer_id")
     return draft_upsert(warehouse.table(DIM_CUSTOMERS), incoming, size, insert_only=["created_at"])
 
 
-def draft_sales(warehouse: Warehouse, sales: DataFrame, size: int, products: DataFrame, replace_if: str = "true") -> Draft:
-    """Cost the sales and upsert them, rewriting only the months that they go to or come from."""
-    fact = warehouse.table(FCT_SALES)
-    month = f"string({FCT_SALES.partitioning.expression})"
-    months = touched_periods(fact, sales, month) if fact.is_partitioned and size else None
-    return draft_upsert(fact, with_costs(sales, products), size, months, replace_if=replace_if)
+def draft_sales(
+    warehouse: Warehouse, sales: DataFrame, size: int, products: DataFrame | None = None, guard: Guard | None = None
+) -> Merge:
+    """Cost the sales by ``products``, or else by the published product dimension, and upsert them."""
+    costed = with_current_costs(sales, warehouse.read(DIM_PRODUCTS) if products is None else products)
+    return draft_upsert(warehouse.table(FCT_SALES), costed, size, guard=guard)
+
 
+def only_if_newer(stored: DataFrame, incoming: DataFrame) -> Column:
+    return incoming["updated_at"] > stored["updated_at"]
 
-def draft_snapshots(warehouse: Warehouse, counts: DataFrame, size: int, run_date: date) -> Draft:
-    dated = counts.selectExpr("*", f"{literal(run_date)} AS snapshot_date")
-    return draft_append(warehouse.table(FCT_SNAPSHOTS), dated, size, INVENTORY.key)
+
+def draft_snapshots(warehouse: Warehouse, counts: DataFrame, size: int, run_date: date) -> Merge:
+    dated = counts.withColumn("snapshot_date", F.lit(run_date))
+    return draft_insert(warehouse.table(FCT_SNAPSHOTS), dated, size, INVENTORY.key)
 
 
 def new_stores(stores: DataFrame, *cleaned: DataFrame) -> DataFrame:
     """The stores that occur in the cleaned rows but not in the dimension, with placeholder labels."""
     seen = union_all(rows.select("store_id") for rows in cleaned).distinct()
-    return seen.join(stores, "store_id", "left_anti").selectExpr("store_id", *named(**NEW_STORE))
-
+    return seen.join(stores, "store_id", "left_anti").withColumns(
+        {"store_name": stand_in_store_name(), "city": F.lit(NEW_STORE_CITY), "region": F.lit(NEW_STORE_REGION)}
+    )
 
-def draft_stores(warehouse: Warehouse, *cleaned: DataFrame) -> Draft:
-    dimension = warehouse.table(DIM_STORES)
-    return draft_append(dimension, new_stores(dimension.read(), *cleaned), size=0, unique_by=DIM_STORES.key)
 
+def draft_stores(dimension: StoredTable, *cleaned: DataFrame) -> Merge:
+    return draft_insert(dimension, new_stores(dimension.read(), *cleaned), size=0, unique_by=DIM_STORES.key)
 
-def publish_merge(draft: Draft, **notes: object) -> Draft:
-    """Publish a load, and report its row counts in the log and in the table's notes."""
-    counts = {name: draft.measures[name] for name in ("inserted", "updated")}
-    draft.publish(last_merge=counts, **notes)
-    log.info("Merged into %s: %s", draft.table.name, counts)
-    return draft
 
-
-def merge_product_feed(warehouse: Warehouse, data_dir: str) -> Draft:
+def merge_product_feed(warehouse: Warehouse, data_dir: str) -> Merge:
     staged = stage_feed(warehouse, data_dir, PRODUCTS)
-    return publish_merge(draft_products(warehouse, staged.read(), staged.size))
+    return draft_products(warehouse, staged.read(), staged.size).publish()
 
 
-def _merge_sales_feed(warehouse: Warehouse, data_dir: str, replace_if: str = "true") -> Draft:
-    with side_by_side(warehouse.spark) as submit:
+def merge_sales_feed(warehouse: Warehouse, data_dir: str, guard: Guard | None = None) -> Merge:
+    with concurrent_jobs(warehouse.spark) as submit:
         products = submit(merge_product_feed, warehouse, data_dir)
         staged = stage_feed(warehouse, data_dir, SALES)
-    return publish_merge(draft_sales(warehouse, staged.read(), staged.size, products.result().read(), replace_if))
+    return draft_sales(warehouse, staged.read(), staged.size, products.result().read(), guard).publish()
 
 
 def load_products_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -93,18 +87,17 @@ def load_customers_dim(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Upsert the cleaned CRM rows into the customer dimension. A known customer keeps the stored ``created_at``."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     staged = stage_feed(warehouse, data_dir, CUSTOMERS)
-    return publish_merge(draft_customers(warehouse, staged.read(), staged.size)).read()
+    return draft_customers(warehouse, staged.read(), staged.size).publish().read()
 
 
 def load_sales_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the catalogue, then cost the cleaned sales by it and upsert them into the sales fact."""
-    return _merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir).read()
+    return merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir).read()
 
 
 def guarded_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """As ``load_sales_fact``, but only a strictly newer record replaces a sale. ``action`` says what each one got."""
-    fact = _merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, ONLY_IF_NEWER)
-    return fact.written().union(fact.kept().selectExpr("*", "'untouched' AS action"))
+    return merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, only_if_newer).read_with_actions()
 
 
 def load_inventory_snapshots(
@@ -113,15 +106,11 @@ def load_inventory_snapshots(
     """Append the cleaned stock counts to the snapshot history under the run date. ``is_new`` marks them."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     staged = stage_feed(warehouse, data_dir, INVENTORY)
-    return _with_is_new(publish_merge(draft_snapshots(warehouse, staged.read(), staged.size, run_date)))
+    return draft_snapshots(warehouse, staged.read(), staged.size, run_date).publish().read_with_is_new()
 
 
 def load_stores_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add stores first seen in cleaned sales or stock counts, leaving known stores alone. ``is_new`` marks them."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    cleaned = map_side_by_side(spark, lambda rules: stage_feed(warehouse, data_dir, rules).read(), [SALES, INVENTORY])
-    return _with_is_new(publish_merge(draft_stores(warehouse, *cleaned)))
-
-
-def _with_is_new(appended: Draft) -> DataFrame:
-    return appended.kept().selectExpr("*", "false AS is_new").union(appended.written().selectExpr("*", "true"))
+    cleaned = map_concurrently(spark, lambda rules: stage_feed(warehouse, data_dir, rules).read(), [SALES, INVENTORY])
+    return draft_stores(warehouse.table(DIM_STORES), *cleaned).publish().read_with_is_new()

@@ -1,59 +1,139 @@
-"""Merging rows into stored tables."""
+"""Merging rows into stored tables.
+
+An upsert takes two passes. The first joins only the keys, to learn which stored rows are replaced and where they lie.
+The second rewrites just those partitions without the replaced rows and adds the incoming ones. A partition that only
+gains rows keeps its files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.frames import local_rows
-from tillhouse.functions.sql import one_of
-from tillhouse.operators.upsert import upsert, with_surrogate_keys
-from tillhouse.storage.tables import APPEND, Draft, StoredTable
+from tillhouse.frames import as_schema, local_rows
+from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.storage.scratch import materialize_measured
+from tillhouse.storage.tables import OPENING, Draft, StoredTable
 
+log = logging.getLogger(__name__)
 
-def draft_upsert(
-    target: StoredTable,
-    incoming: DataFrame,
-    size: int,
-    partitions: Collection[str] | None = None,
-    insert_only: Collection[str] = (),
-    replace_if: str = "true",
-) -> Draft:
-    """Upsert ``size`` incoming rows by the table's key. Stored rows keep their surrogate key; new ones get higher keys.
-
-    Only ``partitions`` are read and rewritten, or all if that is None. The draft measures ``inserted`` and
-    ``updated``, and its written rows have the ``action`` of ``upsert``.
-    """
-    table = target.table
-    stored = target.read(partitions).drop(*table.derived)
-    if size == 0:
-        stored, partitions = stored.limit(0), APPEND
-    keyed = with_surrogate_keys(incoming, table.surrogate_key, table.key, target.highest_key, size)
-    merged = upsert(stored, keyed, table.key, {table.surrogate_key, *insert_only}, replace_if)
-    counts = {action: f"count_if(action = '{action}')" for action in ("inserted", "updated")}
-    return target.draft(merged, partitions, extra={"action": "string"}, **counts)
+Guard = Callable[[DataFrame, DataFrame], Column]  # given the stored and the incoming rows: may the one be replaced?
+
+BROADCAST_BYTES = 64 * 2**20  # matched keys up to this size are sent to every task, so no stored row is shuffled
+BYTES_PER_MATCH = 48  # besides the key itself
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A table's next version, and what the merge did to it."""
+
+    draft: Draft
+    inserted: int
+    updated: int
+    highest_key_before: int
+    matches: DataFrame | None = None  # of an upsert: the keys on both sides, with ``is_replaced``
+
+    def read(self) -> DataFrame:
+        return self.draft.read()
+
+    def read_with_is_new(self) -> DataFrame:
+        return self.read().withColumn("is_new", F.col(self.draft.table.surrogate_key) > self.highest_key_before)
+
+    def read_with_actions(self) -> DataFrame:
+        """After an upsert, each row's ``action``: inserted, updated, stale (matched but not replaced) or untouched."""
+        table, is_replaced = self.draft.table, F.col("is_replaced")
+        action = F.when(F.col("is_new"), "inserted").when(is_replaced, "updated").when(~is_replaced, "stale")
+        joined = self.read_with_is_new().join(self.matches, list(table.key), "left")
+        return joined.select(*table.schema, action.otherwise("untouched").alias("action"))
 
+    def publish(self, **notes: object) -> Merge:
+        published = self.draft.publish(**notes)
+        log.info("Merged into %s: %d inserted, %d updated", published.table.name, self.inserted, self.updated)
+        return replace(self, draft=published)
 
-def draft_append(target: StoredTable, incoming: DataFrame, size: int, unique_by: Sequence[str]) -> Draft:
-    """Add about ``size`` rows under new surrogate keys, leaving all stored files alone. Measures as ``draft_upsert``."""
-    keyed = with_surrogate_keys(incoming, target.table.surrogate_key, unique_by, target.highest_key, size)
-    return target.draft(keyed, APPEND, inserted="count(*)", updated="0")
 
+def draft_upsert(
+    target: StoredTable, incoming: DataFrame, size: int, insert_only: Sequence[str] = (), guard: Guard | None = None
+) -> Merge:
+    """Upsert ``size`` incoming rows by the table's key, which is unique and non-null on both sides.
+
+    A matched row takes the incoming values unless ``guard`` forbids it, but keeps its surrogate key and its
+    ``insert_only`` columns. New rows get keys above all stored ones. ``incoming`` is read twice.
+    """
+    table, key = target.table, list(target.table.key)
+    preserved = [table.surrogate_key, *insert_only]
+    is_replaced = F.col("is_replaced")
+    matches, found = materialize_measured(
+        _match(target, incoming, preserved, guard),
+        matched=F.count("*"),
+        replaced=F.count_if(is_replaced),
+        size_bytes=F.sum(F.octet_length(F.concat(*key)) + BYTES_PER_MATCH),
+        partitions=F.collect_set(F.when(is_replaced, F.col("partition"))),
+    )
+    is_small = (found["size_bytes"] or 0) <= BROADCAST_BYTES
+    if is_small:
+        matches = F.broadcast(matches)
 
-def merged_rows(draft: Draft) -> int:
-    return draft.measures["inserted"] + draft.measures["updated"]
+    above = _highest_key(target)
+    admitted = incoming.join(matches, key, "left").where("is_replaced IS NOT FALSE")
+    if size > found["matched"]:
+        keyed = with_surrogate_keys(admitted, table.surrogate_key, key, above, size)
+        values = {name: F.when(is_replaced, F.col(f"stored_{name}")).otherwise(F.col(name)) for name in preserved}
+    else:
+        keyed, values = admitted, {name: F.col(f"stored_{name}") for name in preserved}
+    changed = as_schema(keyed.withColumns(values), table.schema)
+    untouched = target.read(found["partitions"]).join(matches.where(is_replaced), key, "left_anti")
 
+    # Unless they had to be shuffled, the untouched rows are still together by partition and can go straight to disk.
+    stay_together = bool(table.partitioning) and is_small and OPENING not in found["partitions"]
+    draft = target.draft(
+        untouched.unionByName(table.partitioning.gather(changed) if stay_together else changed),
+        replacing=found["partitions"],
+        gather=not stay_together,
+        highest_key=F.max(table.surrogate_key),
+    )
+    return _merge(draft, size - found["matched"], found["replaced"], above, matches)
 
-def touched_periods(target: StoredTable, incoming: DataFrame, period: str) -> list:
-    """The days or months that an upsert changes: where the incoming rows go, and where their stored versions lie."""
-    key = list(target.table.key)
-    replaced = target.read().join(incoming.selectExpr(*key), key, "left_semi")
-    return sorted(row[0] for row in replaced.selectExpr(period).union(incoming.selectExpr(period)).distinct().collect())
+
+def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by: Sequence[str]) -> Merge:
+    """Add about ``size`` rows of one partition under new surrogate keys, leaving all stored files alone."""
+    surrogate_key, above = target.table.surrogate_key, _highest_key(target)
+    keyed = with_surrogate_keys(incoming, surrogate_key, unique_by, above, size)
+    draft = target.draft_append(keyed, gather=False, highest_key=F.max(surrogate_key))
+    return _merge(draft, draft.measures["rows"], 0, above)
 
 
 def put_control_rows(target: StoredTable, rows: Sequence[Mapping[str, object]]) -> None:
     """Insert or replace rows of a control table, which has one row per source or per run and fits in one file."""
     (key,) = target.table.key
-    others = target.read().where(f"NOT {one_of(key, (row[key] for row in rows))}")
+    others = target.read().where(~F.col(key).isin([row[key] for row in rows]))
     target.draft(others.union(local_rows(target.spark, rows, target.table.schema)).coalesce(1)).publish()
+
+
+def _match(target: StoredTable, incoming: DataFrame, preserved: Sequence[str], guard: Guard | None) -> DataFrame:
+    stored, key = target.read_located(), list(target.table.key)
+    return stored.join(incoming, key).select(
+        *key,
+        "partition",
+        (guard(stored, incoming) if guard else F.lit(True)).alias("is_replaced"),
+        *(stored[name].alias(f"stored_{name}") for name in preserved),
+    )
+
+
+def _highest_key(target: StoredTable) -> int:
+    """Every merge leaves this in the table's notes, so only an opening table has to be scanned for it."""
+    if "highest_key" in target.notes:
+        return target.notes["highest_key"]
+    return target.read().agg(F.greatest(F.max(target.table.surrogate_key), F.lit(0))).first()[0]
+
+
+def _merge(draft: Draft, inserted: int, updated: int, above: int, matches: DataFrame | None = None) -> Merge:
+    noted = draft.with_notes(
+        highest_key=max(draft.measures["highest_key"] or 0, above),
+        last_merge={"inserted": inserted, "updated": updated},
+    )
+    return Merge(noted, inserted, updated, above, matches)

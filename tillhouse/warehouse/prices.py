@@ -1,26 +1,26 @@
-"""Product prices over time, which the overwriting dimension loses, and costing sales more exactly than the load does."""
+"""Product prices over time, which the overwriting dimension loses, and costing sales more exactly than a load does."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import PRODUCTS, SALES
 from tillhouse.cleaning.steps import clean, clean_each
-from tillhouse.frames import with_columns
+from tillhouse.concurrency import concurrent_jobs
 from tillhouse.functions.money import money
-from tillhouse.functions.sql import named
 from tillhouse.operators.asof import join_as_of_day
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordered import OrderedRows
-from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.scratch import materialize, materialize_measured
 from tillhouse.storage.tables import StoredTable, Table, Warehouse
-from tillhouse.warehouse.costing import COST_AND_PROFIT, FALLBACK_UNIT_COST
+from tillhouse.warehouse.costing import fallback_unit_cost, with_cost_and_profit
 from tillhouse.warehouse.loads import merge_product_feed
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
 
 PRICE_HISTORY = Table("product_price_history")
+PRICES = ("cost_price", "retail_price")
 
 
 def price_changes(product_records: DataFrame, products: DataFrame) -> OrderedRows:
@@ -28,70 +28,79 @@ def price_changes(product_records: DataFrame, products: DataFrame) -> OrderedRow
 
     The versions are the stored row and every valid record. At equal times the feed wins, then the later record.
     """
-    columns = ("product_id", "updated_at AS valid_from", "cost_price", "retail_price")
-    delivered = clean_each(product_records, PRODUCTS, ["seq"]).selectExpr(*columns, "seq")
-    stored = products.selectExpr(*columns, "NULL AS seq")  # null sorts before any seq
+    columns = ("product_id", F.col("updated_at").alias("valid_from"), *PRICES)
+    delivered = clean_each(product_records, PRODUCTS, ["seq"]).select(*columns, "seq")
+    stored = products.select(*columns, F.lit(None))  # null sorts before any seq
     versions = latest_per_key(delivered.union(stored), ["product_id", "valid_from"], ["seq"]).drop("seq")
+    prices = F.struct(*PRICES)
     return (
         OrderedRows.of(versions, ["valid_from"], ["product_id"])
-        .previous("before", "struct(cost_price, retail_price)")
-        .where("before IS NULL OR before.cost_price <> cost_price OR before.retail_price <> retail_price")
+        .with_previous("prices_before", prices)
+        .where(~prices.eqNullSafe(F.col("prices_before")))
     )
 
 
 def price_periods(product_records: DataFrame, products: DataFrame) -> DataFrame:
-    periods = price_changes(product_records, products).next("valid_to", "valid_from").rows
-    return periods.selectExpr("product_id", "valid_from", "valid_to", "cost_price", "retail_price", "valid_to IS NULL AS is_current")
+    periods = price_changes(product_records, products).with_next("valid_to", "valid_from").rows
+    return periods.select("product_id", "valid_from", "valid_to", *PRICES, F.isnull("valid_to").alias("is_current"))
 
 
 def costs_on_sale_date(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Cost sales by the last price change up to the end of their day, or by the fallback if there is none."""
-    costs = prices.selectExpr("product_id", "valid_from AS cost_valid_from", "cost_price")
-    priced = join_as_of_day(sales, costs, "product_id", "sale_date", "cost_valid_from")
-    return priced.selectExpr("sale_id", "sale_date", "product_id", "cost_valid_from", *named(**COST_AND_PROFIT))
+    costs = prices.select("product_id", F.col("valid_from").alias("cost_valid_from"), "cost_price")
+    costed = with_cost_and_profit(join_as_of_day(sales, costs, "product_id", "sale_date", "cost_valid_from"))
+    return costed.select("sale_id", "sale_date", "product_id", "cost_valid_from", "cost_amount", "profit_amount")
 
 
 def restate_costs(fact: StoredTable, products: DataFrame) -> DataFrame:
     """Give sales that carry the fallback cost their product's real cost, and return those corrections."""
-    new_cost = money("quantity * cost_price")
+    old_cost = F.col("cost_amount")
+    new_cost = money(F.col("quantity") * F.col("cost_price"))
     corrections, found = materialize_measured(
-        fact.read()
-        .where(f"cost_amount = {money(f'quantity * {FALLBACK_UNIT_COST}')}")
+        fact.read_located()
+        .where(old_cost == money(F.col("quantity") * fallback_unit_cost()))
         .join(products.select("product_id", "cost_price"), "product_id")
-        .where(f"{new_cost} <> cost_amount")
-        .selectExpr(
+        .where(new_cost != old_cost)
+        .select(
             "sale_id",
             "product_id",
-            *named(old_cost="cost_amount", new_cost=new_cost, old_profit="profit_amount"),
-            *named(new_profit=money(f"total_amount - {new_cost}"), month=FCT_SALES.partitioning.expression),
+            old_cost.alias("old_cost"),
+            new_cost.alias("new_cost"),
+            F.col("profit_amount").alias("old_profit"),
+            money(F.col("total_amount") - new_cost).alias("new_profit"),
+            "partition",
         ),
-        months="collect_set(string(month))",
+        partitions=F.collect_set("partition"),
     )
-    if found["months"]:
-        months = found["months"] if fact.is_partitioned else None
-        joined = fact.read(months).join(corrections.select("sale_id", "new_cost", "new_profit"), "sale_id", "left")
-        restated = with_columns(joined, cost_amount="nvl(new_cost, cost_amount)", profit_amount="nvl(new_profit, profit_amount)")
-        fact.draft(restated, months).publish()
-    return corrections.drop("month")
+    if found["partitions"]:
+        joined = fact.read(found["partitions"]).join(corrections.drop("product_id"), "sale_id", "left")
+        restated = {
+            "cost_amount": F.coalesce("new_cost", "cost_amount"),
+            "profit_amount": F.coalesce("new_profit", "profit_amount"),
+        }
+        fact.draft(joined.withColumns(restated), replacing=found["partitions"]).publish()
+    return corrections.drop("partition")
 
 
 def product_price_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one period per product and pair of prices. ``valid_to`` is exclusive, and null for the current period."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return warehouse.store(PRICE_HISTORY, price_periods(read_feed(spark, data_dir, PRODUCTS.feed), warehouse.read(DIM_PRODUCTS)))
+    periods = price_periods(read_feed(spark, data_dir, PRODUCTS.feed), warehouse.read(DIM_PRODUCTS))
+    return warehouse.replace(PRICE_HISTORY, periods)
 
 
 def cost_sales_as_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cost each cleaned sale at the product cost in force on its sale date, instead of the cost at load time."""
     products = Warehouse(spark, data_dir, warehouse_dir).read(DIM_PRODUCTS)
-    with side_by_side(spark) as submit:
+    with concurrent_jobs(spark) as submit:
         prices = submit(price_changes, read_feed(spark, data_dir, PRODUCTS.feed), products)
         cleaned = clean(read_feed(spark, data_dir, SALES.feed), SALES)
-        sales = materialize(cleaned.selectExpr("sale_id", "sale_date", "product_id", "quantity", "unit_price", "total_amount"))
+        needed = ("sale_id", "sale_date", "product_id", "quantity", "unit_price", "total_amount")
+        sales = materialize(cleaned.select(*needed))
     return costs_on_sale_date(sales, prices.result().rows)
 
 
 def restate_fallback_costs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the catalogue, then repair stored sales that were costed by the fallback while their product was unknown."""
+    """Merge the catalogue, then repair the sales that were costed by the fallback while their product was unknown."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return restate_costs(warehouse.table(FCT_SALES), merge_product_feed(warehouse, data_dir).read())

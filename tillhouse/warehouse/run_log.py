@@ -13,11 +13,14 @@ from decimal import ROUND_HALF_UP, Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dates import utc_now
+from tillhouse.frames import ddl
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.documents import json_integer, part, with_document
 from tillhouse.functions.money import percent
-from tillhouse.functions.sql import aggregates, month_of, named
+from tillhouse.functions.times import month_of
 from tillhouse.operators.ordered import first_rows
 from tillhouse.storage.tables import Warehouse, read_tables
 from tillhouse.warehouse.merge import put_control_rows
@@ -26,6 +29,7 @@ from tillhouse.warehouse.schema import LOAD_RUNS
 log = logging.getLogger(__name__)
 
 LONGEST_HISTORY = 10_000
+TRACKED_COUNTERS = ("extracted", "dropped", "duplicates")
 
 
 @dataclass
@@ -57,7 +61,7 @@ class RunRecord:
 
 @contextmanager
 def recorded_run(warehouse: Warehouse, run_type: str) -> Iterator[RunRecord]:
-    """Store a RUNNING record, then SUCCESS, or FAILED with the error, which is passed on. A killed run stays RUNNING."""
+    """Store a RUNNING record, then SUCCESS, or FAILED with the error, which is raised. A killed run stays RUNNING."""
     record = RunRecord(run_type)
     _save(warehouse, record)
     try:
@@ -77,16 +81,18 @@ def _save(warehouse: Warehouse, record: RunRecord) -> None:
 
 def quality_by_month(runs: DataFrame) -> DataFrame:
     """Sum up the counters saved with successful runs. Unreadable metrics are skipped, and unreadable counters are 0."""
-    names = ("extracted", "dropped", "duplicates")
-    counters_type = ", ".join(f"{name} variant" for name in names)
-    sources = part(".sources", f"map<string, struct<{counters_type}>>")
+    sources = part(".sources", f"map<string, struct<{ddl(dict.fromkeys(TRACKED_COUNTERS, 'variant'))}>>")
     return (
         with_document(runs.where("status = 'SUCCESS'"), "source_metrics")
-        .selectExpr(f"{month_of('date(started_at)')} AS month", f"explode({sources}) AS (source_name, counters)")
-        .selectExpr("source_name", "month", *named(**{name: f"nvl({json_integer(f'counters.{name}')}, 0)" for name in names}))
+        .select(month_of("started_at").alias("month"), F.explode(sources).alias("source_name", "counters"))
+        .withColumns({name: or_default(json_integer(F.col("counters")[name]), 0) for name in TRACKED_COUNTERS})
         .groupBy("source_name", "month")
-        .agg(*aggregates(runs="count(*)", empty_runs="count_if(extracted = 0)", **{name: f"sum({name})" for name in names}))
-        .selectExpr("*", *named(dropped_pct=percent("dropped", "extracted")))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.col("extracted") == 0).alias("empty_runs"),
+            *(F.sum(name).alias(name) for name in TRACKED_COUNTERS),
+        )
+        .withColumn("dropped_pct", percent("dropped", "extracted"))
     )
 
 
@@ -95,7 +101,8 @@ def run_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFram
     if not 1 <= limit <= LONGEST_HISTORY:
         raise ValueError(f"The limit must be from 1 to {LONGEST_HISTORY}.")
     (runs,) = read_tables(spark, data_dir, LOAD_RUNS)
-    return first_rows(runs, ["started_at DESC", "run_id DESC"], limit).selectExpr("run_id", "* EXCEPT (run_id)")
+    newest = first_rows(runs, [F.desc("started_at"), F.desc("run_id")], limit)
+    return newest.select("run_id", *(name for name in newest.columns if name != "run_id"))
 
 
 def run_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

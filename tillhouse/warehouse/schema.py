@@ -1,16 +1,10 @@
 """The warehouse's tables. Facts refer to dimensions by business id; surrogate keys are for outside consumers."""
 
-from tillhouse.functions.money import MONEY, PRICE, money
-from tillhouse.functions.sql import month_of
+from tillhouse.functions.money import MONEY, PRICE
+from tillhouse.functions.times import TIME, month_of
 from tillhouse.storage.tables import Partitioning, Table
+from tillhouse.warehouse.costing import with_margins
 
-TIME = "timestamp_ntz"
-
-# Prices are narrow enough for a plain decimal division to round correctly.
-MARGINS = {
-    "margin_amount": money("retail_price - cost_price"),
-    "margin_pct": money("IF(retail_price > 0, 100 * (retail_price - cost_price) / retail_price, 0)"),
-}
 _PRODUCT_COLUMNS = {
     "product_id": "string",
     "product_key": "bigint",
@@ -29,8 +23,8 @@ DIM_PRODUCTS = Table(
     _PRODUCT_COLUMNS,
     key=("product_id",),
     surrogate_key="product_key",
-    derived=MARGINS,
-    opening_schema={name: sql_type for name, sql_type in _PRODUCT_COLUMNS.items() if name not in MARGINS},
+    opening_schema={name: sql_type for name, sql_type in _PRODUCT_COLUMNS.items() if not name.startswith("margin_")},
+    upgrade=with_margins,
 )
 
 DIM_CUSTOMERS = Table(
@@ -78,9 +72,9 @@ FCT_SALES = Table(
     _SALE_COLUMNS,
     key=("sale_id",),
     surrogate_key="sale_key",
-    partitioning=Partitioning("sale_month", month_of("sale_date")),
+    partitioning=Partitioning("sale_month", "sale_date", month_of),
     sort_by=("sale_date", "store_id"),
-    opening_schema=_SALE_COLUMNS | dict.fromkeys(("total_amount", "cost_amount", "profit_amount"), PRICE),
+    opening_schema=_SALE_COLUMNS | {"total_amount": PRICE, "cost_amount": PRICE, "profit_amount": PRICE},
 )
 
 FCT_SNAPSHOTS = Table(
@@ -96,10 +90,14 @@ FCT_SNAPSHOTS = Table(
         "updated_at": TIME,
     },
     surrogate_key="snapshot_key",
-    partitioning=Partitioning("run_date", "snapshot_date", gather=False),
+    partitioning=Partitioning("run_date", "snapshot_date"),
 )
 
-LOAD_STATE = Table("load_state", {"source_name": "string", "last_extracted_at": TIME, "updated_at": TIME}, key=("source_name",))
+LOAD_STATE = Table(
+    "load_state",
+    {"source_name": "string", "last_extracted_at": TIME, "updated_at": TIME},
+    key=("source_name",),
+)
 
 LOAD_RUNS = Table(
     "load_runs",

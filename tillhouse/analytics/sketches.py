@@ -69,6 +69,7 @@ def frequent_products(records: DataFrame, share: float = BEST_SELLER_SHARE) -> D
             F.count("*").alias("total_rows"),
             F.call_function("approx_top_k_accumulate", "product_id", tracked).alias("sketch"),
         )
+        .groupBy(F.lit(True))  # unlike a global aggregate, this never has to combine no sketches, which is an error
         .agg(
             F.sum("total_rows").alias("total_rows"),
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),

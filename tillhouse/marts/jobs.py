@@ -1,4 +1,4 @@
-"""Jobs that refresh marts from the warehouse and return what they stored."""
+"""Jobs around the marts. Each ``mart_`` job refreshes its mart from the warehouse and returns what it stored."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.marts import refresh
-from tillhouse.storage.tables import Warehouse
+from tillhouse.marts.inventory import latest_stock, sales_rates
+from tillhouse.storage.tables import Warehouse, read_tables
+from tillhouse.warehouse.schema import FCT_SALES, FCT_SNAPSHOTS
 
 
 def mart_daily_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,6 +45,16 @@ def mart_inventory_balance(
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.INVENTORY_BALANCE, as_of)
 
 
+def latest_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot that the inventory mart uses for each shelf, with its date, to see how old each count is."""
+    return latest_stock(*read_tables(spark, data_dir, FCT_SNAPSHOTS))
+
+
+def sales_velocity(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
+    """The 30-day sales rate of every shelf that sold, including those that the mart lacks for want of a count."""
+    return sales_rates(*read_tables(spark, data_dir, FCT_SALES), as_of)
+
+
 def refresh_all_marts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = BOOKS_CLOSED
 ) -> DataFrame:

@@ -7,10 +7,10 @@ to fetch less; the run applies it again anyway. A run takes one provider per sou
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ class RetryPolicy:
                 return job()
             except Exception as error:
                 log.warning("Reading %s failed and will be tried again: %s", source_name, error)
-                time.sleep(self.first_pause_seconds * 2**failures)
+                sleep(self.first_pause_seconds * 2**failures)
         try:
             return job()
         except Exception as error:

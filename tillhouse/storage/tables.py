@@ -134,8 +134,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The data folders that this version doesn't read: those of earlier versions and of unpublished drafts."""
         used = {path for paths in self.version.folders.values() for path in paths}
-        writes = Location(self.spark, f"{self.folder}/data/*").names()
-        present = (path for write in writes for path in self._list_partitions(f"data/{write}").values())
+        writes = (f"data/{name}" for name in Location(self.spark, f"{self.folder}/data/*").names())
+        present = (path for write in writes for path in self._list_partitions(write).values() or [write])
         return [f"{self.folder}/{path}" for path in present if path not in used]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -147,11 +147,9 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*by, *self.table.sort_by)
         path = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}", partitionBy=by or None)
-        return self._list_partitions(path)
+        return self._list_partitions(path) if layout else {UNPARTITIONED: path}
 
     def _list_partitions(self, path: str) -> dict[str, str]:
-        if not self.table.partitioning:
-            return {UNPARTITIONED: path}
         names = Location(self.spark, f"{self.folder}/{path}/*=*").names()
         return {name.partition("=")[2]: f"{path}/{name}" for name in names}
 
@@ -229,6 +227,11 @@ class Warehouse:
         """Replace a table whole and return the rows as stored."""
         return self.table(table).draft(rows).publish().read()
 
+    def unused_folders(self) -> list[str]:
+        """Of all tables. An operator may remove them at a time when no job is running."""
+        names = Location(self.spark, f"{self.folder}/*").names()
+        return [folder for name in names for folder in self.table(Table(name)).unused_folders()]
+
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Tables for a report, from a warehouse or from a folder of plain ``<name>.parquet`` tables. All must exist."""

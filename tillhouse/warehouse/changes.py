@@ -10,9 +10,11 @@ from tillhouse.cleaning.steps import clean
 from tillhouse.concurrency import map_concurrently
 from tillhouse.frames import union_all
 from tillhouse.functions.columns import failed_names, is_true
+from tillhouse.functions.times import time_literal
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import StoredTable, Table, Warehouse
+from tillhouse.warehouse.checkpoints import read_checkpoints
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 SALES_CHANGE_LOG = Table("sales_change_log")
@@ -62,6 +64,17 @@ def sales_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return warehouse.replace(SALES_CHANGE_LOG, changed_sales(warehouse.read(FCT_SALES), cleaned))
 
 
+def missed_late_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The changes that only a full load makes, since their records are not newer than the sales checkpoint.
+
+    As long as this is empty, incremental loads are enough.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    checkpoint = time_literal(read_checkpoints(warehouse).get(SALES.feed.name))
+    late = clean(read_feed(spark, data_dir, SALES.feed), SALES).where(F.col("updated_at") <= checkpoint)
+    return changed_sales(warehouse.read(FCT_SALES), late)
+
+
 def merge_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A dry run of a full load: per table, the rows staged, inserted, updated and left alone. Only keys are joined."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)

@@ -28,7 +28,8 @@ def sales_on(fact: StoredTable, days: Collection[date]) -> DataFrame:
 
 
 def is_on(days: Collection[date]) -> Column:
-    return F.col("sale_date").isin([day.isoformat() for day in days])
+    """Compares day numbers, since a filter on dates loses those of October 1582 on its way to the Parquet reader."""
+    return F.unix_date("sale_date").isin([(day - date(1970, 1, 1)).days for day in days])
 
 
 def _folder_of(day: date) -> str:

@@ -28,6 +28,7 @@ from tillhouse.warehouse.schema import LOAD_RUNS
 
 log = logging.getLogger(__name__)
 
+DEFAULT_HISTORY = 20
 LONGEST_HISTORY = 10_000
 TRACKED_COUNTERS = ("extracted", "dropped", "duplicates")
 
@@ -96,15 +97,18 @@ def quality_by_month(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """The most recently started runs of any type and status; ``position`` 1 is the newest."""
+def recent_runs(runs: DataFrame, limit: int) -> DataFrame:
     if not 1 <= limit <= LONGEST_HISTORY:
         raise ValueError(f"The limit must be from 1 to {LONGEST_HISTORY}.")
-    (runs,) = read_tables(spark, data_dir, LOAD_RUNS)
     newest = first_rows(runs, [F.desc("started_at"), F.desc("run_id")], limit)
     return newest.select("run_id", *(name for name in newest.columns if name != "run_id"))
 
 
+def run_history(spark: SparkSession, data_dir: str, limit: int = DEFAULT_HISTORY) -> DataFrame:
+    """The most recently started runs of any type and status; ``position`` 1 is the newest."""
+    return recent_runs(*read_tables(spark, data_dir, LOAD_RUNS), limit)
+
+
 def run_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's dropped and duplicate rows per month, to notice a source that is getting worse."""
     return quality_by_month(*read_tables(spark, data_dir, LOAD_RUNS))

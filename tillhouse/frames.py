@@ -1,4 +1,4 @@
-"""Shaping DataFrames to declared schemas."""
+"""Making, shaping and combining DataFrames."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks before a step that multiplies them. By their size alone, Spark would use only few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: Schema) -> DataFrame:
     """A handful of control rows, such as checkpoints or counters, as a DataFrame. Absent fields are null.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.dates import HOLDOUT_START
+from tillhouse.frames import spread
 from tillhouse.functions.columns import is_true, or_default
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.storage.scratch import materialize, materialize_measured
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 RECOMMENDATIONS = Table("product_recommendations")
 PER_CUSTOMER = 10
 CHAIN_WEIGHT = 300  # the chain's taste counts as this many purchases in every group
+STRETCH = 1000  # places in a list
 METHODS = ["taste", "baseline"]
 LIST = ["is_chain_list", "favourite"]  # a ranked list of products: a taste group's, or the whole chain's
 
@@ -77,11 +79,18 @@ def _ranked_lists(past: DataFrame, customers: DataFrame, popularity: DataFrame)
 
 
 def _list_heads(customers: DataFrame, lists: DataFrame, per_customer: int) -> DataFrame:
-    """The products that can be among a customer's best, exactly: whoever owns n needs to look only n places further."""
+    """The products that can be among a customer's best, exactly: whoever owns n needs to look only n places further.
+
+    Those places are dealt out to tasks in stretches, since a house card may own most of the catalogue.
+    """
+    last_place = F.col("owned") + per_customer
+    stretch = F.sequence("first_place", F.least(F.col("first_place") + (STRETCH - 1), last_place))
     own_and_chain_list = F.stack(F.lit(2), F.lit(False), "favourite", F.lit(True), F.lit("")).alias(*LIST)
+    stretches = customers.withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, F.lit(STRETCH))))
     return (
-        customers.select("customer_id", "owned", own_and_chain_list)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + per_customer)))
+        spread(stretches, "customer_id", "first_place")
+        .withColumn("place", F.explode(stretch))
+        .select("customer_id", "place", own_and_chain_list)
         .join(lists, [*LIST, "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("taste"), F.max(F.when(F.col("is_chain_list"), F.col("score"))).alias("baseline"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
+from tillhouse.frames import spread
 from tillhouse.storage.scratch import materialize, measured
 
 # Baskets up to this size are paired where they lie, at most this many partners per row. Larger ones are split.
@@ -83,10 +84,9 @@ def _count_with_large_baskets(
 def _pairs_in_lanes(contents: DataFrame, lane_size: int) -> DataFrame:
     """Hash each basket's items into lanes and pair one lane at a time, so that one basket's work goes to many tasks."""
     lanes = F.ceil(F.col("size") / lane_size)
-    tasks = contents.sparkSession.sparkContext.defaultParallelism
     firsts = contents.select("basket", "item", F.explode(F.sequence(F.lit(0), lanes - 1))).toDF("basket", "a", "lane")
     seconds = contents.select("basket", "item", F.pmod(F.xxhash64("item"), lanes)).toDF("basket", "b", "lane")
-    paired = firsts.repartition(tasks, "basket", "lane").join(seconds, ["basket", "lane"])
+    paired = spread(firsts, "basket", "lane").join(seconds, ["basket", "lane"])
     return paired.where("a < b").select("a", "b")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -55,7 +55,6 @@ class Table:
     key: tuple[str, ...] = ()
     surrogate_key: str | None = None
     partitioning: Partitioning | None = None
-    sort_by: tuple[str, ...] = ()  # order within files, so that filters on these columns skip row groups
     opening_schema: Schema | None = None  # columns of the opening table, if they differ
     upgrade: Callable[[DataFrame], DataFrame] | None = None  # adds the columns that the opening table lacks
 
@@ -105,18 +104,25 @@ class StoredTable:
         return rows
 
     def draft(
-        self, rows: DataFrame, /, replacing: Collection[str] | None = None, gather: bool = True, **measures: Column
+        self,
+        rows: DataFrame,
+        /,
+        replacing: Collection[str] | None = None,
+        gather: bool = True,
+        sort_by: Sequence[str] = (),
+        **measures: Column,
     ) -> Draft:
         """Write the next version without publishing it.
 
         ``rows`` take the place of the partitions in ``replacing``, or of everything if that is None. ``gather`` may
-        be turned off if each task's rows go to few partitions anyway. ``measures`` are aggregates over ``rows``.
+        be turned off if each task's rows go to few partitions anyway. ``sort_by`` orders the rows within a partition's
+        files. ``measures`` are aggregates over ``rows``.
         """
         schema = dict(self.table.schema or rows.dtypes)
         if gather and self.table.partitioning:
             rows = self.table.partitioning.gather(rows)
         rows, observation = measured(rows, rows=F.count("*"), **measures)
-        written = self._write(as_schema(rows, schema))
+        written = self._write(as_schema(rows, schema), sort_by)
         values = observation.get
         if not values["rows"]:
             written = {}
@@ -138,16 +144,14 @@ class StoredTable:
         present = (path for write in writes for path in self._list_partitions(write).values() or [write])
         return [f"{self.folder}/{path}" for path in present if path not in used]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        layout = self.table.partitioning
-        by = [layout.name] if layout else []
-        if layout:
-            rows = rows.withColumn(layout.name, layout.value)
-        if self.table.sort_by:
-            rows = rows.sortWithinPartitions(*by, *self.table.sort_by)
-        path = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}", partitionBy=by or None)
-        return self._list_partitions(path) if layout else {UNPARTITIONED: path}
+    def _write(self, rows: DataFrame, sort_by: Sequence[str]) -> dict[str, str]:
+        layout, path = self.table.partitioning, f"data/{uuid.uuid4().hex}"
+        if not layout:
+            rows.write.parquet(f"{self.folder}/{path}")
+            return {UNPARTITIONED: path}
+        ordered = rows.withColumn(layout.name, layout.value).sortWithinPartitions(layout.name, *sort_by)
+        ordered.write.partitionBy(layout.name).parquet(f"{self.folder}/{path}")
+        return self._list_partitions(path)
 
     def _list_partitions(self, path: str) -> dict[str, str]:
         names = Location(self.spark, f"{self.folder}/{path}/*=*").names()

@@ -1,4 +1,4 @@
-"""The layout of the sales fact: one folder per month, sorted by date and store within each file."""
+"""The layout of the sales fact: one folder per month, so that reads by date touch little data."""
 
 from __future__ import annotations
 
@@ -62,11 +62,12 @@ def describe_months(stored_sales: DataFrame) -> DataFrame:
 def write_fact_by_month(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the whole sales fact in monthly folders, which also compacts the small files that loads have added.
 
-    The copy is read back, and published only if no row is missing.
+    Files are sorted by date and store, so that filters on these skip most of a file. The copy is read back, and
+    published only if no row is missing.
     """
     fact = Warehouse(spark, data_dir, warehouse_dir).table(FCT_SALES)
     original = fact.read()
-    copy = fact.draft(original)
+    copy = fact.draft(original, sort_by=["sale_date", "store_id"])
     months, found = materialize_measured(describe_months(copy.read()), sales=or_default(F.sum("sales"), 0))
     if found["sales"] != (expected := original.count()):
         raise RuntimeError(f"The copy of {FCT_SALES.name} has {found['sales']} rows instead of {expected}.")

@@ -73,7 +73,6 @@ FCT_SALES = Table(
     key=("sale_id",),
     surrogate_key="sale_key",
     partitioning=Partitioning("sale_month", "sale_date", month_of),
-    sort_by=("sale_date", "store_id"),
     opening_schema=_SALE_COLUMNS | {"total_amount": PRICE, "cost_amount": PRICE, "profit_amount": PRICE},
 )
 

@@ -17,9 +17,11 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillhouse.sources.checkpoints import LOAD_STATE
 from tillhouse.sources.feeds import FEEDS, SALES_FEED
 from tillhouse.sources.landed import FILE_SCHEMA
 from tillhouse.warehouse import schema
+from tillhouse.warehouse.run_log import LOAD_RUNS
 
 Rows = list[dict]
 
@@ -29,8 +31,8 @@ STORED_TABLES = (
     schema.DIM_STORES,
     schema.FCT_SALES,
     schema.FCT_SNAPSHOTS,
-    schema.LOAD_STATE,
-    schema.LOAD_RUNS,
+    LOAD_STATE,
+    LOAD_RUNS,
 )
 SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
@@ -262,6 +264,7 @@ class Maker(Random):
             "product_id": self.skewed(PRODUCTS),
             "quantity_on_hand": self.pick(0, 0, -2, 3, 5, 6, 9, 20, 60, 250_000),
             "reorder_level": self.pick(0, 5, 5, 30, -3),
+            "last_restock_date": self.pick(self.day(), self.day(), None),
             "snapshot_date": self.day(),
             "updated_at": self.time(),
         }

@@ -4,8 +4,8 @@ import pytest
 
 from tests.comparing import connect, definitions, rows_of
 from tillhouse.plans import backfill
+from tillhouse.sources.checkpoints import read_checkpoints
 from tillhouse.storage.tables import Warehouse
-from tillhouse.warehouse.checkpoints import read_checkpoints
 
 
 def replay_by_hand(data_dir):
@@ -22,7 +22,8 @@ def replay_by_hand(data_dir):
     for month in sorted({record["month"] for record in records}):
         seen = [record for record in records if record["month"] <= month]
         delta = [record for record in seen if (record["updated_at"] or datetime.min) > checkpoint]
-        missed = sum(record["month"] == month and (record["updated_at"] or datetime.max) <= checkpoint for record in seen)
+        arrived = [record["updated_at"] for record in seen if record["month"] == month]
+        missed = sum(time <= checkpoint for time in arrived if time)
         versions = sorted((record for record in delta if record["place"]), key=lambda record: -record["place"])
         cleaned = [sale for sale in {record["sale_id"]: record for record in versions}.values() if not sale["flaw"]]
         updated = sum(sale["sale_id"] in fact for sale in cleaned)

@@ -3,14 +3,24 @@
 import pytest
 
 from tests.comparing import assert_as_defined, assert_merged_as_defined
-from tillhouse.analytics import baskets, customers, identity, replenishment, revenue, stock_history, store_trends
+from tillhouse.analytics import (
+    baskets,
+    bridge,
+    customers,
+    identity,
+    replenishment,
+    revenue,
+    shrinkage,
+    stock_history,
+    store_trends,
+)
 from tillhouse.cleaning import staging
 from tillhouse.marts import jobs as marts
 from tillhouse.marts import maintenance
-from tillhouse.plans import load_run, recovery_drills, source_to_mart
-from tillhouse.quality import integrity, profiling, rejects, validation
+from tillhouse.plans import checkpoint_advance, load_run, recovery_drills, source_to_mart
+from tillhouse.quality import completeness, integrity, profiling, rejects, validation
 from tillhouse.sources import deltas, json_documents, till_csv
-from tillhouse.warehouse import changes, checkpoints, layout, loads, prices, run_log, schema
+from tillhouse.warehouse import changes, layout, loads, prices, run_log, schema
 
 # Jobs whose definition has the same name
 JOBS = [
@@ -38,10 +48,11 @@ JOBS = [
     validation.field_violation_counts,
     integrity.orphan_references,
     integrity.reconcile_sale_amounts,
+    completeness.missing_store_days,
     changes.merge_row_counts,
     changes.sales_change_log,
     changes.missed_late_sales,
-    checkpoints.advance_checkpoints,
+    checkpoint_advance.advance_checkpoints,
     prices.product_price_history,
     prices.cost_sales_as_of,
     prices.restate_fallback_costs,
@@ -65,6 +76,7 @@ JOBS = [
     revenue.payment_mix_by_store,
     revenue.discount_band_margins,
     revenue.product_abc_classes,
+    bridge.price_volume_bridge,
     store_trends.store_rolling_revenue,
     store_trends.like_for_like_growth,
     store_trends.unusual_store_days,
@@ -75,6 +87,7 @@ JOBS = [
     baskets.products_bought_together,
     stock_history.month_end_stock_value,
     stock_history.stockout_spells,
+    shrinkage.stock_shrinkage,
     replenishment.reorder_list,
     replenishment.dead_stock,
     replenishment.stock_transfer_plan,

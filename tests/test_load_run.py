@@ -3,19 +3,21 @@
 import json
 import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from tests.awkward_data import CHECKPOINT, write_tables
 from tests.comparing import assert_equals_sql, definitions, rows_of
 from tillhouse import cli
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.marts.refresh import MARTS
 from tillhouse.plans.load_run import feed_loader
 from tillhouse.plans.recovery_drills import record_run_audit
+from tillhouse.sources.checkpoints import read_checkpoints
 from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED
-from tillhouse.warehouse.checkpoints import read_checkpoints
-from tillhouse.warehouse.schema import DIM_STORES, FCT_SALES, FCT_SNAPSHOTS, LOAD_RUNS
+from tillhouse.warehouse.run_log import LOAD_RUNS
+from tillhouse.warehouse.schema import DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 
 def test_a_failed_run_and_its_retry_are_both_recorded(spark, awkward_dir):
@@ -60,9 +62,28 @@ def test_a_run_killed_after_appending_snapshots_does_not_append_them_again(spark
     assert rows_of(loader.warehouse.read(LOAD_RUNS).exceptAll(earlier_runs), "status") == [("RUNNING",), ("SUCCESS",)]
 
 
-def test_an_unknown_run_type_is_refused(spark, awkward_dir):
+def test_unknown_run_types_and_sources_are_refused(spark, awkward_dir):
+    loader = feed_loader(spark, awkward_dir)
     with pytest.raises(ValueError, match="FULL or INCREMENTAL"):
-        feed_loader(spark, awkward_dir).run(FEED_RUN_DATE, "weekly")
+        loader.run(FEED_RUN_DATE, "weekly")
+    with pytest.raises(ValueError, match="exactly these sources"):
+        replace(loader, providers={**loader.providers, "returns": loader.providers["sales_csv"]})
+
+
+def test_looking_back_takes_late_sales_but_no_old_stock_counts(spark, tmp_path):
+    shelf = {"store_id": "S1", "product_id": "P1"}
+    ages = [shelf | {"seq": age, "updated_at": str(CHECKPOINT - timedelta(hours=age))} for age in (1, 3)]
+    sale = {"sale_date": "2025-03-31", "quantity": "1", "unit_price": "2"}
+    data_dir = write_tables(
+        tmp_path,
+        sales_feed=[record | sale | {"sale_id": f"T{record['seq']}"} for record in ages],
+        inventory_feed=[record | {"quantity_on_hand": "5"} for record in ages],
+        load_state=[{"source_name": feed.name, "last_extracted_at": CHECKPOINT} for feed in FEEDS],
+    )
+    loader = replace(feed_loader(spark, data_dir), look_back=timedelta(hours=2))
+    loader.run(FEED_RUN_DATE)
+    assert rows_of(loader.warehouse.read(FCT_SALES), "sale_id") == [("T1",)]
+    assert loader.warehouse.read(FCT_SNAPSHOTS).isEmpty()
 
 
 def test_a_new_warehouse_is_loaded_from_files_on_the_command_line(warehouse, tmp_path, capsys):
@@ -85,7 +106,7 @@ def test_a_new_warehouse_is_loaded_from_files_on_the_command_line(warehouse, tmp
         return capsys.readouterr().out
 
     record = json.loads(command("run", "--data-dir", str(sources), "--date", "2025-05-03", *options))
-    assert (record["status"], record["rows_loaded"]) == ("SUCCESS", 3)
+    assert (record["status"], record["rows_loaded"], record["total_sales_volume"]) == ("SUCCESS", 3, "7.50")
     assert rows_of(warehouse.read(FCT_SALES), "sale_key", "total_amount", "cost_amount") == [(1, 7.5, 3)]
     assert rows_of(warehouse.read(DIM_STORES), "store_key", "store_name") == [(1, "Store S1"), (2, "Store D1")]
     assert rows_of(warehouse.read(FCT_SNAPSHOTS), "snapshot_date") == [(date(2025, 5, 3),)]

@@ -3,17 +3,20 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tillhouse.frames import local_rows
+from tillhouse.cleaning.rules import SALES
+from tillhouse.cleaning.steps import clean
+from tillhouse.frames import local_rows, union_all
 from tillhouse.sources import deltas
-from tillhouse.sources.crm import time_ranges
+from tillhouse.sources.checkpoints import save_checkpoints
 from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, changed_since, read_feed
 from tillhouse.sources.landed import unpacked_table
-from tillhouse.sources.providers import RetryPolicy, SourceUnavailable, file_provider
+from tillhouse.sources.providers import RetryPolicy, SourceUnavailable, bulk_sales_provider, crm_provider, file_provider
 from tillhouse.sources.till_csv import DIALECT, EXPORT_SCHEMA, read_export_folder
 from tillhouse.storage.outcomes import REJECTED
-from tillhouse.warehouse.checkpoints import save_checkpoints
 
 
 def write_files(folder, **bodies):
@@ -82,6 +85,15 @@ def test_exports_come_back_as_written_if_newer_than_the_checkpoint(spark, wareho
     assert rows_of(deltas.sales_export_delta(warehouse, folder), "seq", "payment_method") == [(1, method)]
 
 
+def test_one_large_export_is_shared_by_many_tasks(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "10k")
+    lines = [f"T{number},2025-05-02,S1,P1,,1,2.50,0,,cash,2025-05-02" for number in range(1000)]
+    folder = write_files(tmp_path / "bulk", sales="\n".join([",".join(SALES_FEED.cells), *lines]))
+    records = bulk_sales_provider(spark, folder)(None)
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+    assert clean(records, SALES).count() == len(lines)
+
+
 def test_a_source_without_times_is_taken_whole(spark):
     records = local_rows(spark, [{"sale_id": "T1"}], {"sale_id": "string"})
     assert changed_since(records, SALES_FEED, datetime(2025, 5, 1)).count() == 1
@@ -101,11 +113,16 @@ def test_impossible_pages_are_refused(spark, awkward_dir, limit, offset):
         deltas.page_inventory_feed(spark, awkward_dir, limit=limit, offset=offset)
 
 
-@pytest.mark.parametrize("split_at", [[], [datetime(2025, 4, 2), datetime(2025, 3, 31, 22), datetime(2025, 4, 2)]])
-def test_every_crm_row_is_read_by_exactly_one_connection(spark, awkward_dir, split_at):
+@pytest.mark.parametrize("checkpoint", [None, datetime(2025, 3, 1), datetime(2025, 4, 20)])
+def test_every_crm_row_is_read_by_exactly_one_connection(spark, awkward_dir, monkeypatch, checkpoint):
     table = read_feed(spark, awkward_dir, CUSTOMER_FEED)
-    read = [row for condition in time_ranges(split_at) for row in rows_of(table.where(condition), "id")]
-    assert sorted(read) == rows_of(table, "id")
+
+    def stand_in_for_the_database(reader, url, name, predicates, properties):
+        return union_all(table.where(condition) for condition in predicates).withColumn("unwanted", F.lit(1))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in_for_the_database)
+    monkeypatch.setattr("tillhouse.sources.providers.utc_now", lambda: datetime(2025, 4, 30, 22))
+    assert rows_of(crm_provider(spark, "jdbc:made-up", "customers")(checkpoint)) == rows_of(table)
 
 
 def test_a_failing_read_is_tried_three_times_with_doubling_pauses(monkeypatch):

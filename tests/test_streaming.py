@@ -68,4 +68,5 @@ def test_split_out_of_order_and_stopped_halfway_through_a_batch(spark, awkward_d
         patch.setattr(Draft, "publish", stop_after_first_table_of_second_batch)
         start()
     deliver(awkward_dir, live_dir, 2)
+    monkeypatch.setattr("tillhouse.streaming.batches.MOST_FOLDERS", 2)  # compacts after the last batch
     assert_final_result(stream, start(), awkward_dir)

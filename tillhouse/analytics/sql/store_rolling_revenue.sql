@@ -7,7 +7,8 @@ WITH calendar AS (
     FROM calendar LEFT JOIN ({{ store_days }}) USING (store_id, sale_date)
 ), totals AS (
     SELECT *,
-           CAST(sum(revenue) OVER (PARTITION BY store_id ORDER BY day ROWS 6 PRECEDING) AS DECIMAL(22, 2)) AS revenue_7d,
+           CAST(sum(revenue) OVER (PARTITION BY store_id ORDER BY day ROWS 6 PRECEDING) AS DECIMAL(22, 2))
+               AS revenue_7d,
            CAST(sum(revenue) OVER (PARTITION BY store_id ORDER BY day ROWS 27 PRECEDING) AS DECIMAL(22, 2))
                AS revenue_28d
     FROM days

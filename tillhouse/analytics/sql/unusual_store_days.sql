@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT *, median(CAST(revenue AS DECIMAL(24, 4))) OVER (PARTITION BY store_id, dayofweek(sale_date)) AS median_revenue
+    SELECT *,
+           median(CAST(revenue AS DECIMAL(24, 4))) OVER (PARTITION BY store_id, dayofweek(sale_date)) AS median_revenue
     FROM ({{ store_days }})
 )
 SELECT *,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Staged:
     rules: Rules
     draft: Draft
     counters: dict[str, int]  # extracted, valid, duplicates and dropped
+    metrics: dict[str, int | Decimal]  # the source's own figures
 
     def read(self) -> DataFrame:
         return self.draft.read().drop("loaded_at")
@@ -41,13 +42,10 @@ class Staged:
         """The greatest ``updated_at`` among the cleaned rows: the source's next checkpoint."""
         return self.draft.measures["newest"]
 
-    @property
-    def metrics(self) -> dict[str, Any]:
-        return {name: self.draft.measures[name] for name in self.rules.metrics()}
-
     def publish(self) -> Staged:
-        self.draft.publish(counters=self.counters)
-        log.info("Staged %s: %s", self.rules.feed.name, self.counters)
+        metrics = {name: str(value) for name, value in self.metrics.items()}
+        self.draft.publish(counters=self.counters, metrics=metrics)
+        log.info("Staged %s: %s", self.rules.feed.name, self.counters | metrics)
         return self
 
 
@@ -55,8 +53,9 @@ def stage(warehouse: Warehouse, records: DataFrame, rules: Rules) -> Staged:
     """Clean records into the next version of their staging table, in one pass that also yields all counters."""
     assessed, counted = measured(assess_latest(records, rules), **counters())
     cleaned = assessed.where(IS_VALID).withColumn("loaded_at", time_literal(utc_now()))
-    draft = warehouse.table(rules.staging).draft(cleaned, newest=F.max("updated_at"), **rules.metrics())
-    return Staged(rules, draft, counted.get)
+    metrics = rules.metrics()
+    draft = warehouse.table(rules.staging).draft(cleaned, newest=F.max("updated_at"), **metrics)
+    return Staged(rules, draft, counted.get, {name: draft.measures[name] for name in metrics})
 
 
 def stage_feed(warehouse: Warehouse, data_dir: str, rules: Rules) -> Staged:

@@ -7,7 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +15,12 @@ from tillhouse.dates import utc_now
 from tillhouse.marts import refresh
 from tillhouse.plans.load_run import INCREMENTAL, RUN_TYPES, Loader
 from tillhouse.session import build_session
-from tillhouse.sources import providers
-from tillhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, SALES_FEED
+from tillhouse.sources import checkpoints, providers
+from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED
 from tillhouse.storage.tables import Warehouse
 from tillhouse.streaming import empty_shelves, live_totals, stock, upserts
 from tillhouse.streaming.batches import Trigger
-from tillhouse.warehouse import checkpoints, run_log
-from tillhouse.warehouse.schema import LOAD_RUNS
+from tillhouse.warehouse import run_log
 
 FILE_OPTIONS = {"sales_files": SALES_FEED, "product_files": PRODUCT_FEED, "inventory_files": INVENTORY_FEED}
 STREAMS = {
@@ -35,8 +34,7 @@ STREAMS = {
 }
 
 
-def run(warehouse: Warehouse, options: Namespace) -> None:
-    """Load the four sources, rebuild the marts, and print the run's record as JSON."""
+def choose_providers(warehouse: Warehouse, options: Namespace) -> dict[str, providers.Provider]:
     if options.landed:
         sources = providers.landed_providers(warehouse, options.data_dir)
     else:
@@ -44,13 +42,24 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
     for option, feed in FILE_OPTIONS.items():
         if path := getattr(options, option):
             sources[feed.name] = providers.file_provider(warehouse, path, feed)
-    report = Loader(warehouse, sources).run(options.date, options.type)
-    print(json.dumps(asdict(report.record), default=str))
+    if options.bulk_sales:
+        sources[SALES_FEED.name] = providers.bulk_sales_provider(warehouse.spark, options.bulk_sales)
+    if options.crm:
+        sources[CUSTOMER_FEED.name] = providers.crm_provider(warehouse.spark, *options.crm)
+    return sources
+
+
+def run(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the four sources, rebuild the marts, and print the run's record and the sources' figures as JSON."""
+    loader = Loader(warehouse, choose_providers(warehouse, options), look_back=timedelta(hours=options.look_back_hours))
+    report = loader.run(options.date, options.type)
+    figures = {name: value for load in report.sources for name, value in load.staged.metrics.items()}
+    print(json.dumps(asdict(report.record) | figures, default=str))
 
 
 def history(warehouse: Warehouse, options: Namespace) -> None:
     """Show the most recent runs."""
-    runs = run_log.recent_runs(warehouse.read(LOAD_RUNS), options.limit)
+    runs = run_log.recent_runs(warehouse.read(run_log.LOAD_RUNS), options.limit)
     _show(runs.drop("error_message", "source_metrics"), options.limit)
 
 
@@ -104,6 +113,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--landed", action="store_true", help="read the table of landed files instead of the feeds")
     for option, feed in FILE_OPTIONS.items():
         command.add_argument(f"--{option.replace('_', '-')}", metavar="PATH", help=f"read {feed.name} from these files")
+    command.add_argument("--bulk-sales", metavar="PATH", help="read sales from large CSV files with the usual header")
+    command.add_argument("--crm", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read customers from a database")
+    command.add_argument("--look-back-hours", type=float, default=0, help="also take records this late")
 
     add(history).add_argument("--limit", type=int, default=run_log.DEFAULT_HISTORY)
     add(reset_checkpoints)

@@ -1 +1 @@
-"""Models learned from the star schema. Those that predict are trained on one part of the data and tested on the rest."""
+"""Models learned from the star schema. Those that predict are tested on data that they have not seen."""

@@ -16,9 +16,9 @@ from tillhouse.concurrency import concurrent_jobs
 from tillhouse.frames import as_schema, local_rows
 from tillhouse.functions.money import MONEY, total
 from tillhouse.functions.times import TIME, month_of, time_literal
+from tillhouse.sources.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import SALES_FEED, read_feed
 from tillhouse.storage.tables import Partitioning, StoredTable, Table, Warehouse
-from tillhouse.warehouse.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.warehouse.loads import draft_sales
 from tillhouse.warehouse.schema import FCT_SALES
 

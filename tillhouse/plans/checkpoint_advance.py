@@ -1,8 +1,7 @@
-"""Each source's checkpoint: the time of the newest valid row loaded. An incremental run takes only later rows."""
+"""Bringing the checkpoints in line with tables that were loaded one by one, outside a load run."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning.rules import ALL_RULES, Rules
 from tillhouse.cleaning.steps import clean
 from tillhouse.concurrency import map_concurrently
-from tillhouse.dates import utc_now
-from tillhouse.frames import no_rows, union_all
+from tillhouse.frames import union_all
+from tillhouse.sources.checkpoints import LOAD_STATE, read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import FEEDS, Feed, changed_since, read_feed
 from tillhouse.storage.tables import Warehouse
-from tillhouse.warehouse.merge import put_control_rows
-from tillhouse.warehouse.schema import LOAD_STATE
-
-
-def read_checkpoints(warehouse: Warehouse) -> dict[str, datetime | None]:
-    """The stored checkpoints of the four sources, by name."""
-    rows = warehouse.read(LOAD_STATE).where(F.col("source_name").isin([feed.name for feed in FEEDS])).collect()
-    return {row.source_name: row.last_extracted_at for row in rows}
-
-
-def save_checkpoints(warehouse: Warehouse, checkpoints: Mapping[str, datetime | None]) -> None:
-    """Store checkpoints with the time of saving, even if they move backwards. None leaves the stored one as it is."""
-    rows = [
-        {"source_name": name, "last_extracted_at": time, "updated_at": utc_now()}
-        for name, time in checkpoints.items()
-        if time is not None
-    ]
-    if rows:
-        put_control_rows(warehouse.table(LOAD_STATE), rows)
-
-
-def reset_checkpoints(warehouse: Warehouse) -> None:
-    """Empty the checkpoint table, so that the next incremental run reads everything."""
-    warehouse.replace(LOAD_STATE, no_rows(warehouse.spark, LOAD_STATE.schema))
 
 
 def advance_checkpoints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
-from datetime import date, datetime
-from typing import Any
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +22,15 @@ from tillhouse.dates import FEED_RUN_DATE, LANDED_RUN_DATE
 from tillhouse.frames import local_rows, union_all
 from tillhouse.functions.times import TIME
 from tillhouse.marts.refresh import mart_totals, refresh_marts
+from tillhouse.sources.checkpoints import LOAD_STATE, read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import changed_since
 from tillhouse.sources.providers import Provider, RetryPolicy, landed_providers, table_providers
 from tillhouse.storage.tables import Draft, Warehouse
 from tillhouse.warehouse import loads
-from tillhouse.warehouse.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.warehouse.control_totals import control_total
 from tillhouse.warehouse.merge import Merge
 from tillhouse.warehouse.run_log import RunRecord, recorded_run
-from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS, LOAD_STATE
+from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 FULL, INCREMENTAL = RUN_TYPES = ("FULL", "INCREMENTAL")
 CONTROL_COLUMNS = {
@@ -63,10 +62,9 @@ class SourceLoad:
         return self.staged.rules.feed.name
 
     @property
-    def metrics(self) -> dict[str, Any]:
+    def row_counts(self) -> dict[str, int]:
         counters, merged = self.staged.counters, self.merge.inserted + self.merge.updated
-        flow = {"input": counters["extracted"], "staged": self.staged.size, "merged": merged}
-        return counters | flow | self.staged.metrics
+        return counters | {"input": counters["extracted"], "staged": self.staged.size, "merged": merged}
 
     def control_total(self) -> DataFrame:
         return control_total(self.name, self.merge.read(), CONTROL_COLUMNS.get(self.merge.draft.table.name))
@@ -95,8 +93,14 @@ class Loader:
     warehouse: Warehouse
     providers: Mapping[str, Provider]
     retry: RetryPolicy = RetryPolicy()
+    look_back: timedelta = timedelta()  # how far before its checkpoint an upserted source is read, for late records
     after_merge: Callable[[str], None] | None = None  # gets the source's name; an error keeps its checkpoint back
 
+    def __post_init__(self) -> None:
+        names = [rules.feed.name for rules in ALL_RULES]
+        if set(self.providers) != set(names):
+            raise ValueError(f"A load needs providers for exactly these sources: {', '.join(names)}.")
+
     def run(self, run_date: date, run_type: str = INCREMENTAL) -> RunReport:
         """Load what changed since each checkpoint, or everything if ``run_type`` is FULL, and rebuild the marts.
 
@@ -108,17 +112,25 @@ class Loader:
         with recorded_run(self.warehouse, run_type) as record:
             self._recover_snapshot_checkpoint()
             checkpoints = read_checkpoints(self.warehouse)
+            since = self._extraction_starts(checkpoints) if run_type == INCREMENTAL else {}
             with concurrent_jobs(self.warehouse.spark) as submit:
-                pending = self._start_drafts(submit, run_date, checkpoints if run_type == INCREMENTAL else {})
+                pending = self._start_drafts(submit, run_date, since)
                 sources = [self._publish(load, checkpoints) for load in pending]
             marts = refresh_marts(self.warehouse, run_date)
             record.set_metrics(
-                {load.name: load.metrics for load in sources},
+                {load.name: load.row_counts for load in sources},
                 {name: stored.measures["rows"] for name, stored in marts.items()},
             )
         return RunReport(self.warehouse.spark, record, sources, marts)
 
-    def _start_drafts(self, submit: Submit, run_date: date, since: Mapping[str, datetime | None]) -> list[PendingLoad]:
+    def _extraction_starts(self, checkpoints: Mapping[str, datetime | None]) -> dict[str, datetime]:
+        """Stock counts get no look-back, since those that were read before would be appended again."""
+        known = {name: time for name, time in checkpoints.items() if time is not None}
+        return {name: time if name == INVENTORY.feed.name else time - self.look_back for name, time in known.items()}
+
+    def _start_drafts(self, submit: Submit, run_date: date, since: Mapping[str, datetime]) -> list[PendingLoad]:
+        """Start all jobs at once; each waits for the jobs among its arguments. The result is in load order."""
+
         def merge(draft: Callable[..., Merge], staged: Staged, *arguments: object) -> Merge:
             return draft(self.warehouse, staged.read(), staged.size, *arguments)
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.operators.ordered import first_rows
 from tillhouse.plans.load_run import FULL, feed_loader
+from tillhouse.sources.checkpoints import reset_checkpoints
 from tillhouse.sources.feeds import INVENTORY_FEED, SALES_FEED
 from tillhouse.sources.providers import RetryPolicy, SourceUnavailable
-from tillhouse.warehouse.checkpoints import reset_checkpoints
-from tillhouse.warehouse.schema import LOAD_RUNS
+from tillhouse.warehouse.run_log import LOAD_RUNS
 
 
 class PlannedStop(RuntimeError):

@@ -4,7 +4,9 @@ WITH fields (source_name, field) AS (
         'payment_method', 'updated_at'
     ])
     UNION ALL
-    SELECT 'products_json', unnest(['product_id', 'product_name', 'category', 'cost_price', 'retail_price', 'updated_at'])
+    SELECT 'products_json', unnest([
+        'product_id', 'product_name', 'category', 'cost_price', 'retail_price', 'updated_at'
+    ])
     UNION ALL
     SELECT 'customers_postgres', unnest(['id', 'first_name', 'last_name', 'created_at', 'updated_at'])
     UNION ALL

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, total_amount - round(quantity * CAST(unit_price AS DECIMAL(22, 2)) * (1 - coalesce(discount, 0)), 2) AS gap
+    SELECT *,
+           total_amount - round(quantity * CAST(unit_price AS DECIMAL(22, 2)) * (1 - coalesce(discount, 0)), 2) AS gap
     FROM fct_sales
 )
 SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import CUSTOMER_FEED
 
+SPLIT_MONTHS = 36  # rows that have not changed for longer share one connection
+
 
 def read_crm_table(
     spark: SparkSession, url: str, table: str, properties: Mapping[str, str], split_at: Sequence[datetime] = ()
@@ -23,6 +25,12 @@ def read_crm_table(
     return rows.select(*CUSTOMER_FEED.cells)
 
 
+def monthly_splits(checkpoint: datetime | None, now: datetime) -> list[datetime]:
+    """Borders 30 days apart, back to the checkpoint."""
+    borders = (now - timedelta(days=30 * months) for months in range(1, SPLIT_MONTHS + 1))
+    return [border for border in borders if checkpoint is None or border > checkpoint]
+
+
 def time_ranges(split_at: Sequence[datetime]) -> list[str]:
     """Conditions on ``updated_at`` of which every row, even one without a time, meets exactly one."""
     borders = [f"TIMESTAMP '{time.isoformat(sep=' ')}'" for time in sorted(set(split_at))]

@@ -11,10 +11,10 @@ from tillhouse.dates import STOCK_CHECKPOINT, utc_now
 from tillhouse.frames import union_all
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.ordered import OrderedRows
+from tillhouse.sources.checkpoints import read_checkpoints
 from tillhouse.sources.feeds import CUSTOMER_FEED, FEEDS, INVENTORY_FEED, SALES_FEED, Feed, changed_since, read_feed
 from tillhouse.sources.till_csv import read_export_folder
 from tillhouse.storage.tables import Warehouse
-from tillhouse.warehouse.checkpoints import read_checkpoints
 
 LARGEST_PAGE = 2000
 DEEP_OFFSET = 10_000  # up to here each task passes on only its first rows; beyond, all matches are numbered in parallel

@@ -7,7 +7,7 @@ to fetch less; the run applies it again anyway. A run takes one provider per sou
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from time import sleep
@@ -16,10 +16,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.dates import utc_now
+from tillhouse.sources.crm import monthly_splits, read_crm_table
 from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, read_feed
 from tillhouse.sources.json_documents import unpack_inventory_pages, unpack_product_files
 from tillhouse.sources.landed import files_at, landed_files, store_unpacked
-from tillhouse.sources.till_csv import unpack_sales_files
+from tillhouse.sources.till_csv import read_export_folder, unpack_sales_files
 from tillhouse.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,10 +42,24 @@ def table_provider(spark: SparkSession, data_dir: str, feed: Feed) -> Provider:
 
 
 def file_provider(warehouse: Warehouse, path: str, feed: Feed) -> Provider:
-    """The source's CSV or JSON files at a path, which may be a file, a folder or a pattern."""
+    """The source's CSV or JSON files at a path, which may be a file, a folder or a pattern. Each is read whole."""
     return lambda checkpoint: _unpacked_records(warehouse, feed, files_at(warehouse.spark, path))
 
 
+def bulk_sales_provider(spark: SparkSession, path: str) -> Provider:
+    """Sales from CSV files that are too large to be read whole. They must have the usual header and a line per sale."""
+    return lambda checkpoint: read_export_folder(spark, path, SALES_FEED.cells, splittable=True)
+
+
+def crm_provider(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> Provider:
+    """Customers from the CRM's database, with a connection for every month of changes."""
+
+    def records(checkpoint: datetime | None) -> DataFrame:
+        return read_crm_table(spark, url, table, properties or {}, monthly_splits(checkpoint, utc_now()))
+
+    return records
+
+
 def landed_provider(warehouse: Warehouse, data_dir: str, feed: Feed) -> Provider:
     """The source's files in the table of landed files in ``data_dir``."""
     return lambda checkpoint: _unpacked_records(warehouse, feed, landed_files(warehouse.spark, data_dir, feed))

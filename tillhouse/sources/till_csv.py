@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import ddl, no_rows
+from tillhouse.frames import Schema, ddl, no_rows
 from tillhouse.functions.text import null_if_empty
 from tillhouse.sources.feeds import SALES_FEED
 from tillhouse.sources.landed import landed_files, store_unpacked
@@ -27,14 +27,18 @@ CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 LINE = rf"(?!\r?\n|\z|\A\x{{FEFF}}){CELL}(?:,{CELL})*+"  # skips empty lines and a byte-order mark
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Exports that all have the header ``EXPORT_SCHEMA``, of any size; none if the folder is missing.
+def read_export_folder(
+    spark: SparkSession, folder: str, schema: Schema = EXPORT_SCHEMA, splittable: bool = False
+) -> DataFrame:
+    """Exports of any size that all have the header ``schema``; none if the folder is missing.
 
-    Another header is an error rather than a silent mix-up of columns. Use ``unpack_sales_files`` for such files.
+    Another header is an error rather than a silent mix-up of columns; use ``unpack_sales_files`` for such files.
+    ``splittable`` promises that no cell holds a line break, so that many tasks can share one file.
     """
     if not Location(spark, folder).exists():
-        return no_rows(spark, EXPORT_SCHEMA)
-    return spark.read.schema(ddl(EXPORT_SCHEMA)).options(**DIALECT, enforceSchema=False).csv(folder)
+        return no_rows(spark, schema)
+    options = DIALECT | {"multiLine": not splittable, "enforceSchema": False}
+    return spark.read.schema(ddl(schema)).options(**options).csv(folder)
 
 
 def unpack_sales_files(files: DataFrame) -> DataFrame:

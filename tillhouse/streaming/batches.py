@@ -14,6 +14,7 @@ from tillhouse.sources.feeds import Feed
 from tillhouse.storage.tables import Draft, StoredTable, Warehouse
 
 VERSION_ORDER = ["updated_at", "seq"]
+MOST_FOLDERS = 100  # per partition
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,15 @@ class Batch:
         for as long as any result is still missing.
         """
         note = f"batch_of_{self.stream}"
-        for draft in drafts:
-            if draft.notes.get(note) != self.token:
-                draft.publish(**{note: self.token})
+        published = [draft.publish(**{note: self.token}) for draft in drafts if draft.notes.get(note) != self.token]
+        for table in published:
+            _compact(table)
+
+
+def _compact(table: StoredTable) -> None:
+    """Every batch adds a folder to the partitions that it touches. Rewrite those that have gathered too many."""
+    if crowded := [name for name, folders in table.version.folders.items() if len(folders) > MOST_FOLDERS]:
+        table.draft(table.read(crowded), replacing=crowded).publish()
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, trigger: Trigger) -> DataFrame:

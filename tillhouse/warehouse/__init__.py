@@ -1 +1 @@
-"""The star schema, merging staged rows into it, and the control tables that record how far loading has come."""
+"""The star schema, merging staged rows into it, and the log of load runs."""

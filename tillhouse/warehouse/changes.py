@@ -11,10 +11,10 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.frames import union_all
 from tillhouse.functions.columns import failed_names, is_true
 from tillhouse.functions.times import time_literal
+from tillhouse.sources.checkpoints import read_checkpoints
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import StoredTable, Table, Warehouse
-from tillhouse.warehouse.checkpoints import read_checkpoints
 from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 SALES_CHANGE_LOG = Table("sales_change_log")

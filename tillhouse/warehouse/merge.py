@@ -8,13 +8,13 @@ gains rows keeps its files.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import as_schema, local_rows
+from tillhouse.frames import as_schema
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.tables import OPENING, Draft, StoredTable
@@ -107,13 +107,6 @@ def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by:
     return _merge(draft, draft.measures["rows"], 0, above)
 
 
-def put_control_rows(target: StoredTable, rows: Sequence[Mapping[str, object]]) -> None:
-    """Insert or replace rows of a control table, which has one row per source or per run and fits in one file."""
-    (key,) = target.table.key
-    others = target.read().where(~F.col(key).isin([row[key] for row in rows]))
-    target.draft(others.union(local_rows(target.spark, rows, target.table.schema)).coalesce(1)).publish()
-
-
 def _match(target: StoredTable, incoming: DataFrame, preserved: Sequence[str], guard: Guard | None) -> DataFrame:
     stored, key = target.read_located(), list(target.table.key)
     return stored.join(incoming, key).select(

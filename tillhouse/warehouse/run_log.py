@@ -8,9 +8,8 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
-from typing import Any
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +19,29 @@ from tillhouse.frames import ddl
 from tillhouse.functions.columns import or_default
 from tillhouse.functions.documents import json_integer, part, with_document
 from tillhouse.functions.money import percent
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import TIME, month_of
 from tillhouse.operators.ordered import first_rows
-from tillhouse.storage.tables import Warehouse, read_tables
-from tillhouse.warehouse.merge import put_control_rows
-from tillhouse.warehouse.schema import LOAD_RUNS
+from tillhouse.storage.control import put_control_rows
+from tillhouse.storage.tables import Table, Warehouse, read_tables
 
 log = logging.getLogger(__name__)
 
+LOAD_RUNS = Table(
+    "load_runs",
+    {
+        "run_id": "string",
+        "run_type": "string",
+        "status": "string",
+        "started_at": TIME,
+        "finished_at": TIME,
+        "duration_seconds": "decimal(8,2)",
+        "rows_extracted": "bigint",
+        "rows_loaded": "bigint",
+        "error_message": "string",
+        "source_metrics": "string",
+    },
+    key=("run_id",),
+)
 DEFAULT_HISTORY = 20
 LONGEST_HISTORY = 10_000
 TRACKED_COUNTERS = ("extracted", "dropped", "duplicates")
@@ -48,16 +62,17 @@ class RunRecord:
     error_message: str | None = None
     source_metrics: str | None = None
 
-    def set_metrics(self, sources: dict[str, dict[str, Any]], marts: dict[str, int]) -> None:
+    def set_metrics(self, sources: dict[str, dict[str, int]], marts: dict[str, int]) -> None:
         self.rows_extracted = sum(counters["extracted"] for counters in sources.values())
         self.rows_loaded = sum(counters["staged"] for counters in sources.values())
         self.source_metrics = json.dumps({"sources": sources, "marts": marts}, default=float)
 
     def finish(self, status: str, error_message: str | None = None) -> None:
         self.status, self.error_message = status, error_message
-        self.finished_at = max(utc_now(), self.started_at)
-        seconds = Decimal(str((self.finished_at - self.started_at).total_seconds()))
-        self.duration_seconds = seconds.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        hundredth = timedelta(milliseconds=10)
+        elapsed = max((utc_now() - self.started_at) // hundredth, 0)  # even if the clock was set back
+        self.finished_at = self.started_at + elapsed * hundredth
+        self.duration_seconds = Decimal(elapsed).scaleb(-2)
 
 
 @contextmanager

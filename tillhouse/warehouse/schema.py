@@ -1,4 +1,4 @@
-"""The warehouse's tables. Facts refer to dimensions by business id; surrogate keys are for outside consumers."""
+"""The star schema. Facts refer to dimensions by business id; surrogate keys are for outside consumers."""
 
 from tillhouse.functions.money import MONEY, PRICE
 from tillhouse.functions.times import TIME, month_of
@@ -91,26 +91,3 @@ FCT_SNAPSHOTS = Table(
     surrogate_key="snapshot_key",
     partitioning=Partitioning("run_date", "snapshot_date"),
 )
-
-LOAD_STATE = Table(
-    "load_state",
-    {"source_name": "string", "last_extracted_at": TIME, "updated_at": TIME},
-    key=("source_name",),
-)
-
-LOAD_RUNS = Table(
-    "load_runs",
-    {
-        "run_id": "string",
-        "run_type": "string",
-        "status": "string",
-        "started_at": TIME,
-        "finished_at": TIME,
-        "duration_seconds": "decimal(8,2)",
-        "rows_extracted": "bigint",
-        "rows_loaded": "bigint",
-        "error_message": "string",
-        "source_metrics": "string",
-    },
-    key=("run_id",),
-)

@@ -23,8 +23,7 @@ log = logging.getLogger(__name__)
 
 Guard = Callable[[DataFrame, DataFrame], Column]  # given the stored and the incoming rows: may the one be replaced?
 
-BROADCAST_BYTES = 64 * 2**20  # matched keys up to this size are sent to every task, so no stored row is shuffled
-BYTES_PER_MATCH = 48  # besides the key itself
+FEW_MATCHES = 1_000_000  # a file of this many keys is small enough for Spark to choose a broadcast join
 
 
 @dataclass(frozen=True)
@@ -71,32 +70,28 @@ def draft_upsert(
         _match(target, incoming, preserved, guard),
         matched=F.count("*"),
         replaced=F.count_if(is_replaced),
-        size_bytes=F.sum(F.octet_length(F.concat(*key)) + BYTES_PER_MATCH),
         partitions=F.collect_set(F.when(is_replaced, F.col("partition"))),
     )
-    is_small = (found["size_bytes"] or 0) <= BROADCAST_BYTES
-    if is_small:
-        matches = F.broadcast(matches)
+    inserted, above = size - found["matched"], _highest_key(target)
 
-    above = _highest_key(target)
     admitted = incoming.join(matches, key, "left").where("is_replaced IS NOT FALSE")
-    if size > found["matched"]:
+    if inserted:
         keyed = with_surrogate_keys(admitted, table.surrogate_key, key, above, size)
-        values = {name: F.when(is_replaced, F.col(f"stored_{name}")).otherwise(F.col(name)) for name in preserved}
     else:
-        keyed, values = admitted, {name: F.col(f"stored_{name}") for name in preserved}
+        keyed = admitted.withColumn(table.surrogate_key, F.lit(None))
+    values = {name: F.when(is_replaced, F.col(f"stored_{name}")).otherwise(F.col(name)) for name in preserved}
     changed = as_schema(keyed.withColumns(values), table.schema)
     untouched = target.read(found["partitions"]).join(matches.where(is_replaced), key, "left_anti")
 
     # Unless they had to be shuffled, the untouched rows are still together by partition and can go straight to disk.
-    stay_together = bool(table.partitioning) and is_small and OPENING not in found["partitions"]
+    stay_together = table.partitioning and found["matched"] <= FEW_MATCHES and OPENING not in found["partitions"]
     draft = target.draft(
         untouched.unionByName(table.partitioning.gather(changed) if stay_together else changed),
         replacing=found["partitions"],
         gather=not stay_together,
         highest_key=F.max(table.surrogate_key),
     )
-    return _merge(draft, size - found["matched"], found["replaced"], above, matches)
+    return _merge(draft, inserted, found["replaced"], above, matches)
 
 
 def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by: Sequence[str]) -> Merge:

@@ -51,7 +51,7 @@ def test_times_are_read_in_the_agreed_forms_only(spark):
 
 def test_numbers_are_read_in_the_agreed_forms_only(spark):
     readable = {"2": 2.0, " +2.0\xa0": 2.0, ".5": 0.5, "5.": 5.0, "-1E1": -10.0, "999999999.99": 999999999.99}
-    unreadable = ["1e9", "-1e9", "1e999", "12,50", "5d", "NaN", "Infinity", "0x1p3", "1\x00", ".", "-", ""]
+    unreadable = ["1e9", "-1e9", "1e999", "12,50", "5d", "NaN", "Infinity", "0x1p3", "1\x00", ".", "1.2.3", "-", ""]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, read_number("x"), expected) == expected
 

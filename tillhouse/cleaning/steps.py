@@ -66,7 +66,7 @@ def counters() -> dict[str, Column]:
 
 def clean(records: DataFrame, rules: Rules) -> DataFrame:
     """One cleaned row per key whose latest version is valid."""
-    return assess_latest(records, rules).where(IS_VALID).select(*rules.schema)
+    return _valid_rows(assess_latest(records, rules)).select(*rules.schema)
 
 
 def assess_each(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
@@ -76,4 +76,9 @@ def assess_each(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -
 
 def clean_each(records: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Every record that is valid by itself, cleaned; versions don't supersede each other."""
-    return assess_each(records, rules, carried).where(IS_VALID).select(*carried, *rules.schema)
+    return _valid_rows(assess_each(records, rules, carried)).select(*carried, *rules.schema)
+
+
+def _valid_rows(assessed: DataFrame) -> DataFrame:
+    """Filters by exploding, as Spark would move a plain filter ahead of the parsing and parse the cells again there."""
+    return assessed.withColumn("kept", F.explode(F.when(F.expr(IS_VALID), F.array(F.lit(True))))).drop("kept")

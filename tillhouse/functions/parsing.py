@@ -6,7 +6,7 @@ Spark's casts are too lenient to be used alone (they accept ``2025``, ``5d`` or
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName
+from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.functions.money import PRICE
 from tillhouse.functions.text import strip
 from tillhouse.functions.times import TIME
@@ -15,24 +15,28 @@ from tillhouse.functions.times import TIME
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z?)?\z"
 # ASCII digits with optional sign, point and exponent
 NUMBER_PATTERN = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+PLAIN_NUMBER_PATTERN = r"^[\d.]++\z"  # quicker, and the cast refuses misplaced points
 NUMBER_LIMIT = 1e9  # anything this large is a barcode typed into the wrong field
 
 
 def read_time(text: ColumnOrName) -> Column:
-    cell = strip(text)
-    return F.when(cell.rlike(TIME_PATTERN), cell.try_cast(TIME))
+    return _matching(text, TIME_PATTERN).try_cast(TIME)
 
 
 def read_date(text: ColumnOrName) -> Column:
     """The day of anything that ``read_time`` can read."""
-    cell = strip(text)
-    return F.when(cell.rlike(TIME_PATTERN), cell.try_cast("date"))
+    return _matching(text, TIME_PATTERN).try_cast("date")
 
 
 def read_number(text: ColumnOrName) -> Column:
-    cell = strip(text)
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(NUMBER_PATTERN) & (F.abs(number) < NUMBER_LIMIT), number)
+    number = _matching(text, NUMBER_PATTERN, PLAIN_NUMBER_PATTERN).try_cast("double")
+    return F.when((number > -NUMBER_LIMIT) & (number < NUMBER_LIMIT), number)
+
+
+def _matching(text: ColumnOrName, pattern: str, usual_pattern: str | None = None) -> Column:
+    """The trimmed cell if it matches. Trying the cell as it is first halves the time, since few need trimming."""
+    cell, trimmed = as_column(text), strip(text)
+    return F.when(cell.rlike(usual_pattern or pattern), cell).when(trimmed.rlike(pattern), trimmed)
 
 
 def as_written(text: ColumnOrName, number: ColumnOrName) -> Column:

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import map_concurrently
 from tillhouse.frames import spread
 from tillhouse.storage.scratch import materialize, measured
 
-# Baskets up to this size are paired where they lie, at most this many partners per row. Larger ones are split.
+# Baskets of up to this many rows are gathered into arrays and paired in place. Larger ones are split over tasks.
 SMALL_BASKET = 100
 
 
@@ -23,35 +22,31 @@ class PairCounts:
 
 
 def count_frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> PairCounts:
-    """``contents`` has a non-null ``basket`` and ``item``; repeated rows count once."""
-    contents = materialize(contents.distinct())
-    is_frequent = F.col("baskets") >= min_baskets
-    is_large = F.col("size") > small_basket
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes, counted = measured(sizes, baskets=F.count("*"), large=F.count_if(is_large))
-    items, large = map_concurrently(
-        contents.sparkSession, materialize, [items.where(is_frequent), sizes.where(is_large)]
+    """``contents`` has a non-null ``basket`` and ``item``; repeated rows count once. It is read up to three times."""
+    is_frequent, is_large = F.col("baskets") >= min_baskets, F.col("count") > small_basket
+    sizes, counted = measured(contents.groupBy("basket").count(), baskets=F.count("*"), large=F.count_if(is_large))
+    large = materialize(sizes.where(is_large).select("basket"))
+    small = materialize(
+        contents.join(large, "basket", "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("items")
     )
-
+    occurrences, small_pairs = small.select(F.explode("items").alias("item")), _pairs_in_small_baskets(small)
     if counted.get["large"]:
-        small_pairs = _pairs_in_small_baskets(contents.join(large, "basket", "left_anti"))
-        in_large = materialize(contents.join(large, "basket").join(items, "item", "left_semi"))
+        in_large = materialize(contents.join(large, "basket", "left_semi").distinct())
+        occurrences = occurrences.union(in_large.select("item"))
         pairs = _count_with_large_baskets(small_pairs, in_large, min_baskets, small_basket)
     else:
-        pairs = _count(_pairs_in_small_baskets(contents))
+        pairs = _count(small_pairs)
+    items = materialize(_count(occurrences).where(is_frequent))
     return PairCounts(pairs.where(is_frequent), items, counted.get["baskets"])
 
 
-def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
+def _pairs_in_small_baskets(baskets: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    return (
-        contents.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-        .select("items", F.posexplode("items").alias("index", "a"))
-        .select("a", F.explode(later_items).alias("b"))
-    )
+    firsts = baskets.select("items", F.posexplode("items").alias("index", "a"))
+    return firsts.select("a", F.explode(later_items).alias("b"))
 
 
 def _count_with_large_baskets(
@@ -63,9 +58,10 @@ def _count_with_large_baskets(
     So those are held back while candidates are counted, and then only looked up for the candidates that turned up.
     """
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    largest = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
+    sized = in_large.join(materialize(in_large.groupBy("basket").agg(F.count("*").alias("size"))), "basket")
+    largest = sized.withColumn("place", place).where(F.col("place") < min_baskets)
     held_back = materialize(largest.select("basket", "item"))
-    large_pairs = _pairs_in_lanes(in_large.join(held_back, ["basket", "item"], "left_anti"), lane_size)
+    large_pairs = _pairs_in_lanes(sized.join(held_back, ["basket", "item"], "left_anti"), lane_size)
     candidates = materialize(_count(small_pairs.union(large_pairs)))
 
     held_by_item = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")))
@@ -90,5 +86,5 @@ def _pairs_in_lanes(contents: DataFrame, lane_size: int) -> DataFrame:
     return paired.where("a < b").select("a", "b")
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
+def _count(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("baskets"))

@@ -25,12 +25,9 @@ def orphans(
         _used_ids(snapshots, FCT_SNAPSHOTS.name, "snapshot_date", ["store_id", "product_id"])
     )
     dimensions = {"store_id": stores, "product_id": products, "customer_id": customers}
-    known = union_all(
-        rows.select(F.lit(name), name, F.lit(True)).toDF("column_name", "missing_id", "is_known")
-        for name, rows in dimensions.items()
-    )
-    # Spark would move an anti join below the aggregation, and so shuffle every fact row.
-    return used.join(known, ["column_name", "missing_id"], "left").where("is_known IS NULL").select(*used.columns)
+    named_id = ["column_name", "missing_id"]
+    known = union_all(rows.select(F.lit(name), name).toDF(*named_id) for name, rows in dimensions.items())
+    return used.join(known, named_id, "left_anti").select(*used.columns)
 
 
 def _used_ids(fact: DataFrame, fact_name: str, day: str, columns: list[str]) -> DataFrame:

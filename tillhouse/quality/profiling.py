@@ -75,24 +75,25 @@ def lateness_by_day(arrivals: DataFrame) -> DataFrame:
     updated_at, received_at = F.col("updated_at"), F.col("received_at")
     day = ["source_name", "received_date"]
     earlier_days = Window.partitionBy("source_name").orderBy("received_date").rowsBetween(Window.unboundedPreceding, -1)
-    records = arrivals.where(updated_at.isNotNull() & received_at.isNotNull()).distinct()
-    records = records.withColumn("received_date", F.to_date(received_at))
+    dated = arrivals.withColumn("received_date", F.to_date(received_at))
     marks = (
-        records.groupBy(*day)
+        dated.groupBy(*day)
         .agg(F.max(F.when(updated_at <= received_at, updated_at)).alias("newest"))
         .select(*day, F.max("newest").over(earlier_days).alias("mark"))
     )
     longest_lag = F.max(received_at - updated_at).cast("decimal(20,6)")
     return (
-        records.join(F.broadcast(marks), day, "left")  # one short row per source and calendar day
+        dated.distinct()
+        .join(F.broadcast(marks), day, "left")  # one short row per source and calendar day
         .groupBy(*day)
         .agg(
-            F.count("*").alias("records"),
+            F.count(updated_at).alias("records"),
             F.count_if(is_late()).alias("over_one_day"),
             F.count_if(received_at < updated_at).alias("ahead_of_clock"),
             F.floor(longest_lag).cast("bigint").alias("max_lag_seconds"),
             F.count_if(updated_at <= F.col("mark")).alias("behind_earlier_days"),
         )
+        .where("records > 0")
     )
 
 

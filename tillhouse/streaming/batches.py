@@ -102,6 +102,4 @@ def stored_alongside(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def unseen(rows: DataFrame, table: StoredTable, identity: list[str]) -> DataFrame:
     """One of each of the rows that the table doesn't hold yet."""
-    seen = stored_alongside(table, rows).select(*identity, F.lit(True).alias("is_seen"))
-    # Spark would move an anti join below ``distinct``, and so send all copies of a record to one join key.
-    return rows.distinct().join(seen, identity, "left").where("is_seen IS NULL").drop("is_seen")
+    return rows.distinct().join(stored_alongside(table, rows), identity, "left_anti")

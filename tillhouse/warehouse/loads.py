@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES
 from tillhouse.cleaning.staging import stage_feed
-from tillhouse.concurrency import concurrent_jobs, map_concurrently
+from tillhouse.cleaning.steps import clean
+from tillhouse.concurrency import concurrent_jobs
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.frames import union_all
+from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.tables import StoredTable, Warehouse
 from tillhouse.warehouse.costing import with_current_costs, with_margins
 from tillhouse.warehouse.labels import stand_in_store_name
@@ -112,5 +114,5 @@ def load_inventory_snapshots(
 def load_stores_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add stores first seen in cleaned sales or stock counts, leaving known stores alone. ``is_new`` marks them."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    cleaned = map_concurrently(spark, lambda rules: stage_feed(warehouse, data_dir, rules).read(), [SALES, INVENTORY])
+    cleaned = (clean(read_feed(spark, data_dir, rules.feed), rules) for rules in (SALES, INVENTORY))
     return draft_stores(warehouse.table(DIM_STORES), *cleaned).publish().read_with_is_new()

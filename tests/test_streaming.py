@@ -55,9 +55,10 @@ def test_split_out_of_order_and_stopped_halfway_through_a_batch(spark, awkward_d
     publish = Draft.publish
 
     def stop_after_first_table_of_second_batch(draft, **notes):
-        publish(draft, **notes)
-        if draft.version.number == 2:
+        published = publish(draft, **notes)
+        if published.version.number == 2:
             raise OSError("made-up loss of the application")
+        return published
 
     def start():
         return stream(spark, str(live_dir), str(tmp_path / "warehouse"), Trigger(files_per_batch=1))

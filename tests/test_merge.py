@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tillhouse.cleaning.rules import SALES
 from tillhouse.frames import local_rows
+from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
 from tillhouse.storage.tables import Table
 from tillhouse.warehouse import merge
-from tillhouse.warehouse.layout import sales_since
 from tillhouse.warehouse.loads import draft_sales, only_if_newer
 from tillhouse.warehouse.prices import restate_costs
 from tillhouse.warehouse.schema import FCT_SALES
@@ -74,10 +74,12 @@ def test_fallback_costs_are_restated_once_the_product_is_known(spark, warehouse)
     assert restate_costs(warehouse.table(FCT_SALES), products).isEmpty()
 
 
-def test_recent_sales_are_read_without_the_earlier_months(warehouse):
-    recent = sales_since(load(warehouse, a=1, b=2, c=3).draft, date(2025, 2, 16))
-    assert rows_of(recent, "sale_id") == [("c",)]
-    assert not any("2025-01" in file for file in recent.inputFiles())
+def test_some_days_are_read_without_the_other_months(warehouse):
+    fact = load(warehouse, a=1, b=2, c=3).draft
+    days = [(day - DAY_ZERO).days + 1 for day in (date(2025, 2, 15), date(2025, 3, 14), date.max)]
+    for wanted in (read_since(fact, date(2025, 2, 16)), read_days(fact, days)):
+        assert rows_of(wanted, "sale_id") == [("c",)]
+        assert not any("2025-01" in file for file in wanted.inputFiles())
 
 
 def test_rows_of_a_repeated_task_are_stored_and_counted_once(spark, warehouse):

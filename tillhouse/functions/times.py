@@ -19,6 +19,11 @@ def time_literal(time: datetime | None) -> Column:
     return F.lit(time.isoformat() if time else None).cast(TIME)
 
 
+def day_number(day: ColumnOrName) -> Column:
+    """The day of a date or time, counted from 1 January 1970."""
+    return F.unix_date(as_column(day).cast("date"))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the calendar month of a date or time."""
     return F.trunc(as_column(day).cast("date"), "month")

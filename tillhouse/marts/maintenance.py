@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
 from tillhouse.cleaning.staging import stage_feed
 from tillhouse.concurrency import concurrent_jobs
+from tillhouse.functions.times import day_number
 from tillhouse.marts.daily import daily_sales, day_totals, with_trends
 from tillhouse.marts.refresh import DAILY_SALES, mart_rows, store_mart
+from tillhouse.storage.monthly import distinct_days, read_days
 from tillhouse.storage.tables import StoredTable, Warehouse
-from tillhouse.warehouse.layout import is_on, sales_on
 from tillhouse.warehouse.loads import draft_sales
 from tillhouse.warehouse.schema import FCT_SALES
 
 
-def touched_days(stored: DataFrame, incoming: DataFrame, matches: DataFrame) -> list[date]:
+def touched_days(stored: DataFrame, incoming: DataFrame, matches: DataFrame) -> list[int]:
     """The days that a merge changes: where the incoming sales go, and where the stored ``matches`` lay."""
-    left = stored.join(matches, "sale_id", "left_semi").select("sale_date")
-    return [row.sale_date for row in left.union(incoming.select("sale_date")).distinct().collect()]
+    replaced = stored.join(matches, "sale_id", "left_semi")
+    return distinct_days(replaced.select("sale_date").union(incoming.select("sale_date")), "sale_date")
 
 
-def recount_days(mart: DataFrame, fact: StoredTable, days: Collection[date]) -> DataFrame:
+def recount_days(mart: DataFrame, fact: StoredTable, days: list[int]) -> DataFrame:
     """The daily mart after the sales of ``days`` have changed. Only those days are read from the fact.
 
     They are counted afresh because distinct customers can't be subtracted; a day without sales thereby disappears.
     """
-    recounted = day_totals(sales_on(fact, days))
-    return with_trends(mart.where(~is_on(days)).select(*recounted.columns).union(recounted))
+    recounted = day_totals(read_days(fact, days))
+    unchanged = mart.where(~day_number("sale_date").isin(days)).select(*recounted.columns)
+    return with_trends(unchanged.union(recounted))
 
 
 def mark_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from tillhouse.marts.inventory import inventory_balance, rate_period_start
 from tillhouse.marts.products import product_sales, product_totals, top_products
 from tillhouse.marts.stores import average_check, store_sales
 from tillhouse.operators.ordered import first_rows
+from tillhouse.storage.monthly import read_since
 from tillhouse.storage.tables import Draft, StoredTable, Table, Warehouse
 from tillhouse.warehouse.control_totals import control_total
-from tillhouse.warehouse.layout import sales_since
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
 # Rows served at a time
@@ -61,7 +61,7 @@ class Mart:
 
 
 def _inventory_balance(inputs: MartInputs) -> DataFrame:
-    recent_sales = sales_since(inputs.fact, rate_period_start(inputs.as_of))
+    recent_sales = read_since(inputs.fact, rate_period_start(inputs.as_of))
     snapshots, products, stores = map(inputs.read, (FCT_SNAPSHOTS, DIM_PRODUCTS, DIM_STORES))
     return inventory_balance(recent_sales, snapshots, products, stores, inputs.as_of)
 

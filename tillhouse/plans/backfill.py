@@ -15,15 +15,16 @@ from tillhouse.cleaning.staging import Staged, stage
 from tillhouse.concurrency import concurrent_jobs
 from tillhouse.frames import as_schema, local_rows
 from tillhouse.functions.money import MONEY, total
-from tillhouse.functions.times import TIME, month_of, time_literal
+from tillhouse.functions.times import TIME, time_literal
 from tillhouse.sources.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import SALES_FEED, read_feed
-from tillhouse.storage.tables import Partitioning, StoredTable, Table, Warehouse
+from tillhouse.storage.monthly import by_month
+from tillhouse.storage.tables import StoredTable, Table, Warehouse
 from tillhouse.warehouse.loads import draft_sales
 from tillhouse.warehouse.schema import FCT_SALES
 
 # By month of arrival, and with the day of change as a column, by whose range Spark skips the earlier months' files
-ARRIVALS = Table("sales_arrivals", partitioning=Partitioning("arrival_month", "received_at", month_of))
+ARRIVALS = Table("sales_arrivals", partitioning=by_month("arrival_month", "received_at"))
 REPORT_SCHEMA = {
     "month": "date",
     "extracted": "bigint",

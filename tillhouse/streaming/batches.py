@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import ddl
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import Feed
+from tillhouse.storage.monthly import distinct_days, read_days
 from tillhouse.storage.tables import Draft, StoredTable, Warehouse
 
 VERSION_ORDER = ["updated_at", "seq"]
@@ -93,11 +94,8 @@ def newer_versions(records: DataFrame, applied: DataFrame, key: str) -> DataFram
 
 
 def stored_alongside(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that ``rows`` belong to: the only place where copies of them can lie."""
-    if not table.partitions:
-        return table.read()
-    partitions = rows.select(table.table.partitioning.value.cast("string")).distinct().collect()
-    return table.read({row[0] for row in partitions})
+    """The stored rows of the days that ``rows`` belong to: the only place where copies of them can lie."""
+    return read_days(table, distinct_days(rows, table.table.partitioning.column) if table.partitions else [])
 
 
 def unseen(rows: DataFrame, table: StoredTable, identity: list[str]) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import INVENTORY, SALES
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.functions.times import TIME, hours, month_of
+from tillhouse.functions.times import TIME, day_number, hours
 from tillhouse.marts.inventory import SHELF
-from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.storage.monthly import by_month, read_days
+from tillhouse.storage.tables import Table, Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, follow, stream_feed, unseen
 
 _SALE = {"sale_id": "string", "store_id": "string", "product_id": "string", "quantity": "int"}
@@ -22,7 +23,7 @@ MATCHES = Table(
 SHELF_EVENTS = Table(
     "live_shelf_events",
     {"is_sale": "boolean", "seq": "bigint", **_SALE, "updated_at": TIME},
-    partitioning=Partitioning("event_month", "updated_at", month_of),
+    partitioning=by_month("event_month", "updated_at"),
 )
 
 
@@ -45,14 +46,10 @@ def sales_after_empty_counts(sale_events: DataFrame, count_events: DataFrame) ->
 def append_matches(batch: Batch) -> None:
     """A match is found in the batch that brings the later of its two records, and so exactly once."""
     before, matches = map(batch.warehouse.table, (SHELF_EVENTS, MATCHES))
-    day = F.to_date("updated_at")
-    events = before.draft_append(
-        unseen(batch.rows, before, ["is_sale", "seq"]),
-        months_a_day_before=F.collect_set(month_of(day - 1).cast("string")),
-        months_a_day_after=F.collect_set(month_of(day + 1).cast("string")),
-    )
+    arrived = unseen(batch.rows, before, ["is_sale", "seq"])
+    events = before.draft_append(arrived, days=F.collect_set(day_number("updated_at")))
     new = events.written()
-    earlier = before.read({*events.measures["months_a_day_before"], *events.measures["months_a_day_after"]})
+    earlier = read_days(before, {day + step for day in events.measures["days"] for step in (-1, 0, 1)})
     found = sales_after_empty_counts(new, new.union(earlier)).union(sales_after_empty_counts(earlier, new))
     batch.publish(matches.draft_append(found), events)
 

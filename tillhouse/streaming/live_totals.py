@@ -10,9 +10,10 @@ from tillhouse.cleaning.steps import IS_VALID, assess_each
 from tillhouse.frames import ddl, union_all
 from tillhouse.functions.columns import is_true
 from tillhouse.functions.money import MONEY, percent
-from tillhouse.functions.times import TIME, hour_of, month_of
+from tillhouse.functions.times import TIME, hour_of
 from tillhouse.quality.profiling import is_late
-from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.storage.monthly import by_month
+from tillhouse.storage.tables import Table, Warehouse
 from tillhouse.streaming.batches import (
     AVAILABLE_NOW,
     Batch,
@@ -64,7 +65,7 @@ DELIVERIES = Table(
         "is_valid": "boolean",
         "is_late": "boolean",
     },
-    partitioning=Partitioning("arrival_month", "hour_start", month_of),
+    partitioning=by_month("arrival_month", "hour_start"),
 )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import INVENTORY
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.functions.times import TIME, month_of
+from tillhouse.functions.times import TIME
 from tillhouse.marts.inventory import CRITICAL_LOW, OUT_OF_STOCK, SHELF
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.storage.tables import Partitioning, Table, Warehouse
+from tillhouse.storage.monthly import by_month
+from tillhouse.storage.tables import Table, Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, VERSION_ORDER, Batch, Trigger, follow, stream_feed, unseen
 
 _SHELF = {"store_id": "string", "product_id": "string"}
@@ -20,7 +21,7 @@ _VERSION = {"updated_at": TIME, "seq": "bigint"}
 COUNT_HISTORY = Table(
     "live_stock_counts",
     {"seq": "bigint", **_SHELF, **_LEVELS, "last_restock_date": "date", "snapshot_date": "date", "updated_at": TIME},
-    partitioning=Partitioning("arrival_month", "snapshot_date", month_of),
+    partitioning=by_month("arrival_month", "snapshot_date"),
 )
 ALERTS = Table(
     "live_stock_alerts",

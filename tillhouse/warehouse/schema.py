@@ -1,7 +1,8 @@
 """The star schema. Facts refer to dimensions by business id; surrogate keys are for outside consumers."""
 
 from tillhouse.functions.money import MONEY, PRICE
-from tillhouse.functions.times import TIME, month_of
+from tillhouse.functions.times import TIME
+from tillhouse.storage.monthly import by_month
 from tillhouse.storage.tables import Partitioning, Table
 from tillhouse.warehouse.costing import with_margins
 
@@ -72,7 +73,7 @@ FCT_SALES = Table(
     _SALE_COLUMNS,
     key=("sale_id",),
     surrogate_key="sale_key",
-    partitioning=Partitioning("sale_month", "sale_date", month_of),
+    partitioning=by_month("sale_month", "sale_date"),
     opening_schema=_SALE_COLUMNS | {"total_amount": PRICE, "cost_amount": PRICE, "profit_amount": PRICE},
 )
 

@@ -35,7 +35,7 @@ def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         connection.register("actual", result.toArrow())
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual ORDER BY ALL LIMIT 3").fetchall()
         unexpected = connection.sql("FROM actual EXCEPT ALL FROM expected ORDER BY ALL LIMIT 3").fetchall()
-    assert not missing and not unexpected, f"missing: {missing}\nunexpected: {unexpected}"
+    assert not missing and not unexpected, f"in {data_dir}\nmissing: {missing}\nunexpected: {unexpected}"
 
 
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:

@@ -15,6 +15,7 @@ from tillhouse.analytics import (
     store_trends,
 )
 from tillhouse.cleaning import staging
+from tillhouse.concurrency import map_concurrently
 from tillhouse.marts import jobs as marts
 from tillhouse.marts import maintenance
 from tillhouse.plans import checkpoint_advance, load_run, recovery_drills, source_to_mart
@@ -70,6 +71,11 @@ JOBS = [
     marts.read_mart_rows,
     maintenance.maintain_daily_mart,
     load_run.run_incremental_load,
+    load_run.run_full_load,
+    load_run.run_from_landed_files,
+    recovery_drills.resume_interrupted_run,
+    recovery_drills.rerun_full_load,
+    recovery_drills.reset_checkpoints_and_reload,
     source_to_mart.sources_to_store_mart,
     source_to_mart.sources_to_inventory_mart,
     revenue.sales_rollup,
@@ -101,41 +107,34 @@ LOADS = [
     (loads.guarded_sales_upsert, "guarded_sales", schema.FCT_SALES),
     (loads.load_inventory_snapshots, "loaded_snapshots", schema.FCT_SNAPSHOTS),
 ]
-# Whole runs, which are made of the jobs above
-RUNS = [
-    load_run.run_full_load,
-    load_run.run_from_landed_files,
-    recovery_drills.resume_interrupted_run,
-    recovery_drills.rerun_full_load,
-    recovery_drills.reset_checkpoints_and_reload,
-]
 
 
-@pytest.fixture(params=["awkward_dir", "typical_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_both_data_sets(spark, awkward_dir, typical_dir):
+    return lambda check: map_concurrently(spark, check, [awkward_dir, typical_dir])
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job(spark, data_dir, job):
-    assert_as_defined(job(spark, data_dir), data_dir, job.__name__)
+def test_job(spark, on_both_data_sets, job):
+    on_both_data_sets(lambda data_dir: assert_as_defined(job(spark, data_dir), data_dir, job.__name__))
 
 
 @pytest.mark.parametrize(("job", "definition", "table"), LOADS)
-def test_load(spark, data_dir, job, definition, table):
-    assert_merged_as_defined(job(spark, data_dir), data_dir, definition, table)
+def test_load(spark, on_both_data_sets, job, definition, table):
+    on_both_data_sets(lambda data_dir: assert_merged_as_defined(job(spark, data_dir), data_dir, definition, table))
 
 
-@pytest.mark.parametrize("job", RUNS)
-def test_run(spark, awkward_dir, job):
-    assert_as_defined(job(spark, awkward_dir), awkward_dir, job.__name__)
+def test_extraction_audit(spark, on_both_data_sets):
+    def check(data_dir):
+        stamped = deltas.extraction_audit(spark, data_dir).where("extracted_at IS NOT NULL")
+        assert_as_defined(stamped.drop("extracted_at"), data_dir, "extraction_counts")
 
+    on_both_data_sets(check)
 
-def test_extraction_audit(spark, data_dir):
-    audit = deltas.extraction_audit(spark, data_dir)
-    assert_as_defined(audit.where("extracted_at IS NOT NULL").drop("extracted_at"), data_dir, "extraction_counts")
 
+def test_monthly_folders(spark, on_both_data_sets):
+    def check(data_dir):
+        months = layout.write_fact_by_month(spark, data_dir).where("files >= 1")
+        assert_as_defined(months.drop("files"), data_dir, "sales_by_month")
 
-def test_monthly_folders(spark, data_dir):
-    months = layout.write_fact_by_month(spark, data_dir)
-    assert_as_defined(months.where("files >= 1").drop("files"), data_dir, "sales_by_month")
+    on_both_data_sets(check)

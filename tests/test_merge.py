@@ -27,9 +27,9 @@ def load(warehouse, version=1, guard=None, **months):
     return draft_sales(warehouse, local_rows(warehouse.spark, rows, SALES.schema), len(rows), guard=guard).publish()
 
 
-@pytest.mark.parametrize("few_matches", [merge.FEW_MATCHES, 0])
-def test_only_months_with_a_replaced_sale_are_rewritten(warehouse, many_partitions, monkeypatch, few_matches):
-    monkeypatch.setattr(merge, "FEW_MATCHES", few_matches)
+@pytest.mark.parametrize("few_keys", [merge.FEW_KEYS, 0])
+def test_only_months_with_a_replaced_sale_are_rewritten(warehouse, many_partitions, monkeypatch, few_keys):
+    monkeypatch.setattr(merge, "FEW_KEYS", few_keys)
     first = load(warehouse, alone=1, moved=2, neighbour=2, far=3)
     second = load(warehouse, alone=3, moved=4, new=3)
 

@@ -17,7 +17,7 @@ from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.operators.latest import latest_per_key, overlay
 from tillhouse.operators.ordered import SLICE, OrderedRows
 from tillhouse.operators.pairs import count_frequent_pairs
-from tillhouse.operators.ranking import value_ranks
+from tillhouse.operators.ranking import with_ranks
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -53,12 +53,12 @@ def test_surrogate_keys_are_unique_nearly_dense_and_independent_of_partitioning(
 
 
 @pytest.mark.parametrize("group_by", [["group"], []])
-def test_value_ranks(spark, group_by):
+def test_ranks_hold_across_bands_and_ties(spark, group_by):
     random = Random(1)
     amounts = [Decimal(text) for text in ("-1000.01", "-1000", "-0.01", "0", "999.99", "1000", "1000.01", "5e8")]
     rows = [(random.choice(GROUPS), random.choice(amounts)) for _ in range(200)]
     values = frame(spark, rows, group="string", value="decimal(22,2)")
-    ranked = values.join(value_ranks(values, "value", group_by), [*group_by, "value"]).collect()
+    ranked = with_ranks(values, "value", group_by).collect()
 
     assert len(ranked) == len(rows)
     for row in ranked:

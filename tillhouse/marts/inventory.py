@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import ratio
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.ranking import value_ranks
+from tillhouse.operators.ranking import with_ranks
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.labels import with_product, with_store
 
@@ -65,7 +65,7 @@ def inventory_balance(
     """``shelf_status`` with names, and each shelf's rank by quantity within its category (ties leave gaps)."""
     status = shelf_status(sales, snapshots, as_of)
     shelves = materialize(with_product(status, products, "product_name", "category"))
-    ranked = shelves.join(value_ranks(shelves, "quantity_on_hand", ["category"]), ["category", "quantity_on_hand"])
+    ranked = with_ranks(shelves, "quantity_on_hand", ["category"])
     return with_store(ranked, stores, "store_name").select(
         *SHELF,
         "store_name",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import margin_percent, percent, total
-from tillhouse.operators.ranking import value_ranks
+from tillhouse.operators.ranking import value_ranks, with_ranks
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.labels import stand_in_product_name, with_product
 
@@ -28,8 +28,7 @@ def product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_sales(totals: DataFrame) -> DataFrame:
     """Every product's margin, with its rank (ties share one) and share of revenue within its category."""
-    ranks = value_ranks(totals, "total_revenue", ["category"])
-    return totals.join(ranks, ["category", "total_revenue"]).select(
+    return with_ranks(totals, "total_revenue", ["category"]).select(
         "product_id",
         or_default("listed_name", "Unknown Product").alias("product_name"),
         "category",

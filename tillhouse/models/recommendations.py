@@ -55,7 +55,7 @@ def recommend(sales: DataFrame, cutoff: date, per_customer: int = PER_CUSTOMER)
     best_first = Window.partitionBy("customer_id", "method").orderBy(F.desc("score"), "product_id")
     return (
         _list_heads(customers, _ranked_lists(past, customers, popularity), per_customer)
-        .join(purchases, ["customer_id", "product_id"], "left")
+        .join(purchases.hint("merge"), ["customer_id", "product_id"], "left")
         .where(~was_bought)
         .unpivot(["customer_id", "product_id", "bought_later"], METHODS, "method", "score")
         .where("score IS NOT NULL")
@@ -91,7 +91,7 @@ def _list_heads(customers: DataFrame, lists: DataFrame, per_customer: int) -> Da
         spread(stretches, "customer_id", "first_place")
         .withColumn("place", F.explode(stretch))
         .select("customer_id", "place", own_and_chain_list)
-        .join(lists, [*LIST, "place"])
+        .join(lists.hint("merge"), [*LIST, "place"])  # Spark would take the exploded side to be small, and broadcast it
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("taste"), F.max(F.when(F.col("is_chain_list"), F.col("score"))).alias("baseline"))
     )

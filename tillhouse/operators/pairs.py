@@ -82,7 +82,8 @@ def _pairs_in_lanes(contents: DataFrame, lane_size: int) -> DataFrame:
     lanes = F.ceil(F.col("size") / lane_size)
     firsts = contents.select("basket", "item", F.explode(F.sequence(F.lit(0), lanes - 1))).toDF("basket", "a", "lane")
     seconds = contents.select("basket", "item", F.pmod(F.xxhash64("item"), lanes)).toDF("basket", "b", "lane")
-    paired = spread(firsts, "basket", "lane").join(seconds, ["basket", "lane"])
+    # Spark would take the exploded side to be small, and might broadcast it.
+    paired = spread(firsts, "basket", "lane").join(seconds.hint("merge"), ["basket", "lane"])
     return paired.where("a < b").select("a", "b")
 
 

@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillhouse.storage.scratch import materialize
+
 # A band holds at most this many distinct values. Filling k bands takes amounts that add up to some k * k / 2 band
 # widths, so a group has a few hundred thousand bands at most even if it holds the world's retail turnover.
 VALUES_PER_BAND = 100_000
 
 
+def with_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """The rows, which are read several times, with the columns of ``value_ranks``.
+
+    The ranks are stored first, so that Spark knows their size, and leaves the rows unshuffled if the ranks are few.
+    """
+    return rows.join(materialize(value_ranks(rows, value, group_by)), [*group_by, value], "left")
+
+
 def value_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value``, which is a non-null integer or decimal column, with:
 
@@ -27,7 +37,7 @@ def value_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> Da
     - ``ties``: the rows with this value
     - ``group_rows`` and ``group_total``: the group's number of rows and sum of values
 
-    Join it to the rows on the group columns and the value. Those columns must not be null.
+    The group columns must not be null either.
     """
     value_type = rows.schema[value].dataType
     band_width = Decimal(VALUES_PER_BAND).scaleb(-value_type.scale if isinstance(value_type, DecimalType) else 0)
@@ -55,7 +65,7 @@ def value_ranks(rows: DataFrame, value: str, group_by: Sequence[str] = ()) -> Da
             F.sum("band_total").over(group).alias("group_total"),
         )
     )
-    return levels.join(bands, [*group_by, "band"]).select(
+    return levels.join(bands, [*group_by, "band"], "left").select(
         *group_by,
         value,
         (F.col("rows_above") + F.sum(ties).over(down_the_band) - ties + 1).alias("rank"),

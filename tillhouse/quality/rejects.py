@@ -36,7 +36,7 @@ def rejected_records(records: DataFrame, rules: Rules) -> DataFrame:
     # One copy of a latest version is the winner, which may still be flawed; its other copies have lost to it.
     outcomes = F.stack(F.lit(2), "flaw", "wins", losing_reason, "losses").alias("reason", "copies")
     return (
-        distinct.join(winners, feed.record_id, "left")
+        distinct.join(winners.hint("merge"), feed.record_id, "left")  # both sides are as large as the source
         .withColumn("losses", F.col("deliveries") - or_default("wins", 0))
         .where("losses > 0 OR flaw IS NOT NULL")
         .select(*records.columns, outcomes)

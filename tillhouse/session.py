@@ -11,8 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One store, product or customer can hold a large share of a fact table: always split such join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark broadcasts a dimension only if its measured size is below this, and shuffles the join otherwise.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # A join side is broadcast if it turns out smaller than this. Estimates from file sizes keep their lower limit.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Keep a sketch per store and month in memory; beyond this many groups a task sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM never compiles longer methods; Spark then does better with one small method per expression.

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 Guard = Callable[[DataFrame, DataFrame], Column]  # given the stored and the incoming rows: may the one be replaced?
 
-FEW_MATCHES = 1_000_000  # a file of this many keys is small enough for Spark to choose a broadcast join
+# Spark broadcasts this many keys by itself. Ids compress so well that it would also try with too many for that.
+FEW_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def draft_upsert(
     preserved = [table.surrogate_key, *insert_only]
     is_replaced = F.col("is_replaced")
     matches, found = materialize_measured(
-        _match(target, incoming, preserved, guard),
+        _match(target, incoming if size <= FEW_KEYS else incoming.hint("merge"), preserved, guard),
         matched=F.count("*"),
         replaced=F.count_if(is_replaced),
         partitions=F.collect_set(F.when(is_replaced, F.col("partition"))),
@@ -84,7 +85,7 @@ def draft_upsert(
     untouched = target.read(found["partitions"]).join(matches.where(is_replaced), key, "left_anti")
 
     # Unless they had to be shuffled, the untouched rows are still together by partition and can go straight to disk.
-    stay_together = table.partitioning and found["matched"] <= FEW_MATCHES and OPENING not in found["partitions"]
+    stay_together = table.partitioning and found["matched"] <= FEW_KEYS and OPENING not in found["partitions"]
     draft = target.draft(
         untouched.unionByName(table.partitioning.gather(changed) if stay_together else changed),
         replacing=found["partitions"],

@@ -19,7 +19,7 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.marts import jobs as marts
 from tillhouse.marts import maintenance
 from tillhouse.plans import checkpoint_advance, load_run, recovery_drills, source_to_mart
-from tillhouse.quality import completeness, integrity, profiling, rejects, validation
+from tillhouse.quality import completeness, integrity, profiling, rejects, tills, validation
 from tillhouse.sources import deltas, json_documents, till_csv
 from tillhouse.warehouse import changes, layout, loads, prices, run_log, schema
 
@@ -50,6 +50,8 @@ JOBS = [
     integrity.orphan_references,
     integrity.reconcile_sale_amounts,
     completeness.missing_store_days,
+    tills.sale_correction_rates,
+    tills.price_compliance,
     changes.merge_row_counts,
     changes.sales_change_log,
     changes.missed_late_sales,
@@ -72,6 +74,7 @@ JOBS = [
     maintenance.maintain_daily_mart,
     load_run.run_incremental_load,
     load_run.run_full_load,
+    load_run.run_with_look_back,
     load_run.run_from_landed_files,
     recovery_drills.resume_interrupted_run,
     recovery_drills.rerun_full_load,

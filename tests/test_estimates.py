@@ -80,4 +80,4 @@ def test_lost_sales_are_the_usual_rate_for_the_days_out_less_what_sold_anyway(sp
         fct_sales=[row | {"product_id": "P1"} for row in sales],
     )
     lost = estimate_lost_sales(spark, folder, as_of=start + timedelta(29))
-    assert rows_of(lost) == [("S1", 1, 5, pytest.approx(8), pytest.approx(24))]
+    assert rows_of(lost) == [("S1", 1, 5, 8, 24)]

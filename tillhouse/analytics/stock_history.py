@@ -148,8 +148,8 @@ def lost_sales(snapshots: DataFrame, sales: DataFrame, products: DataFrame, as_o
         .agg(
             F.count("*").alias("products_out"),
             F.sum("days_out").alias("days_out"),
-            F.sum("lost_units").alias("lost_units"),
-            F.sum(F.col("lost_units") * price).alias("lost_revenue"),
+            F.round(F.sum("lost_units"), 2).alias("lost_units"),
+            total(F.col("lost_units") * price).alias("lost_revenue"),
         )
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,6 +202,17 @@ def run_incremental_load(
     return feed_loader(spark, data_dir, warehouse_dir).run(run_date).summary()
 
 
+def run_with_look_back(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = FEED_RUN_DATE,
+    look_back: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """An incremental load that reads the last week before each checkpoint again, to catch records that came late."""
+    return replace(feed_loader(spark, data_dir, warehouse_dir), look_back=look_back).run(run_date).summary()
+
+
 def run_from_landed_files(
     spark: SparkSession,
     data_dir: str,

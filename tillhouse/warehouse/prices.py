@@ -45,11 +45,15 @@ def price_periods(product_records: DataFrame, products: DataFrame) -> DataFrame:
     return periods.select("product_id", "valid_from", "valid_to", *PRICES, F.isnull("valid_to").alias("is_current"))
 
 
-def costs_on_sale_date(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Cost sales by the last price change up to the end of their day, or by the fallback if there is none."""
-    costs = prices.select("product_id", F.col("valid_from").alias("cost_valid_from"), "cost_price")
-    costed = with_cost_and_profit(join_as_of_day(sales, costs, "product_id", "sale_date", "cost_valid_from"))
-    return costed.select("sale_id", "sale_date", "product_id", "cost_valid_from", "cost_amount", "profit_amount")
+def sales_with_prices_of_the_day(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The cleaned sales with their product's last price change up to the end of their day; nulls if there is none."""
+    spark = warehouse.spark
+    with concurrent_jobs(spark) as submit:
+        changes = submit(price_changes, read_feed(spark, data_dir, PRODUCTS.feed), warehouse.read(DIM_PRODUCTS))
+        cleaned = clean(read_feed(spark, data_dir, SALES.feed), SALES)
+        sales = materialize(cleaned.drop("customer_id", "discount", "payment_method", "updated_at"))
+    prices = changes.result().rows.select("product_id", "valid_from", *PRICES)
+    return join_as_of_day(sales, prices, "product_id", "sale_date", "valid_from")
 
 
 def restate_costs(fact: StoredTable, products: DataFrame) -> DataFrame:
@@ -91,13 +95,9 @@ def product_price_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def cost_sales_as_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cost each cleaned sale at the product cost in force on its sale date, instead of the cost at load time."""
-    products = Warehouse(spark, data_dir, warehouse_dir).read(DIM_PRODUCTS)
-    with concurrent_jobs(spark) as submit:
-        prices = submit(price_changes, read_feed(spark, data_dir, PRODUCTS.feed), products)
-        cleaned = clean(read_feed(spark, data_dir, SALES.feed), SALES)
-        needed = ("sale_id", "sale_date", "product_id", "quantity", "unit_price", "total_amount")
-        sales = materialize(cleaned.select(*needed))
-    return costs_on_sale_date(sales, prices.result().rows)
+    costed = with_cost_and_profit(sales_with_prices_of_the_day(Warehouse(spark, data_dir, warehouse_dir), data_dir))
+    cost_valid_from = F.col("valid_from").alias("cost_valid_from")
+    return costed.select("sale_id", "sale_date", "product_id", cost_valid_from, "cost_amount", "profit_amount")
 
 
 def restate_fallback_costs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -7,15 +7,17 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.awkward_data import CHECKPOINT, write_tables
+from tests.awkward_data import CHECKPOINT, write_table, write_tables
 from tests.comparing import assert_equals_sql, definitions, rows_of
 from tillhouse import cli
+from tillhouse.analytics.replenishment import reorder_list
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.marts.refresh import MARTS
 from tillhouse.plans.load_run import feed_loader
 from tillhouse.plans.recovery_drills import record_run_audit
 from tillhouse.sources.checkpoints import read_checkpoints
 from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED
+from tillhouse.streaming.stock import ALERTS
 from tillhouse.warehouse.run_log import LOAD_RUNS
 from tillhouse.warehouse.schema import DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
@@ -111,6 +113,13 @@ def test_a_new_warehouse_is_loaded_from_files_on_the_command_line(warehouse, tmp
     assert rows_of(warehouse.read(DIM_STORES), "store_key", "store_name") == [(1, "Store S1"), (2, "Store D1")]
     assert rows_of(warehouse.read(FCT_SNAPSHOTS), "snapshot_date") == [(date(2025, 5, 3),)]
 
+    assert rows_of(reorder_list(warehouse.spark, warehouse.folder), "store_id", "order_quantity") == [("D1", 6)]
+
+    count = changed | {"seq": 1, "store_id": "D1", "quantity_on_hand": "0", "received_at": CHECKPOINT}
+    write_table(sources / "inventory_feed.parquet", "inventory_feed", [count])
+    command("stream", "stock-alerts", "--data-dir", str(sources))
+    assert rows_of(warehouse.read(ALERTS), "store_id", "stock_status") == [("D1", "OUT_OF_STOCK")]
+
     assert record["run_id"] in command("history")
     assert "CRITICAL_LOW" in command("show-mart", "dm_inventory_balance")
     assert "7.50" in command("refresh-marts", "--mart", "dm_daily_sales")

@@ -90,7 +90,10 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def loyalty_tier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, buyers and spend per buyer for each loyalty tier, next to anonymous and unknown customers."""
+    """Monthly revenue, buyers and spend per buyer for each loyalty tier, next to anonymous and unknown customers.
+
+    All of a customer's sales count under today's tier, since the dimension keeps no history.
+    """
     return sales_by_tier(*read_tables(spark, data_dir, FCT_SALES, DIM_CUSTOMERS))
 
 
@@ -100,5 +103,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend. Equal values share a score."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend. Equal values share a score.
+
+    Each score marks a fifth of the buyers, 5 being the best. Sales after ``as_of`` and anonymous sales are ignored.
+    """
     return rfm_scores(*read_tables(spark, data_dir, FCT_SALES), as_of)

@@ -48,5 +48,8 @@ def _hubs_of_accounts(customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customer accounts that share an email or phone, directly or through other accounts, into one identity."""
+    """Group customer accounts that share an email or phone, directly or through other accounts, into one identity.
+
+    One row per account, linked or not. ``cluster_id`` is the least customer id of its cluster.
+    """
     return identity_clusters(*read_tables(spark, data_dir, DIM_CUSTOMERS))

@@ -107,12 +107,19 @@ def reorder_list(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Lift low shelves above their reorder level with goods from overstocked stores, before anything is ordered."""
+    """Lift low shelves above their reorder level with goods from overstocked stores, before anything is ordered.
+
+    One row per product, giving store and receiving store. A giver keeps 90 days of cover, and stays above its own
+    reorder level.
+    """
     return transfers(shelf_status(*read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS), as_of))
 
 
 def dead_stock(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Stock that has not sold in its store for over 90 days, and the money tied up in it."""
+    """Stock that has not sold in its store for over 90 days, and the money tied up in it.
+
+    The inventory mart shows such shelves as OPTIMAL. Shelves that never sold are included, with null ``idle_days``.
+    """
     return idle_stock(*read_tables(spark, data_dir, FCT_SNAPSHOTS, FCT_SALES, DIM_PRODUCTS), as_of)
 
 

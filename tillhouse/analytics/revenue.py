@@ -109,17 +109,26 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, profit and distinct customers by region, category and month, with subtotals and a grand total."""
+    """Revenue, profit and distinct customers by region, category and month, with subtotals and a grand total.
+
+    All figures but ``customers`` add up from level to level.
+    """
     return revenue_rollup(*read_tables(spark, data_dir, FCT_SALES, DIM_STORES, DIM_PRODUCTS))
 
 
 def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily takings side by side per payment method, for settlement with banks and cash desks."""
+    """Each store's daily takings side by side per payment method, for settlement with banks and cash desks.
+
+    The five amounts add up to the revenue. Card, QR and online payments count as cashless.
+    """
     return payment_mix(*read_tables(spark, data_dir, FCT_SALES))
 
 
 def discount_band_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What discounts cost against list prices and which margin remains, per category and depth of discount."""
+    """What discounts cost against list prices and which margin remains, per category and depth of discount.
+
+    ``markdown`` is quantity times unit price, less what was paid, so it includes vouchers.
+    """
     return margins_by_discount(*read_tables(spark, data_dir, FCT_SALES, DIM_PRODUCTS))
 
 

@@ -81,16 +81,25 @@ def frequent_products(records: DataFrame, share: float = BEST_SELLER_SHARE) -> D
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a small summary of each store's buyers per month, and estimate the buyers at every level from these."""
+    """Store a small summary of each store's buyers per month, and estimate the buyers at every level from these.
+
+    Estimates are typically within one percent. A buyer seen in several stores or months counts once in the wider rows.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return combine_sketches(warehouse.replace(CUSTOMER_SKETCHES, customer_sketches(warehouse.read(FCT_SALES))))
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of each store's checks, which the average hides."""
+    """The median, 90th and 99th percentile of each store's checks, which the average hides.
+
+    Each figure is an amount that occurs in the store, at most 0.05 percent of its checks away from the exact rank.
+    """
     return check_quantiles(*read_tables(spark, data_dir, FCT_SALES))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the most frequently sold products straight from the raw till records, before any cleaning or merge."""
+    """Spot the most frequently sold products straight from the raw till records, before any cleaning or merge.
+
+    Every version and every redelivered copy of a sale counts.
+    """
     return frequent_products(read_feed(spark, data_dir, SALES_FEED))

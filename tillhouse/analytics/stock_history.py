@@ -155,15 +155,25 @@ def lost_sales(snapshots: DataFrame, sales: DataFrame, products: DataFrame, as_o
 
 
 def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each store's stock at cost at every month end, and relate it to that month's cost of goods sold."""
+    """Value each store's stock at cost at every month end, and relate it to that month's cost of goods sold.
+
+    Products that the dimension lacks add no value and are counted as ``unpriced_products``.
+    """
     return stock_values(*read_tables(spark, data_dir, FCT_SNAPSHOTS, DIM_PRODUCTS, FCT_SALES))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period in which a product was out of stock in a store, and when it came back."""
+    """Every period in which a product was out of stock in a store, and when it came back.
+
+    Days without a count don't break a spell. ``restocked_date`` and ``days_out`` are null while it lasts.
+    """
     return spells_out_of_stock(*read_tables(spark, data_dir, FCT_SNAPSHOTS))
 
 
 def estimate_lost_sales(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    """Estimate the units and revenue that each store lost while products were out of stock."""
+    """Estimate the units and revenue that each store lost while products were out of stock.
+
+    A shelf counts as empty from a count of zero until the next count above it, or until ``as_of``. ``days_out`` adds up
+    those days over the store's shelves.
+    """
     return lost_sales(*read_tables(spark, data_dir, FCT_SNAPSHOTS, FCT_SALES, DIM_PRODUCTS), as_of)

@@ -86,15 +86,25 @@ def _with_median(days: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily revenue series per store, with trailing 7-day and 28-day totals and week-over-week growth."""
+    """A gap-free daily revenue series per store, with trailing 7-day and 28-day totals and week-over-week growth.
+
+    Growth compares the 7-day total with that of a week before, and is null unless that was above 0.
+    """
     return rolling_revenue(*read_tables(spark, data_dir, FCT_SALES))
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-over-year growth per region without the effect of stores that opened or closed."""
+    """Year-over-year growth per region without the effect of stores that opened or closed.
+
+    One row per region and month. Incomplete months count as they are.
+    """
     return like_for_like(*read_tables(spark, data_dir, FCT_SALES, DIM_STORES))
 
 
 def unusual_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a store took far more or less than usual for the weekday, pointing to bad loads or real events."""
+    """Days on which a store took far more or less than usual for the weekday, pointing to bad loads or real events.
+
+    A day is unusual if it lies over five median absolute deviations (``mad``) from the median. Days without any sale
+    are not seen here; ``missing_store_days`` finds those.
+    """
     return unusual_days(*read_tables(spark, data_dir, FCT_SALES))

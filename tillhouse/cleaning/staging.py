@@ -64,22 +64,35 @@ def stage_feed(warehouse: Warehouse, data_dir: str, rules: Rules) -> Staged:
 
 
 def clean_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage till records: positive quantities and prices, discounts from 0 to 1, missing totals worked out."""
+    """Stage till records: positive quantities and prices, discounts from 0 to 1, missing totals worked out.
+
+    One row per sale whose latest version is valid. Quantities are cut to whole numbers after the check, so 0.5 stays as
+    0. Unknown payment methods become OTHER.
+    """
     return stage_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, SALES).read()
 
 
 def clean_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage catalogue records: valid prices, tidy names, and defaults for category, brand and the active flag."""
+    """Stage catalogue records: valid prices, tidy names, and defaults for category, brand and the active flag.
+
+    One row per product whose latest version has a retail price above 0 and no negative cost. A missing cost is 0.
+    """
     return stage_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, PRODUCTS).read()
 
 
 def clean_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage CRM rows: tidy names, plausible emails, real phone numbers, and defaults for city and tier."""
+    """Stage CRM rows: tidy names, plausible emails, real phone numbers, and defaults for city and tier.
+
+    One row per trimmed id, since the CRM holds some customers again under a padded id. Rows without a time are dropped.
+    """
     return stage_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, CUSTOMERS).read()
 
 
 def clean_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the latest stock count of each store and product, unless it is negative or unreadable."""
+    """Stage the latest stock count of each store and product, unless it is negative or unreadable.
+
+    A missing reorder level takes the default, and an unreadable restock date becomes null.
+    """
     return stage_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir, INVENTORY).read()
 
 

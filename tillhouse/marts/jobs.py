@@ -14,17 +14,26 @@ from tillhouse.warehouse.schema import FCT_SALES, FCT_SNAPSHOTS
 
 
 def mart_daily_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Revenue, orders and customers per day, with the month to date and growth over the previous trading day."""
+    """Revenue, orders and customers per day, with the month to date and growth over the previous trading day.
+
+    Days without sales have no row, and anonymous sales add no customer. Growth is 0 without earlier revenue above 0.
+    """
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.DAILY_SALES)
 
 
 def mart_store_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Revenue, profit and average order per store, with its rank and its share of the chain."""
+    """Revenue, profit and average order per store, with its rank and its share of the chain.
+
+    One row per store with sales, known to the dimension or not. Equal revenues share a rank, and no rank is skipped.
+    """
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.STORE_SALES)
 
 
 def mart_product_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Units, revenue, cost and margin per product, with its rank and share within its category."""
+    """Units, revenue, cost and margin per product, with its rank and share within its category.
+
+    One row per product sold. Products that the dimension lacks form the category General.
+    """
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.PRODUCT_SALES)
 
 
@@ -34,14 +43,21 @@ def mart_average_check(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def mart_top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The five products with the most revenue in each category, with their rank among all products."""
+    """The five products with the most revenue in each category, with their rank among all products.
+
+    Within a category, equal revenues are ordered by product id; in the overall rank they share a place.
+    """
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.TOP_PRODUCTS)
 
 
 def mart_inventory_balance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = BOOKS_CLOSED
 ) -> DataFrame:
-    """Latest stock per store and product, with its 30-day sales rate, days of cover, status and category rank."""
+    """Latest stock per store and product, with its 30-day sales rate, days of cover, status and category rank.
+
+    A shelf is OUT_OF_STOCK at 0 units or less, else CRITICAL_LOW up to its reorder level, else OVERSTOCK with over 90
+    days of cover, else OPTIMAL.
+    """
     return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.INVENTORY_BALANCE, as_of)
 
 

@@ -42,7 +42,10 @@ def mark_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def maintain_daily_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the sales feed into the fact, update the stored daily mart for the days it touches, and mark changes."""
+    """Merge the sales feed into the fact, update the stored daily mart for the days it touches, and mark changes.
+
+    The result equals a full rebuild. Later days can change too, through their running total and growth.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     fact = warehouse.table(FCT_SALES)
     with concurrent_jobs(spark) as submit:

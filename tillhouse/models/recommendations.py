@@ -100,7 +100,10 @@ def _list_heads(customers: DataFrame, lists: DataFrame, per_customer: int) -> Da
 def recommend_products(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
-    """Store ten new products per customer. Their hits and the baseline's go to the log and the table's notes."""
+    """Store ten new products per customer. Their hits and the baseline's go to the log and the table's notes.
+
+    Only sales before ``cutoff`` are learned from, so ``hit`` shows how the recommendations would have done.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     measures = {f"{method}_hits": F.count_if(F.col("hit") & (F.col("method") == method)) for method in METHODS}
     draft = warehouse.table(RECOMMENDATIONS).draft(recommend(warehouse.read(FCT_SALES), cutoff), **measures)

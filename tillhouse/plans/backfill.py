@@ -122,7 +122,11 @@ def _resume_checkpoint(warehouse: Warehouse, reports: list[Report]) -> datetime
 
 
 def replay_monthly_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the sales feed month by month, and show how many late records the checkpoint rule misses in each."""
+    """Backfill the sales feed month by month, and show how many late records the checkpoint rule misses in each.
+
+    Each run sees everything received up to its month's end and takes what is newer than the checkpoint. One row per
+    month; ``checkpoint``, ``fact_rows`` and ``fact_revenue`` describe the state after its run.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     list(backfill_sales(warehouse, read_feed(spark, data_dir, SALES_FEED)))
     return backfill_report(warehouse)

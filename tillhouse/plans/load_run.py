@@ -191,14 +191,22 @@ def feed_loader(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def run_full_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
 ) -> DataFrame:
-    """Load every record of the four sources, whatever the checkpoints say, and return the run's summary."""
+    """Load every record of the four sources, whatever the checkpoints say, and return the run's summary.
+
+    The summary has a row per source and per mart. A source's ``control_total`` sums the column that ``CONTROL_COLUMNS``
+    names for its table.
+    """
     return feed_loader(spark, data_dir, warehouse_dir).run(run_date, FULL).summary()
 
 
 def run_incremental_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
 ) -> DataFrame:
-    """The scheduled load: only the records changed since each source's checkpoint. Returns the run's summary."""
+    """The scheduled load: only the records changed since each source's checkpoint. Returns the run's summary.
+
+    Records on or before the checkpoint, or without a readable time, are not extracted and count nowhere. A source
+    without a checkpoint is read whole; one without valid records keeps its checkpoint.
+    """
     return feed_loader(spark, data_dir, warehouse_dir).run(run_date).summary()
 
 
@@ -220,6 +228,10 @@ def run_from_landed_files(
     run_date: date = LANDED_RUN_DATE,
     run_type: str = FULL,
 ) -> DataFrame:
-    """Load from the deliveries themselves: till CSV files, catalogue documents and API pages, plus the CRM table."""
+    """Load from the deliveries themselves: till CSV files, catalogue documents and API pages, plus the CRM table.
+
+    Each source is cleaned as one batch across all its files. Missing or unreadable files are set aside and don't fail
+    the run.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return Loader(warehouse, landed_providers(warehouse, data_dir)).run(run_date, run_type).summary()

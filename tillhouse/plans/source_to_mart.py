@@ -67,7 +67,10 @@ def sources_to_store_mart(spark: SparkSession, data_dir: str, warehouse_dir: str
 def sources_to_inventory_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
 ) -> DataFrame:
-    """Stock, sales rate and status of every shelf, with the newly delivered counts, sales and products merged in."""
+    """Stock, sales rate and status of every shelf, with the newly delivered counts, sales and products merged in.
+
+    The new counts are dated ``run_date``. A shelf whose latest count is invalid keeps its stored snapshot.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     merged = merge_lazily(warehouse, data_dir, run_date)
     balance = inventory_balance(merged.sales, merged.snapshots, merged.products, merged.stores, run_date)

@@ -58,10 +58,16 @@ def amount_gaps(sales: DataFrame) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores, products and customers that facts name but the dimensions lack. Anonymous sales are no orphans."""
+    """The stores, products and customers that facts name but the dimensions lack. Anonymous sales are no orphans.
+
+    One row per fact table, column and missing id, with the number and the date range of the rows that name it.
+    """
     return orphans(*read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS, DIM_STORES, DIM_PRODUCTS, DIM_CUSTOMERS))
 
 
 def reconcile_sale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where till totals disagree with quantity, price and discount, and where cost plus profit misses the total."""
+    """Where till totals disagree with quantity, price and discount, and where cost plus profit misses the total.
+
+    One row per store and month. A difference of one cent is put down to rounding, but still adds to ``net_gap``.
+    """
     return amount_gaps(*read_tables(spark, data_dir, FCT_SALES))

@@ -98,12 +98,18 @@ def lateness_by_day(arrivals: DataFrame) -> DataFrame:
 
 
 def parse_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the till records into typed values without dropping any, to see what cleaning will be working with."""
+    """Read the till records into typed values without dropping any, to see what cleaning will be working with.
+
+    One row per ``seq``. Empty and unreadable cells are null, and all text but ``customer_id`` is trimmed.
+    """
     return typed_sales(read_feed(spark, data_dir, SALES_FEED))
 
 
 def profile_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, padding, spread and the most common value of every raw sales column."""
+    """Gaps, padding, spread and the most common value of every raw sales column.
+
+    Cells are compared exactly as delivered, copies included. Of equally common values the least is shown.
+    """
     return profile_columns(read_feed(spark, data_dir, SALES_FEED), list(SALES_FEED.cells))
 
 

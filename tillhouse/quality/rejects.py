@@ -49,7 +49,10 @@ def quarantine_table(rules: Rules) -> Table:
 
 
 def source_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, duplicate and dropped rows per source. ``metric`` is items sold, active products, emails or stock."""
+    """Valid, duplicate and dropped rows per source. ``metric`` is items sold, active products, emails or stock.
+
+    A row is a duplicate if it lost to another version of its key, even to one that is then dropped.
+    """
 
     def counted(rules: Rules) -> DataFrame:
         headline, *volume = rules.metrics()
@@ -64,7 +67,10 @@ def source_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each source's rejected records whole in its ``quarantine_table``, to be fixed and resent, and list them."""
+    """Store each source's rejected records whole in its ``quarantine_table``, to be fixed and resent, and list them.
+
+    A record gets the first reason that applies: missing_field, bad_updated_at, superseded, bad_date or bad_value.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
 
     def quarantine(rules: Rules) -> DataFrame:

@@ -69,7 +69,10 @@ def extract_customer_delta(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def extraction_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Per source, the checkpoint that an incremental run uses, the rows that it takes and the rows left behind."""
+    """Per source, the checkpoint that an incremental run uses, the rows that it takes and the rows left behind.
+
+    Redelivered copies count everywhere. Without a checkpoint every row is taken, even one without a readable time.
+    """
     checkpoints = read_checkpoints(Warehouse(spark, data_dir, warehouse_dir))
     now = utc_now()
     return union_all(

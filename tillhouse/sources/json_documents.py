@@ -99,7 +99,10 @@ def _pages(files: DataFrame) -> DataFrame:
 
 
 def read_product_json_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Unpack the landed catalogue documents into product records, with their prices as numbers."""
+    """Unpack the landed catalogue documents into product records, with their prices as numbers.
+
+    One row per ``file_id`` and ``position`` in its array. A document that is cut off gives no records at all.
+    """
     unpacked = unpack_product_files(landed_files(spark, data_dir, PRODUCT_FEED))
     records = store_unpacked(Warehouse(spark, data_dir, warehouse_dir), PRODUCT_FEED, unpacked)
     return records.withColumns({name: read_number(name) for name in ("cost_price", "retail_price")})
@@ -113,5 +116,9 @@ def read_inventory_api_pages(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def audit_api_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find inventory polls whose pages were lost or fetched twice, so that truncated stock data is noticed."""
+    """Find inventory polls whose pages were lost or fetched twice, so that truncated stock data is noticed.
+
+    One row per poll: ``expected`` is the greatest total that a page announced, and ``received`` counts the distinct
+    places that its pages cover. A poll without any page is not complete.
+    """
     return page_gaps(landed_files(spark, data_dir, INVENTORY_FEED))

@@ -101,11 +101,17 @@ def _split_cells(line: Column) -> Column:
 
 
 def read_sales_csv_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Unpack the landed till files into sales records, with their cells as raw text."""
+    """Unpack the landed till files into sales records, with their cells as raw text.
+
+    One row per ``file_id`` and ``position``. A record that is set aside uses up its position; an empty line doesn't.
+    """
     unpacked = unpack_sales_files(landed_files(spark, data_dir, SALES_FEED))
     return store_unpacked(Warehouse(spark, data_dir, warehouse_dir), SALES_FEED, unpacked)
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report landed till files whose columns have changed, before defaults hide it."""
+    """Report landed till files whose columns have changed, before defaults hide it.
+
+    One row per combination of missing and extra columns. Files are not ``loadable`` if they lack an essential column.
+    """
     return header_drift(landed_files(spark, data_dir, SALES_FEED))

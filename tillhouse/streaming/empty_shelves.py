@@ -57,7 +57,10 @@ def append_matches(batch: Batch) -> None:
 def stream_sales_of_empty_shelves(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
-    """Catch sales made within 24 hours after their shelf was reported empty, whichever record arrives first."""
+    """Catch sales made within 24 hours after their shelf was reported empty, whichever record arrives first.
+
+    One row per pair of a valid sales record and a count of zero. Versions of a sale don't supersede each other here.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     sales = clean_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq"])
     counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq"])

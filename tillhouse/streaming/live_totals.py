@@ -128,7 +128,10 @@ def stream_store_day_revenue(
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
-    """Watch the till stream by hour of arrival for volume, redelivery, invalid records and delays of over a day."""
+    """Watch the till stream by hour of arrival for volume, redelivery, invalid records and delays of over a day.
+
+    ``deliveries`` counts every row; the other figures count each record once.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     marks = assess_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq", "received_at"]).select(
         "seq",

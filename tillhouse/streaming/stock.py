@@ -72,7 +72,11 @@ def stream_inventory_snapshots(
 def stream_stock_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
-    """Keep a live list of empty and critically low shelves, with the time since when each has been low."""
+    """Keep a live list of empty and critically low shelves, with the time since when each has been low.
+
+    Counts are ordered by their own time, not by arrival. A shelf has an alert if its last valid count is at or below
+    its reorder level.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq"])
     follow(counts.select(*LOW_COUNTS.schema), warehouse, "stock_alerts", update_alerts, trigger)

@@ -47,7 +47,10 @@ def follow_into_table(
 def stream_sales_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, trigger: Trigger = AVAILABLE_NOW
 ) -> DataFrame:
-    """Cost and merge till records into the sales fact as they arrive, and return the fact."""
+    """Cost and merge till records into the sales fact as they arrive, and return the fact.
+
+    Of a sale's valid records the latest wins, however late it arrives, and overwrites what a batch load stored.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     records = stream_feed(spark, data_dir, SALES.feed, trigger)
     follow_into_table(warehouse, records, SALES, draft_sales, trigger)

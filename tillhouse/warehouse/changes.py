@@ -58,7 +58,11 @@ def count_changes(target: StoredTable, offered: DataFrame, updates: bool = True)
 
 
 def sales_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store what loading the sales feed changes. New totals minus old totals give the load's change in revenue."""
+    """Store what loading the sales feed changes. New totals minus old totals give the load's change in revenue.
+
+    One row per sale that is new or differs from the stored one. ``is_stale`` marks a change that is older than the sale
+    which it overwrites.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     cleaned = clean(read_feed(spark, data_dir, SALES.feed), SALES)
     return warehouse.replace(SALES_CHANGE_LOG, changed_sales(warehouse.read(FCT_SALES), cleaned))
@@ -76,7 +80,10 @@ def missed_late_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def merge_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A dry run of a full load: per table, the rows staged, inserted, updated and left alone. Only keys are joined."""
+    """A dry run of a full load: per table, the rows staged, inserted, updated and left alone. Only keys are joined.
+
+    A matched row counts as updated whether or not a value differs. Snapshots and stores are never updated.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
 
     def cleaned(rules: Rules, *columns: str) -> DataFrame:

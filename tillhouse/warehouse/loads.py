@@ -81,7 +81,10 @@ def merge_sales_feed(warehouse: Warehouse, data_dir: str, guard: Guard | None =
 
 
 def load_products_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the cleaned catalogue into the product dimension, with margins derived from the prices."""
+    """Upsert the cleaned catalogue into the product dimension, with margins derived from the prices.
+
+    A known product takes all cleaned values and keeps its key. One whose latest record is invalid stays as stored.
+    """
     return merge_product_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir).read()
 
 
@@ -93,7 +96,11 @@ def load_customers_dim(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def load_sales_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the catalogue, then cost the cleaned sales by it and upsert them into the sales fact."""
+    """Merge the catalogue, then cost the cleaned sales by it and upsert them into the sales fact.
+
+    A corrected sale takes all new values, moves to the month of its new date, and keeps its key. All other sales keep
+    the costs that they were loaded with.
+    """
     return merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir).read()
 
 
@@ -105,7 +112,10 @@ def guarded_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str
 def load_inventory_snapshots(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FEED_RUN_DATE
 ) -> DataFrame:
-    """Append the cleaned stock counts to the snapshot history under the run date. ``is_new`` marks them."""
+    """Append the cleaned stock counts to the snapshot history under the run date. ``is_new`` marks them.
+
+    Nothing is matched: a shelf is appended even if its values are unchanged or it has a snapshot of that date.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     staged = stage_feed(warehouse, data_dir, INVENTORY)
     return draft_snapshots(warehouse, staged.read(), staged.size, run_date).publish().read_with_is_new()

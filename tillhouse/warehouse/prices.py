@@ -87,20 +87,30 @@ def restate_costs(fact: StoredTable, products: DataFrame) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store one period per product and pair of prices. ``valid_to`` is exclusive, and null for the current period."""
+    """Store one period per product and pair of prices. ``valid_to`` is exclusive, and null for the current period.
+
+    A product's periods neither overlap nor leave gaps, and a price that returns starts a new period.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     periods = price_periods(read_feed(spark, data_dir, PRODUCTS.feed), warehouse.read(DIM_PRODUCTS))
     return warehouse.replace(PRICE_HISTORY, periods)
 
 
 def cost_sales_as_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Cost each cleaned sale at the product cost in force on its sale date, instead of the cost at load time."""
+    """Cost each cleaned sale at the product cost in force on its sale date, instead of the cost at load time.
+
+    A price change counts for the whole day on which it was made. Without an earlier price, the fallback cost applies
+    and ``cost_valid_from`` is null.
+    """
     costed = with_cost_and_profit(sales_with_prices_of_the_day(Warehouse(spark, data_dir, warehouse_dir), data_dir))
     cost_valid_from = F.col("valid_from").alias("cost_valid_from")
     return costed.select("sale_id", "sale_date", "product_id", cost_valid_from, "cost_amount", "profit_amount")
 
 
 def restate_fallback_costs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the catalogue, then repair the sales that were costed by the fallback while their product was unknown."""
+    """Merge the catalogue, then repair the sales that were costed by the fallback while their product was unknown.
+
+    Such a sale is recognised by its cost being exactly the fallback. Returns one row per sale that changed.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     return restate_costs(warehouse.table(FCT_SALES), merge_product_feed(warehouse, data_dir).read())

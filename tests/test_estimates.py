@@ -1,5 +1,6 @@
-"""Sketches against exact counts, and the lost-sales estimate on a case that can be worked out by hand."""
+"""Sketches against exact counts, and the lost-sales estimate against working it out by hand."""
 
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
-from tests.comparing import connect, rows_of
+from tests.comparing import connect, definitions, rows_of
 from tillhouse.analytics import sketches
-from tillhouse.analytics.stock_history import estimate_lost_sales
+from tillhouse.analytics.stock_history import CHAIN_RATE_WEIGHT_DAYS, estimate_lost_sales
+from tillhouse.dates import BOOKS_CLOSED
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -81,3 +83,42 @@ def test_lost_sales_are_the_usual_rate_for_the_days_out_less_what_sold_anyway(sp
     )
     lost = estimate_lost_sales(spark, folder, as_of=start + timedelta(29))
     assert rows_of(lost) == [("S1", 1, 5, 8, 24)]
+
+
+def lost_sales_day_by_day(data_dir):
+    """Walk through every shelf's calendar, noting for each day whether it was in stock and what it sold."""
+    with connect(data_dir) as connection:
+        counts = {row[:3]: row[3] for row in connection.sql(definitions()["daily_stock"]).fetchall()}
+        daily = "SELECT store_id, product_id, sale_date, sum(quantity), sum(total_amount) FROM fct_sales GROUP BY ALL"
+        sold = {row[:3]: row[3:] for row in connection.sql(daily).fetchall()}
+        list_prices = dict(connection.sql("SELECT product_id, retail_price FROM dim_products").fetchall())
+
+    shelves, chain = defaultdict(Counter), defaultdict(Counter)
+    first_day = min(day for _, _, day in counts)
+    for store, product in {key[:2] for key in counts}:
+        on_hand = None
+        for day in (first_day + timedelta(step) for step in range((BOOKS_CLOSED - first_day).days + 1)):
+            on_hand = counts.get((store, product, day), on_hand)
+            units, revenue = sold.get((store, product, day), (0, 0))
+            if on_hand is not None and on_hand <= 0:
+                shelves[store, product].update(days_out=1, units_out=units)
+            elif on_hand is not None:
+                shelves[store, product].update(days=1, units=units)
+                chain[product].update(days=1, units=units, revenue=float(revenue))
+
+    stores = defaultdict(Counter)
+    for (store, product), shelf in shelves.items():
+        everywhere = chain[product]
+        assumed_units = CHAIN_RATE_WEIGHT_DAYS * everywhere["units"] / max(everywhere["days"], 1)
+        rate = (shelf["units"] + assumed_units) / (shelf["days"] + CHAIN_RATE_WEIGHT_DAYS)
+        lost = max(rate * shelf["days_out"] - shelf["units_out"], 0)
+        price = everywhere["revenue"] / everywhere["units"] if everywhere["units"] else list_prices.get(product, 0)
+        if shelf["days_out"]:
+            stores[store].update(products=1, days=shelf["days_out"], units=lost, revenue=lost * max(float(price), 0))
+    return {store: tuple(figures.values()) for store, figures in stores.items()}
+
+
+def test_lost_sales_match_a_walk_through_the_calendar(spark, awkward_dir):
+    expected = {store: pytest.approx(row, abs=0.01) for store, row in lost_sales_day_by_day(awkward_dir).items()}
+    estimated = estimate_lost_sales(spark, awkward_dir).collect()
+    assert {store: tuple(map(float, figures)) for store, *figures in estimated} == expected

@@ -6,7 +6,7 @@ import numpy
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import connect, rows_of
+from tests.comparing import assert_equals_sql, connect, definitions, rows_of
 from tillhouse.dates import FORECAST_START, HOLDOUT_START
 from tillhouse.models import categories, demand, recommendations, repeat_purchase, segments
 from tillhouse.storage.tables import read_tables
@@ -26,14 +26,21 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_the_forecast_beats_the_recent_mean(spark, large_dir, warehouse):
-    forecast = demand.forecast_category_demand(spark, large_dir, warehouse.folder).toArrow().to_pandas()
-    units = labelled_sales(large_dir).groupby(["category", "sale_date"]).quantity.sum()
+@pytest.mark.parametrize("folder", ["awkward_dir", "large_dir"])
+def test_the_forecast_covers_every_category_and_day(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    forecast = demand.forecast_category_demand(spark, data_dir).toArrow().to_pandas()
+    units = labelled_sales(data_dir).groupby(["category", "sale_date"]).quantity.sum()
 
     assert len(forecast) == 28 * units.index.get_level_values("category").nunique()
     for row in forecast.itertuples():
         recent = sum(sold for day, sold in units[row.category].items() if 0 < (FORECAST_START - day).days <= 28)
         assert (row.actual_units, row.baseline_units) == (units.get((row.category, row.day), 0), recent / 28)
+        assert 0 <= row.forecast_units < numpy.inf
+
+
+def test_the_forecast_beats_the_recent_mean(spark, large_dir, warehouse):
+    forecast = demand.forecast_category_demand(spark, large_dir, warehouse.folder).toArrow().to_pandas()
     errors = {
         f"{method}_error": (forecast[f"{method}_units"] - forecast.actual_units).abs().sum()
         for method in ("forecast", "baseline")
@@ -80,6 +87,27 @@ def test_repeat_purchase_scores_rank_well_and_are_calibrated(spark, request, fol
     assert ((scored.probability - outcomes) ** 2).mean() <= 0.85 * outcomes.var(ddof=0)
 
 
+def test_every_scored_customer_gets_a_segment(spark, awkward_dir):
+    customers = segments.customer_segments(spark, awkward_dir).where("segment BETWEEN 0 AND 4").drop("segment")
+    habits = f"SELECT * EXCLUDE (r_score, f_score, m_score) FROM ({definitions()['customer_rfm_scores']})"
+    assert_equals_sql(customers, awkward_dir, habits)
+
+
+def test_customers_with_equal_habits_share_a_segment_even_if_few_segments_result(spark):
+    habits = spark.range(40).selectExpr("7 AS recency_days", "1 AS frequency", "id % 2 * 100 - 5 AS monetary")
+    assert set(rows_of(segments.segment_customers(habits), "monetary", "segment")) == {(-5, 0), (95, 1)}
+
+
+def test_repeat_purchase_outcomes_match_a_plain_count(spark, awkward_dir):
+    expected = []
+    for customer, dates in labelled_sales(awkward_dir).groupby("customer_id").sale_date:
+        days = [(day - HOLDOUT_START).days for day in dates]
+        if min(days) < 0:
+            expected.append((customer, -max(day for day in days if day < 0), any(0 <= day < 90 for day in days)))
+    scored = repeat_purchase.repeat_purchase_scores(spark, awkward_dir).where("probability BETWEEN 0 AND 1")
+    assert rows_of(scored.drop("probability")) == expected
+
+
 def purchases_before_and_after(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     for sale in labelled_sales(data_dir).dropna(subset="customer_id").itertuples():

@@ -1,6 +1,8 @@
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from tests.comparing import rows_of
 from tillhouse.cleaning.rules import SALES
 from tillhouse.frames import local_rows
 from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import Table, read_tables
 from tillhouse.warehouse import merge
+from tillhouse.warehouse.layout import write_fact_by_month
 from tillhouse.warehouse.loads import draft_sales, only_if_newer
 from tillhouse.warehouse.prices import restate_costs
 from tillhouse.warehouse.schema import FCT_SALES
@@ -82,6 +85,17 @@ def test_some_days_are_read_without_the_other_months(warehouse):
         assert not any("2025-01" in file for file in wanted.inputFiles())
 
 
+def test_laying_the_fact_out_again_keeps_every_row_once_in_sorted_files(spark, awkward_dir, warehouse):
+    for _ in range(2):
+        write_fact_by_month(spark, awkward_dir, warehouse.folder)
+    laid_out = warehouse.read(FCT_SALES)
+
+    assert rows_of(laid_out) == rows_of(*read_tables(spark, awkward_dir, FCT_SALES))
+    for file in laid_out.inputFiles():
+        order = pq.ParquetFile(urlparse(file).path).read(["sale_date", "store_id"])
+        assert order == order.sort_by([("sale_date", "ascending"), ("store_id", "ascending")])
+
+
 def test_rows_of_a_repeated_task_are_stored_and_counted_once(spark, warehouse):
     def fail_at_first(batches):
         yield from batches

@@ -11,6 +11,7 @@ from tests.awkward_data import CHECKPOINT, write_table, write_tables
 from tests.comparing import assert_equals_sql, definitions, rows_of
 from tillhouse import cli
 from tillhouse.analytics.replenishment import reorder_list
+from tillhouse.cleaning.staging import BadDelivery, QualityGate
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.marts.refresh import MARTS
 from tillhouse.plans.load_run import feed_loader
@@ -72,6 +73,18 @@ def test_unknown_run_types_and_sources_are_refused(spark, awkward_dir):
         replace(loader, providers={**loader.providers, "returns": loader.providers["sales_csv"]})
 
 
+def test_a_source_that_lost_a_column_is_stopped_at_the_quality_gate(spark, awkward_dir):
+    loader = feed_loader(spark, awkward_dir)
+    priceless = loader.providers["sales_csv"](None).drop("unit_price")
+    gated = replace(loader, providers={**loader.providers, "sales_csv": lambda _: priceless}, gate=QualityGate(0.3))
+    with pytest.raises(BadDelivery, match="sales_csv"):
+        gated.run(FEED_RUN_DATE)
+
+    assert loader.warehouse.table(FCT_SALES).version.number == 0
+    assert read_checkpoints(loader.warehouse)["sales_csv"] == CHECKPOINT
+    assert loader.warehouse.read(LOAD_RUNS).where("error_message LIKE 'BadDelivery%'").count() == 1
+
+
 def test_looking_back_takes_late_sales_but_no_old_stock_counts(spark, tmp_path):
     shelf = {"store_id": "S1", "product_id": "P1"}
     ages = [shelf | {"seq": age, "updated_at": str(CHECKPOINT - timedelta(hours=age))} for age in (1, 3)]

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tillhouse.cleaning.staging import QualityGate
 from tillhouse.dates import utc_now
 from tillhouse.marts import refresh
 from tillhouse.plans.load_run import INCREMENTAL, RUN_TYPES, Loader
@@ -51,7 +52,12 @@ def choose_providers(warehouse: Warehouse, options: Namespace) -> dict[str, prov
 
 def run(warehouse: Warehouse, options: Namespace) -> None:
     """Load the four sources, rebuild the marts, and print the run's record and the sources' figures as JSON."""
-    loader = Loader(warehouse, choose_providers(warehouse, options), look_back=timedelta(hours=options.look_back_hours))
+    loader = Loader(
+        warehouse,
+        choose_providers(warehouse, options),
+        gate=QualityGate(options.max_dropped_share),
+        look_back=timedelta(hours=options.look_back_hours),
+    )
     report = loader.run(options.date, options.type)
     figures = {name: value for load in report.sources for name, value in load.staged.metrics.items()}
     print(json.dumps(asdict(report.record) | figures, default=str))
@@ -116,6 +122,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--bulk-sales", metavar="PATH", help="read sales from large CSV files with the usual header")
     command.add_argument("--crm", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read customers from a database")
     command.add_argument("--look-back-hours", type=float, default=0, help="also take records this late")
+    command.add_argument("--max-dropped-share", type=float, default=1, help="fail if more of a source is invalid")
 
     add(history).add_argument("--limit", type=int, default=run_log.DEFAULT_HISTORY)
     add(reset_checkpoints)

@@ -15,7 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.rules import ALL_RULES, INVENTORY, Rules
-from tillhouse.cleaning.staging import Staged, stage
+from tillhouse.cleaning.staging import QualityGate, Staged, stage
 from tillhouse.cleaning.steps import COUNTERS
 from tillhouse.concurrency import Submit, concurrent_jobs
 from tillhouse.dates import FEED_RUN_DATE, LANDED_RUN_DATE
@@ -93,6 +93,7 @@ class Loader:
     warehouse: Warehouse
     providers: Mapping[str, Provider]
     retry: RetryPolicy = RetryPolicy()
+    gate: QualityGate = QualityGate()
     look_back: timedelta = timedelta()  # how far before its checkpoint an upserted source is read, for late records
     after_merge: Callable[[str], None] | None = None  # gets the source's name; an error keeps its checkpoint back
 
@@ -156,7 +157,7 @@ class Loader:
         def extract_and_stage() -> Staged:
             return stage(self.warehouse, changed_since(provider(checkpoint), feed, checkpoint), rules)
 
-        return self.retry.read(feed.name, extract_and_stage)
+        return self.gate.check(self.retry.read(feed.name, extract_and_stage))
 
     def _publish(self, pending: PendingLoad, checkpoints: Mapping[str, datetime | None]) -> SourceLoad:
         staged = pending.staged.result().publish()

@@ -1,6 +1,9 @@
 """The files in these tests are made up, and some are corrupted on purpose."""
 
+import csv
+import io
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -13,9 +16,9 @@ from tillhouse.frames import local_rows, union_all
 from tillhouse.sources import deltas
 from tillhouse.sources.checkpoints import save_checkpoints
 from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, changed_since, read_feed
-from tillhouse.sources.landed import unpacked_table
+from tillhouse.sources.landed import FILE_SCHEMA, unpacked_table
 from tillhouse.sources.providers import RetryPolicy, SourceUnavailable, bulk_sales_provider, crm_provider, file_provider
-from tillhouse.sources.till_csv import DIALECT, EXPORT_SCHEMA, read_export_folder
+from tillhouse.sources.till_csv import DIALECT, EXPORT_SCHEMA, read_export_folder, unpack_sales_files
 from tillhouse.storage.outcomes import REJECTED
 
 
@@ -43,6 +46,24 @@ def test_each_csv_file_is_read_by_its_own_header(warehouse, tmp_path):
     assert rows_of(set_aside, "position", "reason", "text") == [(2, "too_many_cells", "T2,,1,9")]
 
 
+def test_whatever_pythons_csv_writer_writes_is_read_back(spark):
+    random, files, expected = Random(5), [], []
+    for file_id in range(2000):
+        records = [
+            ["".join(random.choices('a,"\n\r \\é', k=random.randrange(4))) for _ in range(random.randrange(5))]
+            for _ in range(random.randrange(5))
+        ]
+        text, quoting = io.StringIO(), random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting)
+        writer.writerows([["store_id", "sale_id", "till"], *records])
+        files.append({"file_id": file_id, "body": text.getvalue()})
+        for position, cells in enumerate(filter(None, records), 1):
+            store_id, sale_id = (cell or None for cell in [*cells, ""][:2])
+            expected.append((file_id, position, store_id, sale_id, "too_many_cells" if len(cells) > 3 else None))
+    unpacked = unpack_sales_files(local_rows(spark, files, FILE_SCHEMA))
+    assert rows_of(unpacked, "file_id", "position", "store_id", "sale_id", "reason") == expected
+
+
 def test_a_very_long_quoted_cell_is_read_whole(warehouse, tmp_path):
     dump = 'a "quoted", line\n' * 20_000
     quoted = dump.replace('"', '""')

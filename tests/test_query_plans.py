@@ -7,9 +7,13 @@ import pytest
 from tillhouse.analytics import customers, replenishment, revenue, stock_history, store_trends
 from tillhouse.cleaning.rules import ALL_RULES
 from tillhouse.cleaning.steps import clean
+from tillhouse.dates import HOLDOUT_START
 from tillhouse.marts.jobs import sales_velocity
+from tillhouse.models.recommendations import recommend
 from tillhouse.quality import integrity, profiling
 from tillhouse.sources.feeds import read_feed
+from tillhouse.storage.tables import read_tables
+from tillhouse.warehouse.schema import FCT_SALES
 
 
 @pytest.fixture
@@ -33,6 +37,11 @@ def test_the_sales_rate_reads_only_recent_rows_of_four_columns(spark, typical_di
     assert "ReadSchema: struct<sale_date:date,store_id:string,product_id:string,quantity:int>" in plan
 
 
+def test_exploded_candidates_are_not_broadcast_however_few_the_customers(spark, typical_dir, plan_of):
+    plan = plan_of(recommend(*read_tables(spark, typical_dir, FCT_SALES), HOLDOUT_START))
+    assert re.findall(r"\w+Join", plan[: plan.index("Generate")]) == ["SortMergeJoin", "SortMergeJoin"]
+
+
 @pytest.mark.parametrize(
     "report",
     [

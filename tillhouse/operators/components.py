@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import materialize, materialize_measured
 
+STEPS_IN_NODE_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on an edge (``a``, ``b``) between two different nodes.
@@ -15,6 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     among itself and its neighbours. Fresh hashes in each step shrink the graph by a constant factor whatever its
     shape, so a chain of n nodes takes about log n steps, each smaller than the last (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). A hub's neighbours are reduced before they are shuffled.
+
+    The first steps go by the nodes' own order instead. That finishes at once the usual input, stars around their
+    least node, which hashes would only halve.
     """
     steps = []
     edges, size = _distinct_edges(edges)
@@ -33,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_into_least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+        rank = F.xxhash64(node, F.lit(seed)) if seed >= STEPS_IN_NODE_ORDER else F.lit(0)
+        return F.struct(rank.alias("hash"), F.col(node).alias("id"))
 
     both_ways = edges.union(edges.select("b", "a")).toDF("node", "other")
     return both_ways.groupBy("node").agg(F.min(F.least(hashed("node"), hashed("other")))["id"].alias("component"))

@@ -104,16 +104,20 @@ def select_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None
     return ordered.rows.select("key", "key.doc_id", "leaf.*", "n_tokens", epochs.alias("epochs"))
 
 
-def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """The rows that ``select_mixture`` takes, with all their columns, once for each ``epoch`` from 0.
+def mix(
+    documents: DataFrame, mixture: Mixture, tokens: Column | None = None, epoch_column: str | None = "epoch"
+) -> DataFrame:
+    """The rows that ``select_mixture`` takes, with all their columns, once for each epoch.
 
-    A column named ``epoch`` is replaced. Repeated rows are taken or left together.
+    ``epoch_column`` gets the epoch from 0, replacing any column of that name. Repeated rows are taken or left together.
     """
     chosen = select_mixture(documents, mixture, tokens).where("epochs > 0")
     chosen = materialize(chosen.select("key", F.struct(*LEVELS).alias("leaf"), "epochs"))
     rows = documents.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), F.struct("*").alias("document"))
     copies = rows.join(chosen, ["key", "leaf"]).select("document", F.explode(indices(F.col("epochs"))).alias("epoch"))
-    return copies.select(F.col("document").withField("epoch", F.col("epoch")).alias("document")).select("document.*")
+    if epoch_column:
+        copies = copies.withColumn("document", F.col("document").withField(epoch_column, F.col("epoch")))
+    return copies.select("document.*")
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:

@@ -42,7 +42,7 @@ class RandomnessModel:
     def log_likelihood_ratio(self, text: Column) -> Column:
         """The natural log of how much likelier the text is as a random string than as an ordinary one."""
         table = F.split(F.lit(" ".join(f"{ratio:.6f}" for ratio in self.log_ratios)), " ").cast("array<double>")
-        return F.aggregate(_steps(text), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        return bind(table, lambda ratios: F.aggregate(_steps(text), F.lit(0.0), lambda sum_, step: sum_ + ratios[step]))
 
 
 def _steps(text: Column) -> Column:

@@ -114,7 +114,8 @@ def mix(
     chosen = select_mixture(documents, mixture, tokens).where("epochs > 0")
     chosen = materialize(chosen.select("key", F.struct(*LEVELS).alias("leaf"), "epochs"))
     rows = documents.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), F.struct("*").alias("document"))
-    copies = rows.join(chosen, ["key", "leaf"]).select("document", F.explode(indices(F.col("epochs"))).alias("epoch"))
+    taken = rows.join(chosen.hint("merge"), ["key", "leaf"])  # both sides grow with the corpus
+    copies = taken.select("document", F.explode(indices(F.col("epochs"))).alias("epoch"))
     if epoch_column:
         copies = copies.withColumn("document", F.col("document").withField(epoch_column, F.col("epoch")))
     return copies.select("document.*")

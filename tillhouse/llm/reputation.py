@@ -68,7 +68,8 @@ def host_reputation(pages: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIX
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
     """A quantile of the beta distribution, from Paulson's cube-root normal approximation of a ratio of gamma variables.
 
-    Where too little is known for it to have a solution, it gives 0 for a lower quantile and 1 for an upper one.
+    It is within 0.015 of the exact value if both shapes are at least 1, and closer the larger they are. Where too
+    little is known for it to have a solution, it gives 0 for a lower quantile and 1 for an upper one.
     """
     z = NormalDist().inv_cdf(probability)
     if z > 0:

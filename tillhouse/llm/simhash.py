@@ -77,12 +77,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row, with all its columns, for each of the ``near_duplicate_groups``: that of the first document."""
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = groups.where("key = first").groupBy("key").agg(F.count("*").alias("copies"))
-    firsts = materialize(firsts)
+    firsts = materialize(groups.where("key = first").groupBy("key").agg(F.count("*").alias("copies")))
     packed = documents.select(document_key().alias("key"), F.struct("*").alias("document"))
     if not firsts.where("copies > 1").isEmpty():
         packed = packed.dropDuplicates(["key"])
-    return packed.join(firsts, "key", "left_semi").select("document.*")
+    return packed.join(firsts.hint("merge"), "key", "left_semi").select("document.*")  # both sides grow with the corpus
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Otherwise Spark may repeat it for each mention or element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def or_default(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 

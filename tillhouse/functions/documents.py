@@ -1,33 +1,72 @@
-"""Strict reading of JSON text: a document is parsed once, and its parts are then picked by path and declared type."""
+"""Strict reading of JSON text of any size, whatever the session's settings.
 
-from pyspark.sql import Column, DataFrame
+A *value* is a text column. Spark's JSON reader gives an object, array, number or flag as its JSON text, but a string
+without its quotes, so ``"7"`` and ``7`` would look alike. Every string therefore gets a leading mark before parsing.
+Objects and arrays are opened one level at a time, so a part of an unexpected type never spoils its neighbours.
+Of two fields with the same name the last one counts.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARK = "end of document"
-FALSY_VALUES = ("false", "0", "0.0", "-0.0", '""', "[]", "{}")  # as Spark prints them
+from tillhouse.functions.columns import ColumnOrName, as_column, bind
 
+MARK = "'"
+STRING_AFTER_ITS_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+END = "end of document"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+FALSY = rf"^(?:false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|{MARK}|\[\s*\]|\{{\s*\}})\z"
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``, for use with ``part``; it is null unless column ``text`` is exactly one valid JSON value.
+
+def json_document(text: ColumnOrName) -> Column:
+    """The value of a text; null unless the text is exactly one valid JSON value.
 
     Spark stops at the end of the first value and ignores whatever follows. So the text is parsed as the first element
     of an array, whose second element is only reached if nothing stands in between.
     """
-    parsed = rows.withColumn("document", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
-    is_whole = F.try_variant_get("document", "$[1]", "string") == END_MARK
-    return parsed.withColumn("document", F.when(is_whole, F.col("document")))
+    marked = F.regexp_replace(text, STRING_AFTER_ITS_QUOTE, f'"{MARK}$1')
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{END}"]')), "array<string>", STRICT)
+    return bind(parsed, lambda both: F.when(F.get(both, 1) == END, F.coalesce(F.get(both, 0), F.lit("null"))))
+
+
+def json_elements(value: ColumnOrName) -> Column:
+    """The values in an array; null for anything else."""
+    return _opened(value, "[", "array<string>")
+
+
+def json_fields(value: ColumnOrName, names: Iterable[str]) -> Column:
+    """A struct of an object's named values, null where it lacks one; null for anything but an object."""
+    marked, plain = (f"struct<{', '.join(f'`{mark}{name}`: string' for name in names)}>" for mark in (MARK, ""))
+    return _opened(value, "{", marked).cast(plain)
 
 
-def part(path: str, sql_type: str = "variant") -> Column:
-    """The part of ``document`` at a path such as ``.items``, or all of it for ``""``; null if it has another type."""
-    return F.try_variant_get("document", f"$[0]{path}", sql_type)
+def json_members(value: ColumnOrName) -> Column:
+    """An array of an object's ``key`` and ``value`` pairs; null for anything else."""
+
+    def last_of_each(entries: Column) -> Column:
+        backwards = F.reverse(entries)
+        kept = F.filter(backwards, lambda entry, at: F.array_position(backwards["key"], entry["key"]) == at + 1)
+        return F.transform(kept, lambda entry: entry.withField("key", json_text(entry["key"])))
+
+    return bind(F.map_entries(_opened(value, "{", "map<string, string>")), last_of_each)
+
+
+def json_text(value: Column) -> Column:
+    """A string's own text, and any other value as JSON."""
+    return F.when(value.startswith(MARK), F.substr(value, F.lit(2))).otherwise(value)
 
 
 def json_integer(value: Column) -> Column:
-    """A JSON value if it is written as an integer; null for ``"7"``, ``7.5`` or ``true``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A value if it is written as an integer; null for ``"7"``, ``7.5`` or ``true``."""
+    return F.when(value.rlike(r"^-?\d+\z"), value.try_cast("bigint"))
 
 
 def json_flag(value: Column) -> Column:
-    """A JSON value as a flag: false for false, zero and anything empty, null for null, and otherwise true."""
-    return ~F.nullif(F.to_json(value), F.lit("null")).isin(*FALSY_VALUES)
+    """A value as a flag: false for false, zero and anything empty, null for null, and otherwise true."""
+    return ~value.rlike(FALSY)
+
+
+def _opened(value: ColumnOrName, bracket: str, sql_type: str) -> Column:
+    return bind(as_column(value), lambda text: F.when(text.startswith(bracket), F.from_json(text, sql_type, STRICT)))

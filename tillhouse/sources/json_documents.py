@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import ddl
 from tillhouse.functions.columns import is_true, sum_where
-from tillhouse.functions.documents import json_flag, json_integer, part, with_document
+from tillhouse.functions.documents import json_document, json_elements, json_fields, json_flag, json_integer, json_text
 from tillhouse.functions.parsing import read_number
 from tillhouse.sources.feeds import INVENTORY_FEED, PRODUCT_FEED, Feed
 from tillhouse.sources.landed import landed_files, store_unpacked
 from tillhouse.storage.tables import Warehouse
 
-ANY_ARRAY = "array<struct<>>"  # for counting elements without reading them
-
 
 def unpack_product_files(files: DataFrame) -> DataFrame:
     """The records of documents that are ``{"products": [...]}`` or a bare array."""
@@ -28,8 +25,11 @@ def unpack_inventory_pages(files: DataFrame) -> DataFrame:
 
 def _unpack(files: DataFrame, feed: Feed, envelope: str, *carried: str) -> DataFrame:
     """Numbers come out as text, like the cells of any feed, so that ``7`` and ``"7"`` are read by the same rule."""
-    flags = [name for name, sql_type in feed.cells.items() if sql_type == "boolean"]
-    records_type = f"array<struct<{ddl({**feed.cells, **dict.fromkeys(flags, 'variant')})}>>"
+
+    def cell(name: str) -> Column:
+        return (json_flag if feed.cells[name] == "boolean" else json_text)(record[name]).alias(name)
+
+    listed = F.coalesce(json_fields("document", [envelope])[envelope], "document")
     file_fault = (
         F.when(F.isnull("body"), "missing")
         .when(F.isnull("document"), "invalid_json")
@@ -37,16 +37,17 @@ def _unpack(files: DataFrame, feed: Feed, envelope: str, *carried: str) -> DataF
     )
     record = F.col("record")
     return (
-        with_document(files, "body")
-        .withColumn("records", F.coalesce(part("", records_type), part(f".{envelope}", records_type)))
+        files.withColumn("document", json_document("body"))
+        .withColumn("records", json_elements(listed))
         .withColumns({"reason": file_fault, "text": F.when(F.isnull("records"), F.col("body"))})
         .select("file_id", *carried, "reason", "text", F.posexplode_outer("records").alias("index", "record"))
         .where("index IS NOT NULL OR reason IS NOT NULL")
+        .withColumn("record", json_fields("record", feed.cells))
         .select(
             "file_id",
             (F.col("index") + 1).alias("position"),
             *carried,
-            *((json_flag(record[name]) if name in flags else record[name]).alias(name) for name in feed.cells),
+            *map(cell, feed.cells),
             F.coalesce("reason", F.when(record.isNull(), "not_an_object")).alias("reason"),
             "text",
         )
@@ -88,12 +89,13 @@ def _pages(files: DataFrame) -> DataFrame:
     is_wrapped = length.isNotNull() & F.isnotnull("total") & F.isnotnull("start")
     bare = F.struct(F.lit(0).alias("start"), bare_length.alias("length"), bare_length.alias("total"))
     page = F.when(bare_length.isNotNull(), bare).when(is_wrapped, F.struct("start", "length", "total"))
-    responses = with_document(files, "body").select(
+    documents = files.withColumn("document", json_document("body"))
+    responses = documents.withColumn("fields", json_fields("document", ["items", "total", "offset"])).select(
         "batch_id",
-        F.array_size(part("", ANY_ARRAY)).alias("bare_length"),
-        F.array_size(part(".items", ANY_ARRAY)).alias("length"),
-        json_integer(part(".total")).alias("total"),
-        json_integer(part(".offset")).alias("start"),
+        F.array_size(json_elements("document")).alias("bare_length"),
+        F.array_size(json_elements("fields.items")).alias("length"),
+        json_integer(F.col("fields.total")).alias("total"),
+        json_integer(F.col("fields.offset")).alias("start"),
     )
     return responses.withColumn("page", page).select("batch_id", "page.*")
 

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import utc_now
-from tillhouse.frames import ddl
 from tillhouse.functions.columns import or_default
-from tillhouse.functions.documents import json_integer, part, with_document
+from tillhouse.functions.documents import json_document, json_fields, json_integer, json_members
 from tillhouse.functions.money import percent
 from tillhouse.functions.times import TIME, month_of
 from tillhouse.operators.ordered import first_rows
@@ -97,10 +96,11 @@ def _save(warehouse: Warehouse, record: RunRecord) -> None:
 
 def quality_by_month(runs: DataFrame) -> DataFrame:
     """Sum up the counters saved with successful runs. Unreadable metrics are skipped, and unreadable counters are 0."""
-    sources = part(".sources", f"map<string, struct<{ddl(dict.fromkeys(TRACKED_COUNTERS, 'variant'))}>>")
+    sources = json_members(json_fields(json_document("source_metrics"), ["sources"])["sources"])
     return (
-        with_document(runs.where("status = 'SUCCESS'"), "source_metrics")
-        .select(month_of("started_at").alias("month"), F.explode(sources).alias("source_name", "counters"))
+        runs.where("status = 'SUCCESS'")
+        .select(month_of("started_at").alias("month"), F.inline(sources).alias("source_name", "counters"))
+        .withColumn("counters", json_fields("counters", TRACKED_COUNTERS))
         .withColumns({name: or_default(json_integer(F.col("counters")[name]), 0) for name in TRACKED_COUNTERS})
         .groupBy("source_name", "month")
         .agg(

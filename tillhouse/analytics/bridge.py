@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.functions.columns import named, sum_where
 from tillhouse.functions.money import money, ratio, total
 from tillhouse.functions.times import month_of
@@ -13,17 +16,27 @@ from tillhouse.warehouse.labels import with_product
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
 
 
-def product_years(sales: DataFrame) -> DataFrame:
-    """Each product's units and revenue per month, next to those of a year before; 0 where it has no sales."""
-    months = sales.groupBy("product_id", month_of("sale_date").alias("month")).agg(
-        F.sum("quantity").alias("units"), total("total_amount").alias("revenue")
+def product_years(sales: DataFrame, as_of: date) -> DataFrame:
+    """Each product's units and revenue per month up to ``as_of``, next to those of the same days a year before.
+
+    Every sale is counted in both roles, on its own day and a year later, so the fact is scanned only once.
+    """
+    is_prior = F.col("months_on") > 0
+    return (
+        sales.withColumn("months_on", F.explode(F.lit([0, 12])))
+        .withColumn("day", F.add_months("sale_date", "months_on"))
+        .where(F.col("day") <= as_of)
+        .groupBy("product_id", month_of("day").alias("month"))
+        .agg(
+            sum_where(~is_prior, "quantity").alias("units"),
+            money(sum_where(~is_prior, "total_amount")).alias("revenue"),
+            sum_where(is_prior, "quantity").alias("prior_units"),
+            money(sum_where(is_prior, "total_amount")).alias("prior_revenue"),
+        )
     )
-    earlier = months.withColumn("month", F.add_months("month", 12))
-    earlier = earlier.toDF("product_id", "month", "prior_units", "prior_revenue")
-    return months.join(earlier, ["product_id", "month"], "full").fillna(0)
 
 
-def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_bridge(sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Per category and month, the change in revenue split into three effects that add up to it.
 
     For products with units sold in both years, ``volume_effect`` is the change in units at the earlier average price,
@@ -43,7 +56,7 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     }
     chain = Window.partitionBy("month")
     return (
-        with_product(product_years(sales), products, "category")
+        with_product(product_years(sales, as_of), products, "category")
         .groupBy("category", "month")
         .agg(*named(amounts), F.bool_or(units > 0).alias("sold"), F.bool_or(prior_units > 0).alias("sold_before"))
         .withColumn("is_shown", F.bool_or("sold").over(chain) & F.bool_or("sold_before").over(chain))
@@ -52,6 +65,6 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_bridge(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Explain each category's year-over-year change in revenue by units sold, prices paid and the range on sale."""
-    return revenue_bridge(*read_tables(spark, data_dir, FCT_SALES, DIM_PRODUCTS))
+    return revenue_bridge(*read_tables(spark, data_dir, FCT_SALES, DIM_PRODUCTS), as_of)

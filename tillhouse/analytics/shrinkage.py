@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_default
+from tillhouse.functions.columns import is_true, or_default, sum_where
 from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
 from tillhouse.marts.inventory import SHELF
@@ -16,7 +16,9 @@ from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES, FCT_SNAPSHOTS
 
 
 def count_intervals(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each two successive counts of a shelf with no delivery in between, and the ``missing_units`` at the second.
+    """Each two successive counts of a shelf, and the ``missing_units`` at the second.
+
+    The figure ``is_exact`` if no delivery came in between. Otherwise, or if that is unknown, it is a lower bound.
 
     A count stands for the end of its day. Sales and counts are reduced to one row per shelf and day and put on one
     time line, so a shelf's sales are never paired with its counts.
@@ -35,25 +37,31 @@ def count_intervals(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
         .where("snapshot_key IS NOT NULL")
         .withColumn("counted_before", F.lag("day").over(along_shelf))
         .withColumn("missing_units", F.lag(accounted_for).over(along_shelf) - accounted_for)
-        .where("last_restock_date <= counted_before")
-        .select(*SHELF, "counted_before", "day", "missing_units")
+        .where("counted_before IS NOT NULL")
+        .withColumn("is_exact", is_true(F.col("last_restock_date") <= F.col("counted_before")))
+        .select(*SHELF, "counted_before", "day", "missing_units", "is_exact")
     )
 
 
 def shrinkage_by_month(snapshots: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     lost, found = (F.greatest(F.col("missing_units") * sign, F.lit(0)) for sign in (1, -1))
+    is_telling = F.col("is_exact") | (lost > 0)
     return (
         with_product(count_intervals(snapshots, sales), products, "cost_price")
         .groupBy("store_id", month_of("day").alias("month"))
         .agg(
-            F.count("*").alias("counts_compared"),
+            F.count_if(is_telling).alias("counts_compared"),
+            F.count_if(~is_telling).alias("counts_skipped"),
             F.sum(lost).alias("lost_units"),
-            F.sum(found).alias("found_units"),
+            sum_where(F.col("is_exact"), found).alias("found_units"),
             total(lost * F.col("cost_price")).alias("lost_cost"),
         )
     )
 
 
 def stock_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and month, the units by which stock fell more than sales explain (lost) or less (found)."""
+    """Per store and month, the units by which stock fell more than sales explain (lost) or less (found).
+
+    A fall is a loss whether or not goods came. ``counts_skipped`` show no fall, but a delivery may have hidden one.
+    """
     return shrinkage_by_month(*read_tables(spark, data_dir, FCT_SNAPSHOTS, FCT_SALES, DIM_PRODUCTS))

@@ -5,6 +5,7 @@ WITH products AS (
            sum(total_amount * (1 - shift)) AS takings,
            sum(total_amount * shift) AS old_takings
     FROM (SELECT *, unnest([0, 1]) AS shift FROM fct_sales)
+    WHERE sale_date + to_years(shift) <= DATE '2025-03-31'
     GROUP BY 1, 2
 ), effects AS (
     SELECT *, units > 0 AND old_units > 0 AS comparable,

@@ -9,17 +9,18 @@ WITH counts AS (
                FROM fct_sales AS sale
                WHERE sale.store_id = later.store_id AND sale.product_id = later.product_id
                  AND sale_date > earlier.snapshot_date AND sale_date <= later.snapshot_date
-           ) AS missing_units
+           ) AS missing_units,
+           coalesce(later.last_restock_date <= earlier.snapshot_date, false) AS undisturbed
     FROM counts AS later
     ASOF JOIN counts AS earlier
         ON later.store_id = earlier.store_id AND later.product_id = earlier.product_id
        AND later.snapshot_date > earlier.snapshot_date
-    WHERE later.last_restock_date <= earlier.snapshot_date
 )
 SELECT store_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
-       count(*) AS counts_compared,
+       count(*) FILTER (undisturbed OR missing_units > 0) AS counts_compared,
+       count(*) - counts_compared AS counts_skipped,
        CAST(sum(greatest(missing_units, 0)) AS BIGINT) AS lost_units,
-       CAST(sum(greatest(-missing_units, 0)) AS BIGINT) AS found_units,
+       CAST(sum(IF(undisturbed, greatest(-missing_units, 0), 0)) AS BIGINT) AS found_units,
        CAST(sum(greatest(missing_units, 0) * coalesce(cost_price, 0)) AS DECIMAL(22, 2)) AS lost_cost
 FROM intervals LEFT JOIN dim_products USING (product_id)
 GROUP BY 1, 2

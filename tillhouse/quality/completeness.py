@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.dates import BOOKS_CLOSED
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import ratio
 from tillhouse.storage.tables import read_tables
 from tillhouse.warehouse.schema import FCT_SALES
 
-SUSPICIOUS_SALES = 10  # if this many sales are expected, chance gives none about once in 20,000 times
-
 
-def trading_gaps(sales: DataFrame, suspicious_sales: int = SUSPICIOUS_SALES) -> DataFrame:
-    """Runs of days without a sale between a store's first and last, in which its usual rate promises many."""
+def trading_gaps(sales: DataFrame, as_of: date, suspicious_sales: int) -> DataFrame:
+    """Every run of days without a sale from a store's first sale up to ``as_of``. Orders dated later are ignored."""
     store = Window.partitionBy("store_id")
     days_open = F.datediff(F.max("sale_date").over(store), F.min("sale_date").over(store)) + 1
+    next_sale = F.lead("sale_date").over(store.orderBy("sale_date"))
     return (
-        sales.groupBy("store_id", "sale_date")
+        sales.where(F.col("sale_date") <= as_of)
+        .groupBy("store_id", "sale_date")
         .agg(F.count("*").alias("sales"))
         .select(
             "store_id",
             F.date_add("sale_date", 1).alias("first_day"),
-            F.date_sub(F.lead("sale_date").over(store.orderBy("sale_date")), 1).alias("last_day"),
+            or_default(F.date_sub(next_sale, 1), as_of).alias("last_day"),
             F.sum("sales").over(store).alias("all_sales"),
             days_open.alias("days_open"),
         )
         .withColumn("days", F.datediff("last_day", "first_day") + 1)
+        .where("days > 0")
         .withColumn("expected_sales", ratio(F.col("all_sales") * F.col("days"), "days_open"))
-        .where(F.col("expected_sales") >= suspicious_sales)
+        .withColumn("is_suspicious", F.col("expected_sales") >= suspicious_sales)
+        .withColumn("is_ongoing", F.col("last_day") == as_of)
         .drop("all_sales", "days_open")
     )
 
 
-def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days for which a store's sales may never have arrived, to be checked against closing days and then resent."""
-    return trading_gaps(*read_tables(spark, data_dir, FCT_SALES))
+def missing_store_days(
+    spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED, suspicious_sales: int = 10
+) -> DataFrame:
+    """Days for which a store's sales may never have arrived, to be checked against closing days and then resent.
+
+    ``expected_sales`` is what the store's usual rate promises for a gap; with ten, chance gives none about once in
+    20,000 times. A gap ``is_ongoing`` if the store has sent nothing since.
+    """
+    return trading_gaps(*read_tables(spark, data_dir, FCT_SALES), as_of, suspicious_sales)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
-from tillhouse.cleaning.steps import IS_VALID, assess, identify
+from tillhouse.cleaning.steps import IS_VALID, assess_each
 from tillhouse.functions.columns import sum_where
 from tillhouse.functions.money import money, percent
 from tillhouse.functions.times import month_of
@@ -14,20 +14,24 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.tables import Warehouse
 from tillhouse.warehouse.prices import sales_with_prices_of_the_day
+from tillhouse.warehouse.schema import FCT_SALES
 
 
-def corrections_by_store(records: DataFrame) -> DataFrame:
-    """Sales by the store of their latest version and the month of their first.
+def corrections_by_store(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Sales by the store of their latest version and the month of their first. The ``stored`` row is a version too.
 
-    A sale is ``corrected`` if its versions differ in time, so resending a record is no correction. It is ``voided`` if
-    such a correction left it invalid.
+    A sale is ``corrected`` if its versions differ in time or in their cleaned values, so resending a record is no
+    correction. It is ``voided`` if such a correction left it invalid.
     """
-    versions = identify(records, SALES)
-    sales = latest_per_key(versions, SALES.key, ["updated_at", "record_id"], first_recorded_at=F.min("updated_at"))
-    is_corrected = F.col("first_recorded_at") < F.col("updated_at")
+    delivered = assess_each(records, SALES, ["seq"]).where("is_version").select(*SALES.schema, "seq", "flaw")
+    values = F.when(F.expr(IS_VALID), F.struct(*SALES.schema))
+    versions = delivered.unionByName(stored.select(*SALES.schema), allowMissingColumns=True).select(
+        "sale_id", "updated_at", "seq", "store_id", "flaw", F.xxhash64("updated_at", values).alias("content")
+    )
+    is_corrected = F.col("is_corrected")
+    history = {"first_recorded_at": F.min("updated_at"), "is_corrected": F.min("content") != F.max("content")}
     return (
-        assess(sales, SALES)
-        .where("is_version")
+        latest_per_key(versions, SALES.key, ["updated_at", "seq"], **history)
         .groupBy("store_id", month_of("first_recorded_at").alias("month"))
         .agg(
             F.count("*").alias("sales"),
@@ -54,7 +58,7 @@ def price_deviations(priced_sales: DataFrame) -> DataFrame:
 
 def sale_correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales each store corrects or voids afterwards. An outlier points to a faulty till, or to fraud."""
-    return corrections_by_store(read_feed(spark, data_dir, SALES.feed))
+    return corrections_by_store(read_feed(spark, data_dir, SALES.feed), Warehouse(spark, data_dir).read(FCT_SALES))
 
 
 def price_compliance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -34,11 +34,19 @@ def _sales_figures() -> dict[str, Column]:
 
 
 def revenue_rollup(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals by region, category and month (level 3), up to a grand total (level 0). Summed-over columns show ALL."""
-    figures = _sales_figures() | {"customers": F.count_distinct("customer_id")}
+    """Totals by region, category and month (level 3), up to a grand total (level 0). Summed-over columns show ALL.
+
+    The sales are first reduced to one row per customer in each cell, since the rollup repeats every row it gets.
+    """
+    figures = {
+        **{name: F.sum(name) for name in ("orders", "units")},
+        **{name: total(name) for name in ("revenue", "profit")},
+        "customers": F.count_distinct("customer_id"),
+    }
     return (
         with_product(with_store(sales, stores, "region"), products, "category")
-        .withColumn("month", month_of("sale_date"))
+        .groupBy("region", "category", month_of("sale_date").alias("month"), "customer_id")
+        .agg(*named(_sales_figures()))
         .rollup("region", "category", "month")
         .agg((3 - F.bit_count(F.grouping_id())).alias("level"), *named(figures))
         .select(

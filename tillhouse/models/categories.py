@@ -18,20 +18,21 @@ from tillhouse.warehouse.schema import DIM_PRODUCTS
 
 TEST_ONE_IN = 5  # categorised products that are held out, by their key, to measure accuracy
 SMOOTHING = 3  # counter-examples assumed for every rule, so that a rare word is trusted less
+NO_CLUE = ""  # fits every product; its rule is the last resort
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def _clues() -> Column:
-    """A row for each of a product's words, for its brand, and for the empty clue, whose rule is the last resort."""
+def _clues(*more: str) -> Column:
+    """A row for each of a product's words, for its brand, and for any more clues."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(WORD), 0)
     brand = F.concat(F.lit("brand:"), F.lower(or_default("brand", "")))
-    return F.explode(F.array_union(words, F.array(brand, F.lit("")))).alias("clue")
+    return F.explode(F.array_union(words, F.array(brand, *map(F.lit, more)))).alias("clue")
 
 
 def learn_category_rules(examples: DataFrame) -> DataFrame:
     """One row per ``clue`` with its ``predicted_category`` and ``reliability``."""
     counts = (
-        examples.select(F.col("category").alias("predicted_category"), _clues())
+        examples.select(F.col("category").alias("predicted_category"), _clues(NO_CLUE))
         .groupBy("clue", "predicted_category")
         .agg(F.count("*").alias("agreeing"))
     )
@@ -41,12 +42,16 @@ def learn_category_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_category_rules(products: DataFrame, rules: DataFrame, *carried: str) -> DataFrame:
+    """The last resort is compared after the join, where its key would otherwise hold every product."""
     best_rule = F.max(F.struct("reliability", "predicted_category"))
+    last_resort = rules.where(F.col("clue") == NO_CLUE).agg(best_rule).scalar()
     return (
         products.select("product_id", *carried, _clues())
         .join(rules, "clue", "left")
         .groupBy("product_id", *carried)
-        .agg(best_rule["predicted_category"].alias("predicted_category"))
+        .agg(best_rule.alias("rule"))
+        .withColumn("rule", F.greatest("rule", last_resort))
+        .select("product_id", *carried, "rule.predicted_category")
     )
 
 

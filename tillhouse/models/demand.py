@@ -32,10 +32,15 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataF
     is_past = sale_date < start
     is_recent = is_past & (sale_date >= start - timedelta(weeks=LEVEL_WEEKS))
     by_weekday = (sum_where(is_past & (F.weekday(sale_date) == day), "sales") + EVEN_WEEK_SALES for day in range(7))
+    product_days = (
+        sales.where(sale_date < start + timedelta(HORIZON_DAYS))
+        .groupBy("product_id", "sale_date")
+        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+    )
     categories = (
-        with_product(sales.where(sale_date < start + timedelta(HORIZON_DAYS)), products, "category")
+        with_product(product_days, products, "category")
         .groupBy("category", "sale_date")
-        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"))
+        .agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
         .groupBy("category")
         .agg(
             sum_where(is_past, "sales").alias("past_sales"),
@@ -64,18 +69,20 @@ def forecast_demand(sales: DataFrame, products: DataFrame, start: date) -> DataF
 def fit_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of the share of the price that was paid."""
     discount = or_default("discount", 0)
-    points = sales.where((F.col("quantity") > 0) & (discount >= 0) & (discount < 1)).select(
-        "product_id", F.log(1 - discount.cast("double")).alias("x"), F.log("quantity").alias("y")
+    # A product has few discounts, so these sums are all that the line needs of its sales.
+    points = (
+        sales.where((F.col("quantity") > 0) & (discount >= 0) & (discount < 1))
+        .groupBy("product_id", F.log(1 - discount.cast("double")).alias("x"))
+        .agg(F.count("*").alias("n"), F.sum(F.log("quantity")).alias("y"))
     )
-    has_several_discounts = F.min("x") < F.max("x")
+    n, x, y = map(F.col, "nxy")
+    mean_x, mean_y = F.sum(n * x) / F.sum(n), F.sum(y) / F.sum(n)
+    covariation, variation = F.sum(x * y) - mean_x * F.sum(y), F.sum(n * x * x) - mean_x * F.sum(n * x)
+    slope = F.when(F.min(x) < F.max(x), F.try_divide(covariation, variation))
     return (
         with_product(points, products, "category")
         .groupBy("category")
-        .agg(
-            F.count("*").alias("sales"),
-            F.when(has_several_discounts, F.regr_slope("y", "x")).alias("elasticity"),
-            F.when(has_several_discounts, F.regr_intercept("y", "x")).alias("intercept"),
-        )
+        .agg(F.sum(n).alias("sales"), slope.alias("elasticity"), (mean_y - slope * mean_x).alias("intercept"))
     )
 
 

@@ -27,6 +27,7 @@ RECOMMENDATIONS = Table("product_recommendations")
 PER_CUSTOMER = 10
 CHAIN_WEIGHT = 300  # the chain's taste counts as this many purchases in every group
 STRETCH = 1000  # places in a list
+CHAIN_LANES = 128
 METHODS = ["taste", "baseline"]
 LIST = ["is_chain_list", "favourite"]  # a ranked list of products: a taste group's, or the whole chain's
 
@@ -81,17 +82,22 @@ def _ranked_lists(past: DataFrame, customers: DataFrame, popularity: DataFrame)
 def _list_heads(customers: DataFrame, lists: DataFrame, per_customer: int) -> DataFrame:
     """The products that can be among a customer's best, exactly: whoever owns n needs to look only n places further.
 
-    Those places are dealt out to tasks in stretches, since a house card may own most of the catalogue.
+    Those places are dealt out to tasks in stretches, since a house card may own most of the catalogue. Every
+    customer needs the first stretch of the chain's list, so that is repeated in many lanes, and each takes one lane.
     """
     last_place = F.col("owned") + per_customer
     stretch = F.sequence("first_place", F.least(F.col("first_place") + (STRETCH - 1), last_place))
     own_and_chain_list = F.stack(F.lit(2), F.lit(False), "favourite", F.lit(True), F.lit("")).alias(*LIST)
     stretches = customers.withColumn("first_place", F.explode(F.sequence(F.lit(1), last_place, F.lit(STRETCH))))
+    lanes = F.when(F.col("is_chain_list") & (F.col("place") <= STRETCH), CHAIN_LANES).otherwise(1)
+    # Spark would take the exploded customers to be few, and broadcast them.
+    laned_lists = lists.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).hint("merge")
     return (
         spread(stretches, "customer_id", "first_place")
         .withColumn("place", F.explode(stretch))
         .select("customer_id", "place", own_and_chain_list)
-        .join(lists.hint("merge"), [*LIST, "place"])  # Spark would take the exploded side to be small, and broadcast it
+        .withColumn("lane", F.pmod(F.hash("customer_id"), lanes))
+        .join(laned_lists, [*LIST, "place", "lane"])
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("taste"), F.max(F.when(F.col("is_chain_list"), F.col("score"))).alias("baseline"))
     )

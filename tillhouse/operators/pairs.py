@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import spread
+from tillhouse.functions.columns import or_default
 from tillhouse.storage.scratch import materialize, measured
 
 # Baskets of up to this many rows are gathered into arrays and paired in place. Larger ones are split over tasks.
@@ -32,14 +33,16 @@ def count_frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: in
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .select("items")
     )
-    occurrences, small_pairs = small.select(F.explode("items").alias("item")), _pairs_in_small_baskets(small)
+    occurrences = small.select(F.explode("items").alias("item"))
     if counted.get["large"]:
         in_large = materialize(contents.join(large, "basket", "left_semi").distinct())
-        occurrences = occurrences.union(in_large.select("item"))
-        pairs = _count_with_large_baskets(small_pairs, in_large, min_baskets, small_basket)
+        items = materialize(_count(occurrences.union(in_large.select("item"))).where(is_frequent))
+        # A rare item is in no frequent pair, and a large basket's pairs grow with the square of its items.
+        in_large = materialize(in_large.join(items, "item", "left_semi"))
+        pairs = _count_with_large_baskets(_pairs_in_small_baskets(small), in_large, min_baskets, small_basket)
     else:
-        pairs = _count(small_pairs)
-    items = materialize(_count(occurrences).where(is_frequent))
+        items = materialize(_count(occurrences).where(is_frequent))
+        pairs = _count(_pairs_in_small_baskets(small))
     return PairCounts(pairs.where(is_frequent), items, counted.get["baskets"])
 
 
@@ -62,19 +65,21 @@ def _count_with_large_baskets(
     largest = sized.withColumn("place", place).where(F.col("place") < min_baskets)
     held_back = materialize(largest.select("basket", "item"))
     large_pairs = _pairs_in_lanes(sized.join(held_back, ["basket", "item"], "left_anti"), lane_size)
-    candidates = materialize(_count(small_pairs.union(large_pairs)))
+    candidates = _count(small_pairs.union(large_pairs))
 
     held_by_item = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")))
-    members = in_large.select("basket", "item")
-    looked_up = (
-        candidates.join(held_by_item.toDF("a", "held_a"), "a")
-        .join(held_by_item.toDF("b", "held_b"), "b")
-        .select("a", "b", F.explode(F.array_union("held_a", "held_b")).alias("basket"))
-        .join(members.toDF("basket", "a"), ["basket", "a"], "left_semi")
-        .join(members.toDF("basket", "b"), ["basket", "b"], "left_semi")
-        .select("a", "b", F.lit(1))
+    members = in_large.select("basket", "item", F.lit(True))
+    return (
+        candidates.join(held_by_item.toDF("a", "held_a"), "a", "left")
+        .join(held_by_item.toDF("b", "held_b"), "b", "left")
+        .withColumn("held", F.array_union("held_a", "held_b"))  # null unless both items are in large baskets
+        .where(F.col("baskets") + or_default(F.array_size("held"), 0) >= min_baskets)
+        .select("a", "b", "baskets", F.explode_outer("held").alias("basket"))
+        .join(members.toDF("basket", "a", "has_a"), ["basket", "a"], "left")
+        .join(members.toDF("basket", "b", "has_b"), ["basket", "b"], "left")
+        .groupBy("a", "b")
+        .agg((F.max("baskets") + F.count_if(F.col("has_a") & F.col("has_b"))).alias("baskets"))
     )
-    return candidates.union(looked_up).groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _pairs_in_lanes(contents: DataFrame, lane_size: int) -> DataFrame:

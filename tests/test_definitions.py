@@ -59,6 +59,7 @@ JOBS = [
     prices.product_price_history,
     prices.cost_sales_as_of,
     prices.restate_fallback_costs,
+    layout.serve_store_sales,
     run_log.run_history,
     run_log.run_quality_trend,
     marts.mart_daily_sales,

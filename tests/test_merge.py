@@ -13,8 +13,8 @@ from tillhouse.frames import local_rows
 from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
 from tillhouse.storage.tables import Table, read_tables
 from tillhouse.warehouse import merge
-from tillhouse.warehouse.layout import write_fact_by_month
-from tillhouse.warehouse.loads import draft_sales, only_if_newer
+from tillhouse.warehouse.layout import read_sales, write_fact_by_month
+from tillhouse.warehouse.loads import draft_sales, load_sales_fact, only_if_newer
 from tillhouse.warehouse.prices import restate_costs
 from tillhouse.warehouse.schema import FCT_SALES
 
@@ -31,7 +31,7 @@ def load(warehouse, version=1, guard=None, **months):
 
 
 @pytest.mark.parametrize("few_keys", [merge.FEW_KEYS, 0])
-def test_only_months_with_a_replaced_sale_are_rewritten(warehouse, many_partitions, monkeypatch, few_keys):
+def test_only_files_with_a_replaced_sale_are_rewritten(warehouse, many_partitions, monkeypatch, few_keys):
     monkeypatch.setattr(merge, "FEW_KEYS", few_keys)
     first = load(warehouse, alone=1, moved=2, neighbour=2, far=3)
     second = load(warehouse, alone=3, moved=4, new=3)
@@ -41,7 +41,8 @@ def test_only_months_with_a_replaced_sale_are_rewritten(warehouse, many_partitio
     assert months == {"alone": 3, "moved": 4, "neighbour": 2, "far": 3, "new": 3}
     assert second.draft.partitions == ["2025-02-01", "2025-03-01", "2025-04-01"]
     kept_files = set(first.read().inputFiles()) & set(second.read().inputFiles())
-    assert kept_files == set(first.draft.read(["2025-03-01"]).inputFiles())
+    unchanged = first.read().where("sale_id IN ('neighbour', 'far')")
+    assert kept_files == {file for (file,) in rows_of(unchanged.select(F.input_file_name()))}
 
     old_keys, new_keys = (dict(rows_of(result.read(), "sale_id", "sale_key")) for result in (first, second))
     assert new_keys.pop("new") > max(old_keys.values()) and new_keys == old_keys
@@ -51,6 +52,22 @@ def test_loading_twice_changes_nothing(warehouse):
     first, second = load(warehouse, a=1, b=2), load(warehouse, a=1, b=2)
     assert (second.inserted, second.updated) == (0, 2)
     assert rows_of(second.read()) == rows_of(first.read())
+    assert sorted(second.read().inputFiles()) == sorted(first.read().inputFiles())
+
+
+def test_one_correction_rewrites_one_file_of_its_month(spark, warehouse, many_partitions):
+    sales = [
+        SALE | {"sale_id": f"T{number}", "sale_date": date(2025, 5, 1 + number % 4), "updated_at": datetime(2025, 6, 1)}
+        for number in range(400)
+    ]
+    before = draft_sales(warehouse, local_rows(spark, sales, SALES.schema), len(sales)).publish().read()
+    sales[0] |= {"sale_date": date(2025, 5, 20)}
+    after = draft_sales(warehouse, local_rows(spark, sales, SALES.schema), len(sales)).publish()
+
+    assert len(before.inputFiles()) == 8 and len({*before.inputFiles()} - {*after.read().inputFiles()}) == 1
+    assert {day for (day,) in rows_of(after.draft.written(), "sale_date")} == {date(2025, 5, 1), date(2025, 5, 20)}
+    assert dict(rows_of(after.read(), "sale_id", "sale_date")) == {sale["sale_id"]: sale["sale_date"] for sale in sales}
+    assert len(warehouse.unused_paths()) == 1
 
 
 def test_a_guard_keeps_older_and_equally_old_records_out(warehouse):
@@ -80,20 +97,27 @@ def test_fallback_costs_are_restated_once_the_product_is_known(spark, warehouse)
 def test_some_days_are_read_without_the_other_months(warehouse):
     fact = load(warehouse, a=1, b=2, c=3).draft
     days = [(day - DAY_ZERO).days + 1 for day in (date(2025, 2, 15), date(2025, 3, 14), date.max)]
-    for wanted in (read_since(fact, date(2025, 2, 16)), read_days(fact, days)):
+    one_day = read_sales(fact, date(2025, 3, 15), date(2025, 3, 15))
+    for wanted in (read_since(fact, date(2025, 2, 16)), read_days(fact, days), one_day):
         assert rows_of(wanted, "sale_id") == [("c",)]
         assert not any("2025-01" in file for file in wanted.inputFiles())
 
 
+def assert_sorted_by_date_and_store(fact):
+    for file in fact.inputFiles():
+        order = pq.ParquetFile(urlparse(file).path).read(["sale_date", "store_id"])
+        assert order == order.sort_by([("sale_date", "ascending"), ("store_id", "ascending")])
+
+
 def test_laying_the_fact_out_again_keeps_every_row_once_in_sorted_files(spark, awkward_dir, warehouse):
     for _ in range(2):
         write_fact_by_month(spark, awkward_dir, warehouse.folder)
-    laid_out = warehouse.read(FCT_SALES)
+    assert rows_of(warehouse.read(FCT_SALES)) == rows_of(*read_tables(spark, awkward_dir, FCT_SALES))
+    assert_sorted_by_date_and_store(warehouse.read(FCT_SALES))
 
-    assert rows_of(laid_out) == rows_of(*read_tables(spark, awkward_dir, FCT_SALES))
-    for file in laid_out.inputFiles():
-        order = pq.ParquetFile(urlparse(file).path).read(["sale_date", "store_id"])
-        assert order == order.sort_by([("sale_date", "ascending"), ("store_id", "ascending")])
+
+def test_a_load_leaves_sorted_files(spark, awkward_dir):
+    assert_sorted_by_date_and_store(load_sales_fact(spark, awkward_dir))
 
 
 def test_rows_of_a_repeated_task_are_stored_and_counted_once(spark, warehouse):

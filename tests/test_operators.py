@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.frames import local_rows
+from tillhouse.operators import pairs
 from tillhouse.operators.asof import join_as_of_day
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import with_surrogate_keys
-from tillhouse.operators.latest import latest_per_key, overlay
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordered import SLICE, OrderedRows
 from tillhouse.operators.pairs import count_frequent_pairs
 from tillhouse.operators.ranking import with_ranks
@@ -36,12 +37,6 @@ def test_latest_per_key_breaks_ties_the_same_way_in_any_row_order(spark):
         assert rows_of(latest) == [("k", 2, "b", 5), ("m", 1, None, 1)]
 
 
-def test_overlay_replaces_and_adds(spark):
-    stored = frame(spark, [(1, "kept", 0), (2, "old", 0)], key="int", value="string", other="int")
-    incoming = frame(spark, [(2, None), (3, "new")], key="int", value="string")
-    assert rows_of(overlay(stored, incoming, ["key"])) == [(1, "kept"), (2, None), (3, "new")]
-
-
 def test_surrogate_keys_are_unique_nearly_dense_and_independent_of_partitioning(spark):
     size, above = 50_000, 2**40
     first, second = (
@@ -130,3 +125,11 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     giant = spark.range(100_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     small = frame(spark, [(1, 5), (1, 9), (2, 5), (2, 9), (2, 11)], basket="int", item="bigint")
     assert rows_of(count_frequent_pairs(giant.union(small), 3).pairs) == [(5, 9, 3)]
+
+
+def test_rare_items_leave_large_baskets_before_anything_is_paired(spark, monkeypatch):
+    reached, count = [], pairs._count_with_large_baskets
+    monkeypatch.setattr(pairs, "_count_with_large_baskets", lambda *given: reached.append(given[1]) or count(*given))
+    rows = [(basket, item) for basket in (1, 2, 3) for item in (-1, -2, *range(100 * basket, 100 * basket + 150))]
+    assert rows_of(count_frequent_pairs(frame(spark, rows, basket="int", item="int"), 3).pairs) == [(-2, -1, 3)]
+    assert set(rows_of(reached[0], "item")) == {(-1,), (-2,)}

@@ -1,19 +1,21 @@
 """What Spark is asked to do: properties that small data can't show but large data depends on."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tillhouse.analytics import customers, replenishment, revenue, stock_history, store_trends
+from tillhouse.analytics import bridge, customers, replenishment, revenue, stock_history, store_trends
 from tillhouse.cleaning.rules import ALL_RULES
 from tillhouse.cleaning.steps import clean
 from tillhouse.dates import HOLDOUT_START
 from tillhouse.marts.jobs import sales_velocity
+from tillhouse.models.categories import predict_missing_categories
 from tillhouse.models.recommendations import recommend
 from tillhouse.quality import integrity, profiling
 from tillhouse.sources.feeds import read_feed
-from tillhouse.storage.tables import read_tables
-from tillhouse.warehouse.schema import FCT_SALES
+from tillhouse.storage.tables import Warehouse, read_tables
+from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES, FCT_SNAPSHOTS
 
 
 @pytest.fixture
@@ -40,6 +42,36 @@ def test_the_sales_rate_reads_only_recent_rows_of_four_columns(spark, typical_di
 def test_exploded_candidates_are_not_broadcast_however_few_the_customers(spark, typical_dir, plan_of):
     plan = plan_of(recommend(*read_tables(spark, typical_dir, FCT_SALES), HOLDOUT_START))
     assert re.findall(r"\w+Join", plan[: plan.index("Generate")]) == ["SortMergeJoin", "SortMergeJoin"]
+    assert re.search(r"SortMergeJoin \[is_chain_list.*, lane#", plan)
+
+
+def test_products_are_not_joined_on_a_clue_that_all_of_them_have(spark, typical_dir, plan_of):
+    [clues] = re.findall("Generate explode.*", plan_of(predict_missing_categories(spark, typical_dir)))
+    assert re.search(r"array\(concat\(brand:, lower\(coalesce\(brand#\d+, \)\)\)\)", clues)
+
+
+def test_the_30_day_reports_open_only_the_last_months(spark, typical_dir):
+    warehouse = Warehouse(spark, typical_dir)
+    for table in (FCT_SALES, DIM_PRODUCTS):
+        warehouse.replace(table, warehouse.read(table))
+    warehouse.replace(FCT_SNAPSHOTS, warehouse.read(FCT_SNAPSHOTS).limit(1))
+    fact = warehouse.table(FCT_SALES)
+    assert len(fact.partitions) > 12
+    # Made-up damage, which a report would stumble over if it opened these files
+    for file in {*fact.read().inputFiles()} - {*fact.read(["2025-03-01", "2025-04-01"]).inputFiles()}:
+        Path.from_uri(file).write_text("unreadable")
+    stock_reports = (replenishment.reorder_list, replenishment.stock_transfer_plan, replenishment.store_availability)
+    for report in (sales_velocity, *stock_reports):
+        report(spark, warehouse.folder).collect()
+
+
+def test_the_rollup_repeats_only_reduced_rows(spark, typical_dir, plan_of):
+    plan = plan_of(revenue.sales_rollup(spark, typical_dir))
+    assert "HashAggregate" in plan[plan.index("Expand") :]
+
+
+def test_the_bridge_scans_the_fact_once(spark, typical_dir, plan_of):
+    assert len(re.findall("FileScan.*total_amount", plan_of(bridge.price_volume_bridge(spark, typical_dir)))) == 1
 
 
 @pytest.mark.parametrize(

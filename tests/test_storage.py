@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.frames import local_rows
-from tillhouse.storage.scratch import materialize, shared_folder
-from tillhouse.storage.tables import OPENING, Partitioning, Table, Warehouse, read_tables
+from tillhouse.storage.scratch import materialize, released_scratch, shared_folder
+from tillhouse.storage.tables import OPENING, Partitioning, Table, Version, VersionFiles, Warehouse, read_tables
 
 FRUIT = Table("fruit", {"name": "string", "colour": "string"}, partitioning=Partitioning("shade", "colour"))
 
@@ -49,7 +50,29 @@ def test_replacing_a_partition_keeps_the_files_of_the_others(spark, warehouse):
 
     assert rows_of(warehouse.read(FRUIT)) == [("cherry", "red"), ("kiwi", "green"), ("lime", "green")]
     assert set(before.read(["green"]).inputFiles()) < set(after.read(["green"]).inputFiles())
-    assert warehouse.unused_folders() == [f"{before.folder}/{path}" for path in before.version.folders["red"]]
+    assert warehouse.unused_paths() == [f"{before.folder}/{path}" for path in before.version.folders["red"]]
+    assert warehouse.unused_paths(timedelta(hours=1)) == []
+
+
+def test_a_run_removes_only_what_it_wrote_itself_and_only_after_the_retention(spark, warehouse):
+    earlier_run = Warehouse(spark, folder=warehouse.folder).replace(FRUIT, fruit(spark, apple="red"))
+    warehouse.replace(FRUIT, fruit(spark, cherry="red", lime="green"))
+    warehouse.table(FRUIT).draft(fruit(spark, plum="red"), replacing=["red"]).publish()
+    unpublished = warehouse.table(FRUIT).draft(fruit(spark, kiwi="green"))
+
+    assert warehouse.expire(timedelta(hours=1)) == {}
+    assert warehouse.expire(timedelta())["fruit"]["files"] == 1
+    assert warehouse.expire(timedelta()) == {}
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse.folder}/fruit/data")
+    assert rows_of(on_disk) == rows_of(earlier_run.union(warehouse.read(FRUIT)).union(unpublished.read()))
+    assert rows_of(on_disk, "name") == [("apple",), ("kiwi",), ("lime",), ("plum",)]
+
+
+def test_the_latest_version_is_found_after_any_number_of_them(spark, tmp_path):
+    versions = VersionFiles(spark, str(tmp_path))
+    for number in range(18):
+        assert versions.latest_number() == number
+        versions.create(Version(number + 1))
 
 
 def test_an_opening_table_is_read_in_place_and_never_changed(spark, tmp_path):
@@ -59,7 +82,9 @@ def test_an_opening_table_is_read_in_place_and_never_changed(spark, tmp_path):
     table = Warehouse(spark, str(opening)).table(FRUIT)
 
     grown = table.draft_append(fruit(spark, cherry="red")).publish()
-    assert rows_of(grown.read_located(), "name", "partition") == [("apple", OPENING), ("cherry", "red")]
+    places = dict(rows_of(grown.read_located(), "name", "file"))
+    assert places["apple"] == OPENING
+    assert grown.read([places["cherry"]]).inputFiles() == grown.read(["red"]).inputFiles()
     assert grown.draft(grown.read([OPENING]), replacing=[OPENING]).partitions == ["red"]
     assert sorted(opening.rglob("*")) == files
 
@@ -76,6 +101,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for file in files)
 
 
+def test_released_scratch_is_removed_and_earlier_scratch_stays(spark):
+    earlier = materialize(spark.range(5))
+    with released_scratch():
+        files = materialize(earlier).inputFiles()
+    assert earlier.count() == 5 and not any(Path.from_uri(file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

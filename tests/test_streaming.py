@@ -1,16 +1,19 @@
 """A stream's result doesn't depend on how its records are split, ordered or interrupted."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_data import CHECKPOINT, write_table
 from tests.comparing import assert_as_defined, assert_merged_as_defined
-from tillhouse.storage.tables import Draft
+from tillhouse.storage.tables import Draft, StoredTable
 from tillhouse.streaming import empty_shelves, live_totals, stock, upserts
 from tillhouse.streaming.batches import Trigger
+from tillhouse.streaming.live_totals import COUNTED_SALES, STORE_DAY_REVENUE
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
 
 STREAMS = [
@@ -61,7 +64,8 @@ def test_split_out_of_order_and_stopped_halfway_through_a_batch(spark, awkward_d
         return published
 
     def start():
-        return stream(spark, str(live_dir), str(tmp_path / "warehouse"), Trigger(files_per_batch=1))
+        trigger = Trigger(files_per_batch=1, retention=timedelta())
+        return stream(spark, str(live_dir), str(tmp_path / "warehouse"), trigger)
 
     deliver(awkward_dir, live_dir, 0)
     deliver(awkward_dir, live_dir, 1)
@@ -69,5 +73,48 @@ def test_split_out_of_order_and_stopped_halfway_through_a_batch(spark, awkward_d
         patch.setattr(Draft, "publish", stop_after_first_table_of_second_batch)
         start()
     deliver(awkward_dir, live_dir, 2)
-    monkeypatch.setattr("tillhouse.streaming.batches.MOST_FOLDERS", 2)  # compacts after the last batch
+    monkeypatch.setattr("tillhouse.streaming.batches.MOST_SMALL_FOLDERS", 2)  # compacts after the last batch
     assert_final_result(stream, start(), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("stream", "feed", "tables"),
+    [
+        (upserts.stream_sales_upsert, "sales_feed", [FCT_SALES]),
+        (upserts.stream_products_upsert, "product_feed", [DIM_PRODUCTS]),
+        (live_totals.stream_store_day_revenue, "sales_feed", [COUNTED_SALES, STORE_DAY_REVENUE]),
+        (stock.stream_stock_alerts, "inventory_feed", [stock.RECENT_COUNTS, stock.ALERTS]),
+    ],
+)
+def test_a_small_batch_after_a_long_history_touches_little(
+    warehouse, tmp_path, many_partitions, monkeypatch, stream, feed, tables
+):
+    amounts = dict.fromkeys(["quantity", "unit_price", "retail_price", "quantity_on_hand"], "1")
+    history = [
+        {"seq": seq, "sale_id": f"T{seq}", "store_id": f"S{seq % 20}", "product_id": f"P{seq}", "product_name": "tea"}
+        | {"sale_date": f"2025-{1 + seq % 12:02}-01", "updated_at": "2025-12-30", "received_at": CHECKPOINT, **amounts}
+        for seq in range(480)
+    ]
+    correction = history[0] | dict.fromkeys(amounts, "2") | {"seq": 999, "updated_at": "2025-12-31"}
+    folder, shared = tmp_path / "live" / f"{feed}.parquet", Path(warehouse.spark.conf.get("spark.checkpoint.dir"))
+    folder.mkdir(parents=True)
+    write_table(folder / "history.parquet", feed, history)
+    stream(warehouse.spark, str(folder.parent), warehouse.folder)
+    files_before, scratch_before = [{*warehouse.read(table).inputFiles()} for table in tables], {*shared.iterdir()}
+
+    read, read_whole = StoredTable.read, []
+
+    def noting_read(stored, parts=None):
+        if parts is None and stored.partitions:
+            read_whole.append(stored.table)
+        return read(stored, parts)
+
+    write_table(folder / "correction.parquet", feed, [correction])
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "read", noting_read)
+        stream(warehouse.spark, str(folder.parent), warehouse.folder)
+
+    assert read_whole == tables[-1:]  # which is the job's result
+    assert {*shared.iterdir()} == scratch_before
+    for table, files in zip(tables, files_before, strict=True):
+        assert len(files) >= 8 and len(files - {*warehouse.read(table).inputFiles()}) == 1

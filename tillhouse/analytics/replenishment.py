@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.functions.money import money, percent
 from tillhouse.marts import inventory
-from tillhouse.marts.inventory import SHELF, latest_stock, shelf_status
+from tillhouse.marts.inventory import SHELF, latest_stock, rate_period_start, shelf_status
 from tillhouse.operators.ordered import OrderedRows
-from tillhouse.storage.tables import read_tables
+from tillhouse.storage.monthly import read_since
+from tillhouse.storage.tables import open_tables, read_tables
 from tillhouse.warehouse.labels import with_product
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES, FCT_SNAPSHOTS
 
@@ -102,8 +103,7 @@ def availability_by_store(shelves: DataFrame) -> DataFrame:
 
 def reorder_list(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Order quantities and their cost. In a store, ``priority`` puts empty shelves first, then the fastest sellers."""
-    sales, snapshots, products = read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS, DIM_PRODUCTS)
-    return orders_to_place(shelf_status(sales, snapshots, as_of), products)
+    return orders_to_place(_shelves(spark, data_dir, as_of), *read_tables(spark, data_dir, DIM_PRODUCTS))
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
@@ -112,7 +112,7 @@ def stock_transfer_plan(spark: SparkSession, data_dir: str, as_of: date = BOOKS_
     One row per product, giving store and receiving store. A giver keeps 90 days of cover, and stays above its own
     reorder level.
     """
-    return transfers(shelf_status(*read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS), as_of))
+    return transfers(_shelves(spark, data_dir, as_of))
 
 
 def dead_stock(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
@@ -125,4 +125,9 @@ def dead_stock(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -
 
 def store_availability(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Each store's shelves counted by stock status, and the share that has anything to sell."""
-    return availability_by_store(shelf_status(*read_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS), as_of))
+    return availability_by_store(_shelves(spark, data_dir, as_of))
+
+
+def _shelves(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    fact, snapshots = open_tables(spark, data_dir, FCT_SALES, FCT_SNAPSHOTS)
+    return shelf_status(read_since(fact, rate_period_start(as_of)), snapshots.read(), as_of)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import BOOKS_CLOSED
 from tillhouse.marts import refresh
-from tillhouse.marts.inventory import latest_stock, sales_rates
-from tillhouse.storage.tables import Warehouse, read_tables
+from tillhouse.marts.inventory import latest_stock, rate_period_start, sales_rates
+from tillhouse.storage.monthly import read_since
+from tillhouse.storage.tables import Warehouse, open_tables, read_tables
 from tillhouse.warehouse.schema import FCT_SALES, FCT_SNAPSHOTS
 
 
@@ -18,7 +19,7 @@ def mart_daily_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     Days without sales have no row, and anonymous sales add no customer. Growth is 0 without earlier revenue above 0.
     """
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.DAILY_SALES)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.DAILY_SALES)
 
 
 def mart_store_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def mart_store_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     One row per store with sales, known to the dimension or not. Equal revenues share a rank, and no rank is skipped.
     """
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.STORE_SALES)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.STORE_SALES)
 
 
 def mart_product_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -34,12 +35,12 @@ def mart_product_sales(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     One row per product sold. Products that the dimension lacks form the category General.
     """
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.PRODUCT_SALES)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.PRODUCT_SALES)
 
 
 def mart_average_check(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Average, smallest and largest check per store and day, and the day's distance from the store's usual check."""
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.AVERAGE_CHECK)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.AVERAGE_CHECK)
 
 
 def mart_top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def mart_top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     Within a category, equal revenues are ordered by product id; in the overall rank they share a place.
     """
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.TOP_PRODUCTS)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.TOP_PRODUCTS)
 
 
 def mart_inventory_balance(
@@ -58,7 +59,7 @@ def mart_inventory_balance(
     A shelf is OUT_OF_STOCK at 0 units or less, else CRITICAL_LOW up to its reorder level, else OVERSTOCK with over 90
     days of cover, else OPTIMAL.
     """
-    return _refreshed(Warehouse(spark, data_dir, warehouse_dir), refresh.INVENTORY_BALANCE, as_of)
+    return refresh.refresh_mart(Warehouse(spark, data_dir, warehouse_dir), refresh.INVENTORY_BALANCE, as_of)
 
 
 def latest_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def latest_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_velocity(spark: SparkSession, data_dir: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """The 30-day sales rate of every shelf that sold, including those that the mart lacks for want of a count."""
-    return sales_rates(*read_tables(spark, data_dir, FCT_SALES), as_of)
+    return sales_rates(read_since(*open_tables(spark, data_dir, FCT_SALES), rate_period_start(as_of)), as_of)
 
 
 def refresh_all_marts(
@@ -90,7 +91,3 @@ def read_mart_rows(
     if not warehouse.table(refresh.find_mart(name).table).version.number:
         refresh.refresh_marts(warehouse, BOOKS_CLOSED, [name])
     return refresh.read_mart(warehouse, name, limit)
-
-
-def _refreshed(warehouse: Warehouse, mart: refresh.Mart, as_of: date = BOOKS_CLOSED) -> DataFrame:
-    return refresh.mart_rows(refresh.refresh_marts(warehouse, as_of, [mart.name])[mart.name])

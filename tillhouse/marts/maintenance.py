@@ -17,10 +17,9 @@ from tillhouse.warehouse.loads import draft_sales
 from tillhouse.warehouse.schema import FCT_SALES
 
 
-def touched_days(stored: DataFrame, incoming: DataFrame, matches: DataFrame) -> list[int]:
+def touched_days(incoming: DataFrame, matches: DataFrame) -> list[int]:
     """The days that a merge changes: where the incoming sales go, and where the stored ``matches`` lay."""
-    replaced = stored.join(matches, "sale_id", "left_semi")
-    return distinct_days(replaced.select("sale_date").union(incoming.select("sale_date")), "sale_date")
+    return distinct_days(matches.select("stored.sale_date").union(incoming.select("sale_date")), "sale_date")
 
 
 def recount_days(mart: DataFrame, fact: StoredTable, days: list[int]) -> DataFrame:
@@ -52,7 +51,7 @@ def maintain_daily_mart(spark: SparkSession, data_dir: str, warehouse_dir: str |
         before = submit(_current_mart, warehouse, fact)
         staged = stage_feed(warehouse, data_dir, SALES)
         merge = draft_sales(warehouse, staged.read(), staged.size).publish()
-    days = touched_days(fact.read(), staged.read(), merge.matches)
+    days = touched_days(staged.read(), merge.matches)
     after = store_mart(warehouse, DAILY_SALES, recount_days(before.result(), merge.draft, days), merge.draft)
     return mark_changes(before.result(), mart_rows(after))
 

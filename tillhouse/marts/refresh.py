@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.dates import utc_now
+from tillhouse.dates import BOOKS_CLOSED, utc_now
 from tillhouse.frames import union_all
 from tillhouse.functions.times import time_literal
 from tillhouse.marts.daily import daily_sales
 from tillhouse.marts.inventory import inventory_balance, rate_period_start
 from tillhouse.marts.products import product_sales, product_totals, top_products
-from tillhouse.marts.stores import average_check, store_sales
+from tillhouse.marts.stores import average_check, daily_tallies, store_sales, tallied
 from tillhouse.operators.ordered import first_rows
 from tillhouse.storage.monthly import read_since
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Draft, StoredTable, Table, Warehouse
 from tillhouse.warehouse.control_totals import control_total
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
@@ -32,18 +34,26 @@ LARGEST_READ = 500
 class MartInputs:
     """What the marts of one refresh share, so that they all show the same version of the sales fact."""
 
-    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
+    def __init__(self, warehouse: Warehouse, as_of: date, marts: Collection[Mart]) -> None:
         self.read, self.as_of = warehouse.read, as_of
         self.fact = warehouse.table(FCT_SALES)
         self.sales = self.fact.read()
-        self._product_totals: DataFrame | None = None
-        self._lock = threading.Lock()
+        self.product_totals = _once(lambda: product_totals(self.sales, self.read(DIM_PRODUCTS)))
+        if STORE_SALES in marts and AVERAGE_CHECK in marts:
+            self.tallies = _once(lambda: materialize(daily_tallies(tallied(self.sales))))
+        else:
+            self.tallies = lambda: tallied(self.sales)
 
-    def product_totals(self) -> DataFrame:
-        with self._lock:
-            if self._product_totals is None:
-                self._product_totals = product_totals(self.sales, self.read(DIM_PRODUCTS))
-            return self._product_totals
+
+def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """The first mart that asks builds the rows, and the others wait for them."""
+    lock, cached = threading.Lock(), cache(build)
+
+    def rows() -> DataFrame:
+        with lock:
+            return cached()
+
+    return rows
 
 
 @dataclass(frozen=True)
@@ -69,7 +79,7 @@ def _inventory_balance(inputs: MartInputs) -> DataFrame:
 DAILY_SALES = Mart("dm_daily_sales", lambda inputs: daily_sales(inputs.sales), order_by=("sale_date",))
 STORE_SALES = Mart(
     "dm_store_sales",
-    lambda inputs: store_sales(inputs.sales, inputs.read(DIM_STORES)),
+    lambda inputs: store_sales(inputs.tallies(), inputs.read(DIM_STORES)),
     order_by=("total_revenue", "store_id"),
     descending=("total_revenue",),
 )
@@ -81,7 +91,7 @@ PRODUCT_SALES = Mart(
 )
 AVERAGE_CHECK = Mart(
     "dm_average_check",
-    lambda inputs: average_check(inputs.sales),
+    lambda inputs: average_check(inputs.tallies()),
     order_by=("store_id", "sale_date"),
     control_column="avg_check_amount",
     has_row_id=True,
@@ -122,7 +132,7 @@ def store_mart(warehouse: Warehouse, mart: Mart, rows: DataFrame, fact: StoredTa
 def refresh_marts(warehouse: Warehouse, as_of: date, names: Iterable[str] = MARTS) -> dict[str, Draft]:
     """Rebuild the named marts, or all six, at the same time. Each result has its row count as measure ``rows``."""
     marts = [find_mart(name) for name in dict.fromkeys(names)]
-    inputs = MartInputs(warehouse, as_of)
+    inputs = MartInputs(warehouse, as_of, marts)
 
     def refresh(mart: Mart) -> tuple[str, Draft]:
         return mart.name, store_mart(warehouse, mart, mart.build(inputs), inputs.fact)
@@ -130,6 +140,11 @@ def refresh_marts(warehouse: Warehouse, as_of: date, names: Iterable[str] = MART
     return dict(map_concurrently(warehouse.spark, refresh, marts))
 
 
+def refresh_mart(warehouse: Warehouse, mart: Mart, as_of: date = BOOKS_CLOSED) -> DataFrame:
+    """Rebuild one mart and return what was stored."""
+    return mart_rows(refresh_marts(warehouse, as_of, [mart.name])[mart.name])
+
+
 def mart_totals(stored: Mapping[str, StoredTable]) -> DataFrame:
     """Each stored mart's row count and control total, read back from its files."""
     return union_all(control_total(name, mart.read(), MARTS[name].control_column) for name, mart in stored.items())

@@ -9,12 +9,27 @@ from tillhouse.functions.money import money, percent, ratio, total
 from tillhouse.warehouse.labels import with_store
 
 
-def store_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def tallied(sales: DataFrame) -> DataFrame:
+    """Each sale as a tally of one. The store marts add up tallies, and so may also start from ``daily_tallies``."""
+    amount = F.col("total_amount")
+    return sales.withColumns({"orders": F.lit(1), "least_amount": amount, "greatest_amount": amount})
+
+
+def daily_tallies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("store_id", "sale_date").agg(
+        *(F.sum(name).alias(name) for name in ("orders", "quantity")),
+        *(total(name).alias(name) for name in ("total_amount", "profit_amount")),
+        F.min("least_amount").alias("least_amount"),
+        F.max("greatest_amount").alias("greatest_amount"),
+    )
+
+
+def store_sales(tallies: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's totals, its rank by revenue (ties share a rank) and its share of the chain."""
-    totals = sales.groupBy("store_id").agg(
+    totals = tallies.groupBy("store_id").agg(
         total("total_amount").alias("total_revenue"),
         total("profit_amount").alias("total_profit"),
-        F.count("*").alias("orders_count"),
+        F.sum("orders").alias("orders_count"),
         F.sum("quantity").alias("items_sold"),
     )
     chain = Window.partitionBy()
@@ -32,16 +47,18 @@ def store_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def average_check(sales: DataFrame) -> DataFrame:
+def average_check(tallies: DataFrame) -> DataFrame:
     """Check sizes per store and day, each sale being one check, against the store's usual check.
 
     The usual check is the plain mean of the rounded daily averages, so a busy day weighs no more than a quiet one.
     """
-    store_days = sales.groupBy("store_id", "sale_date").agg(
-        F.count("*").alias("orders_count"),
-        ratio(F.sum("total_amount"), F.count("*")).alias("avg_check_amount"),
-        money(F.min("total_amount")).alias("min_check_amount"),
-        money(F.max("total_amount")).alias("max_check_amount"),
+    store_days = daily_tallies(tallies).select(
+        "store_id",
+        "sale_date",
+        F.col("orders").alias("orders_count"),
+        ratio("total_amount", "orders").alias("avg_check_amount"),
+        money("least_amount").alias("min_check_amount"),
+        money("greatest_amount").alias("max_check_amount"),
     )
     store = Window.partitionBy("store_id")
     summed = store_days.withColumns({"summed": F.sum("avg_check_amount").over(store), "days": F.count("*").over(store)})

@@ -19,11 +19,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     others = [name for name in rows.columns if name not in keys and name not in order_by]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("latest"), *named(totals))
     return latest.select(*keys, "latest.*", *totals)
-
-
-def overlay(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows of all other keys, in the incoming columns.
-
-    Filters on the result reach the scan of the stored table, which they would not through a full outer join.
-    """
-    return stored.join(incoming, list(keys), "left_anti").select(*incoming.columns).union(incoming)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tillhouse.functions.times import TIME, time_literal
 from tillhouse.sources.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import SALES_FEED, read_feed
 from tillhouse.storage.monthly import by_month
+from tillhouse.storage.scratch import released_scratch
 from tillhouse.storage.tables import StoredTable, Table, Warehouse
 from tillhouse.warehouse.loads import draft_sales
 from tillhouse.warehouse.schema import FCT_SALES
@@ -60,11 +62,13 @@ def backfill_sales(warehouse: Warehouse, records: DataFrame) -> Iterator[str]:
         return
     with concurrent_jobs(warehouse.spark) as submit:
         upcoming = submit(_extract_month, warehouse, arrivals, months[0], checkpoint)
+        fact_totals = warehouse.read(FCT_SALES).agg(F.count("*"), total("total_amount")).first()
         for month, following in zip_longest(months, months[1:]):
             delta = upcoming.result()
             if following:  # needs only this month's checkpoint, so it is cleaned while this month is merged
                 upcoming = submit(_extract_month, warehouse, arrivals, following, delta.checkpoint)
-            _merge_month(warehouse, month, delta)
+            with released_scratch():
+                fact_totals = _merge_month(warehouse, month, delta, *fact_totals)
             yield month
 
 
@@ -88,9 +92,14 @@ def _extract_month(
     return MonthlyDelta(staged, missed, staged.newest or checkpoint)
 
 
-def _merge_month(warehouse: Warehouse, month: str, delta: MonthlyDelta) -> None:
+def _merge_month(
+    warehouse: Warehouse, month: str, delta: MonthlyDelta, fact_rows: int, fact_revenue: Decimal
+) -> tuple[int, Decimal]:
+    """Returns the fact's rows and revenue, carried forward by what the merge added and replaced."""
     merge = draft_sales(warehouse, delta.staged.read(), delta.staged.size)
-    fact_rows, fact_revenue = merge.read().agg(F.count("*"), total("total_amount")).first()
+    (replaced_revenue,) = merge.matches.agg(total("stored.total_amount")).first()
+    fact_rows += merge.inserted
+    fact_revenue += delta.staged.metrics["total_sales_volume"] - replaced_revenue
     report = {
         "month": month,
         "extracted": delta.staged.counters["extracted"],
@@ -104,6 +113,7 @@ def _merge_month(warehouse: Warehouse, month: str, delta: MonthlyDelta) -> None:
     as_text = {name: None if value is None else str(value) for name, value in report.items()}
     merge.publish(backfill=[*_finished_runs(warehouse), as_text])
     save_checkpoints(warehouse, {SALES_FEED.name: delta.staged.newest})
+    return fact_rows, fact_revenue
 
 
 def _finished_runs(warehouse: Warehouse) -> list[Report]:

@@ -1,67 +1,22 @@
-"""Marts straight from the raw sources, as they will be after the next full load.
-
-The merges are part of the mart's own plan, and only the mart is stored. Spark then reads just the columns and dates
-that the mart needs, so the figures are there long before a rewrite of the facts would be done.
-"""
+"""One mart straight from the raw sources: the loads that it needs, whatever the checkpoints say, then its refresh."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.cleaning.rules import INVENTORY, PRODUCTS, SALES, Rules
-from tillhouse.cleaning.steps import clean
-from tillhouse.concurrency import map_concurrently
 from tillhouse.dates import FEED_RUN_DATE
-from tillhouse.marts.inventory import inventory_balance
-from tillhouse.marts.refresh import INVENTORY_BALANCE, STORE_SALES, mart_rows, store_mart
-from tillhouse.marts.stores import store_sales
-from tillhouse.operators.latest import overlay
-from tillhouse.sources.feeds import read_feed
-from tillhouse.storage.scratch import materialize
+from tillhouse.marts.refresh import INVENTORY_BALANCE, STORE_SALES, refresh_mart
 from tillhouse.storage.tables import Warehouse
-from tillhouse.warehouse.costing import with_current_costs
-from tillhouse.warehouse.loads import new_stores
-from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
-
-AFTER_ALL_KEYS = 2**63 - 1  # stands in for the keys that new snapshots get when they are stored
-UNUSED_COLUMNS = ("customer_id", "discount", "payment_method", "last_restock_date", "updated_at")
-
-
-@dataclass(frozen=True)
-class MergedTables:
-    """The warehouse's tables with the cleaned feeds merged in, as lazy DataFrames without new surrogate keys."""
-
-    products: DataFrame
-    sales: DataFrame
-    snapshots: DataFrame
-    stores: DataFrame
-
-
-def merge_lazily(warehouse: Warehouse, data_dir: str, run_date: date) -> MergedTables:
-    def cleaned(rules: Rules) -> DataFrame:
-        return materialize(clean(read_feed(warehouse.spark, data_dir, rules.feed), rules).drop(*UNUSED_COLUMNS))
-
-    new_products, new_sales, counts = map_concurrently(warehouse.spark, cleaned, [PRODUCTS, SALES, INVENTORY])
-    products = overlay(warehouse.read(DIM_PRODUCTS), new_products, DIM_PRODUCTS.key)
-    new_snapshots = counts.withColumns({"snapshot_date": F.lit(run_date), "snapshot_key": F.lit(AFTER_ALL_KEYS)})
-    stores = warehouse.read(DIM_STORES).drop(DIM_STORES.surrogate_key)
-    return MergedTables(
-        products=products,
-        sales=overlay(warehouse.read(FCT_SALES), with_current_costs(new_sales, products), FCT_SALES.key),
-        snapshots=warehouse.read(FCT_SNAPSHOTS).select(*new_snapshots.columns).union(new_snapshots),
-        stores=stores.unionByName(new_stores(stores, new_sales, counts)),
-    )
+from tillhouse.warehouse.loads import merge_trade_feeds
 
 
 def sources_to_store_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The store ranking over stored and newly delivered sales. A corrected sale counts once, in its new version."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    merged = merge_lazily(warehouse, data_dir, FEED_RUN_DATE)
-    return mart_rows(store_mart(warehouse, STORE_SALES, store_sales(merged.sales, merged.stores)))
+    merge_trade_feeds(warehouse, data_dir)
+    return refresh_mart(warehouse, STORE_SALES)
 
 
 def sources_to_inventory_mart(
@@ -72,6 +27,5 @@ def sources_to_inventory_mart(
     The new counts are dated ``run_date``. A shelf whose latest count is invalid keeps its stored snapshot.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    merged = merge_lazily(warehouse, data_dir, run_date)
-    balance = inventory_balance(merged.sales, merged.snapshots, merged.products, merged.stores, run_date)
-    return mart_rows(store_mart(warehouse, INVENTORY_BALANCE, balance))
+    merge_trade_feeds(warehouse, data_dir, snapshot_date=run_date)
+    return refresh_mart(warehouse, INVENTORY_BALANCE, run_date)

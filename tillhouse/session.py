@@ -19,8 +19,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load run has more stages than the default cache holds, and streams and backfills repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Of two JSON fields with the same name the last one counts; without this the document is set aside.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams keep a version of every key that they have seen, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

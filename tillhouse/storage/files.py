@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import Schema, ddl, no_rows
@@ -26,10 +28,14 @@ class Location:
         """The last segment of every match, in order."""
         return [match.getPath().getName() for match in self._system.globStatus(self._path) or ()]
 
-    def last_name(self) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._system.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of every Parquet file at or below the path."""
+        sizes = []
+        files = self._system.listFiles(self._path, True) if self._system.exists(self._path) else None
+        while files is not None and files.hasNext():
+            if (file := files.next()).getPath().getName().endswith(".parquet"):
+                sizes.append(file.getLen())
+        return sizes
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -56,8 +62,27 @@ class Location:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the file, or the folder with all in it. This is only for what the running job made itself."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     if not Location(spark, path).exists():
         return no_rows(spark, schema)
     return spark.read.schema(ddl(schema)).parquet(path)
+
+
+def absent_columns(spark: SparkSession, path: str, names: Iterable[str]) -> set[str]:
+    """The lower-case names that none of the Parquet files has. Only if one file lacks any are the others opened."""
+    absent = set(names) if Location(spark, path).exists() else set()
+    try:
+        for all_files in (False, True):
+            if absent:
+                absent -= {*map(str.lower, spark.read.parquet(path, mergeSchema=all_files).columns)}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return set()  # the folder has no files
+    return absent

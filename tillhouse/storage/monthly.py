@@ -32,10 +32,12 @@ def read_days(stored: StoredTable, days: Collection[int]) -> DataFrame:
     return stored.read({OPENING, *months}).where(day_number(stored.table.partitioning.column).isin(list(days)))
 
 
-def read_since(stored: StoredTable, first_day: date) -> DataFrame:
-    """The rows from a day on, without opening the folders of earlier months."""
-    months = [month for month in stored.partitions if month >= _folder_of(first_day)]
-    return stored.read({OPENING, *months}).where(F.col(stored.table.partitioning.column) >= first_day)
+def read_since(stored: StoredTable, first_day: date, last_day: date | None = None) -> DataFrame:
+    """The rows from a day on, up to and including any ``last_day``, without opening the folders of other months."""
+    day = F.col(stored.table.partitioning.column)
+    first, last = _folder_of(first_day), _folder_of(last_day or date.max)
+    months = [month for month in stored.partitions if first <= month <= last]
+    return stored.read({OPENING, *months}).where(day.between(first_day, last_day) if last_day else day >= first_day)
 
 
 def _folder_of(day: date) -> str:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillhouse.functions.columns import named
 from tillhouse.storage.files import Location
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_to_release: ContextVar[list[Location] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``. Only a local session may do without."""
@@ -25,12 +32,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    """A new, empty folder in the shared folder. It lasts until the application or a ``released_scratch`` block ends."""
     folder = f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    location = Location(spark, folder)
+    location.create_temporary_folder()
+    if (made := _to_release.get()) is not None:
+        made.append(location)
     return folder
 
 
+@contextmanager
+def released_scratch() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this thread made in it."""
+    made: list[Location] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for location in made:
+            location.remove()
+
+
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Compute aggregates on the way, in the same pass as a write. The observation has the values after the write.
 

@@ -6,28 +6,39 @@ survive a failure. Here every write goes to a new folder, and becomes visible wh
     <warehouse>/<table>/data/<write>/[<partition>=<value>/]*.parquet
     <warehouse>/<table>/versions/0000000007.json
 
-Spark does all reading and writing, and no file is ever changed or deleted.
+Spark does all reading and writing, and no file is ever changed. A version lists whole folders, except where some of a
+folder's files have been replaced; there it lists the others.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.dates import utc_now
 from tillhouse.frames import Schema, as_schema, ddl, no_rows
 from tillhouse.storage.files import Location
+from tillhouse.storage.retention import OwnWrites
 from tillhouse.storage.scratch import measured, scratch_folder
 
 # Partitions that are not named by a value
 OPENING = "opening"  # the plain Parquet table that a table started from, until its rows are first rewritten
 UNPARTITIONED = "all"
 
+DATA = "data"
+PATH_IN_TABLE = rf".*/({DATA}/[0-9a-f]{{32}}/.*)"
+ROWS_PER_FILE = 2_000_000  # bounds what the change of one row rewrites
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -55,9 +66,16 @@ class Table:
     key: tuple[str, ...] = ()
     surrogate_key: str | None = None
     partitioning: Partitioning | None = None
+    sort_by: tuple[str, ...] = ()  # each file holds one sorted range of these, so filters on them skip most files
     opening_schema: Schema | None = None  # columns of the opening table, if they differ
     upgrade: Callable[[DataFrame], DataFrame] | None = None  # adds the columns that the opening table lacks
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows to the tasks that will write them."""
+        if self.sort_by:
+            return rows.repartitionByRange(*([self.partitioning.value] if self.partitioning else []), *self.sort_by)
+        return self.partitioning.gather(rows) if self.partitioning else rows
+
 
 @dataclass(frozen=True)
 class Version:
@@ -67,15 +85,43 @@ class Version:
     schema: Schema | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)  # by partition
     notes: Mapping[str, Any] = field(default_factory=dict)  # facts saved with the data, such as a stream's last batch
+    published_at: str = datetime.min.isoformat()
+
+
+class VersionFiles:
+    """A table's version files, which are numbered from 1 without gaps."""
+
+    def __init__(self, spark: SparkSession, table_folder: str) -> None:
+        self.spark, self.table_folder = spark, table_folder
+
+    def latest_number(self) -> int:
+        """Found by doubling and halving, so a long history is never listed. It is 0 if there is no version."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._file(number).exists()) - 1
+
+    def read(self, number: int) -> Version:
+        return Version(**json.loads(self._file(number).read_text()))
+
+    def create(self, version: Version) -> None:
+        self._file(version.number).create_text(json.dumps(asdict(version)))
+
+    def _file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.table_folder}/versions/{number:010d}.json")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as of one version. Later writes never change what it reads."""
+    """A table as of one version. Later writes never change what it reads.
+
+    Where a method takes ``parts``, each is the name of a partition, or the path of a folder or file within the table.
+    """
 
     spark: SparkSession
     table: Table
     folder: str
+    own_writes: OwnWrites
     version: Version
 
     @property
@@ -86,76 +132,92 @@ class StoredTable:
     def notes(self) -> Mapping[str, Any]:
         return self.version.notes
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, the folders of all others are not even listed."""
-        chosen = [name for name in self.partitions if partitions is None or name in partitions]
-        paths = [path for name in chosen if name != OPENING for path in self.version.folders[name]]
-        if OPENING not in chosen:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. With ``parts``, the folders of all others are not even listed."""
+        paths = self._paths(parts)
+        if not self._has_opening(parts):
             return self._read_folders(paths)
         return self._read_opening().union(self._read_folders(paths)) if paths else self._read_opening()
 
-    def read_located(self) -> DataFrame:
-        """The table's rows, each with the ``partition`` that has to be rewritten to change it."""
-        layout = self.table.partitioning
-        rows = self.read(set(self.partitions) - {OPENING})
-        rows = rows.withColumn("partition", layout.value.cast("string") if layout else F.lit(UNPARTITIONED))
-        if OPENING in self.partitions:
-            rows = rows.union(self._read_opening().withColumn("partition", F.lit(OPENING)))
-        return rows
+    def read_located(self, parts: Collection[str] | None = None) -> DataFrame:
+        """As ``read``, each row with the ``file`` to rewrite in order to change it. An opening table counts as one."""
+        paths = self._paths(parts)
+        file = F.regexp_extract("_metadata.file_path", PATH_IN_TABLE, 1) if paths else F.lit("")
+        rows = self._read_folders(paths).withColumn("file", file)
+        return rows.union(self._read_opening().withColumn("file", F.lit(OPENING))) if self._has_opening(parts) else rows
 
     def draft(
-        self,
-        rows: DataFrame,
-        /,
-        replacing: Collection[str] | None = None,
-        gather: bool = True,
-        sort_by: Sequence[str] = (),
-        **measures: Column,
+        self, rows: DataFrame, /, replacing: Collection[str] | None = None, gather: bool = True, **measures: Column
     ) -> Draft:
         """Write the next version without publishing it.
 
-        ``rows`` take the place of the partitions in ``replacing``, or of everything if that is None. ``gather`` may
-        be turned off if each task's rows go to few partitions anyway. ``sort_by`` orders the rows within a partition's
-        files. ``measures`` are aggregates over ``rows``.
+        ``rows`` take the place of the parts in ``replacing``, or of everything if that is None. ``gather`` may be
+        turned off if each task's rows go to few partitions anyway. ``measures`` are aggregates over ``rows``.
         """
-        schema = dict(self.table.schema or rows.dtypes)
-        if gather and self.table.partitioning:
-            rows = self.table.partitioning.gather(rows)
-        rows, observation = measured(rows, rows=F.count("*"), **measures)
-        written = self._write(as_schema(rows, schema), sort_by)
-        values = observation.get
+        schema, write = dict(self.table.schema or rows.dtypes), f"{DATA}/{uuid.uuid4().hex}"
+        rows, observation = measured(self.table.gather(rows) if gather else rows, rows=F.count("*"), **measures)
+        written = self._write(as_schema(rows, schema), write)
+        values, replaced = observation.get, self._paths(replacing)
         if not values["rows"]:
-            written = {}
+            written, replaced = {}, [*replaced, write]
 
-        kept = [] if replacing is None else [name for name in self.partitions if name not in replacing]
-        folders = {name: self.version.folders[name] for name in kept}
+        folders = {} if replacing is None else self._folders_without({*replacing})
         folders |= {name: [*folders.get(name, ()), path] for name, path in written.items()}
         version = Version(self.version.number + 1, schema, folders, self.notes)
-        return Draft(self.spark, self.table, self.folder, version, values, tuple(written.values()))
+        new = list(written.values())
+        return Draft(self.spark, self.table, self.folder, self.own_writes, version, values, new, replaced)
 
     def draft_append(self, rows: DataFrame, /, gather: bool = True, **measures: Column) -> Draft:
         """As ``draft``, keeping every stored row."""
         return self.draft(rows, replacing=(), gather=gather, **measures)
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that this version doesn't read: those of earlier versions and of unpublished drafts."""
-        used = {path for paths in self.version.folders.values() for path in paths}
-        writes = (f"data/{name}" for name in Location(self.spark, f"{self.folder}/data/*").names())
-        present = (path for write in writes for path in self._list_partitions(write).values() or [write])
-        return [f"{self.folder}/{path}" for path in present if path not in used]
-
-    def _write(self, rows: DataFrame, sort_by: Sequence[str]) -> dict[str, str]:
-        layout, path = self.table.partitioning, f"data/{uuid.uuid4().hex}"
+    def unused_paths(self, retention: timedelta) -> list[str]:
+        """The folders and files that no version of the last ``retention`` reads: replaced or never published."""
+        used: set[str] = set()
+        for number in range(self.version.number, 0, -1):
+            version = VersionFiles(self.spark, self.folder).read(number)
+            used.update(*version.folders.values())
+            if datetime.fromisoformat(version.published_at) <= utc_now() - retention:
+                break
+        partly_used = {path.rsplit("/", depth)[0] for path in used for depth in (1, 2)}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in self._list(folder, "[^_.]*"):
+                if path not in used:
+                    yield from unused_in(path) if path in partly_used else [f"{self.folder}/{path}"]
+
+        return list(unused_in(DATA))
+
+    def _has_opening(self, parts: Collection[str] | None) -> bool:
+        return OPENING in self.version.folders and (parts is None or OPENING in parts)
+
+    def _paths(self, parts: Collection[str] | None) -> list[str]:
+        chosen = sorted({*(self.partitions if parts is None else parts)} - {OPENING})
+        return [path for part in chosen for path in ([part] if "/" in part else self.version.folders.get(part, ()))]
+
+    def _folders_without(self, parts: set[str]) -> dict[str, list[str]]:
+        broken_up = {posixpath.dirname(part) for part in parts}
+
+        def remaining(paths: list[str]) -> list[str]:
+            pieces = (self._list(path, "*.parquet") if path in broken_up else [path] for path in paths)
+            return [path for piece in pieces for path in piece if path not in parts]
+
+        kept = {name: remaining(paths) for name, paths in self.version.folders.items() if name not in parts}
+        return {name: paths for name, paths in kept.items() if paths}
+
+    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
+        layout, folder = self.table.partitioning, f"{self.folder}/{write}"
+        by = {layout.name: layout.value} if layout else {}
+        if order := [*by, *self.table.sort_by]:
+            rows = rows.withColumns(by).sortWithinPartitions(*order)
+        rows.write.partitionBy(*by).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        self.own_writes.folders.add(folder)
         if not layout:
-            rows.write.parquet(f"{self.folder}/{path}")
-            return {UNPARTITIONED: path}
-        ordered = rows.withColumn(layout.name, layout.value).sortWithinPartitions(layout.name, *sort_by)
-        ordered.write.partitionBy(layout.name).parquet(f"{self.folder}/{path}")
-        return self._list_partitions(path)
+            return {UNPARTITIONED: write}
+        return {path.rpartition("=")[2]: path for path in self._list(write, "*=*")}
 
-    def _list_partitions(self, path: str) -> dict[str, str]:
-        names = Location(self.spark, f"{self.folder}/{path}/*=*").names()
-        return {name.partition("=")[2]: f"{path}/{name}" for name in names}
+    def _list(self, folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.folder}/{folder}/{pattern}").names()]
 
     def _read_folders(self, paths: Collection[str]) -> DataFrame:
         schema = self.table.schema or self.version.schema
@@ -178,7 +240,8 @@ class Draft(StoredTable):
     """A table's next version: written and readable through this object, but seen by others only after ``publish``."""
 
     measures: Mapping[str, Any]  # always has ``rows``, the number of rows written
-    written_paths: tuple[str, ...]
+    written_paths: list[str]
+    replaced_paths: list[str]
 
     def written(self) -> DataFrame:
         """Only the rows that this draft wrote."""
@@ -190,8 +253,8 @@ class Draft(StoredTable):
     def publish(self, **notes: Any) -> Draft:
         """Make this the current version. Fails with ``FileExistsError`` if another writer got in between."""
         published = self.with_notes(**notes)
-        path = f"{self.folder}/versions/{self.version.number:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(asdict(published.version)))
+        VersionFiles(self.spark, self.folder).create(replace(published.version, published_at=utc_now().isoformat()))
+        self.own_writes.note_replaced(self.table.name, [f"{self.folder}/{path}" for path in self.replaced_paths])
         return published
 
 
@@ -211,18 +274,20 @@ class Warehouse:
         self.spark = spark
         self.opening_dir = opening_dir
         self.folder = (folder or scratch_folder(spark, "warehouse")).rstrip("/")
+        self._own_writes = OwnWrites()
 
     def table(self, table: Table) -> StoredTable:
         """The table's current version."""
         folder = f"{self.folder}/{table.name}"
         opening = f"{self.opening_dir}/{table.name}.parquet"
-        if latest := Location(self.spark, f"{folder}/versions/*.json").last_name():
-            version = Version(**json.loads(Location(self.spark, f"{folder}/versions/{latest}").read_text()))
+        versions = VersionFiles(self.spark, folder)
+        if latest := versions.latest_number():
+            version = versions.read(latest)
         elif self.opening_dir and table.schema and Location(self.spark, opening).exists():
             version = Version(folders={OPENING: [opening]})
         else:
             version = Version()
-        return StoredTable(self.spark, table, folder, version)
+        return StoredTable(self.spark, table, folder, self._own_writes, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.table(table).read()
@@ -231,16 +296,28 @@ class Warehouse:
         """Replace a table whole and return the rows as stored."""
         return self.table(table).draft(rows).publish().read()
 
-    def unused_folders(self) -> list[str]:
-        """Of all tables. An operator may remove them at a time when no job is running."""
+    def expire(self, retention: timedelta) -> dict[str, Counter[str]]:
+        """Remove the data written through this object that was replaced at least ``retention`` ago.
+
+        The span must cover the longest read. Returns the removed ``files`` and ``bytes`` by table name.
+        """
+        return self._own_writes.expire(self.spark, retention)
+
+    def unused_paths(self, retention: timedelta = timedelta()) -> list[str]:
+        """Of all tables, whichever run wrote them. An operator may remove them at a time when no job is writing."""
         names = Location(self.spark, f"{self.folder}/*").names()
-        return [folder for name in names for folder in self.table(Table(name)).unused_folders()]
+        return [path for name in names for path in self.table(Table(name)).unused_paths(retention)]
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+def open_tables(spark: SparkSession, folder: str, *tables: Table) -> list[StoredTable]:
     """Tables for a report, from a warehouse or from a folder of plain ``<name>.parquet`` tables. All must exist."""
     warehouse = Warehouse(spark, folder, folder)
     found = [warehouse.table(table) for table in tables]
     if missing := [stored.table.name for stored in found if stored.version == Version()]:
         raise FileNotFoundError(f"{folder} has no table {', '.join(missing)}")
-    return [stored.read() for stored in found]
+    return found
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """All rows of ``open_tables``."""
+    return [stored.read() for stored in open_tables(spark, folder, *tables)]

@@ -1,5 +1,5 @@
 """Jobs that follow the feeds with Structured Streaming.
 
-Corrections can be months late and must still count, so no watermark may drop them. Instead of a state store that
-could never forget anything, each job keeps its state in warehouse tables and updates them batch by batch.
+Corrections can be months late and must still count, so no watermark may drop them. The latest version of each key is
+kept in Spark's state store, and all other state in tables of which a batch touches only the files of its own keys.
 """

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.frames import ddl
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.feeds import Feed
+from tillhouse.storage.files import Location
 from tillhouse.storage.monthly import distinct_days, read_days
+from tillhouse.storage.scratch import released_scratch, scratch_folder
 from tillhouse.storage.tables import Draft, StoredTable, Warehouse
 
 VERSION_ORDER = ["updated_at", "seq"]
-MOST_FOLDERS = 100  # per partition
+MOST_SMALL_FOLDERS = 100  # per partition
+SMALL_FOLDER_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,7 @@ class Trigger:
 
     files_per_batch: int | None = None
     interval: str | None = None  # such as "5 minutes": keep running, and look for new files this often
+    retention: timedelta = timedelta(days=1)  # how long a running job keeps data that it wrote and has since replaced
 
 
 AVAILABLE_NOW = Trigger()
@@ -49,8 +54,15 @@ class Batch:
 
 
 def _compact(table: StoredTable) -> None:
-    """Every batch adds a folder to the partitions that it touches. Rewrite those that have gathered too many."""
-    if crowded := [name for name, folders in table.version.folders.items() if len(folders) > MOST_FOLDERS]:
+    """Every batch adds a folder to the partitions that it touches. Merge the small ones once they are too many."""
+    crowded = []
+    for paths in table.version.folders.values():
+        folders = [path for path in paths if not path.endswith(".parquet")]
+        if len(folders) > MOST_SMALL_FOLDERS:
+            sizes = {path: sum(Location(table.spark, f"{table.folder}/{path}").data_file_sizes()) for path in folders}
+            small = [path for path, size in sizes.items() if size < SMALL_FOLDER_BYTES]
+            crowded += small if len(small) > MOST_SMALL_FOLDERS else []
+    if crowded:
         table.draft(table.read(crowded), replacing=crowded).publish()
 
 
@@ -66,31 +78,41 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed, trigger: Trigger
 def follow(
     rows: DataFrame, warehouse: Warehouse, stream: str, apply: Callable[[Batch], None], trigger: Trigger
 ) -> None:
-    """Hand each batch of a stream to ``apply``. Progress is kept in the warehouse, under the stream's name."""
+    """Hand each batch of a stream to ``apply``. Progress is kept in the warehouse, under the stream's name.
+
+    A batch is stored first, so that it is parsed only once. All its intermediate results are removed afterwards.
+    """
+    spark = warehouse.spark
 
     def apply_batch(batch_rows: DataFrame, number: int) -> None:
         # The id changes if the progress folder is ever lost, when batch numbers start from 0 again.
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(warehouse, batch_rows, stream, f"{query_id}/{number}"))
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with released_scratch():
+            path = f"{scratch_folder(spark, 'batch')}/rows"
+            batch_rows.write.parquet(path)
+            stored = spark.read.schema(batch_rows.schema).parquet(path)
+            apply(Batch(warehouse, stored, stream, f"{query_id}/{number}"))
+        warehouse.expire(trigger.retention)
 
     progress = f"{warehouse.folder}/streams/{stream}"
     schedule = {"processingTime": trigger.interval} if trigger.interval else {"availableNow": True}
-    query = rows.writeStream.foreachBatch(apply_batch).trigger(**schedule).start(checkpointLocation=progress)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**schedule)
+    query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def newer_versions(records: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """Each key's latest record if it is later than all ``applied`` ones, with the one it replaces as ``previous``."""
-    concerned = applied.join(records.select(key).distinct(), key, "left_semi")
-    previous = latest_per_key(concerned, [key], VERSION_ORDER).select(key, F.struct(*applied.columns).alias("previous"))
-    return (
-        latest_per_key(records, [key], VERSION_ORDER)
-        .join(previous, key, "left")
-        .where("previous IS NULL OR (updated_at, seq) > (previous.updated_at, previous.seq)")
-    )
+def newer_versions(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of a stream of records, each that is the latest of its key so far, in the batch that first brings it.
+
+    The state store passes on the latest record of every key in the batch. That record carries the time of its batch,
+    negated so that the earliest of its copies wins, which tells whether it is new.
+    """
+    earliness = -F.unix_micros(F.current_timestamp())
+    latest = latest_per_key(records.withColumn("earliness", earliness), key, [*VERSION_ORDER, "earliness"])
+    return latest.where(F.col("earliness") == earliness).drop("earliness")
 
 
 def stored_alongside(table: StoredTable, rows: DataFrame) -> DataFrame:

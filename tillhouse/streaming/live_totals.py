@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import SALES
 from tillhouse.cleaning.steps import IS_VALID, assess_each
-from tillhouse.frames import ddl, union_all
+from tillhouse.frames import union_all
 from tillhouse.functions.columns import is_true
 from tillhouse.functions.money import MONEY, percent
 from tillhouse.functions.times import TIME, hour_of
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.quality.profiling import is_late
+from tillhouse.storage.keyed import KeyedRows
 from tillhouse.storage.monthly import by_month
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table, Warehouse
 from tillhouse.streaming.batches import (
     AVAILABLE_NOW,
+    VERSION_ORDER,
     Batch,
     Trigger,
     follow,
-    newer_versions,
     stored_alongside,
     stream_feed,
 )
@@ -28,19 +31,16 @@ STORE_DAY_REVENUE = Table(
     "live_store_day_revenue",
     {"store_id": "string", "sale_date": "date", "orders": "bigint", "items_sold": "bigint", "revenue": MONEY},
     key=("store_id", "sale_date"),
+    partitioning=by_month("sale_month", "sale_date"),
+)
+# The version of each sale that the totals include
+COUNTED_SALES = Table(
+    "live_counted_sales",
+    {"sale_date": "date", "sale_id": "string", "store_id": "string", "quantity": "int", "total_amount": MONEY},
+    key=("sale_date", "sale_id"),
+    partitioning=by_month("sale_month", "sale_date"),
+    sort_by=("sale_date", "sale_id"),
 )
-_SALE_VERSION = {
-    "sale_id": "string",
-    "updated_at": TIME,
-    "seq": "bigint",
-    "is_valid": "boolean",
-    "store_id": "string",
-    "sale_date": "date",
-    "quantity": "int",
-    "total_amount": MONEY,
-}
-# Every version that was its sale's latest when it arrived, with the version that it replaced
-COUNTED_VERSIONS = Table("live_counted_versions", {**_SALE_VERSION, "previous": f"struct<{ddl(_SALE_VERSION)}>"})
 
 FEED_QUALITY = Table(
     "live_feed_quality",
@@ -70,21 +70,25 @@ DELIVERIES = Table(
 
 
 def update_revenue(batch: Batch) -> None:
-    """Count each sale's new latest version if it is valid, and take back the version that it replaces."""
-    counted, totals = map(batch.warehouse.table, (COUNTED_VERSIONS, STORE_DAY_REVENUE))
-    counted = counted.draft_append(newer_versions(batch.rows, counted.read().drop("previous"), "sale_id"))
+    """Count the latest version of each of the batch's sales if it is valid, and take back the one counted before.
+
+    That one lies on one of the ``dates`` that the sale has ever had, so no other day is searched for it.
+    """
 
     def effect(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.where("is_valid").select(
+        return versions.select(
             *STORE_DAY_REVENUE.key,
             F.lit(sign).alias("orders"),
             (F.col("quantity") * sign).alias("items_sold"),
             (F.col("total_amount") * sign).alias("revenue"),
         )
 
-    new = counted.written()
-    updated = _add_up(STORE_DAY_REVENUE, totals.read(), effect(new, 1), effect(new.select("previous.*"), -1))
-    batch.publish(totals.draft(updated.where("orders > 0")), counted)
+    places = batch.rows.select("sale_id", F.explode("dates").alias("sale_date"))
+    counted, valid = KeyedRows.of(batch.warehouse.table(COUNTED_SALES), places), batch.rows.where("is_valid")
+    changes = materialize(_add_up(STORE_DAY_REVENUE, effect(valid, 1), effect(counted.read(), -1)))
+    totals = KeyedRows.of(batch.warehouse.table(STORE_DAY_REVENUE), changes)
+    updated = _add_up(STORE_DAY_REVENUE, totals.read(), changes).where("orders > 0")
+    batch.publish(totals.draft_replacement(updated), counted.draft_replacement(valid))
 
 
 def update_feed_quality(batch: Batch) -> None:
@@ -120,8 +124,11 @@ def stream_store_day_revenue(
     """Keep revenue per store and day live. A correction moves a sale, and an invalid latest version cancels it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     assessed = assess_each(stream_feed(spark, data_dir, SALES.feed, trigger), SALES, ["seq"])
-    versions = assessed.where("is_version").withColumn("is_valid", F.expr(IS_VALID)).select(*_SALE_VERSION)
-    follow(versions, warehouse, "store_day_revenue", update_revenue, trigger)
+    is_valid = F.expr(IS_VALID).alias("is_valid")
+    versions = assessed.where("is_version").select(*COUNTED_SALES.schema, *VERSION_ORDER, is_valid)
+    dates = F.collect_set(F.when(F.col("is_valid"), F.col("sale_date")))
+    latest = latest_per_key(versions, ["sale_id"], VERSION_ORDER, dates=dates)
+    follow(latest, warehouse, "store_day_revenue", update_revenue, trigger)
     return warehouse.read(STORE_DAY_REVENUE)
 
 

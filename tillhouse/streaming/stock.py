@@ -10,8 +10,10 @@ from tillhouse.cleaning.steps import clean_each
 from tillhouse.functions.times import TIME
 from tillhouse.marts.inventory import CRITICAL_LOW, OUT_OF_STOCK, SHELF
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.storage.keyed import KeyedRows
 from tillhouse.storage.monthly import by_month
-from tillhouse.storage.tables import Table, Warehouse
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.tables import Partitioning, Table, Warehouse
 from tillhouse.streaming.batches import AVAILABLE_NOW, VERSION_ORDER, Batch, Trigger, follow, stream_feed, unseen
 
 _SHELF = {"store_id": "string", "product_id": "string"}
@@ -23,12 +25,18 @@ COUNT_HISTORY = Table(
     {"seq": "bigint", **_SHELF, **_LEVELS, "last_restock_date": "date", "snapshot_date": "date", "updated_at": TIME},
     partitioning=by_month("arrival_month", "snapshot_date"),
 )
+STORE_GROUPS = 8
+_BY_SHELF = {
+    "key": tuple(SHELF),
+    "partitioning": Partitioning("store_group", "store_id", lambda store: F.pmod(F.xxhash64(store), STORE_GROUPS)),
+    "sort_by": (*SHELF, "updated_at"),
+}
 ALERTS = Table(
     "live_stock_alerts",
     {**_SHELF, **_LEVELS, "stock_status": "string", "low_since": TIME, "updated_at": TIME},
+    **_BY_SHELF,
 )
-LAST_HEALTHY_COUNTS = Table("live_last_healthy_counts", {**_SHELF, **_VERSION})
-LOW_COUNTS = Table("live_low_counts", {**_SHELF, **_VERSION, **_LEVELS})
+RECENT_COUNTS = Table("live_recent_counts", {**_SHELF, **_VERSION, **_LEVELS}, **_BY_SHELF)
 
 
 def append_counts(batch: Batch) -> None:
@@ -41,21 +49,18 @@ def update_alerts(batch: Batch) -> None:
 
     All of those low counts are needed, since a late healthy count can fall between them and move the alert's start.
     """
-    healthy, low, alerts = map(batch.warehouse.table, (LAST_HEALTHY_COUNTS, LOW_COUNTS, ALERTS))
+    earlier, alerts = (KeyedRows.of(batch.warehouse.table(table), batch.rows) for table in (RECENT_COUNTS, ALERTS))
     on_hand, version = F.col("quantity_on_hand"), F.struct(*VERSION_ORDER)
     is_low = on_hand <= F.col("reorder_level")
 
-    new_healthy = batch.rows.where(~is_low).select(*LAST_HEALTHY_COUNTS.schema)
-    healthy = healthy.draft(latest_per_key(new_healthy.union(healthy.read()), SHELF, VERSION_ORDER))
-    low = low.draft(
-        batch.rows.where(is_low)
-        .unionByName(low.read())
-        .join(healthy.read().select(*SHELF, version.alias("last_healthy")), SHELF, "left")
-        .where(F.isnull("last_healthy") | (version > F.col("last_healthy")))
-    )
-    open_alerts = latest_per_key(low.read(), SHELF, VERSION_ORDER, low_since=F.min("updated_at"))
+    counts = earlier.read().unionByName(batch.rows).distinct()
+    healthy = counts.where(~is_low).groupBy(*SHELF).agg(F.max(version).alias("last_healthy"))
+    is_recent = F.isnull("last_healthy") | (version >= F.col("last_healthy"))
+    recent = materialize(counts.join(healthy, SHELF, "left").where(is_recent).drop("last_healthy"))
+    open_alerts = latest_per_key(recent.where(is_low), SHELF, VERSION_ORDER, low_since=F.min("updated_at"))
     status = F.when(on_hand == 0, OUT_OF_STOCK).otherwise(CRITICAL_LOW)
-    batch.publish(alerts.draft(open_alerts.withColumn("stock_status", status)), low, healthy)
+    alerts = alerts.draft_replacement(open_alerts.withColumn("stock_status", status))
+    batch.publish(alerts, earlier.draft_replacement(recent))
 
 
 def stream_inventory_snapshots(
@@ -79,5 +84,5 @@ def stream_stock_alerts(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     counts = clean_each(stream_feed(spark, data_dir, INVENTORY.feed, trigger), INVENTORY, ["seq"])
-    follow(counts.select(*LOW_COUNTS.schema), warehouse, "stock_alerts", update_alerts, trigger)
+    follow(counts.select(*RECENT_COUNTS.schema), warehouse, "stock_alerts", update_alerts, trigger)
     return warehouse.read(ALERTS)

@@ -1,7 +1,7 @@
 """Keeping the sales fact and the product dimension current from their streams.
 
-Each record stands alone here, so an invalid version never removes a valid one. The versions applied so far are kept
-in a table of their own, which is what keeps a late, older record from overwriting a newer one.
+Each record stands alone here, so an invalid version never removes a valid one. The state store knows each key's latest
+version so far, which is what keeps a late, older record from overwriting a newer one.
 """
 
 from __future__ import annotations
@@ -12,16 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.rules import PRODUCTS, SALES, Rules
 from tillhouse.cleaning.steps import clean_each
-from tillhouse.storage.tables import Table, Warehouse
-from tillhouse.streaming.batches import (
-    AVAILABLE_NOW,
-    VERSION_ORDER,
-    Batch,
-    Trigger,
-    follow,
-    newer_versions,
-    stream_feed,
-)
+from tillhouse.storage.tables import Warehouse
+from tillhouse.streaming.batches import AVAILABLE_NOW, Batch, Trigger, follow, newer_versions, stream_feed
 from tillhouse.warehouse.loads import draft_products, draft_sales
 from tillhouse.warehouse.merge import Merge
 from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
@@ -32,16 +24,11 @@ DraftMerge = Callable[[Warehouse, DataFrame, int], Merge]
 def follow_into_table(
     warehouse: Warehouse, records: DataFrame, rules: Rules, draft_merge: DraftMerge, trigger: Trigger
 ) -> None:
-    (key,) = rules.key
-    applied_table = Table(f"applied_{rules.feed.name}", {"seq": "bigint", **rules.schema})
-
     def apply(batch: Batch) -> None:
-        before = warehouse.table(applied_table)
-        applied = before.draft_append(newer_versions(batch.rows, before.read().select(key, *VERSION_ORDER), key))
-        merge = draft_merge(warehouse, applied.written().drop("seq"), applied.measures["rows"])
-        batch.publish(merge.draft, applied)
+        batch.publish(draft_merge(warehouse, batch.rows.drop("seq"), batch.rows.count()).draft)
 
-    follow(clean_each(records, rules, ["seq"]), warehouse, f"{rules.feed.name}_upsert", apply, trigger)
+    newer = newer_versions(clean_each(records, rules, ["seq"]), rules.key)
+    follow(newer, warehouse, f"{rules.feed.name}_upsert", apply, trigger)
 
 
 def stream_sales_upsert(

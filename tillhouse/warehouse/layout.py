@@ -1,17 +1,29 @@
-"""The layout of the sales fact: one folder per month, so that reads by date touch little data."""
+"""The layout of the sales fact: monthly folders of files sorted by date and store, so reads by these touch little."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
+from tillhouse.storage.monthly import read_since
 from tillhouse.storage.scratch import materialize_measured
-from tillhouse.storage.tables import Warehouse
+from tillhouse.storage.tables import StoredTable, Warehouse
+from tillhouse.warehouse.loads import merge_sales_feed
 from tillhouse.warehouse.schema import FCT_SALES
 
+WEB_SHOP = "SH001"
+
+
+def read_sales(fact: StoredTable, first_day: date, last_day: date, store_id: str | None = None) -> DataFrame:
+    """The stored sales from one day to another, both included, of one store or of all."""
+    sales = read_since(fact, first_day, last_day).drop(FCT_SALES.surrogate_key)
+    return sales if store_id is None else sales.where(F.col("store_id") == store_id)
+
 
 def describe_months(stored_sales: DataFrame) -> DataFrame:
     """Per month, what the stored files hold and how many they are."""
@@ -44,9 +56,22 @@ def write_fact_by_month(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     fact = Warehouse(spark, data_dir, warehouse_dir).table(FCT_SALES)
     original = fact.read()
-    copy = fact.draft(original, sort_by=["sale_date", "store_id"])
+    copy = fact.draft(original)
     months, found = materialize_measured(describe_months(copy.read()), sales=or_default(F.sum("sales"), 0))
     if found["sales"] != (expected := original.count()):
         raise RuntimeError(f"The copy of {FCT_SALES.name} has {found['sales']} rows instead of {expected}.")
     copy.publish()
     return months
+
+
+def serve_store_sales(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = date(2025, 3, 15),
+    last_day: date = date(2025, 4, 15),
+    store_id: str | None = WEB_SHOP,
+) -> DataFrame:
+    """Load the sales feed, then answer one request from the stored fact. A corrected sale is only where it now lies."""
+    loaded = merge_sales_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir)
+    return read_sales(loaded.draft, first_day, last_day, store_id)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.rules import CUSTOMERS, INVENTORY, PRODUCTS, SALES
-from tillhouse.cleaning.staging import stage_feed
+from tillhouse.cleaning.staging import Staged, stage_feed
 from tillhouse.cleaning.steps import clean
 from tillhouse.concurrency import concurrent_jobs
 from tillhouse.dates import FEED_RUN_DATE
@@ -30,13 +30,13 @@ NEW_STORE_CITY = "Central City"
 NEW_STORE_REGION = "Central Region"
 
 
-def draft_products(warehouse: Warehouse, products: DataFrame, size: int) -> Merge:
-    return draft_upsert(warehouse.table(DIM_PRODUCTS), with_margins(products), size)
+def draft_products(warehouse: Warehouse, products: DataFrame, size: int, guard: Guard | None = None) -> Merge:
+    return draft_upsert(warehouse.table(DIM_PRODUCTS), with_margins(products), size, guard=guard)
 
 
-def draft_customers(warehouse: Warehouse, customers: DataFrame, size: int) -> Merge:
+def draft_customers(warehouse: Warehouse, customers: DataFrame, size: int, guard: Guard | None = None) -> Merge:
     incoming = customers.withColumnRenamed("id", "customer_id")
-    return draft_upsert(warehouse.table(DIM_CUSTOMERS), incoming, size, insert_only=["created_at"])
+    return draft_upsert(warehouse.table(DIM_CUSTOMERS), incoming, size, insert_only=["created_at"], guard=guard)
 
 
 def draft_sales(
@@ -47,7 +47,7 @@ def draft_sales(
     return draft_upsert(warehouse.table(FCT_SALES), costed, size, guard=guard)
 
 
-def only_if_newer(stored: DataFrame, incoming: DataFrame) -> Column:
+def only_if_newer(stored: Column, incoming: Column) -> Column:
     return incoming["updated_at"] > stored["updated_at"]
 
 
@@ -73,6 +73,11 @@ def merge_product_feed(warehouse: Warehouse, data_dir: str) -> Merge:
     return draft_products(warehouse, staged.read(), staged.size).publish()
 
 
+def merge_customer_feed(warehouse: Warehouse, data_dir: str) -> Merge:
+    staged = stage_feed(warehouse, data_dir, CUSTOMERS)
+    return draft_customers(warehouse, staged.read(), staged.size).publish()
+
+
 def merge_sales_feed(warehouse: Warehouse, data_dir: str, guard: Guard | None = None) -> Merge:
     with concurrent_jobs(warehouse.spark) as submit:
         products = submit(merge_product_feed, warehouse, data_dir)
@@ -80,6 +85,23 @@ def merge_sales_feed(warehouse: Warehouse, data_dir: str, guard: Guard | None =
     return draft_sales(warehouse, staged.read(), staged.size, products.result().read(), guard).publish()
 
 
+def merge_trade_feeds(warehouse: Warehouse, data_dir: str, snapshot_date: date | None = None) -> None:
+    """Merge the whole feeds into products, sales and stores. With a date, also append the stock counts under it."""
+
+    def add_stock(counts: Staged, sales: Staged) -> None:
+        draft_stores(warehouse.table(DIM_STORES), sales.read(), counts.read()).publish()
+        if snapshot_date:
+            draft_snapshots(warehouse, counts.read(), counts.size, snapshot_date).publish()
+
+    with concurrent_jobs(warehouse.spark) as submit:
+        products = submit(merge_product_feed, warehouse, data_dir)
+        counts = submit(stage_feed, warehouse, data_dir, INVENTORY)
+        sales = stage_feed(warehouse, data_dir, SALES)
+        stock = submit(add_stock, counts, sales)
+        draft_sales(warehouse, sales.read(), sales.size, products.result().read()).publish()
+        stock.result()
+
+
 def load_products_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the cleaned catalogue into the product dimension, with margins derived from the prices.
 
@@ -90,9 +112,7 @@ def load_products_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def load_customers_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the cleaned CRM rows into the customer dimension. A known customer keeps the stored ``created_at``."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    staged = stage_feed(warehouse, data_dir, CUSTOMERS)
-    return draft_customers(warehouse, staged.read(), staged.size).publish().read()
+    return merge_customer_feed(Warehouse(spark, data_dir, warehouse_dir), data_dir).read()
 
 
 def load_sales_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Merging rows into stored tables.
 
-An upsert takes two passes. The first joins only the keys, to learn which stored rows are replaced and where they lie.
-The second rewrites just those partitions without the replaced rows and adds the incoming ones. A partition that only
-gains rows keeps its files.
+An upsert first looks up, by the key columns alone, which files hold any incoming key. It compares the rows of those
+files with the incoming ones, and then rewrites just the files in which a value changes. So one correction costs one
+file, however large the table is, and loading the same rows again rewrites none.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import as_schema
 from tillhouse.operators.keys import with_surrogate_keys
+from tillhouse.storage.keyed import files_with_keys
 from tillhouse.storage.scratch import materialize_measured
 from tillhouse.storage.tables import OPENING, Draft, StoredTable
 
 log = logging.getLogger(__name__)
 
-Guard = Callable[[DataFrame, DataFrame], Column]  # given the stored and the incoming rows: may the one be replaced?
+Guard = Callable[[Column, Column], Column]  # given a stored and an incoming row: may the one be replaced?
 
 # Spark broadcasts this many keys by itself. Ids compress so well that it would also try with too many for that.
 FEW_KEYS = 500_000
@@ -35,7 +36,7 @@ class Merge:
     inserted: int
     updated: int
     highest_key_before: int
-    matches: DataFrame | None = None  # of an upsert: the keys on both sides, with ``is_replaced``
+    matches: DataFrame | None = None  # of an upsert: each shared key, with ``is_replaced`` and the ``stored`` row
 
     def read(self) -> DataFrame:
         return self.draft.read()
@@ -62,36 +63,30 @@ def draft_upsert(
     """Upsert ``size`` incoming rows by the table's key, which is unique and non-null on both sides.
 
     A matched row takes the incoming values unless ``guard`` forbids it, but keeps its surrogate key and its
-    ``insert_only`` columns. New rows get keys above all stored ones. ``incoming`` is read twice.
+    ``insert_only`` columns. New rows get keys above all stored ones. ``incoming`` is read several times.
     """
     table, key = target.table, list(target.table.key)
     preserved = [table.surrogate_key, *insert_only]
-    is_replaced = F.col("is_replaced")
+    is_changed = F.col("is_changed")
     matches, found = materialize_measured(
         _match(target, incoming if size <= FEW_KEYS else incoming.hint("merge"), preserved, guard),
         matched=F.count("*"),
-        replaced=F.count_if(is_replaced),
-        partitions=F.collect_set(F.when(is_replaced, F.col("partition"))),
+        replaced=F.count_if("is_replaced"),
+        files=F.collect_set(F.when(is_changed, F.col("file"))),
     )
     inserted, above = size - found["matched"], _highest_key(target)
+    # The first load that adds a row also brings an opening table into the table's own layout.
+    rewritten = [*found["files"], OPENING] if inserted else found["files"]
 
-    admitted = incoming.join(matches, key, "left").where("is_replaced IS NOT FALSE")
+    admitted = incoming.join(matches, key, "left").where("is_changed IS NOT FALSE")
     if inserted:
         keyed = with_surrogate_keys(admitted, table.surrogate_key, key, above, size)
     else:
         keyed = admitted.withColumn(table.surrogate_key, F.lit(None))
-    values = {name: F.when(is_replaced, F.col(f"stored_{name}")).otherwise(F.col(name)) for name in preserved}
+    values = {name: F.when(is_changed, F.col("stored")[name]).otherwise(F.col(name)) for name in preserved}
     changed = as_schema(keyed.withColumns(values), table.schema)
-    untouched = target.read(found["partitions"]).join(matches.where(is_replaced), key, "left_anti")
-
-    # Unless they had to be shuffled, the untouched rows are still together by partition and can go straight to disk.
-    stay_together = table.partitioning and found["matched"] <= FEW_KEYS and OPENING not in found["partitions"]
-    draft = target.draft(
-        untouched.unionByName(table.partitioning.gather(changed) if stay_together else changed),
-        replacing=found["partitions"],
-        gather=not stay_together,
-        highest_key=F.max(table.surrogate_key),
-    )
+    untouched = target.read(rewritten).join(matches.where(is_changed), key, "left_anti")
+    draft = target.draft(untouched.unionByName(changed), replacing=rewritten, highest_key=F.max(table.surrogate_key))
     return _merge(draft, inserted, found["replaced"], above, matches)
 
 
@@ -104,12 +99,17 @@ def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by:
 
 
 def _match(target: StoredTable, incoming: DataFrame, preserved: Sequence[str], guard: Guard | None) -> DataFrame:
-    stored, key = target.read_located(), list(target.table.key)
-    return stored.join(incoming, key).select(
+    schema, key = target.table.schema, list(target.table.key)
+    compared = {name: sql_type for name, sql_type in schema.items() if name not in preserved}
+    nearby = target.read_located(files_with_keys(target, incoming))
+    pairs = nearby.join(as_schema(incoming, compared).select(*key, F.struct(*compared).alias("incoming")), key)
+    is_replaced = guard(F.struct(*schema), F.col("incoming")) if guard else F.lit(True)
+    return pairs.select(
         *key,
-        "partition",
-        (guard(stored, incoming) if guard else F.lit(True)).alias("is_replaced"),
-        *(stored[name].alias(f"stored_{name}") for name in preserved),
+        "file",
+        F.struct(*schema).alias("stored"),
+        is_replaced.alias("is_replaced"),
+        (is_replaced & (F.struct(*compared) != F.col("incoming"))).alias("is_changed"),
     )
 
 

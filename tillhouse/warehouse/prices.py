@@ -72,18 +72,18 @@ def restate_costs(fact: StoredTable, products: DataFrame) -> DataFrame:
             new_cost.alias("new_cost"),
             F.col("profit_amount").alias("old_profit"),
             money(F.col("total_amount") - new_cost).alias("new_profit"),
-            "partition",
+            "file",
         ),
-        partitions=F.collect_set("partition"),
+        files=F.collect_set("file"),
     )
-    if found["partitions"]:
-        joined = fact.read(found["partitions"]).join(corrections.drop("product_id"), "sale_id", "left")
+    if found["files"]:
+        joined = fact.read(found["files"]).join(corrections.drop("product_id"), "sale_id", "left")
         restated = {
             "cost_amount": F.coalesce("new_cost", "cost_amount"),
             "profit_amount": F.coalesce("new_profit", "profit_amount"),
         }
-        fact.draft(joined.withColumns(restated), replacing=found["partitions"]).publish()
-    return corrections.drop("partition")
+        fact.draft(joined.withColumns(restated), replacing=found["files"]).publish()
+    return corrections.drop("file")
 
 
 def product_price_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

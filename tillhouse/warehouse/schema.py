@@ -24,6 +24,7 @@ DIM_PRODUCTS = Table(
     _PRODUCT_COLUMNS,
     key=("product_id",),
     surrogate_key="product_key",
+    sort_by=("product_id",),
     opening_schema={name: sql_type for name, sql_type in _PRODUCT_COLUMNS.items() if not name.startswith("margin_")},
     upgrade=with_margins,
 )
@@ -43,6 +44,7 @@ DIM_CUSTOMERS = Table(
     },
     key=("customer_id",),
     surrogate_key="customer_key",
+    sort_by=("customer_id",),
 )
 
 DIM_STORES = Table(
@@ -74,6 +76,7 @@ FCT_SALES = Table(
     key=("sale_id",),
     surrogate_key="sale_key",
     partitioning=by_month("sale_month", "sale_date"),
+    sort_by=("sale_date", "store_id", "sale_id"),
     opening_schema=_SALE_COLUMNS | {"total_amount": PRICE, "cost_amount": PRICE, "profit_amount": PRICE},
 )
 
@@ -92,3 +95,5 @@ FCT_SNAPSHOTS = Table(
     surrogate_key="snapshot_key",
     partitioning=Partitioning("run_date", "snapshot_date"),
 )
+
+STAR_SCHEMA = (DIM_PRODUCTS, DIM_CUSTOMERS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS)

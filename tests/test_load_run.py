@@ -3,25 +3,33 @@
 import json
 import re
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import CHECKPOINT, write_table, write_tables
 from tests.comparing import assert_equals_sql, definitions, rows_of
 from tillhouse import cli
 from tillhouse.analytics.replenishment import reorder_list
-from tillhouse.cleaning.staging import BadDelivery, QualityGate
+from tillhouse.cleaning.gate import QualityGate
 from tillhouse.dates import FEED_RUN_DATE
-from tillhouse.marts.refresh import MARTS
+from tillhouse.marts.refresh import INVENTORY_BALANCE, MARTS, STORE_SALES, refresh_mart
 from tillhouse.plans.load_run import feed_loader
 from tillhouse.plans.recovery_drills import record_run_audit
+from tillhouse.plans.source_to_mart import sources_to_inventory_mart, sources_to_store_mart
+from tillhouse.plans.upkeep import expire_replaced_data, record_source_history
 from tillhouse.sources.checkpoints import read_checkpoints
-from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED
+from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED, BadDelivery
+from tillhouse.storage.tables import Warehouse
 from tillhouse.streaming.stock import ALERTS
 from tillhouse.warehouse.run_log import LOAD_RUNS
 from tillhouse.warehouse.schema import DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
 
+SALE = {"store_id": "S1", "product_id": "P1", "sale_date": "2025-03-31", "quantity": "1", "unit_price": "10"}
+ALL_CHECKPOINTS = [{"source_name": feed.name, "last_extracted_at": CHECKPOINT} for feed in FEEDS]
+
 
 def test_a_failed_run_and_its_retry_are_both_recorded(spark, awkward_dir):
     failed, retried = record_run_audit(spark, awkward_dir).orderBy("attempt").collect()
@@ -73,18 +81,95 @@ def test_unknown_run_types_and_sources_are_refused(spark, awkward_dir):
         replace(loader, providers={**loader.providers, "returns": loader.providers["sales_csv"]})
 
 
-def test_a_source_that_lost_a_column_is_stopped_at_the_quality_gate(spark, awkward_dir):
+def test_a_source_that_lost_a_required_column_fails_the_run(spark, awkward_dir):
     loader = feed_loader(spark, awkward_dir)
     priceless = loader.providers["sales_csv"](None).drop("unit_price")
-    gated = replace(loader, providers={**loader.providers, "sales_csv": lambda _: priceless}, gate=QualityGate(0.3))
-    with pytest.raises(BadDelivery, match="sales_csv"):
-        gated.run(FEED_RUN_DATE)
+    with pytest.raises(BadDelivery, match="sales_csv lacks the required columns unit_price"):
+        replace(loader, providers={**loader.providers, "sales_csv": lambda _: priceless}).run(FEED_RUN_DATE)
 
     assert loader.warehouse.table(FCT_SALES).version.number == 0
     assert read_checkpoints(loader.warehouse)["sales_csv"] == CHECKPOINT
     assert loader.warehouse.read(LOAD_RUNS).where("error_message LIKE 'BadDelivery%'").count() == 1
 
 
+def test_the_gate_judges_even_two_records_but_no_earlier_rejects(spark, tmp_path):
+    def sale(seq, day, quantity):
+        return SALE | {"seq": seq, "sale_id": f"T{seq}", "updated_at": f"2025-05-{day}", "quantity": quantity}
+
+    delivered = [*(sale(seq, 10, "1") for seq in range(9)), sale(9, 30, "none")]
+    loader = replace(feed_loader(spark, write_tables(tmp_path, sales_feed=delivered)), gate=QualityGate(0.2))
+    loader.run(FEED_RUN_DATE)
+    assert loader.run(FEED_RUN_DATE).record.rows_extracted == 1
+
+    write_table(tmp_path / "sales_feed.parquet", "sales_feed", [*delivered, sale(10, 20, "-1"), sale(11, 20, "x")])
+    with pytest.raises(BadDelivery, match="2 of the 2 new records of sales_csv"):
+        loader.run(FEED_RUN_DATE)
+
+
+def test_a_source_without_times_is_loaded_whole_and_its_last_record_wins(spark, tmp_path):
+    records = [SALE | {"seq": seq, "sale_id": "T1", "quantity": str(9 - seq)} for seq in (1, 3, 2)]
+    loader = feed_loader(spark, write_tables(tmp_path, sales_feed=records, load_state=ALL_CHECKPOINTS))
+    pq.write_table(pq.read_table(file := tmp_path / "sales_feed.parquet").drop_columns("updated_at"), file)
+    loader.run(FEED_RUN_DATE, run_time=datetime(2026, 1, 1, 6))
+    assert rows_of(loader.warehouse.read(FCT_SALES), "quantity", "updated_at") == [(6, datetime(2026, 1, 1, 6))]
+    assert read_checkpoints(loader.warehouse)["sales_csv"] == CHECKPOINT
+
+
+def test_looking_back_neither_costs_sales_again_nor_lets_older_records_win(spark, tmp_path):
+    def sale(sale_id, hours_before):
+        changed = str(CHECKPOINT - timedelta(hours=hours_before))
+        return SALE | {"seq": hours_before, "sale_id": sale_id, "updated_at": changed}
+
+    def product(cost, day):
+        prices = {"cost_price": str(cost), "retail_price": "10"}
+        return prices | {"seq": cost, "product_id": "P1", "product_name": "tea", "updated_at": day}
+
+    sales = [sale("again", 1), sale("corrected", 2) | {"quantity": "5"}]
+    first = write_tables(tmp_path, sales_feed=[*sales, sale("last", 0)], product_feed=[product(4, "2025-03-01")])
+    loader = replace(feed_loader(spark, first), look_back=timedelta(days=7))
+    loader.run(FEED_RUN_DATE)
+    next_sales = [sales[0], sale("corrected", 3), sale("late", 4)]
+    write_tables(tmp_path, sales_feed=next_sales, product_feed=[product(9, "2025-04-01")])
+    loader.run(FEED_RUN_DATE)
+
+    expected = [("again", 1, 4), ("corrected", 5, 20), ("last", 1, 4), ("late", 1, 9)]
+    assert rows_of(loader.warehouse.read(FCT_SALES), "sale_id", "quantity", "cost_amount") == expected
+    assert read_checkpoints(loader.warehouse)["sales_csv"] == CHECKPOINT
+
+
+@pytest.mark.parametrize(
+    ("job", "mart"), [(sources_to_store_mart, STORE_SALES), (sources_to_inventory_mart, INVENTORY_BALANCE)]
+)
+def test_a_mart_from_the_sources_agrees_with_the_stored_tables(spark, awkward_dir, job, mart):
+    warehouse = Warehouse(spark, awkward_dir)
+    assert rows_of(job(spark, awkward_dir, warehouse.folder)) == rows_of(refresh_mart(warehouse, mart, FEED_RUN_DATE))
+
+
+def test_each_run_leaves_the_figures_of_its_sources(spark, awkward_dir):
+    history = record_source_history(spark, awkward_dir)
+    counted = definitions()["source_quality_counters"]
+    figures = history.select("run_number", "source_name", *history.columns[-6:])
+    for number, sql in enumerate([definitions()["on_deltas"].replace("$1", counted), counted], 1):
+        assert_equals_sql(figures.where(f"run_number = {number}").drop("run_number"), awkward_dir, sql)
+    for row in history.collect():
+        started, finished = map(datetime.fromisoformat, (row.started_at, row.finished_at))
+        assert (started.isoformat(), finished.isoformat()) == (row.started_at, row.finished_at)
+        assert started <= row.extracted_at <= finished and row.origin.startswith(awkward_dir)
+    assert rows_of(history.where("source_name = 'sales_csv'"), "run_number", "run_type", "checkpoint_used") == [
+        (1, "INCREMENTAL", CHECKPOINT),
+        (2, "FULL", None),
+    ]
+
+
+def test_after_expiry_only_the_current_rows_are_stored(spark, awkward_dir, warehouse):
+    tables = {row.table_name: row for row in expire_replaced_data(spark, awkward_dir, warehouse.folder).collect()}
+    assert len(tables) == 11 and all(row.rows_kept == row.table_rows > 0 for row in tables.values())
+    assert all(tables[name].files_removed and tables[name].bytes_freed for name in [FCT_SALES.name, *MARTS])
+
+    later = feed_loader(spark, awkward_dir, warehouse.folder).run(FEED_RUN_DATE).summary().where("name LIKE 'dm_%'")
+    assert rows_of(later, "name", "table_rows", "control_total") == sorted(tables[name][:3] for name in MARTS)
+
+
 def test_looking_back_takes_late_sales_but_no_old_stock_counts(spark, tmp_path):
     shelf = {"store_id": "S1", "product_id": "P1"}
     ages = [shelf | {"seq": age, "updated_at": str(CHECKPOINT - timedelta(hours=age))} for age in (1, 3)]
@@ -93,7 +178,7 @@ def test_looking_back_takes_late_sales_but_no_old_stock_counts(spark, tmp_path):
         tmp_path,
         sales_feed=[record | sale | {"sale_id": f"T{record['seq']}"} for record in ages],
         inventory_feed=[record | {"quantity_on_hand": "5"} for record in ages],
-        load_state=[{"source_name": feed.name, "last_extracted_at": CHECKPOINT} for feed in FEEDS],
+        load_state=ALL_CHECKPOINTS,
     )
     loader = replace(feed_loader(spark, data_dir), look_back=timedelta(hours=2))
     loader.run(FEED_RUN_DATE)
@@ -133,10 +218,15 @@ def test_a_new_warehouse_is_loaded_from_files_on_the_command_line(warehouse, tmp
     command("stream", "stock-alerts", "--data-dir", str(sources))
     assert rows_of(warehouse.read(ALERTS), "store_id", "stock_status") == [("D1", "OUT_OF_STOCK")]
 
+    assert datetime.fromisoformat(record["started_at"]).isoformat() == record["started_at"]
     assert record["run_id"] in command("history")
+    assert str(sources / "sales") in command("sources", record["run_id"])
+    assert command("audit") == ""
+    command("export-sales", "2025-05-02", "2025-05-02", str(tmp_path / "export"), "--store", "S1")
+    assert pq.read_table(tmp_path / "export")["total_amount"].to_pylist() == [Decimal("7.50")]
     assert "CRITICAL_LOW" in command("show-mart", "dm_inventory_balance")
     assert "7.50" in command("refresh-marts", "--mart", "dm_daily_sales")
-    assert "dm_daily_sales" in command("unused-folders")
+    assert "dm_daily_sales" in command("unused-data")
     assert len(read_checkpoints(warehouse)) == 3
     command("reset-checkpoints")
     assert read_checkpoints(warehouse) == {}

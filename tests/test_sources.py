@@ -6,6 +6,7 @@ from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillhouse.frames import local_rows, union_all
 from tillhouse.sources import deltas
 from tillhouse.sources.checkpoints import save_checkpoints
 from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, changed_since, read_feed
+from tillhouse.sources.json_documents import page_gaps, unpack_product_files
 from tillhouse.sources.landed import FILE_SCHEMA, unpacked_table
 from tillhouse.sources.providers import RetryPolicy, SourceUnavailable, bulk_sales_provider, crm_provider, file_provider
 from tillhouse.sources.till_csv import DIALECT, EXPORT_SCHEMA, read_export_folder, unpack_sales_files
@@ -87,6 +89,24 @@ def test_unreadable_documents_are_set_aside(warehouse, tmp_path):
     assert reasons == ["invalid_json", "invalid_json", "not_an_object", "unexpected_shape"]
 
 
+def test_repeated_fields_and_strings_that_look_like_json_are_read_in_a_plain_session(spark):
+    body = r'''{"total": 3, "offset": 0, "items": 1, "items": [1, 2], "products": [
+        {"product_id": "A", "product_id": "'Bé\"", "is_active": "0"},
+        "{\"product_id\": \"C\"}", {"is_active": ""}]}'''
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    files = local_rows(spark, [{"file_id": 1, "batch_id": 1, "body": body}], FILE_SCHEMA)
+    records = unpack_product_files(files).where("reason IS NULL")
+    assert rows_of(records, "position", "product_id", "is_active") == [(1, "'Bé\"", True), (3, None, False)]
+    assert rows_of(page_gaps(files), "failed", "received", "missing") == [(0, 2, 1)]
+
+
+def test_no_document_is_too_large(spark):
+    record = F.concat(F.lit('{"product_id": "P", "note": "'), F.repeat(F.lit("x"), 1 << 20), F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(record, F.col("id").cast("int")), F.lit("{}]"))
+    files = spark.range(129, 130, numPartitions=1).select(F.col("id").alias("file_id"), body.alias("body"))
+    assert unpack_product_files(files).where("product_id = 'P'").count() == 129
+
+
 def test_a_missing_source_is_empty(spark, warehouse, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     assert read_feed(spark, nowhere, SALES_FEED).isEmpty()
@@ -120,8 +140,7 @@ def test_a_source_without_times_is_taken_whole(spark):
     assert changed_since(records, SALES_FEED, datetime(2025, 5, 1)).count() == 1
 
 
-def test_pages_neither_overlap_nor_skip_at_any_depth(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(deltas, "DEEP_OFFSET", 300)
+def test_pages_neither_overlap_nor_skip_at_any_depth(spark, awkward_dir):
     pages = [deltas.page_inventory_feed(spark, awkward_dir, None, 250, offset) for offset in (0, 250, 500, 750)]
     served = [row for page in pages for row in rows_of(page, "position", "seq", "total")]
     seqs = sorted({seq for (seq,) in rows_of(read_feed(spark, awkward_dir, INVENTORY_FEED), "seq")})
@@ -134,16 +153,29 @@ def test_impossible_pages_are_refused(spark, awkward_dir, limit, offset):
         deltas.page_inventory_feed(spark, awkward_dir, limit=limit, offset=offset)
 
 
-@pytest.mark.parametrize("checkpoint", [None, datetime(2025, 3, 1), datetime(2025, 4, 20)])
-def test_every_crm_row_is_read_by_exactly_one_connection(spark, awkward_dir, monkeypatch, checkpoint):
+@pytest.mark.parametrize("connections", [1, 7])
+def test_every_crm_row_is_read_by_exactly_one_connection(spark, awkward_dir, monkeypatch, connections):
     table = read_feed(spark, awkward_dir, CUSTOMER_FEED)
+    shares = []
 
-    def stand_in_for_the_database(reader, url, name, predicates, properties):
-        return union_all(table.where(condition) for condition in predicates).withColumn("unwanted", F.lit(1))
+    def stand_in_for_the_database(reader, url, name, properties, predicates=("true",)):
+        query = f"WITH customers AS (SELECT *, 1 AS unwanted FROM {{table}}) SELECT * FROM {name}"
+        rows = spark.sql(query, table=table)
+        shares[:] = [rows.where(condition) for condition in predicates]
+        return union_all(shares)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", stand_in_for_the_database)
-    monkeypatch.setattr("tillhouse.sources.providers.utc_now", lambda: datetime(2025, 4, 30, 22))
-    assert rows_of(crm_provider(spark, "jdbc:made-up", "customers")(checkpoint)) == rows_of(table)
+    url = "jdbc:madeup://user:secret@crm.example/crm?password=secret"  # made-up credentials
+    provider = crm_provider(spark, url, "customers", connections=connections)
+    assert rows_of(provider(None)) == rows_of(table)
+    assert max(share.count() for share in shares) <= 3 * table.count() / connections
+    assert provider.origin == "table customers at jdbc:madeup://crm.example/crm"
+
+
+def test_an_error_in_the_query_itself_is_not_tried_again(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.providers.sleep", pytest.fail)
+    with pytest.raises(AnalysisException):
+        RetryPolicy().read("tills", lambda: spark.range(1).select("unknown"))
 
 
 def test_a_failing_read_is_tried_three_times_with_doubling_pauses(monkeypatch):

@@ -49,24 +49,6 @@ class Staged:
         return self
 
 
-class BadDelivery(RuntimeError):
-    """So much of a source was dropped that it is more likely broken than dirty."""
-
-
-@dataclass(frozen=True)
-class QualityGate:
-    """How much of a source cleaning may drop. By default, any share passes."""
-
-    max_dropped_share: float = 1.0
-    always_tolerated: int = 100  # rows; a quiet source's delta may be nothing but the rejects of earlier runs
-
-    def check(self, staged: Staged) -> Staged:
-        extracted, dropped = staged.counters["extracted"], staged.counters["dropped"]
-        if dropped > max(self.always_tolerated, self.max_dropped_share * extracted):
-            raise BadDelivery(f"Cleaning dropped {dropped} of the {extracted} records of {staged.rules.feed.name}.")
-        return staged
-
-
 def stage(warehouse: Warehouse, records: DataFrame, rules: Rules) -> Staged:
     """Clean records into the next version of their staging table, in one pass that also yields all counters."""
     assessed, counted = measured(assess_latest(records, rules), **counters())

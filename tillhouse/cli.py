@@ -7,21 +7,25 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cleaning.staging import QualityGate
+from tillhouse.cleaning.gate import QualityGate
 from tillhouse.dates import utc_now
 from tillhouse.marts import refresh
 from tillhouse.plans.load_run import INCREMENTAL, RUN_TYPES, Loader
+from tillhouse.quality.constraints import audit_warehouse
 from tillhouse.session import build_session
 from tillhouse.sources import checkpoints, providers
-from tillhouse.sources.feeds import CUSTOMER_FEED, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED
+from tillhouse.sources.feeds import CUSTOMER_FEED, FEEDS, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED
 from tillhouse.storage.tables import Warehouse
 from tillhouse.streaming import empty_shelves, live_totals, stock, upserts
 from tillhouse.streaming.batches import Trigger
 from tillhouse.warehouse import run_log
+from tillhouse.warehouse.layout import read_sales
+from tillhouse.warehouse.schema import FCT_SALES
+from tillhouse.warehouse.source_history import source_history
 
 FILE_OPTIONS = {"sales_files": SALES_FEED, "product_files": PRODUCT_FEED, "inventory_files": INVENTORY_FEED}
 STREAMS = {
@@ -37,17 +41,17 @@ STREAMS = {
 
 def choose_providers(warehouse: Warehouse, options: Namespace) -> dict[str, providers.Provider]:
     if options.landed:
-        sources = providers.landed_providers(warehouse, options.data_dir)
+        chosen = providers.landed_providers(warehouse, options.data_dir)
     else:
-        sources = providers.table_providers(warehouse.spark, options.data_dir)
+        chosen = providers.table_providers(warehouse.spark, options.data_dir)
     for option, feed in FILE_OPTIONS.items():
         if path := getattr(options, option):
-            sources[feed.name] = providers.file_provider(warehouse, path, feed)
+            chosen[feed.name] = providers.file_provider(warehouse, path, feed)
     if options.bulk_sales:
-        sources[SALES_FEED.name] = providers.bulk_sales_provider(warehouse.spark, options.bulk_sales)
+        chosen[SALES_FEED.name] = providers.bulk_sales_provider(warehouse.spark, options.bulk_sales)
     if options.crm:
-        sources[CUSTOMER_FEED.name] = providers.crm_provider(warehouse.spark, *options.crm)
-    return sources
+        chosen[CUSTOMER_FEED.name] = providers.crm_provider(warehouse.spark, *options.crm)
+    return chosen
 
 
 def run(warehouse: Warehouse, options: Namespace) -> None:
@@ -60,7 +64,7 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
     )
     report = loader.run(options.date, options.type)
     figures = {name: value for load in report.sources for name, value in load.staged.metrics.items()}
-    print(json.dumps(asdict(report.record) | figures, default=str))
+    print(json.dumps(asdict(report.record) | figures, default=_as_text))
 
 
 def history(warehouse: Warehouse, options: Namespace) -> None:
@@ -69,6 +73,23 @@ def history(warehouse: Warehouse, options: Namespace) -> None:
     _show(runs.drop("error_message", "source_metrics"), options.limit)
 
 
+def sources(warehouse: Warehouse, options: Namespace) -> None:
+    """Show where and when a run read each source, and the source's figures."""
+    _show(source_history(warehouse, options.run_id), len(FEEDS))
+
+
+def audit(warehouse: Warehouse, options: Namespace) -> None:
+    """List the columns of the star schema with missing, repeated or oversize values, and fail if there are any."""
+    if failed := audit_warehouse(warehouse).where("NOT passed").collect():
+        raise SystemExit("\n".join(json.dumps(row.asDict()) for row in failed))
+
+
+def export_sales(warehouse: Warehouse, options: Namespace) -> None:
+    """Write the sales of a range of days, of one store or of all, to a new Parquet folder."""
+    sales = read_sales(warehouse.table(FCT_SALES), options.first_day, options.last_day, options.store)
+    sales.write.parquet(options.output)
+
+
 def reset_checkpoints(warehouse: Warehouse, options: Namespace) -> None:
     """Clear all checkpoints, so that the next incremental run reads everything."""
     checkpoints.reset_checkpoints(warehouse)
@@ -91,10 +112,14 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     STREAMS[options.name](warehouse.spark, options.data_dir, warehouse.folder, trigger)
 
 
-def unused_folders(warehouse: Warehouse, options: Namespace) -> None:
-    """List the data folders that no current table reads. They may be removed while no job is running."""
-    for folder in warehouse.unused_folders():
-        print(folder)
+def unused_data(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders and files that no table has read within the retention. Remove them while no job is writing."""
+    for path in warehouse.unused_paths(timedelta(hours=options.retention_hours)):
+        print(path)
+
+
+def _as_text(value: object) -> str:
+    return value.isoformat() if isinstance(value, datetime) else str(value)
 
 
 def _show(rows: DataFrame, limit: int) -> None:
@@ -125,8 +150,16 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--max-dropped-share", type=float, default=1, help="fail if more of a source is invalid")
 
     add(history).add_argument("--limit", type=int, default=run_log.DEFAULT_HISTORY)
+    add(sources).add_argument("run_id")
+    add(audit)
     add(reset_checkpoints)
 
+    command = add(export_sales)
+    command.add_argument("first_day", type=date.fromisoformat)
+    command.add_argument("last_day", type=date.fromisoformat)
+    command.add_argument("output")
+    command.add_argument("--store")
+
     command = add(refresh_marts)
     command.add_argument("--mart", action="append", choices=refresh.MARTS)
     command.add_argument("--date", type=date.fromisoformat, default=today, help="as-of date (default: today)")
@@ -140,7 +173,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--interval", help="such as '5 minutes' (default: stop once all files are done)")
 
-    add(unused_folders)
+    add(unused_data).add_argument("--retention-hours", type=float, default=0)
     return parser
 
 

@@ -19,6 +19,12 @@ def time_literal(time: datetime | None) -> Column:
     return F.lit(time.isoformat() if time else None).cast(TIME)
 
 
+def iso_text(time: ColumnOrName) -> Column:
+    """A time as ``yyyy-MM-ddTHH:mm:ss``, followed by a six-digit fraction unless that is zero."""
+    text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, len("2000-01-01T00:00:00.000000"), "0")).otherwise(text)
+
+
 def day_number(day: ColumnOrName) -> Column:
     """The day of a date or time, counted from 1 January 1970."""
     return F.unix_date(as_column(day).cast("date"))

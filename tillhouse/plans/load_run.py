@@ -13,24 +13,28 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.cleaning.gate import QualityGate
 from tillhouse.cleaning.rules import ALL_RULES, INVENTORY, Rules
-from tillhouse.cleaning.staging import QualityGate, Staged, stage
+from tillhouse.cleaning.staging import Staged, stage
 from tillhouse.cleaning.steps import COUNTERS
 from tillhouse.concurrency import Submit, concurrent_jobs
-from tillhouse.dates import FEED_RUN_DATE, LANDED_RUN_DATE
+from tillhouse.dates import FEED_RUN_DATE, LANDED_RUN_DATE, utc_now
 from tillhouse.frames import local_rows, union_all
 from tillhouse.functions.times import TIME
-from tillhouse.marts.refresh import mart_totals, refresh_marts
+from tillhouse.marts.refresh import STORE_SALES, mart_totals, refresh_marts
 from tillhouse.sources.checkpoints import LOAD_STATE, read_checkpoints, save_checkpoints
-from tillhouse.sources.feeds import changed_since
-from tillhouse.sources.providers import Provider, RetryPolicy, landed_providers, table_providers
+from tillhouse.sources.feeds import checked_delta
+from tillhouse.sources.providers import Provider, RetryPolicy, landed_providers, origin_of, table_providers
+from tillhouse.storage.control import put_control_rows
 from tillhouse.storage.tables import Draft, Warehouse
 from tillhouse.warehouse import loads
 from tillhouse.warehouse.control_totals import control_total
-from tillhouse.warehouse.merge import Merge
+from tillhouse.warehouse.merge import Guard, Merge
 from tillhouse.warehouse.run_log import RunRecord, recorded_run
 from tillhouse.warehouse.schema import DIM_PRODUCTS, DIM_STORES, FCT_SALES, FCT_SNAPSHOTS
+from tillhouse.warehouse.source_history import SOURCE_HISTORY
 
 FULL, INCREMENTAL = RUN_TYPES = ("FULL", "INCREMENTAL")
 CONTROL_COLUMNS = {
@@ -40,11 +44,26 @@ CONTROL_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class Extraction(Staged):
+    """A staged source, with where, when and from which time on it was read."""
+
+    origin: str
+    extracted_at: datetime
+    since: datetime | None
+    next_checkpoint: datetime | None  # None leaves the stored one as it is
+
+    def history_row(self, run_id: str) -> dict[str, object]:
+        figures = dict(zip(("metric", "sales_volume"), self.metrics.values(), strict=False))
+        reading = {"origin": self.origin, "extracted_at": self.extracted_at, "checkpoint_used": self.since}
+        return {"run_id": run_id, "source_name": self.rules.feed.name, **reading, **self.counters, **figures}
+
+
 @dataclass(frozen=True)
 class PendingLoad:
     """The jobs that write one source's drafts."""
 
-    staged: Future[Staged]
+    staged: Future[Extraction]
     merge: Future[Merge]
     new_stores: Future[Merge] | None = None
 
@@ -66,8 +85,12 @@ class SourceLoad:
         counters, merged = self.staged.counters, self.merge.inserted + self.merge.updated
         return counters | {"input": counters["extracted"], "staged": self.staged.size, "merged": merged}
 
-    def control_total(self) -> DataFrame:
-        return control_total(self.name, self.merge.read(), CONTROL_COLUMNS.get(self.merge.draft.table.name))
+    def control_total(self, store_mart: DataFrame) -> DataFrame:
+        """The store mart has just summed the whole sales fact, which is therefore not scanned again."""
+        table = self.merge.draft.table
+        if table is FCT_SALES:
+            return control_total(self.name, store_mart, "total_profit", rows_each=F.col("orders_count"))
+        return control_total(self.name, self.merge.read(), CONTROL_COLUMNS.get(table.name))
 
 
 @dataclass(frozen=True)
@@ -79,7 +102,8 @@ class RunReport:
 
     def summary(self) -> DataFrame:
         """A row per source with its counters and checkpoint, and one per mart; each with its table's size and total."""
-        totals = union_all([*(load.control_total() for load in self.sources), mart_totals(self.marts)])
+        store_mart = self.marts[STORE_SALES.name].read()
+        totals = union_all([*(load.control_total(store_mart) for load in self.sources), mart_totals(self.marts)])
         schema = {"name": "string", **dict.fromkeys(COUNTERS, "bigint"), "checkpoint": TIME}
         counters = [{"name": load.name, "checkpoint": load.checkpoint, **load.staged.counters} for load in self.sources]
         joined = totals.join(local_rows(self.spark, counters, schema), "name", "left")
@@ -102,10 +126,12 @@ class Loader:
         if set(self.providers) != set(names):
             raise ValueError(f"A load needs providers for exactly these sources: {', '.join(names)}.")
 
-    def run(self, run_date: date, run_type: str = INCREMENTAL) -> RunReport:
+    def run(self, run_date: date, run_type: str = INCREMENTAL, run_time: datetime | None = None) -> RunReport:
         """Load what changed since each checkpoint, or everything if ``run_type`` is FULL, and rebuild the marts.
 
-        ``run_date`` dates the new stock snapshots and is the marts' as-of date.
+        ``run_date`` dates the new stock snapshots and is the marts' as-of date. A source without an ``updated_at``
+        column is read whole and stamped with ``run_time``, by default the run's start; its last record per key wins,
+        and its checkpoint stays. A source that has lost a required column fails the run.
         """
         run_type = run_type.upper()
         if run_type not in RUN_TYPES:
@@ -113,10 +139,16 @@ class Loader:
         with recorded_run(self.warehouse, run_type) as record:
             self._recover_snapshot_checkpoint()
             checkpoints = read_checkpoints(self.warehouse)
-            since = self._extraction_starts(checkpoints) if run_type == INCREMENTAL else {}
+            since = checkpoints if run_type == INCREMENTAL else {}
             with concurrent_jobs(self.warehouse.spark) as submit:
-                pending = self._start_drafts(submit, run_date, since)
-                sources = [self._publish(load, checkpoints) for load in pending]
+                extractions = [
+                    submit(self._extract, rules, since.get(rules.feed.name), run_time or record.started_at)
+                    for rules in ALL_RULES
+                ]
+                # A record that is read again must not be costed again, nor a late one replace a newer one.
+                guard = loads.only_if_newer if self.look_back and run_type == INCREMENTAL else None
+                pending = self._start_merges(submit, extractions, run_date, guard)
+                sources = self._publish_in_order(pending, checkpoints, record.run_id)
             marts = refresh_marts(self.warehouse, run_date)
             record.set_metrics(
                 {load.name: load.row_counts for load in sources},
@@ -124,12 +156,28 @@ class Loader:
             )
         return RunReport(self.warehouse.spark, record, sources, marts)
 
-    def _extraction_starts(self, checkpoints: Mapping[str, datetime | None]) -> dict[str, datetime]:
+    def _extract(self, rules: Rules, checkpoint: datetime | None, run_time: datetime) -> Extraction:
         """Stock counts get no look-back, since those that were read before would be appended again."""
-        known = {name: time for name, time in checkpoints.items() if time is not None}
-        return {name: time if name == INVENTORY.feed.name else time - self.look_back for name, time in known.items()}
-
-    def _start_drafts(self, submit: Submit, run_date: date, since: Mapping[str, datetime]) -> list[PendingLoad]:
+        feed, provider = rules.feed, self.providers[rules.feed.name]
+        look_back = timedelta() if rules is INVENTORY else self.look_back
+        since = checkpoint and checkpoint - look_back
+
+        def attempt() -> Extraction:
+            extracted_at, records = utc_now(), provider(since)
+            delta = checked_delta(records, feed, since, run_time)
+            staged = stage(self.warehouse, delta, rules)
+            has_times = "updated_at" in records.columns
+            advances = has_times and (staged.newest or datetime.min) > (checkpoint or datetime.min)
+            reached = staged.newest if advances else checkpoint
+            self.gate.check(self.warehouse, delta, rules, next_start=reached and reached - look_back)
+            reading = {"origin": origin_of(provider), "extracted_at": extracted_at, "since": since}
+            return Extraction(**vars(staged), **reading, next_checkpoint=reached if advances else None)
+
+        return self.retry.read(feed.name, attempt)
+
+    def _start_merges(
+        self, submit: Submit, extractions: list[Future[Extraction]], run_date: date, guard: Guard | None
+    ) -> list[PendingLoad]:
         """Start all jobs at once; each waits for the jobs among its arguments. The result is in load order."""
 
         def merge(draft: Callable[..., Merge], staged: Staged, *arguments: object) -> Merge:
@@ -138,40 +186,44 @@ class Loader:
         def add_stores(staged: Staged, earlier: Merge | None = None) -> Merge:
             return loads.draft_stores(earlier.draft if earlier else self.warehouse.table(DIM_STORES), staged.read())
 
-        products, customers, sales, counts = (
-            submit(self._stage, rules, since.get(rules.feed.name)) for rules in ALL_RULES
-        )
-        catalogue = submit(merge, loads.draft_products, products)
+        products, customers, sales, counts = extractions
+        catalogue = submit(merge, loads.draft_products, products, guard)
+        costed_sales = submit(merge, loads.draft_sales, sales, submit(Merge.read, catalogue), guard)
         till_stores = submit(add_stores, sales)
         stock_stores = submit(add_stores, counts, till_stores)
         return [
             PendingLoad(products, catalogue),
-            PendingLoad(customers, submit(merge, loads.draft_customers, customers)),
-            PendingLoad(sales, submit(merge, loads.draft_sales, sales, submit(Merge.read, catalogue)), till_stores),
+            PendingLoad(customers, submit(merge, loads.draft_customers, customers, guard)),
+            PendingLoad(sales, costed_sales, till_stores),
             PendingLoad(counts, submit(merge, loads.draft_snapshots, counts, run_date), stock_stores),
         ]
 
-    def _stage(self, rules: Rules, checkpoint: datetime | None) -> Staged:
-        feed, provider = rules.feed, self.providers[rules.feed.name]
-
-        def extract_and_stage() -> Staged:
-            return stage(self.warehouse, changed_since(provider(checkpoint), feed, checkpoint), rules)
-
-        return self.gate.check(self.retry.read(feed.name, extract_and_stage))
+    def _publish_in_order(
+        self, pending: list[PendingLoad], checkpoints: Mapping[str, datetime | None], run_id: str
+    ) -> list[SourceLoad]:
+        """The sources that are done enter the history even if a later one fails."""
+        done, history = [], []
+        try:
+            for load in pending:
+                done.append(self._publish(load, checkpoints))
+                history.append(load.staged.result().history_row(run_id))
+        finally:
+            put_control_rows(self.warehouse.table(SOURCE_HISTORY), history)
+        return done
 
     def _publish(self, pending: PendingLoad, checkpoints: Mapping[str, datetime | None]) -> SourceLoad:
         staged = pending.staged.result().publish()
-        name = staged.rules.feed.name
+        name, reached = staged.rules.feed.name, pending.staged.result().next_checkpoint
         if pending.new_stores:
             pending.new_stores.result().publish()
         merge = pending.merge.result().publish(
-            next_checkpoint=staged.newest.isoformat() if staged.newest else None,
+            next_checkpoint=reached.isoformat() if reached else None,
             checkpoints_version=self.warehouse.table(LOAD_STATE).version.number,
         )
         if self.after_merge:
             self.after_merge(name)
-        save_checkpoints(self.warehouse, {name: staged.newest})
-        return SourceLoad(staged, merge, staged.newest or checkpoints.get(name))
+        save_checkpoints(self.warehouse, {name: reached})
+        return SourceLoad(staged, merge, reached or checkpoints.get(name))
 
     def _recover_snapshot_checkpoint(self) -> None:
         """If the last run stopped between appending snapshots and saving their checkpoint, save it now.
@@ -218,7 +270,10 @@ def run_with_look_back(
     run_date: date = FEED_RUN_DATE,
     look_back: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """An incremental load that reads the last week before each checkpoint again, to catch records that came late."""
+    """An incremental load that reads the last week before each checkpoint again, to catch records that came late.
+
+    Only a strictly newer record replaces a stored row, so sales keep their costs, and no checkpoint moves back.
+    """
     return replace(feed_loader(spark, data_dir, warehouse_dir), look_back=look_back).run(run_date).summary()
 
 

@@ -2,42 +2,44 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import CUSTOMER_FEED
 
-SPLIT_MONTHS = 36  # rows that have not changed for longer share one connection
+CONNECTIONS = 32
+PLAIN_ID = re.compile(r"[\w .:-]+")  # needs no escaping in any SQL dialect
 
 
 def read_crm_table(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], split_at: Sequence[datetime] = ()
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], connections: int = CONNECTIONS
 ) -> DataFrame:
-    """The nine declared columns over JDBC, with one connection for each range of ``updated_at`` between the splits.
+    """The declared columns over JDBC, in ranges of ``id`` that the database has cut to equal size.
 
     Spark sends the column list, and a checkpoint filter applied later, to the database.
     """
     options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **properties}
-    rows = spark.read.jdbc(url, table, predicates=time_ranges(split_at), properties=options)
-    return rows.select(*CUSTOMER_FEED.cells)
+    parts = f"SELECT id, NTILE({connections:d}) OVER (ORDER BY id) AS part FROM {table}"
+    firsts = spark.read.jdbc(url, f"(SELECT part, MIN(id) AS id FROM ({parts}) p GROUP BY part) f", properties=options)
+    borders = [first for _, first in sorted(firsts.collect())[1:] if PLAIN_ID.fullmatch(str(first or ""))]
+    rows = spark.read.jdbc(url, table, predicates=id_ranges(borders), properties=options)
+    return rows.select(*(name for name in CUSTOMER_FEED.cells if name in map(str.lower, rows.columns)))
 
 
-def monthly_splits(checkpoint: datetime | None, now: datetime) -> list[datetime]:
-    """Borders 30 days apart, back to the checkpoint."""
-    borders = (now - timedelta(days=30 * months) for months in range(1, SPLIT_MONTHS + 1))
-    return [border for border in borders if checkpoint is None or border > checkpoint]
-
-
-def time_ranges(split_at: Sequence[datetime]) -> list[str]:
-    """Conditions on ``updated_at`` of which every row, even one without a time, meets exactly one."""
-    borders = [f"TIMESTAMP '{time.isoformat(sep=' ')}'" for time in sorted(set(split_at))]
+def id_ranges(borders: Sequence[str]) -> list[str]:
+    """Conditions of which every row meets exactly one. The borders come in the database's own order."""
     if not borders:
         return ["1 = 1"]
     return [
-        f"(updated_at IS NULL OR updated_at < {borders[0]})",
-        *(f"updated_at >= {low} AND updated_at < {high}" for low, high in pairwise(borders)),
-        f"updated_at >= {borders[-1]}",
+        f"(id IS NULL OR id < '{borders[0]}')",
+        *(f"id >= '{low}' AND id < '{high}'" for low, high in pairwise(borders)),
+        f"id >= '{borders[-1]}'",
     ]
+
+
+def address_of(url: str) -> str:
+    """A JDBC URL without the user part and the parameters, which may hold a password."""
+    return re.sub(r"^(jdbc:\w+:(?://)?).*@", r"\1", re.split("[?;]", url)[0])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import STOCK_CHECKPOINT, utc_now
@@ -17,7 +17,6 @@ from tillhouse.sources.till_csv import read_export_folder
 from tillhouse.storage.tables import Warehouse
 
 LARGEST_PAGE = 2000
-DEEP_OFFSET = 10_000  # up to here each task passes on only its first rows; beyond, all matches are numbered in parallel
 
 
 def sales_export_delta(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -48,17 +47,13 @@ def page_of_changes(
     if not 1 <= limit <= LARGEST_PAGE or offset < 0:
         raise ValueError(f"The limit must be from 1 to {LARGEST_PAGE} and the offset at least 0.")
     matches = changed_since(records, feed, updated_after).select("seq").distinct()
-    if offset <= DEEP_OFFSET:
-        position = F.row_number().over(Window.orderBy("seq")).cast("bigint") + offset
-        page = matches.orderBy("seq").offset(offset).limit(limit).withColumn("position", position)
-    else:
-        numbered = OrderedRows.of(matches, ["seq"]).with_row_number("position").rows
-        page = numbered.where(F.col("position").between(offset + 1, offset + limit))
+    ordered = OrderedRows.of(matches, ["seq"])
+    page = ordered.with_row_number("position").rows.where(F.col("position").between(offset + 1, offset + limit))
     return (
         records.join(F.broadcast(page), "seq")  # at most LARGEST_PAGE rows
         .select("seq", "position", *feed.cells)
         .distinct()
-        .select("seq", "position", matches.groupBy().count().scalar().alias("total"), *feed.cells)
+        .select("seq", "position", ordered.rows.groupBy().count().scalar().alias("total"), *feed.cells)
     )
 
 

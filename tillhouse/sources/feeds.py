@@ -17,7 +17,11 @@ from tillhouse.frames import Schema
 from tillhouse.functions.columns import is_true
 from tillhouse.functions.parsing import read_time
 from tillhouse.functions.times import TIME, time_literal
-from tillhouse.storage.files import read_parquet_or_empty
+from tillhouse.storage.files import absent_columns, read_parquet_or_empty
+
+
+class BadDelivery(RuntimeError):
+    """A source was read, but is more likely broken than dirty."""
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,7 @@ class Feed:
     name: str  # under which the source's checkpoint and metrics are kept
     table: str
     cells: Schema
+    required_columns: tuple[str, ...]  # a delivery without one of these is broken
     record_id: str = "seq"  # tells records apart, and decides between versions of equal time
     defaults: Mapping[str, str] = field(default_factory=dict)  # for columns that a delivery lacks altogether
     empty_is_null: bool = False  # for formats that can't tell the two apart
@@ -40,6 +45,9 @@ class Feed:
         """The record's ``updated_at`` as a time; null if it is unreadable."""
         return read_time("updated_at") if self.cells["updated_at"] == "string" else F.col("updated_at")
 
+    def missing_columns(self, records: DataFrame) -> list[str]:
+        return sorted({*self.required_columns} - {*records.columns})
+
     def has(self, cell: str) -> Column:
         """Whether a raw cell is filled in."""
         return is_true(F.col(cell) != "") if self.empty_is_null else F.isnotnull(cell)
@@ -58,6 +66,7 @@ PRODUCT_FEED = Feed(
         "is_active": "boolean",
         "updated_at": "string",
     },
+    required_columns=("product_id", "product_name"),
 )
 CUSTOMER_FEED = Feed(
     "customers_postgres",
@@ -73,6 +82,7 @@ CUSTOMER_FEED = Feed(
         "created_at": TIME,
         "updated_at": TIME,
     },
+    required_columns=("id", "first_name", "last_name"),
     record_id="id",
 )
 SALES_FEED = Feed(
@@ -91,6 +101,7 @@ SALES_FEED = Feed(
         "payment_method": "string",
         "updated_at": "string",
     },
+    required_columns=("sale_id", "sale_date", "store_id", "product_id", "quantity", "unit_price"),
     defaults={"payment_method": "CARD"},
     empty_is_null=True,
 )
@@ -105,13 +116,23 @@ INVENTORY_FEED = Feed(
         "last_restock_date": "string",
         "updated_at": "string",
     },
+    required_columns=("store_id", "product_id", "quantity_on_hand"),
 )
 FEEDS = (PRODUCT_FEED, CUSTOMER_FEED, SALES_FEED, INVENTORY_FEED)
 
 
+def feed_path(data_dir: str, feed: Feed) -> str:
+    return f"{data_dir}/{feed.table}.parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The feed's records from ``<data_dir>/<table>.parquet``; none if nothing has been delivered."""
-    return read_parquet_or_empty(spark, f"{data_dir}/{feed.table}.parquet", feed.schema)
+    """The feed's records, with all declared columns; none if nothing has been delivered."""
+    return read_parquet_or_empty(spark, feed_path(data_dir, feed), feed.schema)
+
+
+def read_as_delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """As ``read_feed``, but a column that the files lack is absent, not null."""
+    return read_feed(spark, data_dir, feed).drop(*absent_columns(spark, feed_path(data_dir, feed), feed.cells))
 
 
 def conform(records: DataFrame, feed: Feed) -> DataFrame:
@@ -143,6 +164,17 @@ def changed_since(records: DataFrame, feed: Feed, checkpoint: datetime | None) -
     return conform(records, feed).where(feed.version_time > time_literal(checkpoint))
 
 
+def checked_delta(records: DataFrame, feed: Feed, checkpoint: datetime | None, run_time: datetime) -> DataFrame:
+    """What a load takes from a source. Without an ``updated_at`` column that is everything, as of ``run_time``.
+
+    It is a ``BadDelivery`` if there is anything to take and a required column is absent.
+    """
+    delta = changed_since(records, feed, checkpoint)
+    if (missing := feed.missing_columns(records)) and not delta.isEmpty():
+        raise BadDelivery(f"Source {feed.name} lacks the required columns {', '.join(missing)}.")
+    return delta if "updated_at" in records.columns else delta.withColumn("updated_at", time_literal(run_time))
+
+
 def without_copies(records: DataFrame, feed: Feed) -> DataFrame:
     """Each record once, however often it was delivered. A table with its own primary key has no copies."""
     return records if feed.record_id in feed.cells else records.distinct()

@@ -10,15 +10,25 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 from time import sleep
 from typing import TypeVar
 
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dates import utc_now
-from tillhouse.sources.crm import monthly_splits, read_crm_table
-from tillhouse.sources.feeds import FEEDS, INVENTORY_FEED, PRODUCT_FEED, SALES_FEED, Feed, read_feed
+from tillhouse.sources.crm import CONNECTIONS, address_of, read_crm_table
+from tillhouse.sources.feeds import (
+    FEEDS,
+    INVENTORY_FEED,
+    PRODUCT_FEED,
+    SALES_FEED,
+    BadDelivery,
+    Feed,
+    feed_path,
+    read_as_delivered,
+)
 from tillhouse.sources.json_documents import unpack_inventory_pages, unpack_product_files
 from tillhouse.sources.landed import files_at, landed_files, store_unpacked
 from tillhouse.sources.till_csv import read_export_folder, unpack_sales_files
@@ -34,35 +44,68 @@ UNPACKERS = {
     SALES_FEED.name: unpack_sales_files,
     INVENTORY_FEED.name: unpack_inventory_pages,
 }
+# Errors that the same records would raise again
+LASTING_ERRORS = (
+    BadDelivery,
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.NumberFormatException,
+)
+
+
+@dataclass(frozen=True)
+class NamedProvider:
+    """A provider that says which path, table or address it reads."""
+
+    origin: str
+    read: Provider
+
+    def __call__(self, checkpoint: datetime | None) -> DataFrame:
+        return self.read(checkpoint)
+
+
+def origin_of(provider: Provider) -> str:
+    if isinstance(provider, NamedProvider):
+        return provider.origin
+    return f"provider {getattr(provider, '__qualname__', type(provider).__name__)}"
 
 
 def table_provider(spark: SparkSession, data_dir: str, feed: Feed) -> Provider:
     """The source's table of records in ``data_dir``."""
-    return lambda checkpoint: read_feed(spark, data_dir, feed)
+    return NamedProvider(feed_path(data_dir, feed), lambda _: read_as_delivered(spark, data_dir, feed))
 
 
 def file_provider(warehouse: Warehouse, path: str, feed: Feed) -> Provider:
     """The source's CSV or JSON files at a path, which may be a file, a folder or a pattern. Each is read whole."""
-    return lambda checkpoint: _unpacked_records(warehouse, feed, files_at(warehouse.spark, path))
+    return NamedProvider(path, lambda _: _unpacked_records(warehouse, feed, files_at(warehouse.spark, path)))
 
 
 def bulk_sales_provider(spark: SparkSession, path: str) -> Provider:
     """Sales from CSV files that are too large to be read whole. They must have the usual header and a line per sale."""
-    return lambda checkpoint: read_export_folder(spark, path, SALES_FEED.cells, splittable=True)
+    return NamedProvider(path, lambda _: read_export_folder(spark, path, SALES_FEED.cells, splittable=True))
 
 
-def crm_provider(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> Provider:
-    """Customers from the CRM's database, with a connection for every month of changes."""
-
-    def records(checkpoint: datetime | None) -> DataFrame:
-        return read_crm_table(spark, url, table, properties or {}, monthly_splits(checkpoint, utc_now()))
-
-    return records
+def crm_provider(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
+) -> Provider:
+    """Customers from the CRM's database, over several connections at once."""
+    origin = f"table {table} at {address_of(url)}"
+    return NamedProvider(origin, lambda _: read_crm_table(spark, url, table, properties or {}, connections))
 
 
 def landed_provider(warehouse: Warehouse, data_dir: str, feed: Feed) -> Provider:
     """The source's files in the table of landed files in ``data_dir``."""
-    return lambda checkpoint: _unpacked_records(warehouse, feed, landed_files(warehouse.spark, data_dir, feed))
+
+    def records(checkpoint: datetime | None) -> DataFrame:
+        return _unpacked_records(warehouse, feed, landed_files(warehouse.spark, data_dir, feed))
+
+    return NamedProvider(f"landed files in {data_dir}", records)
 
 
 def _unpacked_records(warehouse: Warehouse, feed: Feed, files: DataFrame) -> DataFrame:
@@ -95,13 +138,13 @@ class RetryPolicy:
 
     def read(self, source_name: str, job: Callable[[], Result]) -> Result:
         """``job`` has to consume the records, since a lazy DataFrame fails only then."""
-        for failures in range(self.attempts - 1):
+        for attempt in count(1):
             try:
                 return job()
+            except LASTING_ERRORS:
+                raise
             except Exception as error:
+                if attempt >= self.attempts:
+                    raise SourceUnavailable(f"Gave up on source {source_name} at attempt {attempt}: {error}") from error
                 log.warning("Reading %s failed and will be tried again: %s", source_name, error)
-                sleep(self.first_pause_seconds * 2**failures)
-        try:
-            return job()
-        except Exception as error:
-            raise SourceUnavailable(f"Gave up on source {source_name} at attempt {self.attempts}: {error}") from error
+                sleep(self.first_pause_seconds * 2 ** (attempt - 1))

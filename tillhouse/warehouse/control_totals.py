@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import or_default
 from tillhouse.functions.money import money, total
 
 
-def control_total(name: str, rows: DataFrame, column: str | None) -> DataFrame:
-    """One row with the ``name``, the number of ``table_rows``, and as ``control_total`` the column's sum, if any."""
+def control_total(name: str, rows: DataFrame, column: str | None, rows_each: Column | None = None) -> DataFrame:
+    """One row with the ``name``, the number of ``table_rows``, and as ``control_total`` the column's sum, if any.
+
+    If ``rows`` are subtotals of the table, ``rows_each`` says how many of its rows each one stands for.
+    """
     return rows.agg(
         F.lit(name).alias("name"),
-        F.count("*").alias("table_rows"),
+        (F.count("*") if rows_each is None else or_default(F.sum(rows_each), 0)).alias("table_rows"),
         (total(column) if column else money(F.lit(None))).alias("control_total"),
     )

@@ -41,7 +41,7 @@ class Term:
         return cls(features, edges, np.zeros([len(cuts) + 1 for cuts in edges]))
 
     def cells(self, values: np.ndarray) -> np.ndarray:
-        bins = [np.searchsorted(cuts, values[:, feature]) for feature, cuts in zip(self.features, self.edges, strict=True)]
+        bins = [np.searchsorted(cuts, values[:, at]) for at, cuts in zip(self.features, self.edges, strict=True)]
         return np.ravel_multi_index(bins, self.table.shape)
 
     def sums(self, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import spread
+from tillhouse.functions.columns import named
 from tillhouse.llm.batches import group_starts, unite, whole_groups
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.expressions import indices
@@ -52,7 +53,7 @@ def embedding_groups(
     rows = materialize(rows.withColumn("content", content))
 
     distinct = rows.where("content IS NOT NULL").groupBy("content")
-    distinct = distinct.agg(F.first("vector").alias("vector"), F.min("vec_id").alias("least"), F.count("*").alias("uses"))
+    distinct = distinct.agg(*named({"vector": F.first("vector"), "least": F.min("vec_id"), "uses": F.count("*")}))
     nodes, found = materialize_measured(
         distinct.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}),
         vectors=F.count("*"),
@@ -61,7 +62,8 @@ def embedding_groups(
     spaces = {length: Subspaces(length, min_cosine, block_width, seed) for length in found["lengths"]}
     tiles = _tiles(nodes, spaces, found["vectors"] / cell_rows, cell_rows)
     join = partial(_join_tiles, spaces=spaces, min_cosine=min_cosine)
-    linked = materialize(spread(tiles, *TILE).sortWithinPartitions(*TILE).mapInArrow(join, "node long, root long, links long"))
+    dealt = spread(tiles, *TILE).sortWithinPartitions(*TILE)
+    linked = materialize(dealt.mapInArrow(join, "node long, root long, links long"))
 
     components = connected_components(linked.select("node", "root").toDF("a", "b"))
     links = linked.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
@@ -87,7 +89,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, spaces: Mapping[int, Subspaces], cells: float, cell_rows: int) -> DataFrame:
-    """Each vector in every tile that needs it: on the left in its home cell, and on the right there and where it visits.
+    """Each vector in every tile that needs it: on the left in its home cell, on the right there and where it visits.
 
     A tile pairs one chunk of a cell's left side with one of its right side, so its size is bounded in any cell.
     """
@@ -123,7 +125,9 @@ def _units(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_vectors(pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, -1))
 
 
-def _place(batches: Iterable[pa.RecordBatch], spaces: Mapping[int, Subspaces], cells: float) -> Iterator[pa.RecordBatch]:
+def _place(
+    batches: Iterable[pa.RecordBatch], spaces: Mapping[int, Subspaces], cells: float
+) -> Iterator[pa.RecordBatch]:
     """Each vector with its home cell in every block, and the later cells in reach; the earlier ones come to it."""
     pieces = (batch.slice(at, VECTORS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, VECTORS_AT_ONCE))
     for piece in pieces:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import bind, indices
+from tillhouse.functions.columns import bind, or_default
 
 # The characters of keys and identifiers, by class. One more state stands for the start and for any other character.
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-", "+/=")
@@ -49,8 +49,7 @@ def _steps(text: Column) -> Column:
     """For each character, the number of the step that leads to it from the one before."""
 
     def steps(states: Column) -> Column:
-        before = F.array_prepend(states, 0)
-        return bind(before, lambda prior: F.transform(indices(F.size(states)), lambda at: prior[at] * STATES + states[at]))
+        return F.transform(states, lambda state, at: or_default(F.get(states, at - 1), 0) * STATES + state)
 
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
     return bind(F.transform(characters, lambda character: F.instr(F.lit(ALPHABET), character)), steps)

@@ -45,7 +45,8 @@ def fit_quality_model(
 
     features = F.arrow_udf(feature_lists, "array<double>")(whole_text().cast("binary"))
     described = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("features", features)
-    training = described.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    one_each = described.groupBy("doc_id", "quality").agg(F.min("features").alias("features"))
+    training = one_each.toArrow().sort_by("doc_id")
     values = pc.list_flatten(training["features"]).to_numpy().reshape(-1, WIDTH)
     return AdditiveModel.fit(values, training["quality"].to_numpy(), boosting)
 

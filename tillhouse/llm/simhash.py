@@ -139,7 +139,10 @@ def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     members = look_up(keys, shared, "bucket", spread_by="fingerprint", how="inner")
     own = F.pmod(F.hash("fingerprint"), "chunks")
     tiles = members.withColumn("other", F.explode(indices(F.col("chunks")))).select(
-        "bucket", F.least(own, "other").alias("lower_chunk"), F.greatest(own, "other").alias("upper_chunk"), "fingerprint"
+        "bucket",
+        F.least(own, "other").alias("lower_chunk"),
+        F.greatest(own, "other").alias("upper_chunk"),
+        "fingerprint",
     )
     verify = partial(_verify, max_distance=max_distance)
     return spread(tiles, *TILE).sortWithinPartitions(*TILE).mapInArrow(verify, "a long, b long")

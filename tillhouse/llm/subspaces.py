@@ -109,7 +109,7 @@ def _pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _even_shares(width: int, cells: float) -> list[np.ndarray]:
-    """For each coordinate, the quantiles at which to cut it to get at least that many cells, and under twice as many."""
+    """For each coordinate, the quantiles at which to cut it to get that many cells, or up to twice as many."""
     slabs = [1] * width
     while math.prod(slabs) < cells:
         slabs[slabs.index(min(slabs))] += 1

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import bind
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.expressions import ascii_lower, bind
+from tillhouse.llm.expressions import ascii_lower
 from tillhouse.llm.joins import look_up
 from tillhouse.llm.reputation import beta_quantile, host_reputation, site_name
 

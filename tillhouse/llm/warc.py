@@ -157,7 +157,9 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str
+) -> Iterator[pa.RecordBatch]:
     system, path = _file_system(folder)
     pages = _rows(batches)
     for first in pages:
@@ -203,7 +205,7 @@ def _record(page: Entry, date: str, unique: str) -> tuple[Entry, bytes]:
 def _described(fields: Entry, url: str | None) -> Entry:
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in (PAGE_ID, REFERS_TO_PAGE_ID))
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    return {"page_id": page_id, "url": url, "record_type": fields["WARC-Type"], "refers_to": refers_to, "digest": digest}
+    return dict(page_id=page_id, url=url, record_type=fields["WARC-Type"], refers_to=refers_to, digest=digest)
 
 
 def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str, max_gap: int) -> Iterator[pa.RecordBatch]:

@@ -19,9 +19,8 @@ class Minimizers:
 
     SEGMENT = "struct<anchor:long,start:int,length:int,occurrences:int>"
 
-    def __init__(self, window_bytes: int) -> None:
-        self.window_bytes = window_bytes
-        self.gram_bytes = max(1, window_bytes // 4)
+    def __init__(self, window_bytes: int, gram_bytes: int) -> None:
+        self.window_bytes, self.gram_bytes = window_bytes, gram_bytes
         self.piece_bytes = WINDOWS_AT_ONCE + window_bytes - 1
         self.places = np.arange(self.piece_bytes, dtype=np.uint64)
         self.place_mask = np.uint64((1 << self.piece_bytes.bit_length()) - 1)

@@ -7,31 +7,34 @@ the suffixes are dealt into buckets that keep equal windows together:
 1. A window's *anchor* is the least hash of the k-grams in it. Neighbouring windows mostly share it, and travel together
    as one *segment* of text. An anchor that occurs once proves its windows unique, and they go no further.
 2. Each task builds the suffix array and the longest previous factors of its anchors' segments, a megabyte at a time.
-3. An anchor with more text than that is cut into slices. The first copies within each slice then meet by a 128-bit
-   digest, at most one from each slice, to settle which is the first of all.
+3. An anchor with more text than that is cut into slices, so a window that is the first in its slice is still *open*.
+   Step 1 is repeated on the open windows with k-grams nearly as long as they are, which proves most of them unique.
+   The rest meet by their SHA-256, at most one from each slice, to settle which is the first of all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import spread
 from tillhouse.llm.batches import expand, whole_groups
 from tillhouse.llm.corpus import document_key, read_table, whole_text
+from tillhouse.llm.expressions import indices
 from tillhouse.llm.joins import look_up
 from tillhouse.llm.minimizers import Minimizers
 from tillhouse.llm.spans import merged_spans, spans_or_none, total_length
 from tillhouse.llm.suffix_arrays import longest_previous_factors
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_measured, released_shuffles
 
+SHORT_GRAM, LONG_GRAM = 0.25, 0.96  # as shares of a window
 SLICE_BYTES = 1 << 20
 SEGMENTS_AT_ONCE = 256
 SLICE = ("anchor", "slice")
@@ -52,7 +55,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, keep_first: bool
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
     texts = documents.select(document_key().alias("key"), whole_text().cast("binary").alias("bytes"))
-    windows = _judge_windows(_shared_segments(texts, min_bytes), min_bytes)
+    with released_shuffles(documents.sparkSession):
+        judged = _judge_windows(_shared_segments(texts, min_bytes, SHORT_GRAM), min_bytes)
+        judged, found = materialize_measured(judged, open_runs=F.count("bytes"))
+    windows = judged.drop("bytes")
+    if found["open_runs"]:
+        windows = windows.union(_settle(judged.where("bytes IS NOT NULL"), min_bytes))
     removed = windows.where(F.col("verdict") >= (LATER if keep_first else COPIED))
     spans = spans_or_none()
     return texts.join(merged_spans(removed), "key", "left").select(
@@ -74,11 +82,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, min_bytes: int, gram_share: float) -> DataFrame:
     """The segments whose anchor occurs more than once, with their ``bytes`` and their slice of that anchor."""
 
     def segmented(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        minimizers = Minimizers(min_bytes)
+        minimizers = Minimizers(min_bytes, math.ceil(gram_share * min_bytes))
         return map(minimizers.segments, batches)
 
     segments_of = F.arrow_udf(segmented, f"array<{Minimizers.SEGMENT}>")
@@ -97,28 +105,32 @@ def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _judge_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """Byte ranges (``key``, ``start``, ``end``) whose windows all have the same ``verdict``."""
-    key_type = segments.schema["key"].dataType.simpleString()
-    slices = spread(segments, *SLICE).sortWithinPartitions(*SLICE, F.col("key.doc_id").isNull(), "key", "start")
-    judged = slices.mapInArrow(
-        partial(_judge_slices, min_bytes=min_bytes), f"key {key_type}, start int, end int, verdict byte, digest binary"
+    """Byte ranges (``key``, ``start``, ``end``) whose windows have one ``verdict``; open ones have their ``bytes``."""
+    slices = spread(segments, *SLICE).sortWithinPartitions(*SLICE)
+    schema = f"{segments.select('key').schema.toDDL()}, start int, end int, verdict byte, bytes binary"
+    return slices.mapInArrow(partial(_judge_slices, min_bytes=min_bytes), schema)
+
+
+def _settle(open_runs: DataFrame, min_bytes: int) -> DataFrame:
+    """The verdicts that open windows get from their copies in other slices."""
+    runs = open_runs.select(F.struct("key", "start").alias("key"), "bytes")
+    steps = F.explode(indices(F.octet_length("bytes") - min_bytes + 1))
+    windows = _shared_segments(runs, min_bytes, LONG_GRAM).withColumn("step", steps)
+    windows = windows.select(
+        "key.key",
+        (F.col("key.start") + F.col("start") + F.col("step")).alias("start"),
+        F.unhex(F.sha2(F.substring("bytes", F.col("step") + 1, min_bytes), 256)).alias("digest"),
     )
-    # Rows without a digest are settled already, and only need spreading.
-    copies = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.hash("key", "start")))
-    place = F.struct(F.col("key.doc_id").isNull(), "key", "start")
-    verdict = (
-        F.when(F.col("digest").isNull(), F.col("verdict"))
-        .when(place > F.min(place).over(copies), LATER)
-        .when(place < F.max(place).over(copies), COPIED)
-        .otherwise(F.col("verdict"))
-    )
-    return judged.select("key", "start", "end", verdict.alias("verdict"))
+    copies = Window.partitionBy("digest").orderBy(F.asc_nulls_last("key.doc_id"), "key.version", "start")
+    has_earlier, has_later = (neighbour("start").over(copies).isNotNull() for neighbour in (F.lag, F.lead))
+    verdict = F.when(has_earlier, LATER).when(has_later, COPIED).otherwise(UNIQUE)
+    return windows.select("key", "start", (F.col("start") + min_bytes).alias("end"), verdict.alias("verdict"))
 
 
 def _judge_slices(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Judge the windows of each slice, whose segments come in corpus order. Equal segments are sorted only once."""
+    """Judge the windows of a few whole slices at a time. Equal segments are sorted only once."""
     for table in whole_groups(batches, SLICE, SEGMENTS_AT_ONCE):
-        segments = _without_repeated_rows(table)
+        segments = _in_corpus_order(table)
         encoded = segments["bytes"].combine_chunks().dictionary_encode()
         _, firsts, copies = np.unique(encoded.indices.to_numpy(), return_index=True, return_counts=True)
         sizes = pc.binary_length(segments["bytes"]).to_numpy()
@@ -133,22 +145,20 @@ def _judge_slices(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
         verdicts[sources[factors == min_bytes]] = COPIED
         verdicts[factors == min_bytes] = LATER
 
-        row = firsts[segment]
-        open_ = (segments["slices"].to_numpy()[row] > 1) & (verdicts != LATER)
-        digests = [xxhash.xxh3_128_digest(text[start : start + min_bytes]) for start in starts[open_].tolist()]
-        yield _ranges(segments, row[open_], offset[open_], offset[open_] + min_bytes, verdicts[open_], digests)
-
-        verdicts[open_] = UNIQUE
         first = np.flatnonzero((offset == 0) | (verdicts != np.roll(verdicts, 1)))
-        last = np.append(first[1:], len(verdicts)) - 1
-        first, last = first[verdicts[first] != UNIQUE], last[verdicts[first] != UNIQUE]
-        yield _ranges(segments, row[first], offset[first], offset[last] + min_bytes, verdicts[first])
+        length = np.diff(first, append=len(verdicts)) + min_bytes - 1
+        row, start, verdict = firsts[segment[first]], offset[first], verdicts[first]
+        is_open = (segments["slices"].to_numpy()[row] > 1) & (verdict != LATER)
+        contents = [text[at : at + size] or None for at, size in zip(starts[first], length * is_open, strict=True)]
+        yield _ranges(segments, row, start, start + length, verdict, contents).filter(is_open | (verdict != UNIQUE))
 
 
-def _without_repeated_rows(segments: pa.Table) -> pa.Table:
-    """A document that is listed twice must not count as a copy of itself."""
-    places = list(zip(segments["key"].to_pylist(), segments["start"].to_pylist(), strict=True))
-    return segments.filter([place != before for place, before in zip(places, [None, *places], strict=False)])
+def _in_corpus_order(segments: pa.Table) -> pa.Table:
+    """Each place once, since a document that is listed twice must not count as a copy of itself."""
+    places = pa.table([*segments["key"].flatten(), segments["start"]], ["doc_id", "version", "start"])
+    numbered = places.append_column("row", pa.array(np.arange(places.num_rows)))
+    distinct = numbered.group_by(places.column_names, use_threads=False).aggregate([("row", "min")])
+    return segments.take(distinct.sort_by([(name, "ascending") for name in places.column_names])["row_min"])
 
 
 def _ranges(
@@ -157,7 +167,7 @@ def _ranges(
     start: np.ndarray | int,
     end: np.ndarray,
     verdicts: np.ndarray,
-    digests: list[bytes] | None = None,
+    contents: list[bytes | None] | None = None,
 ) -> pa.RecordBatch:
     """Ranges within some of the segments, as ranges within their documents."""
     origin = segments["start"].to_numpy()[rows]
@@ -167,7 +177,7 @@ def _ranges(
             "start": pa.array(origin + start, pa.int32()),
             "end": pa.array(origin + end, pa.int32()),
             "verdict": pa.array(verdicts, pa.int8()),
-            "digest": pa.nulls(len(rows), pa.binary()) if digests is None else pa.array(digests, pa.binary()),
+            "bytes": pa.array(contents or [None] * len(rows), pa.binary()),
         }
     )
 

@@ -127,9 +127,9 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     assert rows_of(count_frequent_pairs(giant.union(small), 3).pairs) == [(5, 9, 3)]
 
 
-def test_rare_items_leave_large_baskets_before_anything_is_paired(spark, monkeypatch):
-    reached, count = [], pairs._count_with_large_baskets
-    monkeypatch.setattr(pairs, "_count_with_large_baskets", lambda *given: reached.append(given[1]) or count(*given))
-    rows = [(basket, item) for basket in (1, 2, 3) for item in (-1, -2, *range(100 * basket, 100 * basket + 150))]
+def test_rare_items_leave_the_baskets_before_anything_is_paired(spark, monkeypatch):
+    paired, pair = [], pairs._pairs_in_small_baskets
+    monkeypatch.setattr(pairs, "_pairs_in_small_baskets", lambda baskets: paired.append(baskets) or pair(baskets))
+    rows = [(basket, item) for basket in (1, 2, 3) for item in (-1, -2, *range(1000 * basket, 1000 * basket + 150))]
     assert rows_of(count_frequent_pairs(frame(spark, rows, basket="int", item="int"), 3).pairs) == [(-2, -1, 3)]
-    assert set(rows_of(reached[0], "item")) == {(-1,), (-2,)}
+    assert rows_of(paired[0], "items") == [([-2, -1],)] * 3

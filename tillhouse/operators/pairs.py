@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import spread
 from tillhouse.functions.columns import or_default
-from tillhouse.storage.scratch import materialize, measured
+from tillhouse.storage.scratch import materialize, materialize_measured
 
 # Baskets of up to this many rows are gathered into arrays and paired in place. Larger ones are split over tasks.
 SMALL_BASKET = 100
@@ -23,27 +23,25 @@ class PairCounts:
 
 
 def count_frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> PairCounts:
-    """``contents`` has a non-null ``basket`` and ``item``; repeated rows count once. It is read up to three times."""
-    is_frequent, is_large = F.col("baskets") >= min_baskets, F.col("count") > small_basket
-    sizes, counted = measured(contents.groupBy("basket").count(), baskets=F.count("*"), large=F.count_if(is_large))
-    large = materialize(sizes.where(is_large).select("basket"))
-    small = materialize(
-        contents.join(large, "basket", "left_anti")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .select("items")
-    )
-    occurrences = small.select(F.explode("items").alias("item"))
-    if counted.get["large"]:
-        in_large = materialize(contents.join(large, "basket", "left_semi").distinct())
-        items = materialize(_count(occurrences.union(in_large.select("item"))).where(is_frequent))
-        # A rare item is in no frequent pair, and a large basket's pairs grow with the square of its items.
-        in_large = materialize(in_large.join(items, "item", "left_semi"))
-        pairs = _count_with_large_baskets(_pairs_in_small_baskets(small), in_large, min_baskets, small_basket)
+    """``contents`` has a non-null ``basket`` and ``item``; repeated rows count once.
+
+    An item in fewer than ``min_baskets`` baskets is in no frequent pair, so it is removed before anything is paired.
+    """
+    is_frequent = F.col("baskets") >= min_baskets
+    everything = materialize(contents.distinct())
+    items = materialize(_count(everything.select("item")).where(is_frequent))
+    frequent = everything.join(items, "item", "left_semi")
+
+    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
+    large, found = materialize_measured(sizes.where(F.col("size") > small_basket), baskets=F.count("*"))
+    small = frequent.join(large, "basket", "left_anti").groupBy("basket")
+    small_pairs = _pairs_in_small_baskets(small.agg(F.sort_array(F.collect_list("item")).alias("items")))
+    if found["baskets"]:
+        in_large = materialize(frequent.join(large, "basket"))
+        pairs = _count_with_large_baskets(small_pairs, in_large, min_baskets, small_basket)
     else:
-        items = materialize(_count(occurrences).where(is_frequent))
-        pairs = _count(_pairs_in_small_baskets(small))
-    return PairCounts(pairs.where(is_frequent), items, counted.get["baskets"])
+        pairs = _count(small_pairs)
+    return PairCounts(pairs.where(is_frequent), items, everything.select("basket").distinct().count())
 
 
 def _pairs_in_small_baskets(baskets: DataFrame) -> DataFrame:
@@ -61,10 +59,9 @@ def _count_with_large_baskets(
     So those are held back while candidates are counted, and then only looked up for the candidates that turned up.
     """
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    sized = in_large.join(materialize(in_large.groupBy("basket").agg(F.count("*").alias("size"))), "basket")
-    largest = sized.withColumn("place", place).where(F.col("place") < min_baskets)
+    largest = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
     held_back = materialize(largest.select("basket", "item"))
-    large_pairs = _pairs_in_lanes(sized.join(held_back, ["basket", "item"], "left_anti"), lane_size)
+    large_pairs = _pairs_in_lanes(in_large.join(held_back, ["basket", "item"], "left_anti"), lane_size)
     candidates = _count(small_pairs.union(large_pairs))
 
     held_by_item = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")))

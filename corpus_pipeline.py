@@ -1,4 +1,4 @@
-"""From raw documents to shuffled training shards.
+"""From raw documents to shuffled training shards: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written as Parquet and read again as the next stage's
 ``docs``, so a lost executor repeats only part of one stage. All but the last keep the columns of ``documents``.
@@ -11,6 +11,7 @@ since they have no tokens. Repeated rows leave as near duplicates. Other nulls a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.mixing import STANDARD_MIXTURE, mix
 from tillhouse.llm.quality import drop_low_quality, fit_quality_model
-from tillhouse.llm.sharding import shuffle_into_shards
+from tillhouse.llm.sharding import shuffle_into_shards, write_shards
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.storage.scratch import materialize
+from tillhouse.session import build_session
+from tillhouse.storage.scratch import released_scratch, scratch_folder
 
 # One epoch, so that mixing does not bring back copies after they were removed.
 MIXTURE = replace(STANDARD_MIXTURE, max_epochs=1)
@@ -66,5 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that pass all stages, each with its ``shard`` and ``slot``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        path = f"{scratch_folder(spark, 'stage')}/documents"
+        with released_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and shard a corpus.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()

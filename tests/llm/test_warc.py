@@ -1,13 +1,16 @@
 import gzip
+import io
 import random
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_defined, rows_of
 from tests.llm.samples import frame, prose, with_clashing_columns, write_tables
+from tillhouse.llm import warc, warc_records
 from tillhouse.llm.warc import WebArchive, archived_pages, coalesced
 
 
@@ -42,6 +45,44 @@ def test_the_index_tiles_files_of_standard_records(spark, tmp_path):
     assert len({re.search(rb"WARC-Record-ID: (.*)", record)[1] for record in records}) == 4
 
 
+def test_a_task_that_fails_while_writing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
+    write_files = warc._write_files
+
+    def fail_at_first(batches, **options):
+        yield from write_files(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(warc, "_write_files", fail_at_first)
+    pages = frame(spark, "pages", [(page_id, None, f"page {page_id}") for page_id in range(40)])
+    archive = WebArchive.write(pages, str(tmp_path), file_bytes=500)
+    assert rows_of(archive.pages(archive.index)) == rows_of(pages)
+    assert {(file.name,) for file in (tmp_path / "archives").iterdir()} == set(rows_of(archive.index, "file"))
+
+
+def test_a_crawlers_files_are_indexed_and_then_read_by_url(spark, tmp_path):
+    def record(kind, url, payload, **more):
+        block = warc_records.http_header(len(payload)) + payload
+        return warc_records.encode({"WARC-Type": kind, "WARC-Target-URI": url, **more}, block)
+
+    long = prose(random.Random(1), 100_000)
+    digest = {"WARC-Payload-Digest": f"sha1:{warc_records.payload_digest(long.encode())}"}
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "a b.warc.gz").write_bytes(
+        record("request", "a", b"") + record("response", "a", long.encode()) + record("response", "b", b"short")
+    )
+    (tmp_path / "archives" / "c.warc.gz").write_bytes(record("revisit", "c", b"", **digest))
+
+    archive = WebArchive.adopt(spark, str(tmp_path))
+    assert rows_of(archive.index, "url", "record_type") == [("a", "response"), ("b", "response"), ("c", "revisit")]
+    assert rows_of(archive.pages(archive.index.where("url > 'a'")), "url", "html") == [("b", "short"), ("c", long)]
+
+
+def test_a_file_that_is_cut_off_is_refused():
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc_records.scan(io.BytesIO(warc_records.encode({}, b"made-up block")[:-3])))
+
+
 def test_a_record_that_is_not_the_indexed_one_fails_the_read(spark, tmp_path):
     archive = WebArchive.write(frame(spark, "pages", [(1, None, "page")]), str(tmp_path))
     with pytest.raises(PythonException, match="does not have its digest"):

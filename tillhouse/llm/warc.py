@@ -46,6 +46,7 @@ RECORD_FIELDS = [
 INDEX = pa.schema([*RECORD_FIELDS, ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 RECORDS = pa.schema([*RECORD_FIELDS, ("payload", pa.binary())])
 RECORD_COLUMNS = "page_id long, url string, record_type string, refers_to long, digest string"
+INDEX_COLUMNS = f"{RECORD_COLUMNS}, file string, offset long, length long"
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,19 @@ class WebArchive:
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_files, folder=archive._archives, file_bytes=file_bytes, date=date)
         in_order = planned.sortWithinPartitions("page_id", "url", "content").drop("content")
-        index = in_order.mapInArrow(write, f"{RECORD_COLUMNS}, file string, offset long, length long")
+        in_order.mapInArrow(write, INDEX_COLUMNS).write.parquet(f"{folder}/index")
+        return archive
+
+    @classmethod
+    def adopt(cls, spark: SparkSession, folder: str) -> WebArchive:
+        """Index the responses and revisits of a crawler's files in ``<folder>/archives``, streaming each file once.
+
+        A file that is cut off, or not compressed record by record, fails the job.
+        """
+        archive = cls(spark, folder)
+        files = spark.read.format("binaryFile").load(f"{folder}/archives", pathGlobFilter="*.warc.gz")
+        names = files.select(F.substring_index("path", "/", -1).alias("file"))
+        index = names.mapInArrow(partial(_index_files, folder=archive._archives), INDEX_COLUMNS)
         index.write.parquet(f"{folder}/index")
         return archive
 
@@ -199,15 +212,27 @@ def _record(page: Entry, date: str, unique: str) -> tuple[Entry, bytes]:
         fields["WARC-Refers-To-Date"] = date
         fields[REFERS_TO_PAGE_ID] = original["page_id"]
     block = warc_records.http_header(len(payload)) + (b"" if is_revisit else payload)
-    return _described(fields, page["url"]), warc_records.encode(fields, block)
+    return _described(fields, payload, page["url"]), warc_records.encode(fields, block)
 
 
-def _described(fields: Entry, url: str | None) -> Entry:
+def _described(fields: Entry, payload: bytes, url: str | None) -> Entry:
     page_id, refers_to = (int(fields[name]) if name in fields else None for name in (PAGE_ID, REFERS_TO_PAGE_ID))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or warc_records.payload_digest(payload)
     return dict(page_id=page_id, url=url, record_type=fields["WARC-Type"], refers_to=refers_to, digest=digest)
 
 
+def _index_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, path = _file_system(folder)
+    for file in _rows(batches):
+        with system.open_input_stream(f"{path}/{file['file']}", compression=None, buffer_size=1 << 22) as stream:
+            entries = [
+                dict(_described(fields, payload, fields.get("WARC-Target-URI")), **file, offset=offset, length=length)
+                for offset, length, fields, payload in warc_records.scan(stream)
+                if fields["WARC-Type"] in (RESPONSE, REVISIT)
+            ]
+        yield pa.RecordBatch.from_pylist(entries, INDEX)
+
+
 def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str, max_gap: int) -> Iterator[pa.RecordBatch]:
     system, path = _file_system(folder)
     for (name, _), entries in groupby(_rows(batches), itemgetter("file", "stretch")):
@@ -221,7 +246,7 @@ def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str, max_gap: int) -
 def _verified(entry: Entry, fetched: bytes, fetched_from: int) -> Entry:
     start = entry["offset"] - fetched_from
     fields, payload = warc_records.decode(fetched[start : start + entry["length"]])
-    record = _described(fields, entry["url"])
+    record = _described(fields, payload, entry["url"])
     digest = record["digest"] if record["record_type"] == REVISIT else warc_records.payload_digest(payload)
     if digest != entry["digest"]:
         raise ValueError(f"The record at byte {entry['offset']} of {entry['file']} does not have its digest.")

@@ -6,7 +6,9 @@ import base64
 import gzip
 import hashlib
 import string
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 from urllib.parse import quote
 
 VERSION = b"WARC/1.1"
@@ -14,6 +16,8 @@ BLANK_LINE = b"\r\n\r\n"
 HTTP_RESPONSE = "application/http; msgtype=response"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COMPRESSION_LEVEL = 1
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
+SCAN_BYTES = 1 << 16
 
 
 def payload_digest(payload: bytes) -> str:
@@ -39,9 +43,30 @@ def encode(fields: Mapping[str, str], block: bytes) -> bytes:
 
 def decode(member: bytes) -> tuple[dict[str, str], bytes]:
     """A record's named fields, and the payload of the HTTP message in it."""
-    header, _, rest = gzip.decompress(member).partition(BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
-    if not version.startswith("WARC/"):
-        raise ValueError("These bytes are not a WARC record.")
+    return _parse(gzip.decompress(member))
+
+
+def scan(stream: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """The offset, length, fields and payload of each record of a file, holding one record at a time."""
+    offset, ahead = 0, b""
+    while ahead := ahead or stream.read(SCAN_BYTES):
+        inflater = zlib.decompressobj(GZIP_WINDOW)
+        parts, fed = [inflater.decompress(ahead)], len(ahead)
+        while not inflater.eof:
+            if not (more := stream.read(SCAN_BYTES)):
+                raise ValueError(f"The record at byte {offset} is cut off.")
+            parts.append(inflater.decompress(more))
+            fed += len(more)
+        ahead = inflater.unused_data
+        yield offset, fed - len(ahead), *_parse(b"".join(parts))
+        offset += fed - len(ahead)
+
+
+def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    header, _, rest = record.partition(BLANK_LINE)
+    version, *lines = header.decode(errors="replace").split("\r\n")
     fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    return fields, rest[: int(fields["Content-Length"])].partition(BLANK_LINE)[2]
+    length = int(fields.get("Content-Length", 0))
+    if not version.startswith("WARC/") or rest[length:] != BLANK_LINE:
+        raise ValueError("This gzip member is not exactly one WARC record.")
+    return fields, rest[:length].partition(BLANK_LINE)[2]

@@ -2,7 +2,8 @@
 
 Each side hashes its word k-grams and keeps the least hash of every sliding window. Equal windows keep the same hash,
 so joining these fingerprints misses no shared span of the window's length, at about a quarter of a row per word. Each
-hit is then extended to the whole windows that chose it, and those are compared word for word.
+hit is then extended to the whole windows that chose it, and those are compared word for word. A fingerprint
+carries the words of its windows, so the documents are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import bind, named
 from tillhouse.llm.corpus import document_key, matching_documents, read_table, whole_text
-from tillhouse.llm.expressions import ascii_lower, bind, indices
+from tillhouse.llm.expressions import ascii_lower, indices
 from tillhouse.llm.spans import merged_spans, spans_or_none, total_length
 from tillhouse.storage.scratch import materialize, materialize_measured
 
@@ -54,13 +56,15 @@ def find_contamination(
     """
     windows, found = materialize_measured(_test_windows(benchmark, rule), reaches=F.collect_set("reach"))
     seeds = materialize(_seeds(documents, windows, sorted(found["reaches"]) or [rule.window_words], rule))
-    matches = materialize(_extend(documents, seeds, windows, rule))
+    matches = materialize(_extend(seeds, windows, rule))
 
-    listed = _join_test_side(matches, windows.select("window", "item_id").distinct(), "window", F.octet_length("window"))
+    owners = windows.select("window", "item_id").distinct()
+    listed = _join_test_side(matches, owners, "window", F.octet_length("window"))
     items = listed.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hits = merged_spans(matches).join(items, "key")
     n_hit = total_length(spans_or_none())
-    return seeds.join(hits, "key", "left").select(
+    counted = seeds.select("key", "n_words").distinct()
+    return counted.join(hits, "key", "left").select(
         "key",
         "key.doc_id",
         "n_words",
@@ -117,21 +121,23 @@ def _window_minima(words: Column, reach: int, rule: ContaminationRule) -> Column
     return bind(gram_hashes, minima) if width > 1 else gram_hashes
 
 
-def _winnow(minima: Column) -> Column:
-    """Each ``fingerprint`` once, with the ``first`` and ``last`` of the consecutive windows that chose it."""
+def _winnow(words: Column, reach: int, rule: ContaminationRule) -> Column:
+    """Each ``fingerprint`` once, with the run of windows that chose it: the ``first``, their ``count`` and ``text``."""
 
-    def runs(firsts: Column) -> Column:
-        return F.transform(
-            firsts,
-            lambda first, number: F.struct(
-                F.get(minima, first).alias("fingerprint"),
-                first.alias("first"),
-                (F.coalesce(F.get(firsts, number + 1), F.size(minima)) - 1).alias("last"),
-            ),
-        )
+    def run(fingerprint: Column, first: Column, following: Column) -> Column:
+        covered = F.transform(F.sequence(first, following + (rule.window_words - 2)), lambda at: F.get(words, at))
+        fields = {"fingerprint": fingerprint, "first": first, "count": following - first}
+        return F.struct(*named(fields), F.concat_ws(" ", covered).alias("text"))
 
-    changes = F.filter(indices(F.size(minima)), lambda at: ~F.get(minima, at).eqNullSafe(F.get(minima, at - 1)))
-    return bind(changes, runs)
+    def runs(minima: Column) -> Column:
+        def between(borders: Column) -> Column:
+            numbers = indices(F.size(borders) - 1)
+            return F.transform(numbers, lambda at: run(minima[borders[at]], borders[at], borders[at + 1]))
+
+        places = indices(F.size(minima) + 1)
+        return bind(F.filter(places, lambda at: ~F.get(minima, at).eqNullSafe(F.get(minima, at - 1))), between)
+
+    return bind(_window_minima(words, reach, rule), runs)
 
 
 def _test_windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -155,8 +161,11 @@ def _test_windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
 
 
 def _seeds(documents: DataFrame, windows: DataFrame, reaches: Iterable[int], rule: ContaminationRule) -> DataFrame:
-    """Per document: ``n_words``, and as ``seeds`` its runs of windows whose fingerprint the benchmark has too."""
-    fingerprints = F.concat(*(bind(_window_minima(F.col("words"), reach, rule), _winnow) for reach in reaches))
+    """The fingerprints that the benchmark has too, with the ``lengths`` of its windows that have them.
+
+    Every document also gives at least one row with its ``n_words``.
+    """
+    fingerprints = F.concat(*(_winnow(F.col("words"), reach, rule) for reach in reaches))
     worded = documents.select(document_key().alias("key"), _words().alias("words"))
     counted = worded.select("key", F.size("words").cast("long").alias("n_words"), fingerprints.alias("runs"))
     winnowed = counted.select("key", "n_words", F.posexplode_outer("runs").alias("number", "run"))
@@ -165,28 +174,20 @@ def _seeds(documents: DataFrame, windows: DataFrame, reaches: Iterable[int], rul
     rows = winnowed.withColumn("fingerprint", F.col("run.fingerprint"))
     joined = _join_test_side(rows, tested, "fingerprint", 4 * F.size("lengths"), "left")
     is_hit = F.col("lengths").isNotNull()
-    seed = F.when(is_hit, F.struct("run.first", "run.last", "lengths"))
-    # A document's first row is kept in any case, to carry its word count.
     kept = joined.where(is_hit | (F.coalesce("number", F.lit(0)) == 0))
-    return kept.groupBy("key").agg(F.max("n_words").alias("n_words"), F.collect_set(seed).alias("seeds"))
+    return kept.select("key", "n_words", "lengths", F.when(is_hit, F.col("run")).alias("run"))
 
 
-def _extend(documents: DataFrame, seeds: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
+def _extend(seeds: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
     """The seeded windows (``key``, ``start``, ``end``, ``window``) that equal a benchmark window."""
+    words, length = F.col("words"), F.col("length")
 
-    def candidate(start: Column, length: Column) -> Column:
-        end = F.least(start + length, F.size("words"))
-        window = _phrase(F.col("words"), start, length, rule)
-        return F.struct(start.alias("start"), end.alias("end"), window.alias("window"))
-
-    def extended(seed: Column) -> Column:
-        starts = F.sequence(seed["first"], seed["last"])
-        return F.flatten(F.transform(seed["lengths"], lambda size: F.transform(starts, lambda at: candidate(at, size))))
+    def candidate(step: Column) -> Column:
+        start, end = (F.col("run.first") + at for at in (step, F.least(step + length, F.size(words))))
+        return F.struct(start.alias("start"), end.alias("end"), _phrase(words, step, length, rule).alias("window"))
 
-    seeded = materialize(seeds.where(F.size("seeds") > 0).select("key", "seeds"))
-    texts = documents.select(document_key().alias("key"), "text").join(seeded, "key").dropDuplicates(["key"])
-    worded = texts.select("key", "seeds", _words().alias("words"))
-    candidates = worded.select("key", F.inline(F.flatten(F.transform("seeds", extended))))
+    hits = seeds.select("key", "run", F.split("run.text", " ").alias("words"), F.explode("lengths").alias("length"))
+    candidates = hits.select("key", F.inline(F.transform(indices(F.col("run.count")), candidate)))
     return _join_test_side(candidates, windows.select("window").distinct(), "window", F.octet_length("window"))
 
 

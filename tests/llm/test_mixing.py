@@ -85,5 +85,5 @@ def test_odd_rows(spark):
 def test_the_standard_mixture_meets_its_budget_and_domain_weights(spark, large_dir):
     [(total,)] = read_table(spark, large_dir, "documents").select(F.sum(word_count())).collect()
     tokens = dict(mixed_corpus(spark, large_dir).groupBy("domain").agg(F.sum("n_tokens")).collect())
-    expected = {"web": 6 / 11, "reference": 3 / 11, "books": 2 / 11}
+    expected = {"web": 6 / 11, "news": 3 / 11, "books": 2 / 11}
     assert {domain: count / (0.8 * total) for domain, count in tokens.items()} == pytest.approx(expected, rel=0.04)

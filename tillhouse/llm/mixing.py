@@ -54,14 +54,14 @@ class Mixture:
 STANDARD_MIXTURE = Mixture(
     weights={
         ("web",): 6,
-        ("reference",): 3,
+        ("news",): 3,
         ("books",): 2,
         ("*", "en"): 10,
         ("*", "de"): 4,
         ("*", "fr"): 4,
         ("*", "es"): 4,
     },
-    domains={"src1": "reference", "src2": "reference", "src3": "reference", "src4": "books", "src5": "books"},
+    domains={"src1": "news", "src2": "news", "src3": "news", "src4": "books", "src5": "books"},
     share=0.8,
     max_epochs=2,
 )

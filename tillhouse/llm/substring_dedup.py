@@ -131,26 +131,30 @@ def _judge_slices(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator
     """Judge the windows of a few whole slices at a time. Equal segments are sorted only once."""
     for table in whole_groups(batches, SLICE, SEGMENTS_AT_ONCE):
         segments = _in_corpus_order(table)
-        encoded = segments["bytes"].combine_chunks().dictionary_encode()
-        _, firsts, copies = np.unique(encoded.indices.to_numpy(), return_index=True, return_counts=True)
-        sizes = pc.binary_length(segments["bytes"]).to_numpy()
+        contents = segments["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+        _, firsts, copies = np.unique(contents, return_index=True, return_counts=True)
         repeats = np.setdiff1d(np.arange(segments.num_rows), firsts)
+        sizes = pc.binary_length(segments["bytes"]).to_numpy()
         yield _ranges(segments, repeats, 0, sizes[repeats], np.full(len(repeats), LATER))
-
-        text = b"".join(encoded.dictionary.to_pylist())
-        segment, offset = expand(sizes[firsts] - min_bytes + 1)
-        starts = (np.cumsum(sizes[firsts]) - sizes[firsts])[segment] + offset
-        factors, sources = longest_previous_factors(np.frombuffer(text, np.uint8), starts, min_bytes)
-        verdicts = np.where(copies[segment] > 1, COPIED, UNIQUE)
-        verdicts[sources[factors == min_bytes]] = COPIED
-        verdicts[factors == min_bytes] = LATER
-
-        first = np.flatnonzero((offset == 0) | (verdicts != np.roll(verdicts, 1)))
-        length = np.diff(first, append=len(verdicts)) + min_bytes - 1
-        row, start, verdict = firsts[segment[first]], offset[first], verdicts[first]
-        is_open = (segments["slices"].to_numpy()[row] > 1) & (verdict != LATER)
-        contents = [text[at : at + size] or None for at, size in zip(starts[first], length * is_open, strict=True)]
-        yield _ranges(segments, row, start, start + length, verdict, contents).filter(is_open | (verdict != UNIQUE))
+        yield _judge_distinct(segments.take(firsts), is_copied=copies > 1, min_bytes=min_bytes)
+
+
+def _judge_distinct(segments: pa.Table, is_copied: np.ndarray, min_bytes: int) -> pa.RecordBatch:
+    """Sort the suffixes of distinct segments, and give each run of windows that is repeated or still open."""
+    text, sizes = b"".join(segments["bytes"].to_pylist()), pc.binary_length(segments["bytes"]).to_numpy()
+    segment, offset = expand(sizes - min_bytes + 1)
+    suffixes = (np.cumsum(sizes) - sizes)[segment] + offset
+    factors, sources = longest_previous_factors(np.frombuffer(text, np.uint8), suffixes, min_bytes)
+    verdicts = np.where(is_copied[segment], COPIED, UNIQUE)
+    verdicts[sources[factors == min_bytes]] = COPIED
+    verdicts[factors == min_bytes] = LATER
+
+    runs = np.flatnonzero((offset == 0) | (verdicts != np.roll(verdicts, 1)))
+    row, start, verdict = segment[runs], offset[runs], verdicts[runs]
+    length = np.diff(runs, append=len(verdicts)) + min_bytes - 1
+    is_open = (segments["slices"].to_numpy()[row] > 1) & (verdict != LATER)
+    contents = [text[at : at + size] or None for at, size in zip(suffixes[runs], length * is_open, strict=True)]
+    return _ranges(segments, row, start, start + length, verdict, contents).filter(is_open | (verdict != UNIQUE))
 
 
 def _in_corpus_order(segments: pa.Table) -> pa.Table:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.samples import frame, runs_python, with_clashing_columns, write_tables
-from tillhouse.llm.sharding import fisher_yates_place, shuffle_into_shards, training_shards, write_shards
+from tillhouse.llm.expressions import indices
+from tillhouse.llm.fisher_yates import drawn_place, shuffled_places
+from tillhouse.llm.sharding import shuffle_into_shards, training_shards, write_shards
 
 
 def assert_even_and_gapless(places, shards):
@@ -17,19 +19,20 @@ def assert_even_and_gapless(places, shards):
 
 
 def test_following_each_item_equals_swapping_an_array(spark):
-    step = F.col("id").cast("int")
-    steps = spark.range(200).select(
-        F.pmod(F.xxhash64(F.lit(7), step), step + 1), fisher_yates_place(step, F.lit(200), F.lit(7))
-    )
-    draws, places = zip(*steps.collect(), strict=True)
-    items = list(range(200))
-    for at, drawn in enumerate(draws):
-        items[at], items[drawn] = items[drawn], items[at]
-    assert [items[place] for place in places] == list(range(200))
+    sizes = [*range(70), 127, 128, 129, 200, 70_000]
+    size, seed = F.col("size"), F.xxhash64("size")
+    buckets = spark.range(1).select(F.explode(F.lit(sizes)).alias("size"))
+    all_draws = F.transform(indices(size), lambda step: drawn_place(step, seed))
+    shuffles = buckets.select(all_draws, shuffled_places(size, seed)).collect()
+    for count, (draws, places) in zip(sizes, shuffles, strict=True):
+        items = list(range(count))
+        for at, drawn in enumerate(draws):
+            items[at], items[drawn] = items[drawn], items[at]
+        assert [items[place] for place in places] == list(range(count))
 
 
 def test_all_orders_are_equally_likely(spark):
-    order = F.array(*(fisher_yates_place(F.lit(item), F.lit(4), F.col("id")) for item in range(4)))
+    order = shuffled_places(F.lit(4), F.col("id"))
     counts = [count for _, count in spark.range(24_000).groupBy(order).count().collect()]
     assert len(counts) == 24 and 880 < min(counts) and max(counts) < 1120
 

@@ -1,8 +1,9 @@
 """Shuffling a corpus that fits in no memory, and writing it as training shards.
 
-The first pass scatters the rows into small buckets by a seeded hash. The second shuffles each bucket with Fisher-Yates.
-The buckets, one after the other, are then a uniformly random order of all rows (Rao, 1961; Sandelius, 1962), and that
-order is cut into shards whose row counts differ by at most one.
+The first pass scatters the rows into memory-sized buckets by a seeded hash. The second shuffles each bucket with
+Fisher-Yates. The buckets, one after the other, are then a uniformly random order of all rows (Rao, 1961; Sandelius,
+1962), and that order is cut into shards whose row counts differ by at most one. The swaps are worked out on the rows'
+keys, so each text crosses the network once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.frames import spread
 from tillhouse.llm.corpus import read_table, whole_text
+from tillhouse.llm.fisher_yates import shuffled_places
 from tillhouse.operators.ordered import OrderedRows
 from tillhouse.storage.scratch import materialize, scratch_folder
 
@@ -25,13 +28,14 @@ def shuffle_into_shards(
     seed: int = 0,
     key: Sequence[str] = ("doc_id",),
     bucket_bytes: int = 32 << 20,
-    bucket_rows: int = 128,
+    bucket_rows: int = 1 << 16,
 ) -> DataFrame:
     """Every row once, with its ``shard`` and its gapless ``slot`` in that shard, both from 0.
 
-    On average a bucket has at most ``bucket_bytes`` of text and ``bucket_rows`` rows. The order depends only on the
-    seed and the rows, provided that the ``key`` columns tell the rows apart. If they don't, as with repeated rows, the
-    rows are stored once with a serial number, so that copies are scattered like any other rows.
+    On average a bucket has at most ``bucket_bytes`` of text and ``bucket_rows`` rows, and no more rows than there are
+    buckets, which keeps a small corpus parallel too. The order depends only on the seed and the rows, provided that the
+    ``key`` columns tell the rows apart. If they don't, as with repeated rows, the rows are stored once with a serial
+    number, so that copies are scattered like any other rows.
 
     Null keys and null, empty or long texts are placed like all others. Columns named ``shard`` or ``slot`` are
     replaced, and all others are kept. With fewer rows than shards, some shards stay empty.
@@ -44,49 +48,22 @@ def shuffle_into_shards(
         rows = materialize(rows.withColumn("ticket", F.struct("ticket", F.monotonically_increasing_id())))
 
     total, text_bytes = documents.select(F.count("*"), F.sum(F.octet_length("text"))).first()
-    buckets = max(1, math.ceil(total / bucket_rows), math.ceil((text_bytes or 0) / bucket_bytes))
+    buckets = math.ceil(max(1, math.sqrt(total), total / bucket_rows, (text_bytes or 0) / bucket_bytes))
     tasks = min(buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     scattered = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "ticket"), F.lit(buckets)))
-    sizes = materialize(scattered.groupBy("bucket").agg(F.count("*").cast("int").alias("size")))
-    ends = materialize(OrderedRows.of(sizes, ["bucket"]).with_running_sums(end=F.col("size")).rows)
 
-    # Each bucket's size and end travel to it as one more row, which saves a join. Consecutive buckets go to the same
-    # task, so that it writes one stretch of a shard.
-    dealt = scattered.unionByName(ends, allowMissingColumns=True)
+    # A row's position travels beside it as one more row and sorts just before it, which saves a join. Consecutive
+    # buckets go to the same task, so that it writes one stretch of a shard.
+    dealt = scattered.unionByName(_positions(scattered.drop("row"), seed), allowMissingColumns=True)
     dealt = dealt.withColumn("task", _quotient(F.col("bucket") * tasks, buckets).cast("int"))
-    bucket = Window.partitionBy("task", "bucket").orderBy(F.asc_nulls_first("ticket"))
-    numbered = dealt.repartitionById(tasks, "task").select(
-        "row",
-        "bucket",
-        (F.row_number().over(bucket) - 2).alias("arrival"),
-        F.first("size").over(bucket).alias("size"),
-        F.first("end").over(bucket).alias("end"),
-    )
-    place = fisher_yates_place(F.col("arrival"), F.col("size"), F.xxhash64(F.lit(seed), "bucket"))
-    placed = numbered.where("arrival >= 0").select("row", (F.col("end") - F.col("size") + place).alias("position"))
+    position = F.lag("position").over(Window.partitionBy("task", "ticket").orderBy(F.asc_nulls_last("position")))
+    placed = dealt.repartitionById(tasks, "task").withColumn("position", position).where("position IS NOT NULL")
 
     shard = _quotient(F.col("position") * shards, max(total, 1))
     slot = F.col("position") - _quotient(shard * total + shards - 1, shards)
     return placed.select("row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def fisher_yates_place(arrival: Column, size: Column, seed: Column) -> Column:
-    """Where the Fisher-Yates shuffle of ``size`` items leaves the one that starts at ``arrival``.
-
-    Step ``i`` swaps place ``i`` with a place drawn from 0 to ``i``. The draws are hashes of the seed and the step, so
-    each row can follow its own item through all the swaps, and no array of the bucket's rows is ever built.
-    """
-
-    def after_swap(place: Column, step: Column) -> Column:
-        return F.when(drawn(step) == place, step).otherwise(place)
-
-    def drawn(step: Column) -> Column:
-        return F.pmod(F.xxhash64(seed, step), step + 1).cast("int")
-
-    later_steps = F.array_remove(F.sequence(arrival, size - 1), arrival)
-    return F.aggregate(later_steps, drawn(arrival), after_swap)
-
-
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     """Write ``shard=N`` folders, whose files in the order of their names hold the rows by slot, and read them back.
 
@@ -111,5 +88,16 @@ def training_shards(spark: SparkSession, data_dir: str, folder: str | None = Non
     )
 
 
+def _positions(tickets: DataFrame, seed: int) -> DataFrame:
+    """Each ``ticket`` of a ``bucket`` with its ``position`` from 0, once the shuffled buckets are laid end to end."""
+    sizes = materialize(tickets.groupBy("bucket").agg(F.count("*").cast("int").alias("size")))
+    ends = materialize(OrderedRows.of(sizes, ["bucket"]).with_running_sums(end=F.col("size")).rows)
+    filled = spread(tickets, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("ticket")).alias("ticket"))
+    places = shuffled_places(F.col("size"), F.xxhash64(F.lit(seed), "bucket")).alias("place")
+    first = (F.col("end") - F.col("size")).alias("first")
+    placed = filled.join(ends, "bucket").select("bucket", first, F.inline(F.arrays_zip("ticket", places)))
+    return placed.select("bucket", "ticket", (F.col("first") + F.col("place")).alias("position"))
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))

@@ -44,6 +44,20 @@ def test_winnowing_finds_what_comparing_every_window_finds(spark, many_partition
     assert {row[-1] for row in expected if row[2]} == {True, False}
 
 
+def test_quotes_are_found_across_block_borders_and_among_tied_grams(spark):
+    rng = random.Random(2)
+    items = [(size, prose(rng, size)) for size in [3, 9, 13, 25]]
+    border = decontamination.BLOCK_WINDOWS
+    texts = ["x " * before + item for _, item in items for before in range(border - 26, border + 2)]
+    stammers = [" ".join(rng.choices("ab", [4, 1], k=size)) for size in [12, 40, 40, *[3 * border] * 10]]
+    items += enumerate(stammers[:3], 100)
+    texts += stammers[3:]
+
+    found = find_contamination(frame(spark, "documents", enumerate(texts)), frame(spark, "benchmark", items))
+    expected = [(doc_id, *brute_force(text, items)) for doc_id, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
+
+
 def test_a_twentieth_of_the_words_is_contaminated_and_odd_rows_pass_through(spark):
     quote = " ".join(f"q{number}" for number in range(13))
     rows = [(1, "x " * 247 + quote), (2, "x " * 248 + quote), (3, None), (3, None), (3, quote)]

@@ -4,25 +4,28 @@ Each side hashes its word k-grams and keeps the least hash of every sliding wind
 so joining these fingerprints misses no shared span of the window's length, at about a quarter of a row per word. Each
 hit is then extended to the whole windows that chose it, and those are compared word for word. A fingerprint
 carries the words of its windows, so the documents are read once and never shuffled.
+
+Spark interprets the functions that run over arrays, but compiles those that run over rows. So a text is cut into short
+overlapping blocks, each word is hashed once, and each window is a row for as long as it takes to winnow it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import bind, named
 from tillhouse.llm.corpus import document_key, matching_documents, read_table, whole_text
 from tillhouse.llm.expressions import ascii_lower, indices
 from tillhouse.llm.spans import merged_spans, spans_or_none, total_length
 from tillhouse.storage.scratch import materialize, materialize_measured
 
-# A word is a run of digits, lower-case letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between words, which are runs of digits, lower-case letters and characters beyond ASCII.
+WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+BLOCK_WINDOWS = 256
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 64
 SALTS = 64
@@ -98,46 +101,62 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0)
+    return F.array_remove(F.split(ascii_lower(whole_text()), WORD_GAP), "")
 
 
 def _phrase(words: Column, start: Column, length: Column, rule: ContaminationRule) -> Column:
     return F.concat_ws(" ", *(F.when(length > step, F.get(words, start + step)) for step in range(rule.window_words)))
 
 
-def _window_minima(words: Column, reach: int, rule: ContaminationRule) -> Column:
-    """For every run of ``reach`` words, the least hash of the k-grams in it."""
+def _gram_hashes(word_hashes: Sequence[Column], reach: int, rule: ContaminationRule) -> list[Column]:
     gram = min(rule.gram_words, reach)
-    width = reach - gram + 1
+    return [F.xxhash64(F.lit(reach), *word_hashes[at : at + gram]) for at in range(len(word_hashes) - gram + 1)]
 
-    def gram_hash(start: Column) -> Column:
-        return F.xxhash64(F.lit(reach), *(F.get(words, start + step) for step in range(gram)))
 
-    def minima(hashes: Column) -> Column:
-        starts = indices(F.size(hashes) - width + 1)
-        return F.transform(starts, lambda start: F.least(*(F.get(hashes, start + step) for step in range(width))))
+def _least(hashes: Sequence[Column]) -> Column:
+    return F.least(*hashes) if len(hashes) > 1 else hashes[0]
 
-    gram_hashes = F.transform(indices(F.size(words) - gram + 1), gram_hash)
-    return bind(gram_hashes, minima) if width > 1 else gram_hashes
 
+def _blocks(documents: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """The ``words`` of each ``BLOCK_WINDOWS`` windows and their ``hashes``. A text without words gives a null block."""
+    words = F.col("words")
 
-def _winnow(words: Column, reach: int, rule: ContaminationRule) -> Column:
-    """Each ``fingerprint`` once, with the run of windows that chose it: the ``first``, their ``count`` and ``text``."""
+    def block(number: Column) -> Column:
+        end = F.least((number + 1) * BLOCK_WINDOWS + (rule.window_words - 1), F.size(words))
+        return F.transform(F.sequence(number * BLOCK_WINDOWS, end - 1), lambda at: F.get(words, at))
 
-    def run(fingerprint: Column, first: Column, following: Column) -> Column:
-        covered = F.transform(F.sequence(first, following + (rule.window_words - 2)), lambda at: F.get(words, at))
-        fields = {"fingerprint": fingerprint, "first": first, "count": following - first}
-        return F.struct(*named(fields), F.concat_ws(" ", covered).alias("text"))
+    blocks = F.transform(indices(F.ceil(F.size(words) / BLOCK_WINDOWS).cast("int")), block)
+    worded = documents.select(document_key().alias("key"), _words().alias("words"))
+    counted = worded.withColumn("n_words", F.size(words).cast("long"))
+    cut = counted.select("key", "n_words", F.posexplode_outer(blocks).alias("block", "words"))
+    return cut.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
 
-    def runs(minima: Column) -> Column:
-        def between(borders: Column) -> Column:
-            numbers = indices(F.size(borders) - 1)
-            return F.transform(numbers, lambda at: run(minima[borders[at]], borders[at], borders[at + 1]))
 
-        places = indices(F.size(minima) + 1)
-        return bind(F.filter(places, lambda at: ~F.get(minima, at).eqNullSafe(F.get(minima, at - 1))), between)
+def _winnow(blocks: DataFrame, reaches: Sequence[int], rule: ContaminationRule) -> DataFrame:
+    """Each chosen k-gram's ``fingerprint``, with the ``first`` window that chose it and the ``text`` of all that may.
 
-    return bind(_window_minima(words, reach, rule), runs)
+    A document's first window is always listed, if need be without a fingerprint.
+    """
+    at = F.col("at")
+    word_hashes = {f"hash_{number}": F.get("hashes", at + (number - 1)) for number in range(rule.window_words + 1)}
+
+    def new_fingerprint(reach: int) -> Column:
+        """Null while the least k-gram is one that this window shares with the one before."""
+        hashes = [F.col(name) for name in word_hashes][: reach + 1]
+        gone, *shared, added = _gram_hashes(hashes, reach, rule)
+        is_new = (at == 0) | (F.least(gone, added) <= _least(shared)) if shared else F.lit(True)
+        return F.when(hashes[-1].isNotNull() & is_new, _least([*shared, added]))
+
+    starts = indices(F.least(F.greatest(F.size("hashes"), F.lit(1)), F.lit(BLOCK_WINDOWS)))
+    windows = blocks.withColumn("at", F.explode(starts)).withColumns(word_hashes)
+    winnowed = windows.select(
+        "key",
+        "n_words",
+        (F.coalesce("block", F.lit(0)) * BLOCK_WINDOWS + at).alias("first"),
+        F.array_join(F.slice("words", at + 1, 2 * rule.window_words - rule.gram_words), " ").alias("text"),
+        F.explode(F.array(*map(new_fingerprint, reaches))).alias("fingerprint"),
+    )
+    return winnowed.where("fingerprint IS NOT NULL OR first = 0")
 
 
 def _test_windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
@@ -151,43 +170,42 @@ def _test_windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     starts = indices(F.when(length > 0, F.size(words) - length + 1))
     phrases = F.transform(starts, lambda start: _phrase(words, start, length, rule))
     windows = benchmark.select("item_id", _words().alias("words")).select("item_id", F.explode(phrases).alias("window"))
+    word_hashes = [F.xxhash64(F.get(words, at)) for at in range(rule.window_words)]
+    fingerprints = {reach: _least(_gram_hashes(word_hashes[:reach], reach, rule)) for reach in reaches}
     return windows.withColumn("words", F.split("window", " ")).select(
         "item_id",
         "window",
         length.alias("length"),
         F.coalesce(*(F.when(length >= reach, reach) for reach in reaches)).alias("reach"),
-        F.coalesce(*(F.get(_window_minima(words, reach, rule), 0) for reach in reaches)).alias("fingerprint"),
+        F.coalesce(*(F.when(length >= reach, fingerprints[reach]) for reach in reaches)).alias("fingerprint"),
     )
 
 
-def _seeds(documents: DataFrame, windows: DataFrame, reaches: Iterable[int], rule: ContaminationRule) -> DataFrame:
+def _seeds(documents: DataFrame, windows: DataFrame, reaches: Sequence[int], rule: ContaminationRule) -> DataFrame:
     """The fingerprints that the benchmark has too, with the ``lengths`` of its windows that have them.
 
     Every document also gives at least one row with its ``n_words``.
     """
-    fingerprints = F.concat(*(_winnow(F.col("words"), reach, rule) for reach in reaches))
-    worded = documents.select(document_key().alias("key"), _words().alias("words"))
-    counted = worded.select("key", F.size("words").cast("long").alias("n_words"), fingerprints.alias("runs"))
-    winnowed = counted.select("key", "n_words", F.posexplode_outer("runs").alias("number", "run"))
-
+    winnowed = _winnow(_blocks(documents, rule), reaches, rule)
     tested = windows.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths"))
-    rows = winnowed.withColumn("fingerprint", F.col("run.fingerprint"))
-    joined = _join_test_side(rows, tested, "fingerprint", 4 * F.size("lengths"), "left")
+    joined = _join_test_side(winnowed, tested, "fingerprint", 4 * F.size("lengths"), "left")
     is_hit = F.col("lengths").isNotNull()
-    kept = joined.where(is_hit | (F.coalesce("number", F.lit(0)) == 0))
-    return kept.select("key", "n_words", "lengths", F.when(is_hit, F.col("run")).alias("run"))
+    kept = joined.where(is_hit | (F.col("first") == 0))
+    return kept.select("key", "n_words", "lengths", "first", F.when(is_hit, F.col("text")).alias("text"))
 
 
 def _extend(seeds: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """The seeded windows (``key``, ``start``, ``end``, ``window``) that equal a benchmark window."""
-    words, length = F.col("words"), F.col("length")
-
-    def candidate(step: Column) -> Column:
-        start, end = (F.col("run.first") + at for at in (step, F.least(step + length, F.size(words))))
-        return F.struct(start.alias("start"), end.alias("end"), _phrase(words, step, length, rule).alias("window"))
-
-    hits = seeds.select("key", "run", F.split("run.text", " ").alias("words"), F.explode("lengths").alias("length"))
-    candidates = hits.select("key", F.inline(F.transform(indices(F.col("run.count")), candidate)))
+    """The seeded windows (``key``, ``start``, ``end``, ``window``) that equal a benchmark window, some repeatedly."""
+    length, step = F.col("length"), F.col("step")
+    hits = seeds.select("key", "first", "lengths", F.split("text", " ").alias("words"))
+    steps = indices(F.greatest(length - (rule.gram_words - 1), F.lit(1)))
+    stepped = hits.withColumn("length", F.explode("lengths")).withColumn("step", F.explode(steps))
+    candidates = stepped.select(
+        "key",
+        (F.col("first") + step).alias("start"),
+        (F.col("first") + F.least(step + length, F.size("words"))).alias("end"),
+        F.array_join(F.slice("words", step + 1, length), " ").alias("window"),
+    )
     return _join_test_side(candidates, windows.select("window").distinct(), "window", F.octet_length("window"))
 
 

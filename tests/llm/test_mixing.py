@@ -87,3 +87,14 @@ def test_the_standard_mixture_meets_its_budget_and_domain_weights(spark, large_d
     tokens = dict(mixed_corpus(spark, large_dir).groupBy("domain").agg(F.sum("n_tokens")).collect())
     expected = {"web": 6 / 11, "news": 3 / 11, "books": 2 / 11}
     assert {domain: count / (0.8 * total) for domain, count in tokens.items()} == pytest.approx(expected, rel=0.04)
+
+
+def test_mixing_takes_the_selected_rows_without_shuffling_them(spark):
+    rows = [(doc_id, "word " * (doc_id % 7), "en", f"src{doc_id % 3}") for doc_id in range(300)]
+    rows += [(None, f"unnamed {number}", None, None) for number in range(20)]
+    documents, mixture = frame(spark, "documents", rows), Mixture({("*", "en"): 30}, share=1.4, max_epochs=3)
+    mixed = mix(documents, mixture)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    selected = select_mixture(documents, mixture).where("epochs > 0")
+    uses = selected.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
+    assert rows_of(mixed, "doc_id", "epoch") == rows_of(uses)

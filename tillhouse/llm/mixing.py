@@ -15,6 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import is_true
 from tillhouse.llm.corpus import document_key, read_table, whole_text
 from tillhouse.llm.expressions import indices
 from tillhouse.llm.joins import look_up
@@ -23,6 +24,7 @@ from tillhouse.storage.scratch import materialize
 
 LEVELS = ("domain", "lang", "source")
 UNKNOWN = "unknown"
+WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ STANDARD_MIXTURE = Mixture(
 
 def word_count() -> Column:
     """The default measure of tokens: runs of characters between ASCII white space."""
-    return F.regexp_count(whole_text(), F.lit(r"\S+"))
+    return F.regexp_count(whole_text(), F.lit(WORD))
 
 
 def select_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
@@ -82,26 +84,9 @@ def select_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None
     that agree in id, text, language and source are one document. Other columns are ignored, and no rows give no rows.
     The result depends on the seed, not on the partitioning.
     """
-    size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
-    sizes = documents.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), size.alias("n_tokens"))
-    sizes = materialize(sizes.groupBy("key", "leaf").agg(F.max("n_tokens").alias("n_tokens")))
-    leaves = materialize(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("available"), F.count("*").alias("uses")))
-    budgets = leaf_budgets(leaves.select("leaf.*", "available"), mixture)
-    available = F.greatest("available", F.lit(1))
-    quotas = leaves.join(budgets.select(F.struct(*LEVELS).alias("leaf"), "budget"), "leaf").select(
-        "leaf",
-        "uses",
-        F.call_function("div", F.col("budget"), available).cast("int").alias("full_epochs"),
-        (F.col("budget") % available).alias("rest"),
-    )
-
-    # Full epochs take every document, so only the last epoch's order needs working out.
-    drawn = look_up(sizes, quotas, "leaf", spread_by="key")
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "full_epochs", "key"))
-    ordered = OrderedRows.of(drawn, ["draw", "key"], group_by=["leaf"]).with_running_sums(so_far=F.col("n_tokens"))
-    in_prefix = F.col("so_far") - F.col("n_tokens") < F.col("rest")
-    epochs = F.when(F.col("n_tokens") > 0, F.col("full_epochs") + in_prefix.cast("int")).otherwise(0)
-    return ordered.rows.select("key", "key.doc_id", "leaf.*", "n_tokens", epochs.alias("epochs"))
+    epochs = F.when(F.col("n_tokens") > 0, F.col("full_epochs") + F.col("in_prefix").cast("int")).otherwise(0)
+    ordered = _last_epochs(documents, mixture, tokens)
+    return ordered.select("key", "key.doc_id", "leaf.*", "n_tokens", epochs.alias("epochs"))
 
 
 def mix(
@@ -110,12 +95,17 @@ def mix(
     """The rows that ``select_mixture`` takes, with all their columns, once for each epoch.
 
     ``epoch_column`` gets the epoch from 0, replacing any column of that name. Repeated rows are taken or left together.
+    A row only needs to know where its leaf's prefix ends, so the texts are not shuffled while the leaves are few.
     """
-    chosen = select_mixture(documents, mixture, tokens).where("epochs > 0")
-    chosen = materialize(chosen.select("key", F.struct(*LEVELS).alias("leaf"), "epochs"))
-    rows = documents.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), F.struct("*").alias("document"))
-    taken = rows.join(chosen.hint("merge"), ["key", "leaf"])  # both sides grow with the corpus
-    copies = taken.select("document", F.explode(indices(F.col("epochs"))).alias("epoch"))
+    place = F.struct(_draw(mixture).alias("draw"), "key")
+    last_taken = F.max(F.when(F.col("in_prefix"), place)).alias("last_taken")
+    leaves = _last_epochs(documents, mixture, tokens).groupBy("leaf", "full_epochs")
+    cuts = leaves.agg(last_taken, F.count("*").alias("uses"))
+
+    usable = documents.where(whole_text().rlike(WORD) if tokens is None else tokens.cast("long") > 0)
+    rows = usable.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), F.struct("*").alias("document"))
+    epochs = F.col("full_epochs") + is_true(place <= F.col("last_taken")).cast("int")
+    copies = look_up(rows, cuts, "leaf", spread_by="key").select("document", F.explode(indices(epochs)).alias("epoch"))
     if epoch_column:
         copies = copies.withColumn("document", F.col("document").withField(epoch_column, F.col("epoch")))
     return copies.select("document.*")
@@ -142,6 +132,32 @@ def mixed_corpus(spark: SparkSession, data_dir: str, mixture: Mixture = STANDARD
     return chosen.select("doc_id", *LEVELS, "n_tokens", F.explode(indices(F.col("epochs"))).alias("epoch"))
 
 
+def _last_epochs(documents: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+    """Per document: ``key``, ``leaf``, ``n_tokens``, ``full_epochs``, and whether it is ``in_prefix`` of one more."""
+    size = F.greatest(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
+    sizes = documents.select(document_key().alias("key"), _leaf(mixture).alias("leaf"), size.alias("n_tokens"))
+    sizes = materialize(sizes.groupBy("key", "leaf").agg(F.max("n_tokens").alias("n_tokens")))
+    leaves = materialize(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("available"), F.count("*").alias("uses")))
+    budgets = leaf_budgets(leaves.select("leaf.*", "available"), mixture)
+    available = F.greatest("available", F.lit(1))
+    quotas = leaves.join(budgets.select(F.struct(*LEVELS).alias("leaf"), "budget"), "leaf").select(
+        "leaf",
+        "uses",
+        F.call_function("div", F.col("budget"), available).cast("int").alias("full_epochs"),
+        (F.col("budget") % available).alias("rest"),
+    )
+
+    # Full epochs take every document, so only the last epoch's order needs working out.
+    drawn = look_up(sizes, quotas, "leaf", spread_by="key").withColumn("draw", _draw(mixture))
+    ordered = OrderedRows.of(drawn, ["draw", "key"], group_by=["leaf"]).with_running_sums(so_far=F.col("n_tokens"))
+    return ordered.rows.withColumn("in_prefix", F.col("so_far") - F.col("n_tokens") < F.col("rest"))
+
+
+def _draw(mixture: Mixture) -> Column:
+    """What orders a leaf's documents in the epoch after its full ones."""
+    return F.xxhash64(F.lit(mixture.seed), "full_epochs", "key")
+
+
 def _divide(children: DataFrame, parent: list[str], level: str) -> DataFrame:
     """Give each child the lesser of its supply and its weight times a rate, such that the parent's budget is spent.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tillhouse.cleaning.rules import SALES
 from tillhouse.frames import local_rows
+from tillhouse.operators import key_sets
 from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
 from tillhouse.storage.tables import Table, read_tables
 from tillhouse.warehouse import merge
@@ -129,3 +130,29 @@ def test_rows_of_a_repeated_task_are_stored_and_counted_once(spark, warehouse):
     rows = spark.range(0, 30_000, numPartitions=2).mapInArrow(fail_at_first, "id bigint")
     draft = warehouse.table(Table("numbers")).draft(rows)
     assert draft.measures["rows"] == draft.read().count() == 30_000
+
+
+@pytest.fixture
+def gathered(monkeypatch):
+    """The rows that each write shuffles to its tasks."""
+    seen, gather = [], Table.gather
+    monkeypatch.setattr(Table, "gather", lambda table, rows, *more: seen.append(rows) or gather(table, rows, *more))
+    return seen
+
+
+def test_the_unchanged_rows_of_a_large_file_are_rewritten_without_a_shuffle(warehouse, monkeypatch, gathered):
+    monkeypatch.setattr(merge, "SMALL_FILE_BYTES", 0)
+    load(warehouse, a=1, b=1, c=1)
+    after = load(warehouse, a=2, b=1).read()
+    assert rows_of(after.select("sale_id", F.month("sale_date"))) == [("a", 2), ("b", 1), ("c", 1)]
+    assert rows_of(gathered[-1], "sale_id") == [("a",)]
+
+
+@pytest.mark.parametrize(("most_words", "most_shuffled"), [(key_sets.MOST_WORDS, 200), (1, 9000)])
+def test_many_keys_pick_exactly_their_rows_however_full_the_filter(spark, monkeypatch, most_words, most_shuffled):
+    monkeypatch.setattr(key_sets, "MOST_WORDS", most_words)
+    keys, rows = key_sets.KeySet(spark.range(0, 10_000, 10), 1000, are_few=False), spark.range(10_000)
+    staying, shuffled = map(rows_of, keys.others(rows))
+    assert sorted(rows_of(keys.matching(rows))) == [(number,) for number in range(0, 10_000, 10)]
+    assert sorted(staying + shuffled) == [(number,) for number in range(10_000) if number % 10]
+    assert len(shuffled) <= most_shuffled

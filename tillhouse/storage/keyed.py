@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import as_schema
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.storage.tables import OPENING, Draft, StoredTable
 
 
-def files_with_keys(stored: StoredTable, keys: DataFrame) -> list[str]:
+def files_with_keys(stored: StoredTable, wanted: DataFrame | KeySet) -> list[str]:
     """The files that hold any of the keys. An opening table is always among them, since it has no order to go by.
 
     Only key columns are read, and only within the range of the keys, so Parquet skips all files that lie outside it.
     If the key decides the partition, other partitions are not even listed.
     """
+    keys = wanted.keys if isinstance(wanted, KeySet) else wanted
     key, layout = list(stored.table.key), stored.table.partitioning
     opening, partitions = {OPENING} & {*stored.partitions}, {*stored.partitions} - {OPENING}
     if not partitions:
@@ -27,7 +29,8 @@ def files_with_keys(stored: StoredTable, keys: DataFrame) -> list[str]:
     ranges = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in key)).first()
     for name, bounds in zip(key, ranges, strict=True):
         rows = rows.where(F.col(name).between(*(F.lit(bound).cast(stored.table.schema[name]) for bound in bounds)))
-    return [*opening, *rows.join(keys, key, "left_semi").agg(F.collect_set("file")).first()[0]]
+    held = wanted.matching(rows) if isinstance(wanted, KeySet) else rows.join(keys, key, "left_semi")
+    return [*opening, *held.agg(F.collect_set("file")).first()[0]]
 
 
 @dataclass(frozen=True)

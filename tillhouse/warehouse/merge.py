@@ -3,18 +3,23 @@
 An upsert first looks up, by the key columns alone, which files hold any incoming key. It compares the rows of those
 files with the incoming ones, and then rewrites just the files in which a value changes. So one correction costs one
 file, however large the table is, and loading the same rows again rewrites none.
+
+Rows are compared by a digest of their values, so that only new and changed rows have to be shuffled whole. The other
+rows of a rewritten file are written by the task that reads them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import as_schema
+from tillhouse.frames import as_schema, union_all
+from tillhouse.functions.columns import is_true
+from tillhouse.operators.key_sets import IS_CANDIDATE, KeySet
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.storage.keyed import files_with_keys
 from tillhouse.storage.scratch import materialize_measured
@@ -24,8 +29,9 @@ log = logging.getLogger(__name__)
 
 Guard = Callable[[Column, Column], Column]  # given a stored and an incoming row: may the one be replaced?
 
-# Spark broadcasts this many keys by itself. Ids compress so well that it would also try with too many for that.
+# This many keys are broadcast. Ids compress so well that Spark by itself would also try with too many for that.
 FEW_KEYS = 500_000
+SMALL_FILE_BYTES = 256 << 10  # smaller files are merged with their neighbours when they are rewritten
 
 
 @dataclass(frozen=True)
@@ -68,26 +74,46 @@ def draft_upsert(
     table, key = target.table, list(target.table.key)
     preserved = [table.surrogate_key, *insert_only]
     is_changed = F.col("is_changed")
-    matches, found = materialize_measured(
-        _match(target, incoming if size <= FEW_KEYS else incoming.hint("merge"), preserved, guard),
-        matched=F.count("*"),
+    incoming = as_schema(incoming, {name: kind for name, kind in table.schema.items() if name != table.surrogate_key})
+    pairs = _match(target, incoming, size, preserved, guard)
+    verdicts, found = materialize_measured(
+        pairs.select(
+            *key,
+            "is_replaced",
+            "is_changed",
+            F.when(is_changed, F.col("file")).alias("file"),
+            F.when(is_changed, F.col("kept")).alias("kept"),
+        ),
+        matched=F.count("is_changed"),
         replaced=F.count_if("is_replaced"),
-        files=F.collect_set(F.when(is_changed, F.col("file"))),
+        changed=F.count_if(is_changed),
+        files=F.collect_set("file"),
     )
     inserted, above = size - found["matched"], _highest_key(target)
     # The first load that adds a row also brings an opening table into the table's own layout.
     rewritten = [*found["files"], OPENING] if inserted else found["files"]
 
-    admitted = incoming.join(matches, key, "left").where("is_changed IS NOT FALSE")
+    changed_keys = key_set(verdicts.where(is_changed).select(*key), found["changed"])
+    corrected = changed_keys.matching(incoming, verdicts.where(is_changed).select(*key, "is_changed", "kept"))
     if inserted:
+        if inserted < found["matched"]:
+            new = key_set(verdicts.where(is_changed.isNull()).select(*key), inserted).matching(incoming)
+        else:
+            known = key_set(verdicts.where(is_changed.isNotNull()).select(*key), found["matched"])
+            new = union_all(known.others(incoming))
+        admitted = corrected.unionByName(new, allowMissingColumns=True)
         keyed = with_surrogate_keys(admitted, table.surrogate_key, key, above, size)
     else:
-        keyed = admitted.withColumn(table.surrogate_key, F.lit(None))
-    values = {name: F.when(is_changed, F.col("stored")[name]).otherwise(F.col(name)) for name in preserved}
+        keyed = corrected.withColumn(table.surrogate_key, F.lit(None))
+    values = {name: F.when(is_changed, F.col("kept")[name]).otherwise(F.col(name)) for name in preserved}
     changed = as_schema(keyed.withColumns(values), table.schema)
-    untouched = target.read(rewritten).join(matches.where(is_changed), key, "left_anti")
-    draft = target.draft(untouched.unionByName(changed), replacing=rewritten, highest_key=F.max(table.surrogate_key))
-    return _merge(draft, inserted, found["replaced"], above, matches)
+
+    laid_out, scattered = _by_layout(target, rewritten)
+    staying, displaced = changed_keys.others(laid_out)
+    moving = union_all([changed, displaced, *changed_keys.others(scattered)])
+    rows = staying.unionByName(table.gather(moving))
+    draft = target.draft(rows, replacing=rewritten, gather=False, highest_key=F.max(table.surrogate_key))
+    return _merge(draft, inserted, found["replaced"], above, pairs.where(F.isnotnull("file")))
 
 
 def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by: Sequence[str]) -> Merge:
@@ -98,21 +124,46 @@ def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by:
     return _merge(draft, draft.measures["rows"], 0, above)
 
 
-def _match(target: StoredTable, incoming: DataFrame, preserved: Sequence[str], guard: Guard | None) -> DataFrame:
+def key_set(keys: DataFrame, size: int) -> KeySet:
+    return KeySet(keys, size, are_few=size <= FEW_KEYS)
+
+
+def _match(
+    target: StoredTable, incoming: DataFrame, size: int, preserved: Sequence[str], guard: Guard | None
+) -> DataFrame:
+    """Each incoming key with the ``stored`` row, its ``kept`` columns, its ``file`` and two verdicts, null if new."""
     schema, key = target.table.schema, list(target.table.key)
-    compared = {name: sql_type for name, sql_type in schema.items() if name not in preserved}
-    nearby = target.read_located(files_with_keys(target, incoming))
-    pairs = nearby.join(as_schema(incoming, compared).select(*key, F.struct(*compared).alias("incoming")), key)
-    is_replaced = guard(F.struct(*schema), F.col("incoming")) if guard else F.lit(True)
+    compared = [name for name in schema if name not in preserved]
+    # The hash skips nulls, so their places are added. It is only held against that of the same key.
+    digest = F.xxhash64(*compared, *map(F.isnull, compared))
+    keys = key_set(incoming.select(*key).distinct(), size)
+    nearby = keys.flagged(target.read_located(files_with_keys(target, keys))).where(IS_CANDIDATE)
+    old = nearby.withColumn("digest", digest).alias("old").hint("merge")
+    pairs = incoming.withColumn("digest", digest).alias("new").join(old, key, "left")
+
+    def row(side: str, names: Iterable[str]) -> Column:
+        return F.struct(*(name if name in key else f"{side}.{name}" for name in names))
+
+    is_replaced = is_true(guard(row("old", schema), row("new", compared))) if guard else F.lit(True)
+    is_known, differs = F.isnotnull("file"), F.col("old.digest") != F.col("new.digest")
     return pairs.select(
         *key,
         "file",
-        F.struct(*schema).alias("stored"),
-        is_replaced.alias("is_replaced"),
-        (is_replaced & (F.struct(*compared) != F.col("incoming"))).alias("is_changed"),
+        row("old", schema).alias("stored"),
+        row("old", preserved).alias("kept"),
+        F.when(is_known, is_replaced).alias("is_replaced"),
+        F.when(is_known, is_replaced & differs).alias("is_changed"),
     )
 
 
+def _by_layout(target: StoredTable, parts: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the parts: those that can be written as they are read, and those that have to be gathered."""
+    files = [part for part in parts if part != OPENING]
+    rows, opening = target.read(files), target.read({OPENING} & {*parts})
+    is_large = F.col("_metadata.file_size") >= SMALL_FILE_BYTES if files else F.lit(True)
+    return rows.where(is_large), rows.where(~is_large).union(opening)
+
+
 def _highest_key(target: StoredTable) -> int:
     """Every merge leaves this in the table's notes, so only an opening table has to be scanned for it."""
     if "highest_key" in target.notes:

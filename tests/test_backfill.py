@@ -3,9 +3,12 @@ from datetime import datetime
 import pytest
 
 from tests.comparing import connect, definitions, rows_of
+from tillhouse.frames import local_rows
 from tillhouse.plans import backfill
 from tillhouse.sources.checkpoints import read_checkpoints
+from tillhouse.sources.feeds import SALES_FEED
 from tillhouse.storage.tables import Warehouse
+from tillhouse.warehouse.schema import FCT_SALES
 
 
 def replay_by_hand(data_dir):
@@ -52,3 +55,16 @@ def test_a_backfill_stopped_before_its_checkpoint_goes_on_with_the_next_month(sp
     report = backfill.replay_monthly_loads(spark, awkward_dir, warehouse.folder)
     assert rows_of(report) == expected
     assert [(read_checkpoints(warehouse)["sales_csv"],)] == rows_of(report, "checkpoint")[-1:]
+
+
+def test_corrections_of_every_day_leave_most_stored_sales_in_their_files(spark, warehouse, many_partitions):
+    def record(number, month):
+        sale = {"sale_id": f"T{number}", "sale_date": f"2025-01-{1 + number // 20:02}", "quantity": str(month)}
+        times = {"updated_at": f"2025-{month:02}-25", "received_at": datetime(2025, month, 26)}
+        return {"seq": 1000 * month + number, "store_id": "S1", "product_id": "P1", "unit_price": "1", **sale, **times}
+
+    records = [record(number, 1) for number in range(400)] + [record(number, 2) for number in range(0, 400, 10)]
+    months = backfill.backfill_sales(warehouse, local_rows(spark, records, SALES_FEED.schema))
+    january, february = ({*warehouse.read(FCT_SALES).inputFiles()} for _ in months)
+    assert january & february and spark.read.parquet(*january & february).count() >= 300
+    assert rows_of(backfill.backfill_report(warehouse), "fact_rows", "fact_revenue") == [(400, 400), (400, 440)]

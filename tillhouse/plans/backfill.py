@@ -16,13 +16,16 @@ from tillhouse.cleaning.staging import Staged, stage
 from tillhouse.concurrency import concurrent_jobs
 from tillhouse.frames import as_schema, local_rows
 from tillhouse.functions.money import MONEY, total
+from tillhouse.functions.text import strip
 from tillhouse.functions.times import TIME, time_literal
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.sources.checkpoints import read_checkpoints, save_checkpoints
 from tillhouse.sources.feeds import SALES_FEED, read_feed
 from tillhouse.storage.monthly import by_month
-from tillhouse.storage.scratch import released_scratch
+from tillhouse.storage.scratch import materialize_measured, released_scratch
 from tillhouse.storage.tables import StoredTable, Table, Warehouse
 from tillhouse.warehouse.loads import draft_sales
+from tillhouse.warehouse.merge import key_set
 from tillhouse.warehouse.schema import FCT_SALES
 
 # By month of arrival, and with the day of change as a column, by whose range Spark skips the earlier months' files
@@ -52,6 +55,9 @@ def backfill_sales(warehouse: Warehouse, records: DataFrame) -> Iterator[str]:
 
     A month's report is published in the fact's notes, together with its rows. So a backfill that was stopped at any
     point goes on after the last month that reached the fact.
+
+    The sales that a later month brings again are kept in files of their own. So a month rewrites only these, and not
+    the whole fact, however widely its corrections are spread.
     """
     reports = _finished_runs(warehouse)
     checkpoint = _resume_checkpoint(warehouse, reports)
@@ -63,12 +69,14 @@ def backfill_sales(warehouse: Warehouse, records: DataFrame) -> Iterator[str]:
     with concurrent_jobs(warehouse.spark) as submit:
         upcoming = submit(_extract_month, warehouse, arrivals, months[0], checkpoint)
         fact_totals = warehouse.read(FCT_SALES).agg(F.count("*"), total("total_amount")).first()
+        recurring, found = materialize_measured(_recurring_sales(warehouse, arrivals), sales=F.count("*"))
         for month, following in zip_longest(months, months[1:]):
             delta = upcoming.result()
             if following:  # needs only this month's checkpoint, so it is cleaned while this month is merged
                 upcoming = submit(_extract_month, warehouse, arrivals, following, delta.checkpoint)
+            to_come = key_set(recurring.where(F.col("last_month") > month).select("sale_id"), found["sales"])
             with released_scratch():
-                fact_totals = _merge_month(warehouse, month, delta, *fact_totals)
+                fact_totals = _merge_month(warehouse, month, delta, to_come if following else None, *fact_totals)
             yield month
 
 
@@ -78,6 +86,14 @@ def backfill_report(warehouse: Warehouse) -> DataFrame:
     return as_schema(texts, REPORT_SCHEMA)
 
 
+def _recurring_sales(warehouse: Warehouse, arrivals: StoredTable) -> DataFrame:
+    """The sales that arrive although they are stored or came in an earlier month, with their ``last_month``."""
+    arrived = arrivals.read().select(strip("sale_id"), ARRIVALS.partitioning.value)
+    seen = warehouse.read(FCT_SALES).select("sale_id", F.lit("0001-01-01").cast("date").alias("month")).union(arrived)
+    spans = seen.groupBy("sale_id").agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    return spans.where("first_month < last_month").select("sale_id", F.col("last_month").cast("string"))
+
+
 def _extract_month(
     warehouse: Warehouse, arrivals: StoredTable, month: str, checkpoint: datetime | None
 ) -> MonthlyDelta:
@@ -93,13 +109,18 @@ def _extract_month(
 
 
 def _merge_month(
-    warehouse: Warehouse, month: str, delta: MonthlyDelta, fact_rows: int, fact_revenue: Decimal
+    warehouse: Warehouse,
+    month: str,
+    delta: MonthlyDelta,
+    volatile: KeySet | None,
+    fact_rows: int,
+    fact_revenue: Decimal,
 ) -> tuple[int, Decimal]:
     """Returns the fact's rows and revenue, carried forward by what the merge added and replaced."""
-    merge = draft_sales(warehouse, delta.staged.read(), delta.staged.size)
-    (replaced_revenue,) = merge.matches.agg(total("stored.total_amount")).first()
+    merge = draft_sales(warehouse, delta.staged.read(), delta.staged.size, volatile=volatile)
+    amounts = merge.draft.written().select("total_amount").union(merge.superseded.select(-F.col("total_amount")))
     fact_rows += merge.inserted
-    fact_revenue += delta.staged.metrics["total_sales_volume"] - replaced_revenue
+    fact_revenue += amounts.agg(total("total_amount")).first()[0]
     report = {
         "month": month,
         "extracted": delta.staged.counters["extracted"],

@@ -70,10 +70,11 @@ class Table:
     opening_schema: Schema | None = None  # columns of the opening table, if they differ
     upgrade: Callable[[DataFrame], DataFrame] | None = None  # adds the columns that the opening table lacks
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows to the tasks that will write them."""
+    def gather(self, rows: DataFrame, *apart_by: str) -> DataFrame:
+        """Shuffle the rows to the tasks that will write them. A sorted table's are first parted by ``apart_by``."""
         if self.sort_by:
-            return rows.repartitionByRange(*([self.partitioning.value] if self.partitioning else []), *self.sort_by)
+            folder = [self.partitioning.value] if self.partitioning else []
+            return rows.repartitionByRange(*apart_by, *folder, *self.sort_by)
         return self.partitioning.gather(rows) if self.partitioning else rows
 
 

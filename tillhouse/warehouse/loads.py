@@ -18,6 +18,7 @@ from tillhouse.cleaning.steps import clean
 from tillhouse.concurrency import concurrent_jobs
 from tillhouse.dates import FEED_RUN_DATE
 from tillhouse.frames import union_all
+from tillhouse.operators.key_sets import KeySet
 from tillhouse.sources.feeds import read_feed
 from tillhouse.storage.tables import StoredTable, Warehouse
 from tillhouse.warehouse.costing import with_current_costs, with_margins
@@ -40,11 +41,16 @@ def draft_customers(warehouse: Warehouse, customers: DataFrame, size: int, guard
 
 
 def draft_sales(
-    warehouse: Warehouse, sales: DataFrame, size: int, products: DataFrame | None = None, guard: Guard | None = None
+    warehouse: Warehouse,
+    sales: DataFrame,
+    size: int,
+    products: DataFrame | None = None,
+    guard: Guard | None = None,
+    volatile: KeySet | None = None,
 ) -> Merge:
     """Cost the sales by ``products``, or else by the published product dimension, and upsert them."""
     costed = with_current_costs(sales, warehouse.read(DIM_PRODUCTS) if products is None else products)
-    return draft_upsert(warehouse.table(FCT_SALES), costed, size, guard=guard)
+    return draft_upsert(warehouse.table(FCT_SALES), costed, size, guard=guard, volatile=volatile)
 
 
 def only_if_newer(stored: Column, incoming: Column) -> Column:

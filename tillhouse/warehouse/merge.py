@@ -23,7 +23,7 @@ from tillhouse.operators.key_sets import IS_CANDIDATE, KeySet
 from tillhouse.operators.keys import with_surrogate_keys
 from tillhouse.storage.keyed import files_with_keys
 from tillhouse.storage.scratch import materialize_measured
-from tillhouse.storage.tables import OPENING, Draft, StoredTable
+from tillhouse.storage.tables import OPENING, Draft, StoredTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ class Merge:
     updated: int
     highest_key_before: int
     matches: DataFrame | None = None  # of an upsert: each shared key, with ``is_replaced`` and the ``stored`` row
+    superseded: DataFrame | None = None  # of an upsert: the stored rows whose place ``draft.written()`` takes
 
     def read(self) -> DataFrame:
         return self.draft.read()
@@ -64,12 +65,20 @@ class Merge:
 
 
 def draft_upsert(
-    target: StoredTable, incoming: DataFrame, size: int, insert_only: Sequence[str] = (), guard: Guard | None = None
+    target: StoredTable,
+    incoming: DataFrame,
+    size: int,
+    insert_only: Sequence[str] = (),
+    guard: Guard | None = None,
+    volatile: KeySet | None = None,
 ) -> Merge:
     """Upsert ``size`` incoming rows by the table's key, which is unique and non-null on both sides.
 
     A matched row takes the incoming values unless ``guard`` forbids it, but keeps its surrogate key and its
     ``insert_only`` columns. New rows get keys above all stored ones. ``incoming`` is read several times.
+
+    ``volatile`` keys are those that later upserts are expected to change. Their rows go to files of their own, which
+    spares the other files those rewrites. No value depends on it.
     """
     table, key = target.table, list(target.table.key)
     preserved = [table.surrogate_key, *insert_only]
@@ -111,9 +120,10 @@ def draft_upsert(
     laid_out, scattered = _by_layout(target, rewritten)
     staying, displaced = changed_keys.others(laid_out)
     moving = union_all([changed, displaced, *changed_keys.others(scattered)])
-    rows = staying.unionByName(table.gather(moving))
+    rows = _arrange(table, staying, moving, volatile)
     draft = target.draft(rows, replacing=rewritten, gather=False, highest_key=F.max(table.surrogate_key))
-    return _merge(draft, inserted, found["replaced"], above, pairs.where(F.isnotnull("file")))
+    merge = _merge(draft, inserted, found["replaced"], above)
+    return replace(merge, matches=pairs.where(F.isnotnull("file")), superseded=target.read(rewritten))
 
 
 def draft_insert(target: StoredTable, incoming: DataFrame, size: int, unique_by: Sequence[str]) -> Merge:
@@ -164,6 +174,15 @@ def _by_layout(target: StoredTable, parts: Sequence[str]) -> tuple[DataFrame, Da
     return rows.where(is_large), rows.where(~is_large).union(opening)
 
 
+def _arrange(table: Table, staying: DataFrame, moving: DataFrame, volatile: KeySet | None) -> DataFrame:
+    """All rows, each in the task that will write it."""
+    if volatile is None:
+        return staying.unionByName(table.gather(moving))
+    staying, moving, is_volatile = volatile.flagged(staying), volatile.flagged(moving), F.col(IS_CANDIDATE)
+    gathered = table.gather(moving.unionByName(staying.where(is_volatile)), IS_CANDIDATE)
+    return staying.where(~is_volatile).unionByName(gathered).drop(IS_CANDIDATE)
+
+
 def _highest_key(target: StoredTable) -> int:
     """Every merge leaves this in the table's notes, so only an opening table has to be scanned for it."""
     if "highest_key" in target.notes:
@@ -171,9 +190,9 @@ def _highest_key(target: StoredTable) -> int:
     return target.read().agg(F.greatest(F.max(target.table.surrogate_key), F.lit(0))).first()[0]
 
 
-def _merge(draft: Draft, inserted: int, updated: int, above: int, matches: DataFrame | None = None) -> Merge:
+def _merge(draft: Draft, inserted: int, updated: int, above: int) -> Merge:
     noted = draft.with_notes(
         highest_key=max(draft.measures["highest_key"] or 0, above),
         last_merge={"inserted": inserted, "updated": updated},
     )
-    return Merge(noted, inserted, updated, above, matches)
+    return Merge(noted, inserted, updated, above)

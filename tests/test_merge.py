@@ -13,11 +13,11 @@ from tillhouse.frames import local_rows
 from tillhouse.operators import key_sets
 from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
 from tillhouse.storage.tables import Table, read_tables
-from tillhouse.warehouse import merge
+from tillhouse.warehouse import loads, merge
 from tillhouse.warehouse.layout import read_sales, write_fact_by_month
 from tillhouse.warehouse.loads import draft_sales, load_sales_fact, only_if_newer
 from tillhouse.warehouse.prices import restate_costs
-from tillhouse.warehouse.schema import FCT_SALES
+from tillhouse.warehouse.schema import DIM_PRODUCTS, FCT_SALES
 
 SALE = {"store_id": "S1", "product_id": "P1", "quantity": 1, "unit_price": Decimal("1.05"), "total_amount": Decimal(1)}
 
@@ -156,3 +156,14 @@ def test_many_keys_pick_exactly_their_rows_however_full_the_filter(spark, monkey
     assert sorted(rows_of(keys.matching(rows))) == [(number,) for number in range(0, 10_000, 10)]
     assert sorted(staying + shuffled) == [(number,) for number in range(10_000) if number % 10]
     assert len(shuffled) <= most_shuffled
+
+
+@pytest.mark.parametrize(("most_costs", "is_shuffled"), [(1, False), (0, True)])
+def test_sales_are_shuffled_for_costing_only_if_the_catalogue_is_large(
+    spark, warehouse, many_partitions, monkeypatch, capsys, most_costs, is_shuffled
+):
+    monkeypatch.setattr(loads, "MOST_BROADCAST_COSTS", most_costs)
+    monkeypatch.setattr(loads, "draft_upsert", lambda target, costed, *arguments, **options: costed.explain())
+    products = local_rows(spark, [{"product_id": "P1", "cost_price": Decimal(1)}], DIM_PRODUCTS.schema)
+    draft_sales(warehouse, local_rows(spark, [SALE | {"sale_id": "a"}], SALES.schema), 1, products)
+    assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled

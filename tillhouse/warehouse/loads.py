@@ -30,6 +30,8 @@ from tillhouse.warehouse.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES,
 NEW_STORE_CITY = "Central City"
 NEW_STORE_REGION = "Central Region"
 
+MOST_BROADCAST_COSTS = 1_000_000  # an id and a price each; a larger catalogue is joined by shuffling
+
 
 def draft_products(warehouse: Warehouse, products: DataFrame, size: int, guard: Guard | None = None) -> Merge:
     return draft_upsert(warehouse.table(DIM_PRODUCTS), with_margins(products), size, guard=guard)
@@ -49,7 +51,10 @@ def draft_sales(
     volatile: KeySet | None = None,
 ) -> Merge:
     """Cost the sales by ``products``, or else by the published product dimension, and upsert them."""
-    costed = with_current_costs(sales, warehouse.read(DIM_PRODUCTS) if products is None else products)
+    costs = (warehouse.read(DIM_PRODUCTS) if products is None else products).select("product_id", "cost_price")
+    if costs.count() <= min(size, MOST_BROADCAST_COSTS):
+        costs = F.broadcast(costs)
+    costed = with_current_costs(sales, costs)
     return draft_upsert(warehouse.table(FCT_SALES), costed, size, guard=guard, volatile=volatile)
 
 

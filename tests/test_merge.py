@@ -167,3 +167,8 @@ def test_sales_are_shuffled_for_costing_only_if_the_catalogue_is_large(
     products = local_rows(spark, [{"product_id": "P1", "cost_price": Decimal(1)}], DIM_PRODUCTS.schema)
     draft_sales(warehouse, local_rows(spark, [SALE | {"sale_id": "a"}], SALES.schema), 1, products)
     assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled
+
+
+def test_stored_files_are_compressed_with_zstandard(warehouse):
+    (file,) = load(warehouse, a=1).read().inputFiles()
+    assert pq.ParquetFile(urlparse(file).path).metadata.row_group(0).column(0).compression == "ZSTD"

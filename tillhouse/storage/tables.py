@@ -211,7 +211,7 @@ class StoredTable:
         by = {layout.name: layout.value} if layout else {}
         if order := [*by, *self.table.sort_by]:
             rows = rows.withColumns(by).sortWithinPartitions(*order)
-        rows.write.partitionBy(*by).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        rows.write.partitionBy(*by).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder, compression="zstd")
         self.own_writes.folders.add(folder)
         if not layout:
             return {UNPARTITIONED: write}

@@ -172,3 +172,10 @@ def test_sales_are_shuffled_for_costing_only_if_the_catalogue_is_large(
 def test_stored_files_are_compressed_with_zstandard(warehouse):
     (file,) = load(warehouse, a=1).read().inputFiles()
     assert pq.ParquetFile(urlparse(file).path).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_row_is_located_without_matching_a_pattern(warehouse, capsys):
+    fact = load(warehouse, a=1, b=2).draft
+    fact.read_located().explain()
+    assert "regexp" not in capsys.readouterr().out
+    assert rows_of(fact.read([dict(rows_of(fact.read_located(), "sale_id", "file"))["b"]]), "sale_id") == [("b",)]

@@ -36,7 +36,6 @@ OPENING = "opening"  # the plain Parquet table that a table started from, until
 UNPARTITIONED = "all"
 
 DATA = "data"
-PATH_IN_TABLE = rf".*/({DATA}/[0-9a-f]{{32}}/.*)"
 ROWS_PER_FILE = 2_000_000  # bounds what the change of one row rewrites
 
 
@@ -143,7 +142,8 @@ class StoredTable:
     def read_located(self, parts: Collection[str] | None = None) -> DataFrame:
         """As ``read``, each row with the ``file`` to rewrite in order to change it. An opening table counts as one."""
         paths = self._paths(parts)
-        file = F.regexp_extract("_metadata.file_path", PATH_IN_TABLE, 1) if paths else F.lit("")
+        segments = 4 if self.table.partitioning else 3  # data/<write>/[<partition>/]<file>
+        file = F.substring_index("_metadata.file_path", "/", -segments) if paths else F.lit("")
         rows = self._read_folders(paths).withColumn("file", file)
         return rows.union(self._read_opening().withColumn("file", F.lit(OPENING))) if self._has_opening(parts) else rows
 

@@ -31,6 +31,7 @@ Guard = Callable[[Column, Column], Column]  # given a stored and an incoming row
 
 # This many keys are broadcast. Ids compress so well that Spark by itself would also try with too many for that.
 FEW_KEYS = 500_000
+RELOAD_SHARE = 0.25  # with this share of a table's rows coming in, looking up their files costs more than it saves
 SMALL_FILE_BYTES = 256 << 10  # smaller files are merged with their neighbours when they are rewritten
 
 
@@ -147,7 +148,8 @@ def _match(
     # The hash skips nulls, so their places are added. It is only held against that of the same key.
     digest = F.xxhash64(*compared, *map(F.isnull, compared))
     keys = key_set(incoming.select(*key).distinct(), size)
-    nearby = keys.flagged(target.read_located(files_with_keys(target, keys))).where(IS_CANDIDATE)
+    is_reload = not keys.are_few and size >= RELOAD_SHARE * target.read().count()
+    nearby = keys.flagged(target.read_located(None if is_reload else files_with_keys(target, keys))).where(IS_CANDIDATE)
     old = nearby.withColumn("digest", digest).alias("old").hint("merge")
     pairs = incoming.withColumn("digest", digest).alias("new").join(old, key, "left")
 

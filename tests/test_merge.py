@@ -12,7 +12,7 @@ from tillhouse.cleaning.rules import SALES
 from tillhouse.frames import local_rows
 from tillhouse.operators import key_sets
 from tillhouse.storage.monthly import DAY_ZERO, read_days, read_since
-from tillhouse.storage.tables import Table, read_tables
+from tillhouse.storage.tables import Table, Warehouse, read_tables
 from tillhouse.warehouse import loads, merge
 from tillhouse.warehouse.layout import read_sales, write_fact_by_month
 from tillhouse.warehouse.loads import draft_sales, load_sales_fact, only_if_newer
@@ -179,3 +179,18 @@ def test_a_row_is_located_without_matching_a_pattern(warehouse, capsys):
     fact.read_located().explain()
     assert "regexp" not in capsys.readouterr().out
     assert rows_of(fact.read([dict(rows_of(fact.read_located(), "sale_id", "file"))["b"]]), "sale_id") == [("b",)]
+
+
+@pytest.mark.parametrize(("filed_by", "shuffled"), [("sale_date", 1), ("sale_key", 121)])
+def test_an_opening_table_is_shuffled_only_if_its_files_mix_the_months(
+    spark, tmp_path, set_conf, gathered, filed_by, shuffled
+):
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")  # one file per task
+    sales = [
+        SALE | {"sale_id": f"T{number}", "sale_key": number, "sale_date": date(2024, 1 + number % 12, 1)}
+        for number in range(120)
+    ]
+    opening = local_rows(spark, sales, FCT_SALES.opening_schema).repartitionByRange(6, filed_by)
+    opening.write.parquet(f"{tmp_path}/fct_sales.parquet")
+    assert load(Warehouse(spark, str(tmp_path)), new=1).read().count() == 121
+    assert gathered[-1].count() == shuffled

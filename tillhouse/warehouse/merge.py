@@ -173,9 +173,20 @@ def _by_layout(target: StoredTable, parts: Sequence[str]) -> tuple[DataFrame, Da
     files = [part for part in parts if part != OPENING]
     rows, opening = target.read(files), target.read({OPENING} & {*parts})
     is_large = F.col("_metadata.file_size") >= SMALL_FILE_BYTES if files else F.lit(True)
+    if OPENING in parts and OPENING in target.partitions and _is_gathered(opening, target.table):
+        return rows.where(is_large).union(opening), rows.where(~is_large)
     return rows.where(is_large), rows.where(~is_large).union(opening)
 
 
+def _is_gathered(rows: DataFrame, table: Table) -> bool:
+    """Whether writing the rows as they are read gives at most twice as many files as gathering them would."""
+    if not table.partitioning:
+        return False
+    files = rows.select(F.spark_partition_id().alias("task"), table.partitioning.value.alias("folder")).distinct()
+    count, tasks, folders = files.agg(F.count("*"), *(F.size(F.collect_set(name)) for name in files.columns)).first()
+    return count <= 2 * (tasks + folders)
+
+
 def _arrange(table: Table, staying: DataFrame, moving: DataFrame, volatile: KeySet | None) -> DataFrame:
     """All rows, each in the task that will write it."""
     if volatile is None:
